@@ -1,0 +1,5 @@
+SELECT column_name, value AS frequent_value, count(*) AS estimated_rows
+FROM cells
+WHERE value IS NOT NULL
+GROUP BY column_name, value
+HAVING 100 * count(*) >= (SELECT count(*) FROM raw_etablissements)
