@@ -22,7 +22,7 @@ def ingest_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the delivered rows that cannot take the raw types and name the offending value."""
     quarantine = Warehouse.scratch(spark, "ingest_rejected_rows").rejected_rows
     quarantine.append(rejected(loading.conform_deliveries(read_deliveries(spark, data_dir))))
-    return quarantine.rows().drop("delivered_values")
+    return quarantine.rows().drop("siren", "delivered_values")
 
 
 def ingest_column_match_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsnap.functions.dates import instant
-from regsnap.functions.keys import month_label
-from regsnap.functions.predicates import is_valid
-from regsnap.operators.incremental import high_water_mark
 from regsnap.operators.pii import tag_personal
-from regsnap.plans.ingestion.loading import conform_deliveries, load_deliveries
 from regsnap.plans.models import fact, staging
 from regsnap.plans.models.build import LAYERS, Build
+from regsnap.plans.models.cycle import load_cycle
 from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, build_fact, fact_rows
 from regsnap.plans.quality.offenders import screen_rows
 from regsnap.session import side_by_side
@@ -149,23 +146,6 @@ def gated_build(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
 def monthly_load_cycle(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Take the deliveries through raw, fact and mart, and count per month what reached each."""
     raw, warehouse = read_raw(spark, data_dir), Warehouse.scratch(spark, "monthly_load_cycle")
-    side_by_side(spark, lambda: warehouse.raw.append(raw), Build(warehouse, raw, run_date).store_fact)
-    newest_before = high_water_mark(warehouse.fact)
-
-    delivered = load_deliveries(warehouse, conform_deliveries(read_deliveries(spark, data_dir)))
-    build = Build.of(warehouse, run_date)
-    side_by_side(spark, build.store_fact, build.store_mart)
-
-    arrived = delivered.where(is_valid()).groupBy(month_label().alias(MONTH_LABEL))
-    stored = warehouse.fact.read().groupBy(MONTH_LABEL)
-    mart_month = month_label("annee_snapshot", "mois_snapshot").alias(MONTH_LABEL)
-    in_raw = arrived.agg(F.count("*").alias("rows_delivered"))
-    in_fact = stored.agg(
-        F.count_if(F.col(MONTH_LABEL) <= F.lit(newest_before)).alias("fact_rows_before"),
-        F.count("*").alias("fact_rows_after"),
-    )
-    in_mart = warehouse.mart.read().groupBy(mart_month).agg(
-        F.count("*").alias("mart_rows"), F.sum("nb_etablissements").alias("mart_establishments")
-    )
-    # A month that only late rows name is in no fact, but it is among the delivered ones.
-    return in_raw.join(in_fact, MONTH_LABEL, "full").join(in_mart, MONTH_LABEL, "full").fillna(0)
+    first_build = Build(warehouse, raw, run_date)
+    side_by_side(spark, lambda: warehouse.raw.append(raw), first_build.store_fact)
+    return load_cycle(warehouse, read_deliveries(spark, data_dir), run_date)

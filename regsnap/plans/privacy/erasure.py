@@ -10,18 +10,20 @@ Steps 2 and 3 follow from what step 1 stored and can be repeated, so the next ca
 after a stop, with the counts that were taken before anything was erased.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regsnap.functions.dates import instant
+from regsnap import schemas
+from regsnap.functions.dates import instant, utc_now
 from regsnap.functions.predicates import any_of, holds
 from regsnap.operators.lookup import Lookup
 from regsnap.operators.ordering import number_rows
 from regsnap.operators.update import assign_where, update_where
+from regsnap.sources.frames import frame_of
 from regsnap.sources.tables import Table, Ticket
 from regsnap.sources.warehouse import Warehouse
 from regsnap.vocabulary import (
@@ -151,19 +153,50 @@ def serve_erasures(
     return served.rows(batch)
 
 
+def erase_unit(warehouse: Warehouse, siren: str, reason: str | None, sender: str | None) -> str:
+    """Erase a single legal unit, log it, and return the answer for the sender."""
+    request = {
+        # Negative, to stay clear of the ids in the tables of requests.
+        "request_id": -1 - warehouse.served_requests.batches(),
+        "kind": ERASURE_REQUEST,
+        "siren": siren,
+        "motif": reason,
+        "demandeur": sender,
+        "requested_at": utc_now(),
+    }
+    requests = frame_of(warehouse.spark, [request], schemas.PRIVACY_REQUESTS)
+    return serve_erasures(warehouse, requests).first().message
+
+
+def _overwrite(table: Table, units: Lookup, values: Mapping[str, str]) -> int:
+    """Give all rows of the units the values. Partitions that have them already are left alone."""
+    differs = any_of(~F.col(name).eqNullSafe(value) for name, value in values.items())
+    return update_where(table, differs, values, among=units) if table.exists() else 0
+
+
 def propagate_erasures(
-    table: Table, requests: DataFrame, policy: ErasurePolicy = FACT_POLICY
+    fact: Table, requests: DataFrame, policy: ErasurePolicy = FACT_POLICY
 ) -> int:
-    """Erase the requested units in a table built from raw rows, whatever their status there.
+    """Erase the requested units in the fact, whatever their status there; count the changed rows.
 
     Incremental runs never revisit a stored month, so the fact would otherwise keep them in clear.
+    """
+    return _overwrite(fact, requested_units(erasure_requests(requests)), policy.values())
+
+
+def erase_in_copies(warehouse: Warehouse) -> int:
+    """Carry all served requests into the fact, the removed rows and the rejected rows.
 
     Returns:
         The number of rows that changed.
     """
-    values = policy.values()
-    differs = any_of(~F.col(name).eqNullSafe(value) for name, value in values.items())
-    return update_where(table, differs, values, among=requested_units(erasure_requests(requests)))
+    served = warehouse.served_requests.rows()
+    units = requested_units(served.withColumnRenamed("siren_concerne", "siren"))
+    return (
+        _overwrite(warehouse.fact, units, FACT_POLICY.values())
+        + _overwrite(warehouse.removed_rows, units, RAW_POLICY.values())
+        + _overwrite(warehouse.rejected_rows, units, {"delivered_values": ERASED})
+    )
 
 
 def suppress_erased(

@@ -12,6 +12,7 @@ from regsnap.vocabulary import ACCESS_REQUEST, ERASURE_ACTION, RESTRICTED, ROWS_
 
 _NAME = "denomination_unite_legale"
 _POSTCODE = "code_postal"
+_DISCLOSED = ("siren", "siret", "statut_diffusion", _NAME, _POSTCODE)
 
 
 def _is_exposed() -> Column:
@@ -21,7 +22,12 @@ def _is_exposed() -> Column:
 def access_report(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """The identifying columns of every raw row of the units that asked for access."""
     units = requested_units(requests.where(F.col("kind") == ACCESS_REQUEST))
-    return units.keep(raw.select("siren", "siret", "statut_diffusion", _NAME, _POSTCODE))
+    return units.keep(raw.select(*_DISCLOSED))
+
+
+def unit_report(raw: DataFrame, siren: str) -> DataFrame:
+    """The same for a single unit, by a filter that reaches the Parquet scan."""
+    return raw.where(F.col("siren") == siren).select(*_DISCLOSED)
 
 
 def newest_first(audit_log: DataFrame) -> DataFrame:

@@ -69,6 +69,7 @@ REJECTED_ROWS = _schema(
     delivery=TEXT,
     file_id=LONG,
     row_no=LONG,
+    siren=TEXT,
     siret=TEXT,
     bad_column=TEXT,
     bad_value=TEXT,
