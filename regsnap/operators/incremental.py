@@ -1,7 +1,5 @@
 """Keeping a table that is partitioned by one text label in step with a model."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,9 +7,29 @@ from pyspark.sql.types import StructType
 from regsnap.sources.tables import Table
 
 
+def label_of(partition: str) -> str:
+    """The label in a partition's name."""
+    return partition.partition("=")[2]
+
+
 def high_water_mark(table: Table) -> str | None:
     """The greatest stored label, as text; None for an empty table. No file is opened."""
-    return max((name.partition("=")[2] for name in table.partitions()), default=None)
+    return max(map(label_of, table.partitions()), default=None)
+
+
+def is_newer_than(table: Table, *, fill_empty: bool = True) -> Column:
+    """Whether a row's label is greater, as text, than every label of the table.
+
+    An empty table has no greatest label; ``fill_empty`` says whether all rows are newer or none.
+    """
+    newest = high_water_mark(table)
+    return F.lit(fill_empty) if newest is None else F.col(table.partition_by[0]) > newest
+
+
+def due_partitions(table: Table, model: DataFrame, chosen: Column) -> dict[str, int]:
+    """The model's row count in each partition that is chosen or that a stop left unfinished."""
+    unfinished = table.partition_of_row().isin(table.unfinished())
+    return table.rows_per_partition(model.where(chosen | unfinished))
 
 
 def sync_columns(table: Table, wanted: StructType) -> None:
@@ -30,44 +48,3 @@ def sync_columns(table: Table, wanted: StructType) -> None:
             for field in wanted
         ]
         table.rewrite_partitions(table.read().select(columns), table.partitions())
-
-
-def _load(table: Table, model: DataFrame, chosen: Column, cluster: bool) -> dict[str, int]:
-    """Load the chosen partitions, and those that a stopped run has left unfinished."""
-    partition = table.partition_of_row()
-    loaded = table.rows_per_partition(model.where(chosen | partition.isin(table.unfinished())))
-    if loaded:
-        rows = model.where(partition.isin(list(loaded)))
-        table.load_partitions(table.clustered(rows) if cluster else rows, loaded)
-    return loaded
-
-
-def add_newer_partitions(
-    table: Table, model: DataFrame, *, cluster: bool = True, fill_empty: bool = True
-) -> dict[str, int]:
-    """Add the model's rows whose label is greater than every stored one.
-
-    Late rows of stored or older labels are ignored, and a repeated run adds nothing.
-
-    Args:
-        table: An existing table. Its columns are first made to match the model's.
-        model: All rows of the model. The label filter is pushed into its scan.
-        cluster: Whether to shuffle the rows by label. Pointless if they are read label by label.
-        fill_empty: Whether an empty table, which has no greatest label, takes all rows or none.
-
-    Returns:
-        The number of rows added to each partition.
-    """
-    sync_columns(table, model.schema)
-    newest = high_water_mark(table)
-    newer = F.lit(fill_empty) if newest is None else F.col(table.partition_by[0]) > newest
-    return _load(table, model, newer, cluster)
-
-
-def reload_partitions(
-    table: Table, model: DataFrame, partitions: Collection[str], *, cluster: bool = True
-) -> dict[str, int]:
-    """Replace those of the partitions that are stored by the model's rows; add no new one."""
-    sync_columns(table, model.schema)
-    stale = sorted(set(partitions) & set(table.partitions()))
-    return _load(table, model, table.partition_of_row().isin(stale), cluster)

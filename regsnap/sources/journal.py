@@ -14,7 +14,8 @@ class TableState:
     Attributes:
         schema: The columns as JSON; None until a first write has finished.
         unfinished: Partitions being loaded from another table, to be loaded again after a stop.
-        staged: Partitions whose new rows lie complete in the staging folder.
+        staged: Partitions whose new rows lie complete in a staging folder.
+        staging: The name of that folder.
         batches: The number of finished appends.
         receipts: For each writer, the sequence number and the batch of its last append.
     """
@@ -22,6 +23,7 @@ class TableState:
     schema: dict[str, Any] | None = None
     unfinished: list[str] = field(default_factory=list)
     staged: list[str] = field(default_factory=list)
+    staging: str | None = None
     batches: int = 0
     receipts: dict[str, list[int]] = field(default_factory=dict)
 

@@ -3,15 +3,20 @@
 Spark's own writers move all the data. Because their commits are not atomic across partitions, each
 write first notes its intent in a journal. A table has one writer at a time.
 
+Rows are written by the task that holds them. Snapshots are delivered month by month, so that gives
+large files without a shuffle; only rows that a shuffle has scattered need :meth:`Table.clustered`.
+
 A partition is named by its folder, such as ``batch=3/yyyymm=202607``. Partition columns must hold
 non-null numbers, dates or plain labels.
 """
 
+import logging
 import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -24,6 +29,11 @@ BATCH = "batch"
 
 _PARTITION_NAME = re.compile(r"\w+=[\w-]+(/\w+=[\w-]+)*", re.ASCII)
 
+# Staged files are read once and whole, so dictionaries and statistics would never pay off.
+_READ_ONCE = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+
+_log = logging.getLogger(__name__)
+
 
 class Ticket(NamedTuple):
     """Identifies one append of one writer, so that a retry of it is recognised."""
@@ -32,11 +42,12 @@ class Ticket(NamedTuple):
     sequence: int
 
 
-def _write(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), overwrite: str = "static"
-) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    writer.parquet(path, partitionBy=list(partition_by), compression="snappy")
+def _overwriting(
+    rows: DataFrame, partition_by: Sequence[str] = (), mode: str = "static"
+) -> DataFrameWriter:
+    """A writer that replaces a whole folder or, if ``dynamic``, the partitions it has rows for."""
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    return writer.options(partitionOverwriteMode=mode, compression="snappy")
 
 
 def _checked(partitions: Collection[str]) -> list[str]:
@@ -46,6 +57,10 @@ def _checked(partitions: Collection[str]) -> list[str]:
     return sorted(partitions)
 
 
+def _top_level(partitions: Collection[str]) -> set[str]:
+    return {name.partition("/")[0] for name in partitions}
+
+
 class Table:
     """The Parquet folder ``<root>/<name>``, replaced whole or partition by partition."""
 
@@ -59,13 +74,14 @@ class Table:
         self.partition_by = tuple(partition_by)
         self._files = Files(spark, root)
         self._journal = Journal(self._files, f"{root}/_journal/{name}")
-        self._staging = f"{root}/_staging/{name}"
+        self._staging_area = f"{root}/_staging"
 
     def exists(self) -> bool:
         """Whether a first write has finished."""
         return self._journal.state().schema is not None
 
     def schema(self) -> StructType:
+        """The stored columns with their tags."""
         stored = self._journal.state().schema
         if stored is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
@@ -81,8 +97,7 @@ class Table:
         state = self._journal.state()
         prefix = f"{self.partition_by[0]}="
         listed = {name for name in self._files.children(self.path) if name.startswith(prefix)}
-        staged = {name.partition("/")[0] for name in state.staged}
-        return sorted((listed | staged) - set(state.unfinished))
+        return sorted((listed | _top_level(state.staged)) - set(state.unfinished))
 
     def unfinished(self) -> list[str]:
         """The partitions that a stopped :meth:`load_partitions` has left to be loaded again."""
@@ -90,16 +105,17 @@ class Table:
 
     def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
         """How many of the rows belong to each partition: one entry per folder, not per row."""
-        return dict(rows.groupBy(self.partition_of_row()).count().collect())
+        counts = rows.groupBy(*self.partition_by).count()
+        return dict(counts.select(self.partition_of_row(), "count").collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions. Nothing that is half written is ever returned."""
         state = self._journal.state()
-        rows = self._scan(self.path)
+        rows = self._scan(self.path, None if partitions is None else _top_level(partitions))
         if state.unfinished or state.staged:
             rows = rows.where(~self.partition_of_row().isin(state.unfinished + state.staged))
         if state.staged:
-            rows = rows.unionByName(self._scan(self._staging))
+            rows = rows.unionByName(self._scan(f"{self._staging_area}/{state.staging}"))
         if partitions is not None:
             rows = rows.where(self.partition_of_row().isin(list(partitions)))
         return rows
@@ -108,13 +124,12 @@ class Table:
         """Shuffle rows into full-sized files per partition; Spark splits the large partitions."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table and return the stored rows. After a stop there is no table."""
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table. After a stop there is no table."""
         if self.exists():
             self._journal.record(schema=None, unfinished=[], staged=[])
-        _write(rows, self.path, self.partition_by)
+        _overwriting(rows, self.partition_by).parquet(self.path)
         self._journal.record(schema=rows.schema.jsonValue())
-        return self.read()
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
         """Add columns without touching a file; the stored rows read as null in them."""
@@ -125,7 +140,7 @@ class Table:
         self.recover()
         others = [name for name in self.unfinished() if name not in partitions]
         self._journal.record(unfinished=others + _checked(partitions))
-        _write(rows, self.path, self.partition_by, overwrite="dynamic")
+        _overwriting(rows, self.partition_by, "dynamic").parquet(self.path)
         self._journal.record(unfinished=others)
 
     def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
@@ -137,30 +152,42 @@ class Table:
         state = self._journal.state()
         if state.staged or set(state.unfinished) & set(partitions):
             raise RuntimeError(f"finish the stopped write to {self.path} before rewriting it")
-        names = _checked(partitions)
-        _write(rows, self._staging, self.partition_by)
-        self._journal.record(schema=rows.schema.jsonValue(), staged=names)
-        self.recover()
-        self._files.remove(self._staging)
+        names, staging = _checked(partitions), uuid4().hex
+        new_folder = f"{self._staging_area}/{staging}"
+        rows.write.options(**_READ_ONCE).partitionBy(*self.partition_by).parquet(new_folder)
+        self._journal.record(schema=rows.schema.jsonValue(), staged=names, staging=staging)
+        self._publish(new_folder, names)
+        self._files.remove(new_folder)
 
     def recover(self) -> None:
-        """Publish the staged partitions, if there are any. It is safe to repeat."""
-        staged = self._journal.state().staged
-        if not staged:
-            return
-        rows = self._scan(self._staging)
-        _write(rows, self.path, self.partition_by, overwrite="dynamic")
-        # A dynamic overwrite skips the partitions that have lost all of their rows.
-        for name in staged:
-            if not self._files.exists(f"{self._staging}/{name}"):
-                _write(rows.drop(*self.partition_by).limit(0), f"{self.path}/{name}")
-        self._journal.record(staged=[])
+        """Publish what a stopped :meth:`rewrite_partitions` has staged. It is safe to repeat."""
+        state = self._journal.state()
+        if state.staged:
+            folder = f"{self._staging_area}/{state.staging}"
+            self._publish(folder, state.staged)
+            _log.warning("finished a stopped write to %s; %s can be deleted", self.path, folder)
 
-    def _scan(self, folder: str) -> DataFrame:
+    def _publish(self, folder: str, partitions: Collection[str]) -> None:
+        rows = self._scan(folder)
+        _overwriting(rows, self.partition_by, "dynamic").parquet(self.path)
+        # A dynamic overwrite skips the partitions that have lost all of their rows.
+        for name in partitions:
+            if not self._files.exists(f"{folder}/{name}"):
+                no_rows = frame_of(self.spark, [], rows.drop(*self.partition_by).schema)
+                _overwriting(no_rows).parquet(f"{self.path}/{name}")
+        self._journal.record(staged=[], staging=None)
+
+    def _scan(self, folder: str, only: Collection[str] | None = None) -> DataFrame:
+        """The rows below the folder. With ``only``, its other subfolders are not even listed."""
         schema = self.schema()
-        if not self._files.exists(folder):
+        if only is None:
+            paths = [folder] if self._files.exists(folder) else []
+        else:
+            paths = [f"{folder}/{name}" for name in self._files.children(folder) if name in only]
+        if not paths:
             return frame_of(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(literal_path(folder)).select(schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", folder)
+        return reader.parquet(*map(literal_path, paths)).select(schema.names)
 
 
 class AppendTable(Table):
@@ -192,8 +219,10 @@ class AppendTable(Table):
 
     def rows(self, batch: int | None = None) -> DataFrame:
         """The rows of all batches or of one, without the columns that only serve the layout."""
-        rows = self.read()
-        return (rows if batch is None else rows.where(F.col(BATCH) == batch)).drop(BATCH)
+        if batch is None:
+            return self.read().drop(BATCH)
+        only_folder = [f"{BATCH}={batch}"] if self.partition_by == (BATCH,) else None
+        return self.read(only_folder).where(F.col(BATCH) == batch).drop(BATCH)
 
     def batch_of(self, ticket: Ticket) -> int | None:
         """The batch stored under the ticket, if that was its writer's last append."""
@@ -209,15 +238,14 @@ class AppendTable(Table):
         if ticket and (batch := self.batch_of(ticket)) is not None:
             return batch
         state = self._journal.state()
-        batch, inner = state.batches, self.partition_by[1:]
-        rows = rows.to(self._columns)
-        rows = rows.hint("rebalance", *inner) if inner else rows
-        _write(rows, f"{self.path}/{BATCH}={batch}", inner)
+        batch = state.batches
+        writer = _overwriting(rows.to(self._columns), self.partition_by[1:])
+        writer.parquet(f"{self.path}/{BATCH}={batch}")
         receipt = {ticket.writer: [ticket.sequence, batch]} if ticket else {}
         self._journal.record(
             schema=self.schema().jsonValue(), batches=batch + 1, receipts=state.receipts | receipt
         )
         return batch
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame) -> None:
         raise TypeError(f"{self.path} can be appended to or rewritten, but not replaced")
