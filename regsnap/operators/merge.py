@@ -98,8 +98,8 @@ def merge(table: Table, batch: DataFrame, rules: MergeRules) -> DataFrame:
     """
     settled = _settle_duplicates(batch, rules)
     if not table.exists():
-        created = table.replace(table.clustered(settled))
-        return created.select(*rules.keys, F.lit("inserted").alias("merge_action"))
+        table.replace(table.clustered(settled))
+        return table.read().select(*rules.keys, F.lit("inserted").alias("merge_action"))
 
     table.recover()
     compared = checkpoint(_compare(settled, table.read(table.rows_per_partition(batch)), rules))

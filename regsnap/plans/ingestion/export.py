@@ -21,7 +21,8 @@ def export_snapshots(raw: DataFrame, warehouse: Warehouse, name: str = "snapshot
         *[F.col(column).alias(folder) for folder, column in _FOLDERS.items()],
     )
     table = warehouse.table(name, *_FOLDERS)
-    return table.replace(table.clustered(rows)).drop(*_FOLDERS)
+    table.replace(table.clustered(rows))
+    return table.read().drop(*_FOLDERS)
 
 
 def export_summary(exported: DataFrame) -> DataFrame:

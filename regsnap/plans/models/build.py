@@ -106,11 +106,7 @@ class Build:
 
     def store_fact(self) -> None:
         """Create the fact or add its newer months."""
-        rows = fact_rows(self.raw_rows)
-        stored_by_month = self.raw_path == self.warehouse.raw.path
-        build_fact(
-            self.warehouse.fact, rows, full_refresh=self.full_refresh, cluster=not stored_by_month
-        )
+        build_fact(self.warehouse.fact, fact_rows(self.raw_rows), full_refresh=self.full_refresh)
 
     def store_mart(self) -> None:
         """Replace the mart."""

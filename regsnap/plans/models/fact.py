@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from regsnap.functions.dates import instant
 from regsnap.functions.keys import month_label, surrogate_key
 from regsnap.functions.predicates import holds, is_valid
-from regsnap.operators.incremental import add_newer_partitions, reload_partitions
+from regsnap.operators.incremental import due_partitions, is_newer_than, label_of, sync_columns
 from regsnap.operators.lookup import Lookup
 from regsnap.operators.merge import MergeRules, merge
 from regsnap.plans.models.staging import staging
@@ -66,31 +66,51 @@ def fact_rows(
     )
 
 
+def _load_months(fact: Table, rows: DataFrame, chosen: Column) -> dict[str, int]:
+    """Write the chosen months whole and return the number of rows of each partition."""
+    sync_columns(fact, rows.schema)
+    due = due_partitions(fact, rows, chosen)
+    if due:
+        rows = rows.where(fact.partition_of_row().isin(list(due)))
+        if {"annee_snapshot", "mois_snapshot"} <= set(rows.columns):
+            # Unlike a filter on the computed label, these reach the Parquet statistics.
+            years, months = zip(*(map(int, label_of(name).rsplit("-", 1)) for name in due))
+            rows = rows.where(
+                F.col("annee_snapshot").isin(*set(years)) & F.col("mois_snapshot").isin(*set(months))
+            )
+        fact.load_partitions(rows, due)
+    return due
+
+
 def build_fact(
-    fact: Table, rows: DataFrame, *, full_refresh: bool = False, cluster: bool = True
+    fact: Table, rows: DataFrame, *, full_refresh: bool = False, fill_empty: bool = True
 ) -> None:
     """Create the fact from all rows, or add the months that are newer than its newest.
 
+    Late rows of stored or older months are ignored, and a repeated run adds nothing. The stored
+    columns are first made to match the model's.
+
     Args:
         fact: The table to maintain.
         rows: All rows of the model, usually from :func:`fact_rows`.
         full_refresh: Whether to replace the table whatever it holds.
-        cluster: Whether to shuffle the rows by month. Pointless if they are stored by month.
+        fill_empty: Whether a fact without rows, which has no newest month, takes all rows or none.
     """
     if full_refresh or not fact.exists():
-        fact.replace(fact.clustered(rows) if cluster else rows)
+        fact.replace(rows)
     else:
-        add_newer_partitions(fact, rows, cluster=cluster)
+        _load_months(fact, rows, is_newer_than(fact, fill_empty=fill_empty))
 
 
 def reload_late_months(fact: Table, raw: DataFrame, since: datetime) -> dict[str, int]:
-    """Rebuild the stored months that have received rows from ``since`` on.
+    """Rebuild the stored months that have received rows from ``since`` on; add no new month.
 
     Returns:
         The new number of rows of each reloaded partition.
     """
     arrived = fact.rows_per_partition(_labelled(raw.where(F.col("loaded_at") >= instant(since))))
-    return reload_partitions(fact, fact_rows(raw), arrived)
+    stale = sorted(set(arrived) & set(fact.partitions()))
+    return _load_months(fact, fact_rows(raw), fact.partition_of_row().isin(stale))
 
 
 def merge_corrections(fact: Table, raw: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def staging_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows that staging drops and list them with their reasons."""
-    quarantine = Warehouse.scratch(spark, "staging_rejects").table("staging_rejects")
-    return quarantine.replace(staging.dropped_rows(read_raw(spark, data_dir))).select(
+    dropped = staging.dropped_rows(read_raw(spark, data_dir))
+    return Warehouse.scratch(spark, "staging_rejects").store("staging_rejects", dropped).select(
         "siren", "siret", "annee", "mois", "file_id", "bad_siret", "bad_year", "bad_month", "reason"
     )
 
@@ -104,8 +104,8 @@ def fact_month_reload(
 
 def fact_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows that incremental runs never load to a side table and list them."""
-    side_table = Warehouse.scratch(spark, "fact_late_rows").table("late_rows")
-    return side_table.replace(fact.late_rows(read_raw(spark, data_dir))).select(
+    late = fact.late_rows(read_raw(spark, data_dir))
+    return Warehouse.scratch(spark, "fact_late_rows").store("late_rows", late).select(
         "siret", MONTH_LABEL, "file_id", "loaded_at", "high_water", "month_in_fact"
     )
 

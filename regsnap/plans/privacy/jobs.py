@@ -72,15 +72,15 @@ def restricted_rows_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def pii_masked_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw rows with the columns masked that the catalogue tags as personal."""
     columns = read_table(spark, data_dir, "model_columns")
-    export = Warehouse.scratch(spark, "pii_masked_export").table("masked_establishments")
-    return export.replace(catalogue.masked_rows(read_raw(spark, data_dir), columns))
+    masked = catalogue.masked_rows(read_raw(spark, data_dir), columns)
+    return Warehouse.scratch(spark, "pii_masked_export").store("masked_establishments", masked)
 
 
 def fact_pseudonymised_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the diffusible fact rows for analysts, without any column tagged as personal."""
     rows = fact_rows(read_raw(spark, data_dir), diffusible_only=True).drop(LOAD_TIME)
-    export = Warehouse.scratch(spark, "fact_pseudonymised_export").table("pseudonymised_fact")
-    return export.replace(drop_personal(rows))
+    warehouse = Warehouse.scratch(spark, "fact_pseudonymised_export")
+    return warehouse.store("pseudonymised_fact", drop_personal(rows))
 
 
 def pii_value_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

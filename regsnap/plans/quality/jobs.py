@@ -59,8 +59,8 @@ def quality_declared_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each raw row once for every source test that it breaks, and list them."""
-    table = Warehouse.scratch(spark, "failing_rows").table("failing_rows")
-    stored = table.replace(failing_rows(read_raw(spark, data_dir), suites.SOURCE_RULES))
+    rows = failing_rows(read_raw(spark, data_dir), suites.SOURCE_RULES)
+    stored = Warehouse.scratch(spark, "failing_rows").store("failing_rows", rows)
     return stored.select("column_name", "kind", "bad_value", "siret", "annee", "mois", "file_id")
 
 

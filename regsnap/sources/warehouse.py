@@ -67,6 +67,12 @@ class Warehouse:
     def table(self, name: str, *partition_by: str) -> Table:
         return Table(self.spark, self.root, name, partition_by)
 
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace an unpartitioned table by the rows and return them as they are stored."""
+        table = self.table(name)
+        table.replace(rows)
+        return table.read()
+
     def log(self, name: str, columns: StructType, *partition_by: str) -> AppendTable:
         return AppendTable(self.spark, self.root, name, columns, partition_by)
 
