@@ -8,16 +8,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regsnap import schemas
 from regsnap.functions.dates import utc_now
 from regsnap.jobs import all_jobs
 from regsnap.operators.rules import FAIL
-from regsnap.plans.ingestion.undo import undo_hollow_loads
+from regsnap.plans.ingestion import undo
 from regsnap.plans.models.build import LAYERS, Build
 from regsnap.plans.models.fact import reload_late_months
 from regsnap.plans.models.staging import publish_staging_view
-from regsnap.plans.monitoring.volume import log_volume, publish_recent_checks
+from regsnap.plans.models.staleness import repair_months
+from regsnap.plans.monitoring.volume import log_volume, recent_checks
 from regsnap.plans.privacy import erasure, reports
+from regsnap.plans.views import publish_views
 from regsnap.session import build_session
+from regsnap.sources.frames import frame_of
 from regsnap.sources.sample import sample_snapshots
 from regsnap.sources.warehouse import Warehouse
 from regsnap.streaming.ingestion import load_landing_folder
@@ -31,6 +35,14 @@ def _warehouse(options: Options) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
+def _loaded_warehouse(options: Options) -> Warehouse:
+    """The warehouse, unless a mistyped path would have a command succeed on nothing."""
+    warehouse = _warehouse(options)
+    if not warehouse.raw.exists():
+        raise SystemExit(f"regsnap: nothing has been ingested into {options.warehouse}")
+    return warehouse
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     """Write all rows to a new Parquet folder, or show the first ones."""
     if output:
@@ -39,17 +51,40 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
         rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _listed_files(warehouse: Warehouse, file_ids: Sequence[int]) -> DataFrame:
+    return frame_of(warehouse.spark, [{"file_id": one} for one in file_ids], schemas.LOAD_HISTORY)
+
+
 def _ingest(options: Options) -> None:
     """Load the new Parquet files of a landing folder into the raw table."""
     warehouse = _warehouse(options)
-    load_landing_folder(options.folder, warehouse, every=options.every).awaitTermination()
+    stream = load_landing_folder(
+        options.folder, warehouse, every=options.every, keep_erased=options.keep_erased
+    )
+    stream.awaitTermination()
     outcomes = warehouse.load_history.rows().groupBy("outcome")
     _deliver(outcomes.agg(F.count("*").alias("files"), F.sum("rows_loaded").alias("rows")))
 
 
+def _undo(options: Options) -> None:
+    """Take loaded files back out of the raw table, keeping them recoverable."""
+    warehouse = _loaded_warehouse(options)
+    if options.hollow:
+        removed = undo.undo_hollow_loads(warehouse)
+    else:
+        removed = undo.remove_files(warehouse, _listed_files(warehouse, options.files))
+    print(f"{removed} rows removed")
+
+
+def _restore(options: Options) -> None:
+    """Put files that were taken out back into the raw table."""
+    warehouse = _loaded_warehouse(options)
+    print(f"{undo.restore_files(warehouse, _listed_files(warehouse, options.files))} rows restored")
+
+
 def _build(options: Options) -> int:
     """Build and test the models. The exit status is 1 if a test fails."""
-    warehouse = _warehouse(options)
+    warehouse = _loaded_warehouse(options)
     build = Build.of(warehouse, options.run_date, full_refresh=options.full_refresh)
     log = build.run_gated() if options.gated else build.run(options.select)
     if options.view:
@@ -59,58 +94,64 @@ def _build(options: Options) -> int:
 
 
 def _reload(options: Options) -> None:
-    """Rebuild the stored fact months that have received late rows."""
-    warehouse = _warehouse(options)
-    reloaded = reload_late_months(warehouse.fact, warehouse.raw.rows_by_month(), options.since)
-    for partition, rows in sorted(reloaded.items()):
-        print(f"{partition}: {rows} rows")
-
-
-def _undo_hollow(options: Options) -> None:
-    """Take the files whose columns did not match back out of the raw table."""
-    print(f"{undo_hollow_loads(_warehouse(options))} rows removed")
+    """Rebuild the fact months that no longer match the raw table."""
+    warehouse = _loaded_warehouse(options)
+    fact, raw, since = warehouse.fact, warehouse.raw.rows_by_month(), options.since
+    months = reload_late_months(fact, raw, since) if since else repair_months(fact, raw)
+    print(f"reloaded: {', '.join(months) or 'nothing'}")
 
 
 def _monitor(options: Options) -> None:
     """Log the raw table's volume and show the checks of the last seven days."""
-    warehouse = _warehouse(options)
+    warehouse = _loaded_warehouse(options)
     log_volume(warehouse.volume_checks, warehouse.raw.rows(), options.run_date)
-    _deliver(publish_recent_checks(warehouse.spark, warehouse.volume_checks.path, options.run_date))
+    _deliver(recent_checks(warehouse.volume_checks.rows(), options.run_date))
 
 
 def _erase(options: Options) -> None:
-    """Erase one legal unit, or all that a table of requests names, in every stored table."""
-    warehouse = _warehouse(options)
+    """Erase one legal unit, or all that a table of requests names, from raw table and fact."""
+    warehouse = _loaded_warehouse(options)
+    policy = erasure.ErasurePolicy(include_null_status=options.include_null_status)
     if options.siren:
-        print(erasure.erase_unit(warehouse, options.siren, options.reason, options.sender))
+        print(erasure.erase_unit(warehouse, options.siren, options.reason, options.sender, policy))
     else:
         requests = warehouse.spark.read.parquet(options.requests)
-        _deliver(erasure.serve_erasures(warehouse, requests).groupBy("statut").count())
+        entries = erasure.serve_erasures(warehouse, requests, policy=policy)
+        _deliver(entries.groupBy("statut").count())
     erasure.erase_in_copies(warehouse)
 
 
 def _access(options: Options) -> None:
     """Report what the raw table holds on a legal unit."""
-    _deliver(reports.unit_report(_warehouse(options).raw.rows(), options.siren), options.output)
+    raw = _loaded_warehouse(options).raw.rows()
+    _deliver(reports.unit_report(raw, options.siren), options.output)
 
 
 def _audit_log(options: Options) -> None:
     """Report the erasure audit log, newest entry first."""
-    _deliver(reports.newest_first(_warehouse(options).audit_log.rows()), options.output)
+    _deliver(reports.newest_first(_loaded_warehouse(options).audit_log.rows()), options.output)
+
+
+def _sql(options: Options) -> None:
+    """Query the warehouse's models and logs by name. SHOW VIEWS lists them."""
+    warehouse = _loaded_warehouse(options)
+    publish_views(warehouse)
+    _deliver(warehouse.spark.sql(options.query), options.output)
 
 
 def _sample(options: Options) -> None:
     """Add made-up snapshot files to a landing folder."""
-    rows = sample_snapshots(build_session(), options.establishments, options.months)
+    rows = sample_snapshots(build_session(), options.establishments, options.months, options.start)
     rows.write.parquet(options.folder, mode="append", compression="snappy")
 
 
 def _run(options: Options) -> None:
     """Run a job on a folder of Parquet tables."""
     job = all_jobs()[options.job]
-    dated = options.run_date and "run_date" in inspect.signature(job).parameters
-    extras = {"run_date": options.run_date} if dated else {}
-    _deliver(job(build_session(), options.data_dir, **extras), options.output)
+    given = {name: value for name in ("run_date", "root") if (value := getattr(options, name))}
+    if unused := given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"regsnap: {options.job} takes no {' and no '.join(sorted(unused))}")
+    _deliver(job(build_session(), options.data_dir, **given), options.output)
 
 
 def _jobs(_: Options) -> None:
@@ -130,11 +171,19 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
-    today = {"type": date.fromisoformat, "default": utc_now().date(), "help": "default: today"}
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    today = day | {"default": utc_now().date(), "help": "default: today"}
+    file_ids = {"nargs": "+", "type": int, "metavar": "ID", "help": "ids from the load history"}
     output = {"help": "write all rows to this new folder instead of showing the first ones"}
 
     ingest = command("ingest", _ingest, "warehouse", "folder")
     ingest.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+    ingest.add_argument("--keep-erased", action="store_true", help="blank erased units on arrival")
+
+    chosen = command("undo", _undo, "warehouse").add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--files", **file_ids)
+    chosen.add_argument("--hollow", action="store_true", help="files whose columns did not match")
+    command("restore", _restore, "warehouse").add_argument("--files", required=True, **file_ids)
 
     build = command("build", _build, "warehouse")
     scope = build.add_mutually_exclusive_group()
@@ -144,10 +193,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--view", help="also keep staging in the catalog under this name")
     build.add_argument("--run-date", **today)
 
-    reload = command("reload", _reload, "warehouse")
-    reload.add_argument("--since", required=True, type=datetime.fromisoformat, help="load time, UTC")
-
-    command("undo-hollow", _undo_hollow, "warehouse")
+    command("reload", _reload, "warehouse").add_argument(
+        "--since", type=datetime.fromisoformat, help="only months with rows loaded since (UTC)"
+    )
     command("monitor", _monitor, "warehouse").add_argument("--run-date", **today)
 
     erase = command("erase", _erase, "warehouse")
@@ -156,18 +204,22 @@ def _parser() -> argparse.ArgumentParser:
     units.add_argument("--siren")
     erase.add_argument("--reason")
     erase.add_argument("--sender")
+    erase.add_argument("--include-null-status", action="store_true", help="hollow rows too")
 
     command("access", _access, "warehouse", "siren").add_argument("--output", **output)
     command("audit-log", _audit_log, "warehouse").add_argument("--output", **output)
+    command("sql", _sql, "warehouse", "query").add_argument("--output", **output)
 
     sample = command("sample", _sample, "folder")
     sample.add_argument("--establishments", type=int, default=1_000)
     sample.add_argument("--months", type=int, default=3)
+    sample.add_argument("--start", default=date(2026, 1, 1), help="a day of the first month", **day)
 
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--run-date", type=date.fromisoformat, help="for the jobs that take one")
+    run.add_argument("--run-date", help="for the jobs that count from a day", **day)
+    run.add_argument("--root", help="the warehouse, for the jobs that write")
     run.add_argument("--output", **output)
 
     command("jobs", _jobs)

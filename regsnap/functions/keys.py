@@ -1,16 +1,19 @@
 """Month labels, surrogate keys and digests of whole rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regsnap.functions.numbers import floor_div
+from regsnap.functions.numbers import exact, floor_div
+from regsnap.functions.text import quoted
 
 # Format of the surrogate keys that consumers already hold: separator, and text for a null part.
 _KEY_SEPARATOR = "-"
 _KEY_NULL = "_dbt_utils_surrogate_key_null_"
 
+_DIGEST_PARTS = 2
+
 
 def month_label(year: Column | str = "annee", month: Column | str = "mois") -> Column:
     """The unpadded year, a dash and the two-digit month, such as ``2026-07``."""
@@ -18,6 +21,16 @@ def month_label(year: Column | str = "annee", month: Column | str = "mois") -> C
     return F.concat(year.cast("string"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
 
 
+def in_months(labels: Collection[str]) -> Column:
+    """Whether a raw row has one of the month labels.
+
+    Year and month are also tested on their own, because those tests reach the Parquet statistics.
+    """
+    parts = [label.rpartition("-") for label in labels]
+    years, months = {int(year) for year, _, _ in parts}, {int(month) for _, _, month in parts}
+    return F.col("annee").isin(years) & F.col("mois").isin(months) & month_label().isin(set(labels))
+
+
 def month_number(year: str = "annee", month: str = "mois") -> Column:
     """Months counted from January of year 0, so that consecutive months differ by one."""
     return F.col(year).cast("long") * 12 + F.col(month) - 1
@@ -37,14 +50,20 @@ def surrogate_key(*parts: Column) -> Column:
     return F.md5(F.concat_ws(_KEY_SEPARATOR, *texts))
 
 
+def content_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of a row's values that also depends on which of them are null."""
+    terms = ", ".join(f"{name}, isnull({name})" for name in map(quoted, columns))
+    return F.expr(f"xxhash64({seed}, {terms})")
+
+
 def content_digest(columns: Sequence[str]) -> Column:
-    """The hex SHA-256 of a row's values, to stand for the row in a shuffle.
+    """Two independent hashes that stand for a row's values in a shuffle.
 
-    The values are hashed as JSON, so they cannot run into each other and null is not blank.
+    Among a trillion different rows, the chance that any two share these 128 bits is below 1e-14.
     """
-    return F.sha2(F.to_json(F.array(*[F.col(name).cast("string") for name in columns])), 256)
+    return F.array(*[content_hash(columns, seed) for seed in range(_DIGEST_PARTS)])
 
 
-def content_hash(columns: Sequence[str]) -> Column:
-    """A cheap 64-bit hash of a row's values that also depends on which of them are null."""
-    return F.xxhash64(*columns, *[F.isnull(name) for name in columns])
+def fingerprint(digest: str) -> Column:
+    """Aggregate row digests to a value that depends on how often each occurs, in whatever order."""
+    return F.array(*[F.sum(exact(F.col(digest)[part])) for part in range(_DIGEST_PARTS)])

@@ -47,12 +47,14 @@ def conform(rows: DataFrame, target: StructType, carry: Sequence[Column | str] =
         found = delivered.get(field.name.lower())
         if found is None:
             columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        value = F.col(quoted(found.name))
-        converted = _converted(value, found.dataType, field.dataType)
-        columns.append(converted.alias(field.name))
-        if field.dataType not in (found.dataType, StringType()):
-            faults[field.name] = (value.isNotNull() & converted.isNull(), value.cast("string"))
+        elif (found.name, found.dataType) == (field.name, field.dataType):
+            columns.append(quoted(field.name))
+        else:
+            value = F.col(quoted(found.name))
+            converted = _converted(value, found.dataType, field.dataType)
+            columns.append(converted.alias(field.name))
+            if field.dataType not in (found.dataType, StringType()):
+                faults[field.name] = (value.isNotNull() & converted.isNull(), value.cast("string"))
 
     no_text = F.lit(None).cast("string")
     diagnosis = (

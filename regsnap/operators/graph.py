@@ -4,7 +4,8 @@ Lineage graphs are mostly long chains and wide fans of nodes with a single paren
 reached by exactly what reaches its parent, so it is first tied to its *anchor*: the nearest
 ancestor that is an origin or does not have exactly one parent. Pointer jumping does that in a
 number of passes logarithmic in the chain length. The origins then travel between anchors only,
-which shortens the search and spares a fan from repeating the origins of its hub.
+which shortens the search and spares a fan from repeating the origins of its hub. Origins that only
+feed one anchor travel on as a single weighted row, so a hub does not repeat its sources either.
 
 Edges have the columns ``source`` and ``target``; origins have ``node``. Every pass ends in a
 checkpoint, so plans stay short and a lost executor costs part of one pass.
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from regsnap.sources.scratch import checkpoint
 
+_WAY = ("hops", "origin", "weight")
+
 
 def _anchors(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``anchor`` and ``distance`` for the nodes that an origin might reach."""
@@ -58,23 +61,49 @@ def _anchor_edges(edges: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def _spread(origins: DataFrame, edges: DataFrame, best_per: list[str]) -> DataFrame:
-    """``node``, ``hops`` and ``origin`` of the shortest way, for each value of ``best_per``."""
-    fresh = F.lit(True).alias("fresh")
-    no_hops = F.lit(0).cast("long").alias("hops")
-    known = frontier = origins.select("node", no_hops, F.col("node").alias("origin"), fresh)
-    while not frontier.isEmpty():
+def _starts(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """The first ``node``, ``hops``, ``origin``, ``weight`` and ``fresh`` flag of the search.
+
+    An origin that nothing feeds and that feeds a single anchor reaches just what that anchor does.
+    All such origins of an anchor start from there, under the name of the nearest.
+    """
+    fed = edges.select(F.col("target").alias("node"), F.lit(True).alias("fed"))
+    roles = (
+        origins.withColumn("is_origin", F.lit(True))
+        .unionByName(edges, allowMissingColumns=True)
+        .unionByName(fed, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.bool_or("is_origin").alias("is_origin"),
+            ((F.count("target") == 1) & (F.count("fed") == 0)).alias("bundled"),
+            F.max(F.struct("target", "length")).alias("way"),
+        )
+        .where("is_origin")
+    )
+    own = roles.select("node", F.lit(0), F.col("node").alias("origin"), F.lit(1), ~F.col("bundled"))
+    bundles = (
+        roles.where("bundled")
+        .groupBy("way.target")
+        .agg(F.min(F.struct("way.length", "node")).alias("nearest"), F.count("*").alias("weight"))
+        .select("target", "nearest.*", "weight", F.lit(True))
+    )
+    return checkpoint(own.union(bundles).toDF("node", *_WAY, "fresh"))
+
+
+def _search(starts: DataFrame, edges: DataFrame, best_per: list[str]) -> DataFrame:
+    """``node``, ``hops``, ``origin`` and ``weight`` of the shortest way for each ``best_per``."""
+    known = starts
+    while not (frontier := known.where("fresh")).isEmpty():
         offers = frontier.join(edges, "node").select(
-            "target", F.col("hops") + F.col("length"), "origin", fresh
+            "target", F.col("hops") + F.col("length"), "origin", "weight", "fresh"
         )
         known = checkpoint(
             known.withColumn("fresh", F.lit(False))
             .union(offers)
             .groupBy(best_per)
-            .agg(F.min(F.struct("hops", "origin", "fresh")).alias("best"))
+            .agg(F.min(F.struct(*_WAY, "fresh")).alias("best"))
             .select("node", "best.*")
         )
-        frontier = known.where("fresh")
     return known.drop("fresh")
 
 
@@ -91,11 +120,12 @@ def downstream(edges: DataFrame, origins: DataFrame, *, count_origins: bool = Fa
     edges = edges.select("source", "target").where(F.col("source") != F.col("target"))
     edges, origins = checkpoint(edges.distinct()), checkpoint(origins.select("node").distinct())
     anchors = _anchors(edges, origins)
+    ways = _anchor_edges(edges, anchors)
     best_per = ["node", "origin"] if count_origins else ["node"]
     reached = (
-        _spread(origins, _anchor_edges(edges, anchors), best_per)
+        _search(_starts(origins, ways), ways, best_per)
         .groupBy(F.col("node").alias("anchor"))
-        .agg(F.min(F.struct("hops", "origin")).alias("best"), F.count("*").alias("origin_count"))
+        .agg(F.min(F.struct("hops", "origin")).alias("best"), F.sum("weight").alias("origin_count"))
     )
     return anchors.join(reached, "anchor").select(
         "node",

@@ -1,6 +1,6 @@
 """Keeping a table that is partitioned by one text label in step with a model."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,24 +12,25 @@ def label_of(partition: str) -> str:
     return partition.partition("=")[2]
 
 
+def known_partitions(table: Table) -> set[str]:
+    """The stored partitions, and those that a stopped run had set out to store."""
+    return {*table.partitions(), *table.unfinished()}
+
+
 def high_water_mark(table: Table) -> str | None:
-    """The greatest stored label, as text; None for an empty table. No file is opened."""
-    return max(map(label_of, table.partitions()), default=None)
+    """The greatest known label, as text; None for an empty table. No data file is opened."""
+    return max(map(label_of, known_partitions(table)), default=None)
 
 
-def is_newer_than(table: Table, *, fill_empty: bool = True) -> Column:
-    """Whether a row's label is greater, as text, than every label of the table.
+def due_partitions(table: Table, labelled: DataFrame, *, fill_empty: bool = True) -> list[str]:
+    """The partitions of the rows that lie above the high-water mark or were left unfinished.
 
-    An empty table has no greatest label; ``fill_empty`` says whether all rows are newer or none.
+    An empty table has no mark; ``fill_empty`` says whether it takes all partitions or none.
     """
     newest = high_water_mark(table)
-    return F.lit(fill_empty) if newest is None else F.col(table.partition_by[0]) > newest
-
-
-def due_partitions(table: Table, model: DataFrame, chosen: Column) -> dict[str, int]:
-    """The model's row count in each partition that is chosen or that a stop left unfinished."""
-    unfinished = table.partition_of_row().isin(table.unfinished())
-    return table.rows_per_partition(model.where(chosen | unfinished))
+    newer = F.lit(fill_empty) if newest is None else F.col(table.partition_by[0]) > newest
+    due = labelled.where(newer | table.lies_in(table.unfinished()))
+    return sorted(table.rows_per_partition(due))
 
 
 def sync_columns(table: Table, wanted: StructType) -> None:
@@ -40,7 +41,7 @@ def sync_columns(table: Table, wanted: StructType) -> None:
     """
     table.recover()
     stored = {field.name: field.dataType for field in table.schema()}
-    if added := [field for field in wanted if field.name not in stored]:
+    if added := [field for field in wanted.toNullable() if field.name not in stored]:
         table.add_columns(added)
     if not stored.items() <= {field.name: field.dataType for field in wanted}.items():
         columns = [

@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsnap.functions.keys import content_hash
+from regsnap.operators.incremental import sync_columns
 from regsnap.operators.lookup import Lookup
 from regsnap.sources.scratch import checkpoint
 from regsnap.sources.tables import Table
 
+INSERTED = "inserted"
+UPDATED = "updated"
+
 
 class Duplicates(Enum):
     """What to do with several rows of one key within a batch."""
@@ -80,11 +84,27 @@ def _compare(batch: DataFrame, stored: DataFrame, rules: MergeRules) -> DataFram
     is_new = F.col("_copies").isNull()
     return batch.join(known, keys, "left").select(
         *batch.columns,
-        F.when(is_new, "inserted").otherwise("updated").alias("merge_action"),
+        F.when(is_new, INSERTED).otherwise(UPDATED).alias("merge_action"),
         (is_new | replaces).alias("_changes"),
     )
 
 
+def _apply(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Write the changed rows: new partitions at once, stored ones around the rows they keep."""
+    touched = set(table.rows_per_partition(changes))
+    stored = touched & set(table.partitions())
+
+    def rows_of(partitions: set[str]) -> DataFrame:
+        return table.clustered(changes.drop("merge_action").where(table.lies_in(partitions)))
+
+    if new := touched - stored:
+        table.load_partitions(rows_of(new), new)
+    if stored:
+        replaced = changes.where(F.col("merge_action") == UPDATED).select(*keys).distinct()
+        kept = Lookup(replaced, *keys).exclude(table.read(stored))
+        table.rewrite_partitions(kept.unionByName(rows_of(stored)), stored)
+
+
 def merge(table: Table, batch: DataFrame, rules: MergeRules) -> DataFrame:
     """Replace the stored rows of the batch's keys and insert its other rows.
 
@@ -94,18 +114,14 @@ def merge(table: Table, batch: DataFrame, rules: MergeRules) -> DataFrame:
 
     Returns:
         The keys of the batch with their ``merge_action``: ``updated`` if the key was stored,
-        whether or not a value changed, else ``inserted``.
+        whether or not a value changed, else ``inserted``. Read them before the next write.
     """
     settled = _settle_duplicates(batch, rules)
     if not table.exists():
         table.replace(table.clustered(settled))
-        return table.read().select(*rules.keys, F.lit("inserted").alias("merge_action"))
+        return table.read().select(*rules.keys, F.lit(INSERTED).alias("merge_action"))
 
-    table.recover()
+    sync_columns(table, batch.schema)
     compared = checkpoint(_compare(settled, table.read(table.rows_per_partition(batch)), rules))
-    changes = compared.where("_changes").select(batch.columns)
-    if touched := table.rows_per_partition(changes):
-        changed_keys = Lookup(changes.select(*rules.keys).distinct(), *rules.keys)
-        kept = changed_keys.exclude(table.read(touched))
-        table.rewrite_partitions(kept.unionByName(table.clustered(changes)), touched)
+    _apply(table, compared.where("_changes").drop("_changes"), rules.keys)
     return compared.select(*rules.keys, "merge_action")

@@ -31,9 +31,10 @@ def fixed_layout(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows with their ``_slice`` and their ``_position`` in it.
 
-    The slice bounds come from a sample. The checkpoint makes every later reader see the same ones.
+    The slice bounds come from a sample, so what is derived from them must be checkpointed before it
+    is read twice.
     """
-    return checkpoint(
+    return (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_slice", F.spark_partition_id())
@@ -45,7 +46,7 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
 ) -> DataFrame:
     """Number all rows without gaps in an order that leaves no ties."""
-    sliced = _sorted_slices(rows, order)
+    sliced = checkpoint(_sorted_slices(rows, order))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
     first_of_slice = F.expr(f"array({', '.join(f'{n}L' for n in starts)})[_slice]")
@@ -103,7 +104,7 @@ def stretches(
     Returns:
         The keys, ``stretch_no`` from 1, the value, ``is_last`` and the measures.
     """
-    pieces = _pieces(_sorted_slices(rows, [*keys, *order]), keys, value, measures)
+    pieces = checkpoint(_pieces(_sorted_slices(rows, [*keys, *order]), keys, value, measures))
     located = pieces.withColumn("_where", F.struct(*keys, "_slice"))
     number = F.col("_offset") + F.col("_piece")
     is_last = number == F.col("_last")

@@ -39,3 +39,9 @@ def stack_values(
     """One row per input row and ``column_name``, with the ``value`` as text."""
     texts = rows.select(*carry, *[value.cast("string").alias(n) for n, value in values.items()])
     return texts.unpivot(list(carry), list(values), "column_name", "value")
+
+
+def with_every_column(cells: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Add a row of nulls per ``column_name``, so that a report lists it even without input."""
+    names = cells.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))))
+    return cells.unionByName(names.toDF("column_name"), allowMissingColumns=True)

@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType, StructType
 from regsnap.functions.predicates import any_of, holds
 from regsnap.functions.text import quoted
 from regsnap.operators.conform import fields_by_name
+from regsnap.session import side_by_side
 
 ERROR = "error"
 WARN = "warn"
@@ -160,16 +161,29 @@ def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(keys).dropna().groupBy(keys).count().where(F.col("count") > 1)
 
 
+def _count_repeats(rows: DataFrame, rules: Mapping[str, Rule]) -> dict[str, int]:
+    """The failures of ``unique`` rules under their names."""
+    keys = {rule.columns for rule in rules.values()}
+    repeats = {key: repeated_keys(rows, key).count() for key in keys}
+    return {name: repeats[rule.columns] for name, rule in rules.items()}
+
+
 def run_rules(rows: DataFrame, rules: Sequence[Rule]) -> list[Result]:
     """Test the rows and return one result per rule. A rule that cannot run stops no other."""
     named = {f"rule_{position}": rule for position, rule in enumerate(rules)}
     runnable = {name: rule for name, rule in named.items() if rule.can_run(rows.schema)}
-    found = _scan(rows, {name: rule for name, rule in runnable.items() if rule.kind in _ROW_KINDS})
-    for name, rule in runnable.items():
-        if rule.kind == "unique":
-            found[name] = repeated_keys(rows, rule.columns).count()
-        elif rule.kind == "row_count":
-            found[name] = int(any(rule.out_of_bounds(found["rows"])))
+
+    def of_kind(*kinds: str) -> dict[str, Rule]:
+        return {name: rule for name, rule in runnable.items() if rule.kind in kinds}
+
+    scanned, repeats = side_by_side(
+        rows.sparkSession,
+        lambda: _scan(rows, of_kind(*_ROW_KINDS)),
+        lambda: _count_repeats(rows, of_kind("unique")),
+    )
+    found = scanned | repeats
+    for name, rule in of_kind("row_count").items():
+        found[name] = int(any(rule.out_of_bounds(found["rows"])))
     return [Result(rule, found["rows"], found.get(name)) for name, rule in named.items()]
 
 

@@ -1,17 +1,13 @@
 """Checks on what was loaded: files that never came, came unannounced or came twice."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.functions.dates import micros_between
-from regsnap.functions.keys import content_digest
+from regsnap.functions.keys import content_digest, fingerprint
 from regsnap.schemas import SOURCE_COLUMNS
 from regsnap.sources.scratch import checkpoint
 
-# A row's digest is summed in this many parts, of as many hex digits as fit a signed 64-bit number.
-_DIGEST_PARTS = 4
-_PART_DIGITS = 15
-
 
 def arrival_notices(events: DataFrame) -> DataFrame:
     """The events that announce a new file."""
@@ -43,17 +39,11 @@ def reconcile_files(events: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(digest: str) -> Column:
-    """An aggregate of row digests that depends on how often each occurs, but not on their order."""
-    parts = [F.substring(digest, 1 + n * _PART_DIGITS, _PART_DIGITS) for n in range(_DIGEST_PARTS)]
-    return F.array(*[F.sum(F.conv(part, 16, 10).cast("decimal(28, 0)")) for part in parts])
-
-
 def resent_files(raw: DataFrame) -> DataFrame:
     """One row per file, with the earliest file that has exactly the same rows.
 
-    Each file is reduced to a 240-bit sum over its rows' SHA-256 digests. The sums are formed
-    before the shuffle, so no row is moved and no two files are ever compared.
+    Each file is reduced to the sum of its rows' digests. The sums are formed before the shuffle,
+    so no row is moved and no two files are ever compared.
     """
     files = checkpoint(
         raw.withColumn("digest", content_digest(SOURCE_COLUMNS))
@@ -61,7 +51,7 @@ def resent_files(raw: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.min("loaded_at").alias("first_loaded_at"),
-            _fingerprint("digest").alias("fingerprint"),
+            fingerprint("digest").alias("fingerprint"),
         )
     )
     first = F.min(F.struct("first_loaded_at", "file_id"))["file_id"].alias("original_file_id")

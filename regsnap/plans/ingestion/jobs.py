@@ -6,22 +6,31 @@ from pyspark.sql import functions as F
 from regsnap.operators.conform import rejected
 from regsnap.operators.reshape import union_all
 from regsnap.plans.ingestion import audits, export, loading, undo
+from regsnap.session import side_by_side
 from regsnap.sources.dataset import read_deliveries, read_raw, read_table
 from regsnap.sources.warehouse import Warehouse
 
 
-def ingest_deliveries_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def _delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.conform_deliveries(read_deliveries(spark, data_dir))
+
+
+def ingest_deliveries_batch(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Load the delivered files that the raw table lacks and return the appended rows."""
-    warehouse = Warehouse.scratch(spark, "ingest_deliveries")
-    warehouse.raw.append(read_raw(spark, data_dir))
-    conformed = loading.conform_deliveries(read_deliveries(spark, data_dir))
-    return loading.load_deliveries(warehouse, conformed)
+    warehouse, delivered = side_by_side(
+        spark,
+        lambda: Warehouse.with_raw_from(spark, data_dir, root),
+        lambda: _delivered_rows(spark, data_dir),
+    )
+    return loading.load_deliveries(warehouse, delivered)
 
 
-def ingest_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rejected_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the delivered rows that cannot take the raw types and name the offending value."""
-    quarantine = Warehouse.scratch(spark, "ingest_rejected_rows").rejected_rows
-    quarantine.append(rejected(loading.conform_deliveries(read_deliveries(spark, data_dir))))
+    quarantine = Warehouse(spark, root).rejected_rows
+    loading.append_new_files(quarantine, rejected(_delivered_rows(spark, data_dir)))
     return quarantine.rows().drop("siren", "delivered_values")
 
 
@@ -44,15 +53,14 @@ def raw_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.resent_files(read_raw(spark, data_dir))
 
 
-def raw_undo_hollow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_undo_hollow_loads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take the hollow files out of the raw table and report the effect on each month."""
-    warehouse = Warehouse.scratch(spark, "undo_hollow_loads")
-    warehouse.raw.append(read_raw(spark, data_dir))
+    warehouse = Warehouse.with_raw_from(spark, data_dir, root)
     undo.undo_hollow_loads(warehouse)
     return undo.removal_report(warehouse)
 
 
-def snapshot_files_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_files_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the raw rows as monthly files and summarise what the files hold."""
-    warehouse = Warehouse.scratch(spark, "snapshot_files_export")
-    return export.export_summary(export.export_snapshots(read_raw(spark, data_dir), warehouse))
+    exported = export.export_snapshots(read_raw(spark, data_dir), Warehouse(spark, root))
+    return export.export_summary(exported)

@@ -27,18 +27,26 @@ def conform_deliveries(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def file_id_range(rows: DataFrame) -> tuple[int | None, int | None]:
-    """The least and the greatest ``file_id`` of the rows."""
-    return tuple(rows.agg(F.min("file_id"), F.max("file_id")).first())
+def stored_files(table: AppendTable, near: DataFrame) -> DataFrame:
+    """The table's file ids within the range of those in ``near``.
+
+    Files are numbered as they come, so Parquet's statistics skip nearly all earlier loads.
+    """
+    least, greatest = near.agg(F.min("file_id"), F.max("file_id")).first()
+    in_range = table.rows().where(F.col("file_id").between(least, greatest))
+    return in_range.select("file_id").distinct()
 
 
-def stored_files(table: AppendTable, id_range: tuple[int | None, int | None]) -> DataFrame:
-    """The table's file ids within the range. Parquet's statistics skip the other loads."""
-    return table.rows().where(F.col("file_id").between(*id_range)).select("file_id").distinct()
+def _of_new_files(table: AppendTable, rows: DataFrame) -> DataFrame:
+    """The rows whose file the table does not hold yet."""
+    return Lookup(stored_files(table, rows), "file_id").exclude(rows) if table.exists() else rows
 
 
-def _of_new_files(rows: DataFrame, table: AppendTable, id_range: tuple) -> DataFrame:
-    return Lookup(stored_files(table, id_range), "file_id").exclude(rows) if table.exists() else rows
+def append_new_files(table: AppendTable, rows: DataFrame) -> None:
+    """Append the rows whose file the table does not hold yet, if there are any."""
+    new_rows = _of_new_files(table, rows)
+    if not new_rows.isEmpty():
+        table.append(new_rows)
 
 
 def load_deliveries(
@@ -49,11 +57,8 @@ def load_deliveries(
     Rejected rows go to their own table. Both appends are all-or-nothing and skip the files that
     their table already has, so the load can be repeated after a stop at any point.
     """
-    id_range = file_id_range(conformed)
-    new_rows = _of_new_files(conformed, warehouse.raw, id_range)
-    new_rejects = _of_new_files(rejected(new_rows), warehouse.rejected_rows, id_range)
-    if not new_rejects.isEmpty():
-        warehouse.rejected_rows.append(new_rejects)
+    new_rows = _of_new_files(warehouse.raw, conformed)
+    append_new_files(warehouse.rejected_rows, rejected(new_rows))
     loadable = accepted(new_rows)
     if not loadable.isEmpty():
         warehouse.raw.append(loadable.withColumn("loaded_at", instant(loaded_at)))

@@ -5,15 +5,14 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from regsnap import schemas
 from regsnap.functions.dates import utc_now
-from regsnap.operators.rules import ERROR, FAIL, PASS, WARN, Result, Rule, run_rules
-from regsnap.plans.models.fact import build_fact, fact_rows
+from regsnap.operators.rules import ERROR, FAIL, PASS, WARN, Result, run_rules
+from regsnap.plans.models.fact import build_fact
 from regsnap.plans.models.mart import mart_rows
-from regsnap.plans.models.staging import STAGING_VIEW, actives, publish_staging_view, staging
+from regsnap.plans.models.staging import actives, publish_staging_view, staging
 from regsnap.plans.quality import suites
 from regsnap.session import side_by_side
 from regsnap.sources.frames import frame_of
@@ -55,8 +54,8 @@ class LayerReport:
         }
 
 
-def _tested(layer: str, rows: DataFrame, rules: Sequence[Rule]) -> LayerReport:
-    results = run_rules(rows, rules)
+def _tested(layer: str, rows: DataFrame) -> LayerReport:
+    results = run_rules(rows, suites.RULES[layer])
     return LayerReport(layer, results[0].rows_tested, results)
 
 
@@ -71,7 +70,7 @@ class Build:
         warehouse: Where the fact, the mart and the logs are stored.
         raw_rows: The rows to build from.
         run_date: The day that the mart counts ages from.
-        raw_path: The folder that holds exactly these rows, for the staging view to follow.
+        raw_path: The folder that holds exactly these rows. With it, the staging view is published.
         full_refresh: Whether the fact is replaced instead of extended.
     """
 
@@ -84,8 +83,10 @@ class Build:
     @classmethod
     def of(cls, warehouse: Warehouse, run_date: date, *, full_refresh: bool = False) -> "Build":
         """A build from the warehouse's own raw table."""
-        raw = warehouse.raw
-        return cls(warehouse, raw.rows_by_month(), run_date, raw.path, full_refresh)
+        rows = warehouse.raw.rows_by_month()
+        # A view needs at least one file to take its columns from.
+        raw_path = None if rows.isEmpty() else warehouse.raw.path
+        return cls(warehouse, rows, run_date, raw_path, full_refresh)
 
     def run(self, layers: Collection[str] = LAYERS) -> DataFrame:
         """Build and test the chosen layers, whatever the tests find, and return the log entries.
@@ -106,44 +107,31 @@ class Build:
 
     def store_fact(self) -> None:
         """Create the fact or add its newer months."""
-        build_fact(self.warehouse.fact, fact_rows(self.raw_rows), full_refresh=self.full_refresh)
+        build_fact(self.warehouse.fact, self.raw_rows, full_refresh=self.full_refresh)
 
     def store_mart(self) -> None:
         """Replace the mart."""
         self.warehouse.mart.replace(mart_rows(actives(staging(self.raw_rows)), self.run_date))
 
     def _raw(self) -> LayerReport:
-        return _tested("raw", self.raw_rows, suites.SOURCE_RULES)
+        return _tested("raw", self.raw_rows)
 
     def _staging(self) -> LayerReport:
-        rows = staging(self.raw_rows)
-        if not self._publish_following_view():
-            rows.createOrReplaceTempView(STAGING_VIEW)
-        return _tested("staging", rows, suites.STAGING_RULES)
+        if self.raw_path:
+            publish_staging_view(self.warehouse.spark, self.raw_path)
+        return _tested("staging", staging(self.raw_rows))
 
     def _actives(self) -> LayerReport:
         return LayerReport("actives", actives(staging(self.raw_rows)).count())
 
     def _fact(self) -> LayerReport:
         self.store_fact()
-        return _tested("fact", self.warehouse.fact.read(), suites.FACT_RULES)
+        return _tested("fact", self.warehouse.fact.read())
 
     def _mart(self) -> LayerReport:
         self.store_mart()
         return LayerReport("mart", self.warehouse.mart.read().count())
 
-    def _publish_following_view(self) -> bool:
-        """Publish the view over the raw folder, unless there is none or it has no file yet."""
-        if self.raw_path is None:
-            return False
-        try:
-            publish_staging_view(self.warehouse.spark, self.raw_path)
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return False
-        return True
-
     def _build(self, layers: Sequence[str]) -> list[LayerReport]:
         steps = {
             "raw": self._raw,

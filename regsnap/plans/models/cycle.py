@@ -36,7 +36,7 @@ def load_cycle(
     fact_before = warehouse.fact.read() if warehouse.fact.exists() else delivered.limit(0)
     counts_before = checkpoint(_rows_per_month(fact_before, "fact_rows_before"))
 
-    build = Build.of(warehouse, run_date)
+    build = Build(warehouse, warehouse.raw.rows_by_month(), run_date)
     side_by_side(warehouse.spark, build.store_fact, build.store_mart)
 
     mart_month = month_label("annee_snapshot", "mois_snapshot").alias(MONTH_LABEL)

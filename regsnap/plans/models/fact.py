@@ -4,23 +4,29 @@ The table is partitioned by the label. Because the key contains the label, a key
 between partitions, and every kind of maintenance below touches only the months that it concerns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regsnap import schemas
 from regsnap.functions.dates import instant
-from regsnap.functions.keys import month_label, surrogate_key
+from regsnap.functions.keys import in_months, month_label, surrogate_key
 from regsnap.functions.predicates import holds, is_valid
-from regsnap.operators.incremental import due_partitions, is_newer_than, label_of, sync_columns
+from regsnap.operators.incremental import due_partitions, known_partitions, label_of, sync_columns
 from regsnap.operators.lookup import Lookup
 from regsnap.operators.merge import MergeRules, merge
 from regsnap.plans.models.staging import staging
-from regsnap.sources.tables import Table
-from regsnap.sources.warehouse import MONTH_LABEL
+from regsnap.sources.frames import frame_of
+from regsnap.sources.splits import spread_by_month
+from regsnap.sources.tables import AppendTable, Table
+from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 from regsnap.vocabulary import ACTIVE, PUBLIC
 
+Model = Callable[[DataFrame], DataFrame]
+
 FACT_KEY = "etablissement_sk"
 LOAD_TIME = "dbt_loaded_at"
 
@@ -38,6 +44,11 @@ def establishment_key() -> Column:
     return surrogate_key(F.col("siren"), F.col("nic"), F.col(MONTH_LABEL)).alias(FACT_KEY)
 
 
+def loaded_before(moment: datetime) -> Column:
+    """Whether a raw row was loaded before the instant, which is in UTC unless it names a zone."""
+    return F.col("loaded_at") < instant(moment)
+
+
 def fact_rows(
     raw: DataFrame,
     *,
@@ -66,56 +77,63 @@ def fact_rows(
     )
 
 
-def _load_months(fact: Table, rows: DataFrame, chosen: Column) -> dict[str, int]:
-    """Write the chosen months whole and return the number of rows of each partition."""
+def daily_fact(warehouse: Warehouse) -> AppendTable:
+    """The fact that a stream extends day by day, with the columns of :func:`fact_rows`."""
+    columns = fact_rows(frame_of(warehouse.spark, [], schemas.RAW)).schema.toNullable()
+    return warehouse.log("daily_fact", columns, MONTH_LABEL)
+
+
+def load_months(
+    fact: Table, raw: DataFrame, partitions: Collection[str], model: Model = fact_rows
+) -> None:
+    """Give the fact the model's columns, and write the partitions whole from the raw rows."""
+    rows = model(spread_by_month(raw.where(in_months([label_of(name) for name in partitions]))))
     sync_columns(fact, rows.schema)
-    due = due_partitions(fact, rows, chosen)
-    if due:
-        rows = rows.where(fact.partition_of_row().isin(list(due)))
-        if {"annee_snapshot", "mois_snapshot"} <= set(rows.columns):
-            # Unlike a filter on the computed label, these reach the Parquet statistics.
-            years, months = zip(*(map(int, label_of(name).rsplit("-", 1)) for name in due))
-            rows = rows.where(
-                F.col("annee_snapshot").isin(*set(years)) & F.col("mois_snapshot").isin(*set(months))
-            )
-        fact.load_partitions(rows, due)
-    return due
+    if partitions:
+        fact.load_partitions(rows, partitions)
 
 
 def build_fact(
-    fact: Table, rows: DataFrame, *, full_refresh: bool = False, fill_empty: bool = True
+    fact: Table,
+    raw: DataFrame,
+    model: Model = fact_rows,
+    *,
+    full_refresh: bool = False,
+    fill_empty: bool = True,
 ) -> None:
-    """Create the fact from all rows, or add the months that are newer than its newest.
+    """Create the fact from all raw rows, or add the months that are newer than its newest.
 
-    Late rows of stored or older months are ignored, and a repeated run adds nothing. The stored
-    columns are first made to match the model's.
+    Late rows of stored or older months are ignored, and a repeated run adds nothing. If the model
+    has gained or lost columns, the stored table follows.
 
     Args:
         fact: The table to maintain.
-        rows: All rows of the model, usually from :func:`fact_rows`.
+        raw: All rows of the raw table.
+        model: Turns raw rows into fact rows, each under the label of its own month.
         full_refresh: Whether to replace the table whatever it holds.
         fill_empty: Whether a fact without rows, which has no newest month, takes all rows or none.
     """
     if full_refresh or not fact.exists():
-        fact.replace(rows)
+        fact.replace(model(spread_by_month(raw)))
     else:
-        _load_months(fact, rows, is_newer_than(fact, fill_empty=fill_empty))
+        load_months(fact, raw, due_partitions(fact, _labelled(raw), fill_empty=fill_empty), model)
 
 
-def reload_late_months(fact: Table, raw: DataFrame, since: datetime) -> dict[str, int]:
-    """Rebuild the stored months that have received rows from ``since`` on; add no new month.
+def reload_late_months(fact: Table, raw: DataFrame, since: datetime) -> list[str]:
+    """Rebuild the stored months that have received rows from ``since`` on; return their labels."""
+    arrived = fact.rows_per_partition(_labelled(raw.where(~loaded_before(since))))
+    stale = sorted(set(arrived) & known_partitions(fact))
+    load_months(fact, raw, stale)
+    return [label_of(name) for name in stale]
 
-    Returns:
-        The new number of rows of each reloaded partition.
-    """
-    arrived = fact.rows_per_partition(_labelled(raw.where(F.col("loaded_at") >= instant(since))))
-    stale = sorted(set(arrived) & set(fact.partitions()))
-    return _load_months(fact, fact_rows(raw), fact.partition_of_row().isin(stale))
 
+def merge_corrections(fact: Table, raw: DataFrame, *, only_newer: bool = False) -> DataFrame:
+    """Merge raw rows of any month into a fact of one row per key; return each key's action.
 
-def merge_corrections(fact: Table, raw: DataFrame) -> DataFrame:
-    """Merge raw rows of any month into a fact of one row per key; return each key's action."""
-    return merge(fact, fact_rows(raw, carry=PROVENANCE), CORRECTION_RULES)
+    With ``only_newer``, a stored row gives way only to one that was loaded after it.
+    """
+    rows = fact_rows(spread_by_month(raw), carry=PROVENANCE)
+    return merge(fact, rows, replace(CORRECTION_RULES, only_newer=only_newer))
 
 
 def _labelled(raw: DataFrame) -> DataFrame:

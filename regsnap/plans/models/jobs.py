@@ -1,61 +1,64 @@
-"""Model builds on a data folder. Each writes to a warehouse of its own on the shared storage."""
+"""Model builds on a data folder.
+
+The jobs with a ``cutoff`` replay the load history as an earlier and a later run, and therefore
+always start from an empty warehouse.
+"""
 
 from collections.abc import Collection
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regsnap.functions.dates import instant
 from regsnap.operators.pii import tag_personal
-from regsnap.plans.models import fact, staging
+from regsnap.operators.reshape import union_all
+from regsnap.plans.models import fact, staging, staleness
 from regsnap.plans.models.build import LAYERS, Build
 from regsnap.plans.models.cycle import load_cycle
-from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, build_fact, fact_rows
+from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, build_fact, fact_rows, loaded_before
 from regsnap.plans.quality.offenders import screen_rows
 from regsnap.session import side_by_side
 from regsnap.settings import REPLAY_CUTOFF, RUN_DATE
 from regsnap.sources.dataset import RAW_TABLE, read_deliveries, read_raw, table_path
 from regsnap.sources.scratch import checkpoint
+from regsnap.sources.splits import spread
 from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 
 
-def _split_history(raw: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The raw rows loaded before the cutoff, and the others."""
-    earlier = F.col("loaded_at") < instant(cutoff)
-    return raw.where(earlier), raw.where(~earlier)
-
-
 def staging_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view over the raw table and return its rows."""
     view = staging.publish_staging_view(spark, table_path(data_dir, RAW_TABLE))
     return tag_personal(view, staging.PERSONAL_COLUMNS)
 
 
-def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the raw rows that staging drops and list them with their reasons."""
     dropped = staging.dropped_rows(read_raw(spark, data_dir))
-    return Warehouse.scratch(spark, "staging_rejects").store("staging_rejects", dropped).select(
+    stored = Warehouse(spark, root).store("staging_rejects", dropped)
+    return stored.select(
         "siren", "siret", "annee", "mois", "file_id", "bad_siret", "bad_year", "bad_month", "reason"
     )
 
 
 def active_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active, publicly diffusible staging rows."""
+    """Select the active, publicly diffusible staging rows, which reports may count."""
     return staging.actives(staging.staging(read_raw(spark, data_dir)))
 
 
-def commune_mart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def commune_mart(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, root: str | None = None
+) -> DataFrame:
     """Write the commune mart and return it, largest groups first."""
-    warehouse = Warehouse.scratch(spark, "commune_mart")
+    warehouse = Warehouse(spark, root)
     Build(warehouse, read_raw(spark, data_dir), run_date).store_mart()
     return warehouse.mart.read().orderBy(F.desc("nb_etablissements"))
 
 
-def fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the fact from scratch and return its rows without their load time."""
-    table = Warehouse.scratch(spark, "fact_full_refresh").fact
-    build_fact(table, fact_rows(read_raw(spark, data_dir)), full_refresh=True)
+    table = Warehouse(spark, root).fact
+    build_fact(table, read_raw(spark, data_dir), full_refresh=True)
     return table.read().drop(LOAD_TIME)
 
 
@@ -63,10 +66,10 @@ def fact_incremental_run(
     spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF
 ) -> DataFrame:
     """Build the fact as of the cutoff, then incrementally; tell which run added each row."""
-    raw, table = read_raw(spark, data_dir), Warehouse.scratch(spark, "fact_incremental_run").fact
+    raw, table = read_raw(spark, data_dir), Warehouse(spark).fact
     first_run = datetime.now(UTC)
-    build_fact(table, fact_rows(_split_history(raw, cutoff)[0], load_time=first_run))
-    build_fact(table, fact_rows(raw))
+    build_fact(table, raw.where(loaded_before(cutoff)), partial(fact_rows, load_time=first_run))
+    build_fact(table, raw)
     run_no = F.when(F.col(LOAD_TIME) == first_run, 1).otherwise(2).alias("run_no")
     return table.read().select(
         FACT_KEY, MONTH_LABEL, "siret", "siren", "nic", "etat_etablissement", "est_actif", run_no
@@ -76,11 +79,10 @@ def fact_incremental_run(
 def fact_merge_corrections(
     spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF
 ) -> DataFrame:
-    """Merge the rows loaded from the cutoff on into the earlier fact; tell what befell each key."""
-    earlier, later = _split_history(read_raw(spark, data_dir), cutoff)
-    table = Warehouse.scratch(spark, "fact_merge_corrections").fact
-    fact.merge_corrections(table, earlier)
-    actions = fact.merge_corrections(table, later)
+    """Merge the rows loaded from the cutoff on into the earlier fact; give each key's action."""
+    raw, table = read_raw(spark, data_dir), Warehouse(spark).current_fact
+    fact.merge_corrections(table, raw.where(loaded_before(cutoff)))
+    actions = fact.merge_corrections(table, raw.where(~loaded_before(cutoff)))
     stored = table.read().select(
         FACT_KEY, MONTH_LABEL, "siret", "etat_etablissement", "code_naf_etab", "file_id"
     )
@@ -91,61 +93,71 @@ def fact_month_reload(
     spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF
 ) -> DataFrame:
     """Build the fact as of the cutoff, reload the months that grew since, and compare them."""
-    raw, table = read_raw(spark, data_dir), Warehouse.scratch(spark, "fact_month_reload").fact
-    build_fact(table, fact_rows(_split_history(raw, cutoff)[0]))
+    raw, table = read_raw(spark, data_dir), Warehouse(spark).fact
+    build_fact(table, raw.where(loaded_before(cutoff)))
     before = checkpoint(table.read().groupBy(MONTH_LABEL).agg(F.count("*").alias("rows_before")))
-    reloaded = fact.reload_late_months(table, raw, cutoff)
-    after = table.read().groupBy(MONTH_LABEL).agg(
-        F.count("*").alias("rows_after"), F.count_distinct("siret").alias("sirets_after")
-    )
-    was_reloaded = table.partition_of_row().isin(list(reloaded))
-    return before.join(after, MONTH_LABEL).withColumn("reloaded", was_reloaded)
+    reloaded = F.col(MONTH_LABEL).isin(fact.reload_late_months(table, raw, cutoff))
+    counts = F.count("*").alias("rows_after"), F.count_distinct("siret").alias("sirets_after")
+    after = table.read().groupBy(MONTH_LABEL).agg(*counts)
+    return before.join(after, MONTH_LABEL).withColumn("reloaded", reloaded)
+
+
+def fact_staleness(
+    spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF
+) -> DataFrame:
+    """Build the fact as of the cutoff and show in which months a full refresh would now differ."""
+    raw, table = read_raw(spark, data_dir), Warehouse(spark).fact
+    build_fact(table, raw.where(loaded_before(cutoff)))
+    return staleness.month_states(table, raw)
 
 
-def fact_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_late_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the rows that incremental runs never load to a side table and list them."""
-    late = fact.late_rows(read_raw(spark, data_dir))
-    return Warehouse.scratch(spark, "fact_late_rows").store("late_rows", late).select(
-        "siret", MONTH_LABEL, "file_id", "loaded_at", "high_water", "month_in_fact"
-    )
+    late = fact.late_rows(spread(read_raw(spark, data_dir)))
+    stored = Warehouse(spark, root).store("late_rows", late)
+    return stored.select("siret", MONTH_LABEL, *fact.PROVENANCE, "high_water", "month_in_fact")
 
 
 def nightly_build_and_test(
     spark: SparkSession,
     data_dir: str,
     run_date: date = RUN_DATE,
+    root: str | None = None,
     layers: Collection[str] = LAYERS,
     full_refresh: bool = False,
-    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Build the models, run their tests, and count rows and test outcomes per layer."""
-    build = Build(
-        warehouse or Warehouse.scratch(spark, "nightly_build"),
-        read_raw(spark, data_dir),
-        run_date,
-        raw_path=table_path(data_dir, RAW_TABLE),
-        full_refresh=full_refresh,
-    )
+    raw, raw_path = read_raw(spark, data_dir), table_path(data_dir, RAW_TABLE)
+    build = Build(Warehouse(spark, root), raw, run_date, raw_path, full_refresh)
     return build.run(layers).drop("status", "built_at")
 
 
-def gated_build(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def gated_build(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, root: str | None = None
+) -> DataFrame:
     """Run a gated build on all raw rows, and another on those that pass the source tests."""
-    raw = read_raw(spark, data_dir)
+    raw, parent = read_raw(spark, data_dir), Warehouse(spark, root)
 
-    def build(name: str, screened: bool) -> DataFrame:
-        warehouse = Warehouse.scratch(spark, f"gated_build_{name}")
-        rows = screen_rows(raw, warehouse.table("quarantined_rows")) if screened else raw
+    def build(name: str, *, screen: bool) -> DataFrame:
+        warehouse = Warehouse(spark, f"{parent.root}/{name}")
+        rows = screen_rows(raw, warehouse.table("quarantined_rows")) if screen else raw
         log = Build(warehouse, rows, run_date).run_gated()
         stage = F.col("layer").alias("stage")
         return log.select(F.lit(name).alias("build"), stage, "status", "row_count")
 
-    return build("all", screened=False).union(build("screened", screened=True))
+    builds = partial(build, "all", screen=False), partial(build, "screened", screen=True)
+    return union_all(side_by_side(spark, *builds))
 
 
-def monthly_load_cycle(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def monthly_load_cycle(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, root: str | None = None
+) -> DataFrame:
     """Take the deliveries through raw, fact and mart, and count per month what reached each."""
-    raw, warehouse = read_raw(spark, data_dir), Warehouse.scratch(spark, "monthly_load_cycle")
-    first_build = Build(warehouse, raw, run_date)
-    side_by_side(spark, lambda: warehouse.raw.append(raw), first_build.store_fact)
-    return load_cycle(warehouse, read_deliveries(spark, data_dir), run_date)
+    raw, warehouse = read_raw(spark, data_dir), Warehouse(spark, root)
+    deliveries, _, _ = side_by_side(
+        spark,
+        partial(read_deliveries, spark, data_dir),
+        partial(warehouse.raw.start_with, raw),
+        partial(build_fact, warehouse.fact, raw),
+    )
+    return load_cycle(warehouse, deliveries, run_date)

@@ -71,13 +71,13 @@ def staging(raw: DataFrame, *, carry: Sequence[str] = (), repair_dates: bool = F
         carry: Raw columns to pass on unchanged, such as ``file_id``.
         repair_dates: Whether a missing creation date is taken from the epoch column.
     """
-    values = {name: F.expr(sql) for name, sql in _COLUMNS.items()}
+    columns = {name: F.expr(f"{sql} AS {name}") for name, sql in _COLUMNS.items()}
     if repair_dates:
-        parsed = values["date_creation_etab"]
-        values["date_creation_etab"] = F.coalesce(parsed, epoch_date("date_creation_etab"))
-    tags = {name: personal_tag(category) for name, category in PERSONAL_COLUMNS.items()}
-    columns = [value.alias(name, metadata=tags.get(name)) for name, value in values.items()]
-    return raw.where(is_valid()).select(*columns, *carry)
+        created = "date_creation_etab"
+        columns[created] = F.coalesce(columns[created], epoch_date(created))
+    for name, category in PERSONAL_COLUMNS.items():
+        columns[name] = columns[name].alias(name, metadata=personal_tag(category))
+    return raw.where(is_valid()).select(*columns.values(), *carry)
 
 
 def publish_staging_view(

@@ -12,10 +12,12 @@ from regsnap.sources.warehouse import Warehouse
 _CHECKS = "monitoring_volume"
 
 
-def volume_snapshot(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def volume_snapshot(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, root: str | None = None
+) -> DataFrame:
     """Check the raw table's volume, append the check to a copy of the log and return it."""
-    log = Warehouse.scratch(spark, "volume_snapshot").volume_checks
-    log.append(read_table(spark, data_dir, _CHECKS))
+    log = Warehouse(spark, root).volume_checks
+    log.start_with(read_table(spark, data_dir, _CHECKS))
     return volume.log_volume(log, read_raw(spark, data_dir), run_date).drop("checked_at")
 
 

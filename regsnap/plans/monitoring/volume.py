@@ -61,19 +61,25 @@ def log_volume(
     return log.rows(log.append(check))
 
 
+def _is_recent_sql(run_date: date | None) -> str:
+    today = f"DATE '{run_date.isoformat()}'" if run_date else "current_date()"
+    return f"check_date >= date_sub({today}, {RECENT_DAYS})"
+
+
+def recent_checks(checks: DataFrame, run_date: date | None = None) -> DataFrame:
+    """The checks from seven days before the run date, by default today, on; newest first."""
+    return checks.where(_is_recent_sql(run_date)).orderBy(F.desc("check_date"))
+
+
 def publish_recent_checks(
     spark: SparkSession, log_path: str, run_date: date | None = None, name: str = RECENT_VIEW
 ) -> DataFrame:
-    """Publish a view of the checks from seven days before the run date on, newest first.
-
-    The view follows the log's folder and, without a run date, the calendar.
-    """
-    today = f"DATE '{run_date.isoformat()}'" if run_date else "current_date()"
+    """Publish :func:`recent_checks` as a view that follows the log's folder; return its rows."""
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW {name} AS "
         f"SELECT {', '.join(schemas.MONITORING_VOLUME.names)} "
         f"FROM parquet.{quoted(literal_path(log_path))} "
-        f"WHERE check_date >= date_sub({today}, {RECENT_DAYS}) ORDER BY check_date DESC"
+        f"WHERE {_is_recent_sql(run_date)} ORDER BY check_date DESC"
     )
     return spark.table(name)
 

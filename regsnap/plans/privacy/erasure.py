@@ -23,6 +23,7 @@ from regsnap.functions.predicates import any_of, holds
 from regsnap.operators.lookup import Lookup
 from regsnap.operators.ordering import number_rows
 from regsnap.operators.update import assign_where, update_where
+from regsnap.plans.models.fact import daily_fact
 from regsnap.sources.frames import frame_of
 from regsnap.sources.tables import Table, Ticket
 from regsnap.sources.warehouse import Warehouse
@@ -153,7 +154,13 @@ def serve_erasures(
     return served.rows(batch)
 
 
-def erase_unit(warehouse: Warehouse, siren: str, reason: str | None, sender: str | None) -> str:
+def erase_unit(
+    warehouse: Warehouse,
+    siren: str,
+    reason: str | None,
+    sender: str | None,
+    policy: ErasurePolicy = RAW_POLICY,
+) -> str:
     """Erase a single legal unit, log it, and return the answer for the sender."""
     request = {
         # Negative, to stay clear of the ids in the tables of requests.
@@ -165,7 +172,7 @@ def erase_unit(warehouse: Warehouse, siren: str, reason: str | None, sender: str
         "requested_at": utc_now(),
     }
     requests = frame_of(warehouse.spark, [request], schemas.PRIVACY_REQUESTS)
-    return serve_erasures(warehouse, requests).first().message
+    return serve_erasures(warehouse, requests, policy=policy).first().message
 
 
 def _overwrite(table: Table, units: Lookup, values: Mapping[str, str]) -> int:
@@ -185,16 +192,20 @@ def propagate_erasures(
 
 
 def erase_in_copies(warehouse: Warehouse) -> int:
-    """Carry all served requests into the fact, the removed rows and the rejected rows.
+    """Carry all served requests into the tables that keep raw values from one run to the next.
+
+    The mart and the exports are left out, because their next run replaces them whole.
 
     Returns:
         The number of rows that changed.
     """
     served = warehouse.served_requests.rows()
     units = requested_units(served.withColumnRenamed("siren_concerne", "siren"))
+    facts = (warehouse.fact, warehouse.current_fact, daily_fact(warehouse))
+    raw_copies = (warehouse.removed_rows, warehouse.distinct_rows, warehouse.screened_rows)
     return (
-        _overwrite(warehouse.fact, units, FACT_POLICY.values())
-        + _overwrite(warehouse.removed_rows, units, RAW_POLICY.values())
+        sum(_overwrite(table, units, FACT_POLICY.values()) for table in facts)
+        + sum(_overwrite(table, units, RAW_POLICY.values()) for table in raw_copies)
         + _overwrite(warehouse.rejected_rows, units, {"delivered_values": ERASED})
     )
 

@@ -1,12 +1,15 @@
 """Privacy jobs on a data folder. Those that erase or log work on copies of the tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from regsnap.operators.pii import drop_personal
-from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, build_fact, fact_rows
+from regsnap.plans.models.fact import FACT_KEY, build_fact
 from regsnap.plans.models.staging import actives, staging
-from regsnap.plans.privacy import catalogue, erasure, reports
+from regsnap.plans.privacy import catalogue, erasure, exposure, reports, triage
+from regsnap.settings import RUN_DATE
 from regsnap.sources.dataset import read_raw, read_table
+from regsnap.sources.splits import spread
 from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 
 
@@ -14,28 +17,36 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "privacy_requests")
 
 
-def erase_requested_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def privacy_request_triage(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Show each open request's deadline, and whether its siren is found, misspelt or unknown."""
+    return triage.triage_requests(_requests(spark, data_dir), read_raw(spark, data_dir), run_date)
+
+
+def erase_requested_units(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Serve and log all erasure requests, and return the raw table as they leave it."""
-    warehouse = Warehouse.scratch(spark, "erase_requested_units")
-    warehouse.raw.append(read_raw(spark, data_dir))
+    warehouse = Warehouse.with_raw_from(spark, data_dir, root)
     erasure.serve_erasures(warehouse, _requests(spark, data_dir))
     return warehouse.raw.rows()
 
 
 def erasure_audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the entry of each erasure request to the audit log; return it with its message."""
-    log = Warehouse.scratch(spark, "erasure_audit_append").audit_log
-    log.append(read_table(spark, data_dir, "audit_log"))
+    """Rehearse the erasures on a copy of the audit log; return each entry with its message."""
+    log = Warehouse(spark).audit_log
+    log.start_with(read_table(spark, data_dir, "audit_log"))
     requests = erasure.erasure_requests(_requests(spark, data_dir))
     entries = erasure.audit_entries(requests, read_raw(spark, data_dir), log.rows())
     log.append(entries)
     return entries.drop("effectue_par", "effectue_le")
 
 
-def erasure_propagate_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def erasure_propagate_to_fact(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Erase the requested units in the stored fact and return the columns concerned."""
-    fact = Warehouse.scratch(spark, "erasure_propagate_to_fact").fact
-    build_fact(fact, fact_rows(read_raw(spark, data_dir)))
+    fact = Warehouse(spark, root).fact
+    build_fact(fact, read_raw(spark, data_dir))
     erasure.propagate_erasures(fact, _requests(spark, data_dir))
     return fact.read().select(
         FACT_KEY, MONTH_LABEL, "siren", "siret", "statut_diffusion", "code_postal", "denomination"
@@ -69,18 +80,29 @@ def restricted_rows_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.restricted_leaks(read_raw(spark, data_dir))
 
 
-def pii_masked_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def opposed_units_still_counted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the units that now oppose publication but are still counted in the mart."""
+    return exposure.opposed_but_counted(staging(read_raw(spark, data_dir)))
+
+
+def pii_masked_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the raw rows with the columns masked that the catalogue tags as personal."""
     columns = read_table(spark, data_dir, "model_columns")
-    masked = catalogue.masked_rows(read_raw(spark, data_dir), columns)
-    return Warehouse.scratch(spark, "pii_masked_export").store("masked_establishments", masked)
+    masked = catalogue.masked_rows(spread(read_raw(spark, data_dir)), columns)
+    return Warehouse(spark, root).store("masked_establishments", masked)
 
 
-def fact_pseudonymised_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_pseudonymised_export(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Export the diffusible fact rows for analysts, without any column tagged as personal."""
-    rows = fact_rows(read_raw(spark, data_dir), diffusible_only=True).drop(LOAD_TIME)
-    warehouse = Warehouse.scratch(spark, "fact_pseudonymised_export")
-    return warehouse.store("pseudonymised_fact", drop_personal(rows))
+    rows = exposure.pseudonymised_fact(spread(read_raw(spark, data_dir)))
+    return Warehouse(spark, root).store("pseudonymised_fact", rows)
+
+
+def export_singling_out_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many establishments the pseudonymised fact still allows to be singled out."""
+    return exposure.singling_out_risk(exposure.pseudonymised_fact(read_raw(spark, data_dir)))
 
 
 def pii_value_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

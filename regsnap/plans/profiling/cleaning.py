@@ -9,7 +9,7 @@ from regsnap.functions.dates import DATE_LAYOUT, strict_date
 from regsnap.functions.numbers import total_where
 from regsnap.functions.predicates import holds, is_valid
 from regsnap.functions.text import cleaned, is_placeholder, matches_whole
-from regsnap.operators.reshape import stack_values
+from regsnap.operators.reshape import stack_values, with_every_column
 from regsnap.vocabulary import ACTIVE, PUBLIC, WITHHELD
 
 CLEANED_COLUMNS = (
@@ -44,11 +44,8 @@ def placeholder_audit(rows: DataFrame, columns: Sequence[str] = CLEANED_COLUMNS)
         "unchanged_rows": F.lit(True),
     }
     cells = stack_values(rows, {name: F.col(name) for name in columns})
-    # A row without a count for each column keeps it in the report when there are no rows.
-    listed = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    values = cells.groupBy("column_name", "value").count()
     return (
-        values.unionByName(listed, allowMissingColumns=True)
+        with_every_column(cells.groupBy("column_name", "value").count(), columns)
         .withColumn("found", _first_class(classes))
         .groupBy("column_name")
         .agg(

@@ -1,12 +1,16 @@
-"""Identifiers that pass staging although they are wrong, and keys that are not unique."""
+"""Identifiers that pass staging although they are wrong, repeated or named in several ways."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.functions.keys import content_digest, month_label
 from regsnap.functions.text import matches_whole
+from regsnap.operators.lookup import Lookup
+from regsnap.operators.reshape import aliased
+from regsnap.operators.rules import repeated_keys
 from regsnap.plans.models.fact import establishment_key
 from regsnap.schemas import SOURCE_COLUMNS
+from regsnap.sources.scratch import checkpoint
 from regsnap.sources.warehouse import MONTH_LABEL
 from regsnap.vocabulary import NIC_LENGTH, SIREN_LENGTH, SIRET_LENGTH
 
@@ -40,20 +44,40 @@ def identifier_problems(rows: DataFrame) -> DataFrame:
 def grain_duplicates(rows: DataFrame) -> DataFrame:
     """The fact keys that several rows share, and whether those are copies or differing versions.
 
-    A row's content crosses the shuffle as a 32-byte digest instead of 27 columns.
+    A first pass shuffles nothing but a hash of each key. Only the rows whose hash repeats enter the
+    distinct counts, and their content does so as a digest instead of 27 columns.
     """
-    content = F.unhex(content_digest([name for name in SOURCE_COLUMNS if name not in _GRAIN]))
+    hashed = rows.withColumn("key_hash", F.xxhash64(*_GRAIN))
+    suspects = Lookup(repeated_keys(hashed, ["key_hash"]).drop("count"), "key_hash")
+    content = content_digest([name for name in SOURCE_COLUMNS if name not in _GRAIN])
     counts = {
         "row_count": F.count("*"),
         "file_count": F.count_distinct("file_id"),
         "siret_count": F.count_distinct("siret"),
         "version_count": F.count_distinct("content"),
     }
+    narrow = hashed.select("key_hash", *_GRAIN, "file_id", "siret", content.alias("content"))
     return (
-        rows.withColumn("content", content)
+        suspects.keep(narrow)
         .groupBy(*_GRAIN)
-        .agg(*[count.alias(name) for name, count in counts.items()])
+        .agg(*aliased(counts))
         .where(F.col("row_count") > 1)
         .withColumn(MONTH_LABEL, month_label())
         .select("siren", "nic", MONTH_LABEL, establishment_key(), *counts)
     )
+
+
+def commune_name_variants(staged: DataFrame) -> DataFrame:
+    """The names under which a commune code appears besides its most frequent one.
+
+    The mart groups by name as well as by code, so each of them splits the commune's rows.
+    """
+    named = staged.dropna(subset=["code_commune", "commune"])
+    spellings = named.groupBy("code_commune", "commune").agg(F.count("*").alias("row_count"))
+    spellings = checkpoint(spellings)
+    usual = spellings.groupBy("code_commune").agg(
+        F.min(F.struct(-F.col("row_count"), "commune"))["commune"].alias("usual_name"),
+        F.max("row_count").alias("usual_rows"),
+    )
+    compared = Lookup(usual, "code_commune").join(spellings)
+    return compared.where(F.col("commune") != F.col("usual_name"))

@@ -71,6 +71,11 @@ def grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifiers.grain_duplicates(_valid_rows(spark, data_dir))
 
 
+def commune_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of commune names, each of which splits a commune in the mart."""
+    return identifiers.commune_name_variants(staging(read_raw(spark, data_dir)))
+
+
 def creation_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover missing creation dates from the epoch column."""
     return repair.creation_dates(_valid_rows(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.functions.keys import month_label
-from regsnap.operators.reshape import aliased, measure_columns, stack_values
+from regsnap.operators.reshape import measure_columns, with_every_column
 from regsnap.plans.models.mart import by_month
 from regsnap.schemas import SOURCE_COLUMNS
 
@@ -18,10 +18,15 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 1_000
 _QUANTILES = {"p25_days": 0.25, "p50_days": 0.5, "p90_days": 0.9}
 
+# A frequent-items sketch of n counters overcounts by less than 3 / n of the rows.
+_COUNTERS_PER_FREQUENT_VALUE = 30
+
+_MERGE_GROUPS = 1_024
+
 
 def _hashed(column: str) -> Column:
     """The value as a 64-bit hash, null for null. Sketches would skip the empty text otherwise."""
-    return F.when(F.isnotnull(column), F.xxhash64(column))
+    return F.expr(f"IF({column} IS NULL, NULL, xxhash64({column}))")
 
 
 def _sketch(column: str) -> Column:
@@ -58,44 +63,59 @@ def age_quantiles(active_rows: DataFrame, run_date: date) -> DataFrame:
     return groups.withColumns(quantiles).drop("ages")
 
 
+def _merge_group() -> Column:
+    """Sketches of a whole table are merged in groups first, or one task would get them all."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 def column_cardinality(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """Per column, its filled rows, the range of its lengths and its estimated distinct values."""
     # Lengths and hashes are projected first: a projection is compiled, a sketch aggregate is not.
     measured = rows.select(
-        *[F.length(F.col(name).cast("string")).alias(f"{name}_length") for name in columns],
+        _merge_group(),
+        *[F.expr(f"length(CAST({name} AS STRING)) AS {name}_length") for name in columns],
         *[_hashed(name).alias(f"{name}_hash") for name in columns],
     )
 
     def measures(name: str) -> dict[str, Column]:
         return {
-            "filled_rows": F.count(f"{name}_length"),
-            "min_length": F.min(f"{name}_length"),
-            "max_length": F.max(f"{name}_length"),
+            "filled": F.count(f"{name}_length"),
+            "shortest": F.min(f"{name}_length"),
+            "longest": F.max(f"{name}_length"),
             "sketch": F.hll_sketch_agg(f"{name}_hash", _REGISTER_BITS),
         }
 
-    profile = measure_columns(measured, columns, measures)
-    return profile.withColumn("distinct_values", _estimate(F.col("sketch"))).drop("sketch")
+    parts = measure_columns(measured, columns, measures, by=["merge_group"])
+    by_column = with_every_column(parts, columns).groupBy("column_name")
+    return by_column.agg(
+        F.zeroifnull(F.sum("filled")).alias("filled_rows"),
+        F.min("shortest").alias("min_length"),
+        F.max("longest").alias("max_length"),
+        _estimate(F.hll_union_agg("sketch", True)).alias("distinct_values"),
+    )
 
 
 def frequent_values(
     rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, one_in: int = 100
 ) -> DataFrame:
-    """The values that fill at least one row in ``one_in`` of their column.
+    """The values that fill at least one row in ``one_in`` of their column, found in one pass.
 
-    A first pass keeps ``2 * one_in`` counters per column, among which every such value must be.
-    A second pass counts only those candidates, so the rare values are never shuffled.
+    No such value is missed. An estimate is never too low, and too high by at most a tenth of the
+    threshold, so a value just short of it may be listed too.
     """
-    hashes = rows.select(aliased({name: F.xxhash64(name) for name in columns}))
-    candidates = hashes.stat.freqItems(list(columns), support=1 / (2 * one_in)).first()
-    values = {
-        name: F.expr(f"IF(xxhash64({name}) IN ({', '.join(map(str, found or [0]))}), {name}, NULL)")
-        for name, found in zip(columns, candidates, strict=True)
-    }
+
+    def measures(name: str) -> dict[str, Column]:
+        counters = _COUNTERS_PER_FREQUENT_VALUE * one_in
+        sketch = F.expr(f"approx_top_k_accumulate(CAST({name} AS STRING), {counters})")
+        return {"rows": F.count("*"), "sketch": sketch}
+
+    grouped = rows.select(_merge_group(), *columns)
+    parts = measure_columns(grouped, columns, measures, by=["merge_group"])
+    merged = parts.groupBy("column_name").agg(
+        F.sum("rows").alias("rows"), F.expr("approx_top_k_combine(sketch)").alias("sketch")
+    )
     return (
-        stack_values(rows, values)
-        .where(F.isnotnull("value"))
-        .groupBy("column_name", F.col("value").alias("frequent_value"))
-        .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") * one_in >= rows.count())
+        merged.select("*", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
+        .where(F.isnotnull("item") & (F.col("count") * one_in >= F.col("rows")))
+        .selectExpr("column_name", "item AS frequent_value", "count AS estimated_rows")
     )

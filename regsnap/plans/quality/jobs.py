@@ -1,10 +1,8 @@
-"""Quality jobs on a data folder. Results and offending rows are stored on the shared storage."""
-
-from collections.abc import Sequence
+"""Quality jobs on a data folder. Test results and offending rows are kept in a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regsnap.operators.rules import Rule, failing_rows, run_rules
+from regsnap.operators.rules import failing_rows, run_rules
 from regsnap.plans.models.fact import fact_rows
 from regsnap.plans.models.mart import mart_rows
 from regsnap.plans.models.staging import actives, staging
@@ -14,28 +12,28 @@ from regsnap.sources.dataset import RAW_TABLE, read_raw, read_table
 from regsnap.sources.warehouse import Warehouse
 
 
-def _run_suite(layer: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _run_suite(layer: str, rows: DataFrame, root: str | None) -> DataFrame:
     """Run and record a layer's tests. A test of the whole table shows ``*`` as its column."""
-    test_history = Warehouse.scratch(rows.sparkSession, f"{layer}_suite").test_history
-    recorded = suites.record_run(test_history, {suites.MODEL_NAMES[layer]: run_rules(rows, rules)})
+    results = {suites.MODEL_NAMES[layer]: run_rules(rows, suites.RULES[layer])}
+    recorded = suites.record_run(Warehouse(rows.sparkSession, root).test_history, results)
     return recorded.fillna({"column_name": "*"}).select(
         "column_name", "kind", "severity", "rows_tested", "failures", "status"
     )
 
 
-def quality_source_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_source_suite(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run and record the seven tests of the raw table."""
-    return _run_suite("raw", read_raw(spark, data_dir), suites.SOURCE_RULES)
+    return _run_suite("raw", read_raw(spark, data_dir), root)
 
 
-def quality_staging_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_staging_suite(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run and record the nine tests of staging."""
-    return _run_suite("staging", staging(read_raw(spark, data_dir)), suites.STAGING_RULES)
+    return _run_suite("staging", staging(read_raw(spark, data_dir)), root)
 
 
-def quality_fact_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_fact_suite(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run and record the fourteen tests of the fact, on the rows that a full refresh stores."""
-    return _run_suite("fact", fact_rows(read_raw(spark, data_dir)), suites.FACT_RULES)
+    return _run_suite("fact", fact_rows(read_raw(spark, data_dir)), root)
 
 
 def quality_mart_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,19 +46,20 @@ def quality_completeness_thresholds(spark: SparkSession, data_dir: str) -> DataF
     return suites.completeness(staging(read_raw(spark, data_dir)))
 
 
-def quality_declared_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_declared_rules(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Run and record the rules that the rule table declares for the raw table."""
     rule_table = read_table(spark, data_dir, "quality_rules")
     results = suites.run_declared_rules(read_raw(spark, data_dir), rule_table)
-    test_history = Warehouse.scratch(spark, "declared_rules").test_history
-    recorded = suites.record_run(test_history, {RAW_TABLE: results})
+    recorded = suites.record_run(Warehouse(spark, root).test_history, {RAW_TABLE: results})
     return recorded.select("rule_id", "failures", "status")
 
 
-def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_failing_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store each raw row once for every source test that it breaks, and list them."""
     rows = failing_rows(read_raw(spark, data_dir), suites.SOURCE_RULES)
-    stored = Warehouse.scratch(spark, "failing_rows").store("failing_rows", rows)
+    stored = Warehouse(spark, root).store("failing_rows", rows)
     return stored.select("column_name", "kind", "bad_value", "siret", "annee", "mois", "file_id")
 
 
@@ -69,9 +68,9 @@ def quality_unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return offenders.unexpected_values(read_raw(spark, data_dir))
 
 
-def quality_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_file_gate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish or hold back each loaded file and return the decisions."""
-    warehouse = Warehouse.scratch(spark, "file_gate")
+    warehouse = Warehouse(spark, root)
     published, held = warehouse.table("published_rows"), warehouse.table("held_rows")
     return offenders.gate_files(read_raw(spark, data_dir), published, held)
 

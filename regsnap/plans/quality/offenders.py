@@ -10,6 +10,7 @@ from regsnap.operators.rules import Rule, breaks_any, failing_rows
 from regsnap.plans.quality.suites import COMPLETENESS, SOURCE_RULES
 from regsnap.session import side_by_side
 from regsnap.sources.scratch import checkpoint
+from regsnap.sources.splits import spread
 from regsnap.sources.tables import Table
 
 _HOLD = "hold"
@@ -26,7 +27,9 @@ def unexpected_values(raw: DataFrame, rules: Sequence[Rule] = SOURCE_RULES) -> D
     )
 
 
-def screen_rows(raw: DataFrame, quarantine: Table, rules: Sequence[Rule] = SOURCE_RULES) -> DataFrame:
+def screen_rows(
+    raw: DataFrame, quarantine: Table, rules: Sequence[Rule] = SOURCE_RULES
+) -> DataFrame:
     """Store the rows that break a rule in the quarantine table and return the others."""
     quarantine.replace(raw.where(breaks_any(rules)))
     return raw.where(~breaks_any(rules))
@@ -52,9 +55,10 @@ def gate_files(raw: DataFrame, published: Table, held: Table) -> DataFrame:
     """Write each file whole to one of the two tables and return the decisions."""
     decisions = checkpoint(file_decisions(raw))
     held_files = Lookup(decisions.where(F.col("decision") == _HOLD).select("file_id"), "file_id")
+    rows = spread(raw)
     side_by_side(
         raw.sparkSession,
-        lambda: held.replace(held_files.keep(raw)),
-        lambda: published.replace(held_files.exclude(raw)),
+        lambda: held.replace(held_files.keep(rows)),
+        lambda: published.replace(held_files.exclude(rows)),
     )
     return decisions

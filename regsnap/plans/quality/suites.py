@@ -96,6 +96,8 @@ FACT_RULES = (
     between("annee_snapshot", FIRST_YEAR, LAST_YEAR),
 )
 
+RULES = {"raw": SOURCE_RULES, "staging": STAGING_RULES, "fact": FACT_RULES}
+
 # The least share of staging rows in which each column is expected to be filled.
 COMPLETENESS = {"etat_etablissement": 0.25, "code_postal": 0.25, "date_creation_etab": 1.0}
 

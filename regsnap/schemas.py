@@ -63,7 +63,7 @@ RAW = _schema(*SOURCE, file_id=LONG, loaded_at=TIMESTAMP)
 
 SCREENED_RAW = _schema(*RAW, suppressed=BOOLEAN)
 
-DISTINCT_ROWS = _schema(*SOURCE, content_digest=TEXT)
+DISTINCT_ROWS = _schema(*SOURCE, content_digest=ArrayType(LONG))
 
 REJECTED_ROWS = _schema(
     delivery=TEXT,

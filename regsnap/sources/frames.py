@@ -12,6 +12,6 @@ from pyspark.sql.types import StructType
 def frame_of(
     spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:
-    """One row per record; a column that a record lacks is null."""
+    """One row per record, in a single partition. A column that a record lacks is null."""
     table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(table, schema).coalesce(1)

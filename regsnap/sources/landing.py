@@ -4,11 +4,13 @@ Spark reads a set of files with one schema and fails on a file whose column has
 type. The files are therefore grouped by the schema in their footer, and each group is read apart.
 """
 
-import logging
+import hashlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow.parquet import read_metadata
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,75 +20,76 @@ from regsnap.sources.files import literal_path
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# Up to this many footers are read faster than the executors can be asked for them.
+FEW_FILES = 32
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # Spark's error conditions that blame a layout or a single file. Any other error stops the load.
 _LAYOUT_FAULTS = ("COLUMN_ALREADY_EXISTS", "PARQUET_TYPE_")
-_FILE_FAULTS = (*_LAYOUT_FAULTS, "CANNOT_READ_FILE_FOOTER", "PATH_NOT_FOUND")
-
-_log = logging.getLogger(__name__)
+_FILE_FAULTS = (*_LAYOUT_FAULTS, "UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the ``file_path`` of each new file below the folder. No content is read."""
     listing = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     listing = listing.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return listing.load(literal_path(folder)).select(F.col("path").alias("file_path"))
+    return listing.load(literal_path(str(folder))).select(F.col("path").alias("file_path"))
 
 
 def path_of_row() -> Column:
     """The file that a scanned row came from, spelled as :func:`watch_folder` spells it."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
-def group_by_layout(files: DataFrame) -> list[list[str]]:
+def group_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
     """Group one batch of paths by their footer schema, which the executors read in parallel.
 
     A file that Arrow cannot open forms a group of its own and is left for Spark to try.
     """
 
-    # Nested, so that it is shipped by value and the executors do not need this package.
-    def read_footers(batches):
-        import hashlib
-
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        def layout(path):
-            location = path.removeprefix("file:").replace("s3a://", "s3://", 1)
-            try:
-                columns = pq.read_metadata(location).schema
-            except (OSError, pa.ArrowException):
-                return path
-            described = [(c.path, c.physical_type, str(c.logical_type)) for c in columns]
-            return hashlib.sha256(repr(described).encode()).hexdigest()
+    # Both are nested, so that they are shipped by value and the executors do not need this package.
+    def layout_of(path: str) -> str:
+        try:
+            columns = read_metadata(path.removeprefix("file:").replace("s3a://", "s3://", 1)).schema
+        except (OSError, pa.ArrowException):
+            return path
+        described = [(c.path, c.physical_type, str(c.logical_type)) for c in columns]
+        return hashlib.sha256(repr(described).encode()).hexdigest()
 
+    def add_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            layouts = [layout(path) for path in batch["file_path"].to_pylist()]
+            layouts = [layout_of(path) for path in batch["path"].to_pylist()]
             yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
-    described = files.select("file_path").mapInArrow(read_footers, "file_path string, layout string")
+    if len(paths) <= FEW_FILES:
+        described = [(path, layout_of(path)) for path in paths]
+    else:
+        files = spark.createDataFrame(pa.table({"path": paths}))
+        described = files.mapInArrow(add_layouts, "path string, layout string").collect()
     groups = defaultdict(list)
-    for path, layout in sorted(described.collect()):
+    for path, layout in sorted(described):
         groups[layout].append(path)
     return list(groups.values())
 
 
-def read_layout(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame | None:
+def read_layout(spark: SparkSession, paths: Sequence[str], **options: bool) -> DataFrame | None:
     """Read files of one layout with their own schema; None if they cannot be opened."""
     try:
-        return spark.read.options(**options).parquet(*map(literal_path, paths))
+        schema = spark.read.options(ignoreCorruptFiles=True).parquet(literal_path(paths[0])).schema
     except SPARK_ERRORS as error:
         faults = _FILE_FAULTS if len(paths) == 1 else _LAYOUT_FAULTS
-        if not any(fault in str(error) for fault in faults):
-            raise
-        _log.warning("cannot open %s", ", ".join(paths))
-        return None
+        if any(fault in str(error) for fault in faults):
+            return None
+        raise
+    return spark.read.schema(schema).options(**options).parquet(*map(literal_path, paths))
 
 
 def damaged_files(spark: SparkSession, paths: Sequence[str]) -> set[str]:
     """The files of one layout that yield fewer rows than their footer announces."""
-    rows = read_layout(spark, paths, ignoreCorruptFiles="true")
+    rows = read_layout(spark, paths, ignoreCorruptFiles=True)
     if rows is None:
         return set()
     by_file = rows.groupBy(path_of_row().alias("file_path"))

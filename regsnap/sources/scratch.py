@@ -20,9 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder on the shared storage."""
-    return f"{shared_folder(spark)}/regsnap/{purpose}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/regsnap/{uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

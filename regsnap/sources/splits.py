@@ -1,0 +1,22 @@
+"""Keeping the cluster busy on input that comes in only a few pieces."""
+
+from pyspark.sql import DataFrame
+
+# A shuffle adds half to the cost of a write, so it pays only if it multiplies the tasks at work.
+_LEAST_GAIN = 4
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Rebalance a scan that would leave most cores idle, ahead of costly work on each row.
+
+    Input of any real size has splits enough and is returned as it is. The rows should come straight
+    from files, because counting the splits of a join or an aggregate would run it.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan.select().rdd.getNumPartitions()
+    return scan.hint("rebalance", *keys) if splits * _LEAST_GAIN <= cores else scan
+
+
+def spread_by_month(raw: DataFrame) -> DataFrame:
+    """:func:`spread` for raw rows that are about to be written month by month."""
+    return spread(raw, "annee", "mois")

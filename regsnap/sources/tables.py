@@ -30,7 +30,15 @@ BATCH = "batch"
 _PARTITION_NAME = re.compile(r"\w+=[\w-]+(/\w+=[\w-]+)*", re.ASCII)
 
 # Staged files are read once and whole, so dictionaries and statistics would never pay off.
-_READ_ONCE = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+_READ_ONCE = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
+# With a file open per partition, a task need not sort its rows first, which saves a third.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
 
 _log = logging.getLogger(__name__)
 
@@ -42,12 +50,18 @@ class Ticket(NamedTuple):
     sequence: int
 
 
+def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    settings = rows.sparkSession.conf
+    if partition_by and settings.get(_OPEN_FILES_SETTING, None) is None:
+        settings.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    return rows.write.partitionBy(*partition_by).option("compression", "snappy")
+
+
 def _overwriting(
     rows: DataFrame, partition_by: Sequence[str] = (), mode: str = "static"
 ) -> DataFrameWriter:
     """A writer that replaces a whole folder or, if ``dynamic``, the partitions it has rows for."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-    return writer.options(partitionOverwriteMode=mode, compression="snappy")
+    return _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", mode)
 
 
 def _checked(partitions: Collection[str]) -> list[str]:
@@ -70,6 +84,7 @@ class Table:
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a table name")
         self.spark = spark
+        self.name = name
         self.path = f"{root}/{name}"
         self.partition_by = tuple(partition_by)
         self._files = Files(spark, root)
@@ -92,6 +107,10 @@ class Table:
         parts = [F.concat_ws("=", F.lit(name), F.col(name)) for name in self.partition_by]
         return F.concat_ws("/", *parts)
 
+    def lies_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of the partitions."""
+        return self.partition_of_row().isin(sorted(partitions))
+
     def partitions(self) -> list[str]:
         """The complete top-level partitions, from the folder listing and without a scan."""
         state = self._journal.state()
@@ -113,12 +132,10 @@ class Table:
         state = self._journal.state()
         rows = self._scan(self.path, None if partitions is None else _top_level(partitions))
         if state.unfinished or state.staged:
-            rows = rows.where(~self.partition_of_row().isin(state.unfinished + state.staged))
+            rows = rows.where(~self.lies_in(state.unfinished + state.staged))
         if state.staged:
             rows = rows.unionByName(self._scan(f"{self._staging_area}/{state.staging}"))
-        if partitions is not None:
-            rows = rows.where(self.partition_of_row().isin(list(partitions)))
-        return rows
+        return rows if partitions is None else rows.where(self.lies_in(partitions))
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into full-sized files per partition; Spark splits the large partitions."""
@@ -154,7 +171,7 @@ class Table:
             raise RuntimeError(f"finish the stopped write to {self.path} before rewriting it")
         names, staging = _checked(partitions), uuid4().hex
         new_folder = f"{self._staging_area}/{staging}"
-        rows.write.options(**_READ_ONCE).partitionBy(*self.partition_by).parquet(new_folder)
+        _writer(rows, self.partition_by).options(**_READ_ONCE).parquet(new_folder)
         self._journal.record(schema=rows.schema.jsonValue(), staged=names, staging=staging)
         self._publish(new_folder, names)
         self._files.remove(new_folder)
@@ -247,5 +264,10 @@ class AppendTable(Table):
         )
         return batch
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Create the table as a copy of the rows, unless it exists."""
+        if not self.exists():
+            self.append(rows)
+
     def replace(self, rows: DataFrame) -> None:
         raise TypeError(f"{self.path} can be appended to or rewritten, but not replaced")

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructField, StructType
 from regsnap import schemas
 from regsnap.functions.numbers import floor_div
 from regsnap.functions.predicates import has_plausible_month
-from regsnap.sources.dataset import RAW_TABLE
+from regsnap.sources.dataset import RAW_TABLE, read_raw
 from regsnap.sources.scratch import scratch_folder
+from regsnap.sources.splits import spread_by_month
 from regsnap.sources.tables import AppendTable, Table, Ticket
 
 FACT_TABLE = "establishment_fact"
@@ -36,6 +37,12 @@ class SnapshotTable(AppendTable):
     def append(self, rows: DataFrame, ticket: Ticket | None = None) -> int:
         return super().append(rows.withColumn(MONTH_FOLDER, month_folder()), ticket)
 
+    def start_with(self, rows: DataFrame) -> None:
+        super().start_with(spread_by_month(rows))
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(MONTH_FOLDER, month_folder()).hint("rebalance", MONTH_FOLDER)
+
     def rows(self, batch: int | None = None) -> DataFrame:
         return super().rows(batch).drop(MONTH_FOLDER)
 
@@ -53,18 +60,26 @@ class SnapshotTable(AppendTable):
 
 
 class Warehouse:
-    """Names and layouts of the stored tables. Nothing is created before it is first written."""
+    """Names and layouts of the stored tables. Nothing is created before it is first written.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Without a ``root``, the tables go to a new folder on the cluster's shared storage.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":
-        """An empty warehouse on the shared storage, for a job that must not touch its inputs."""
-        return cls(spark, scratch_folder(spark, purpose))
+    def with_raw_from(
+        cls, spark: SparkSession, data_dir: str, root: str | None = None
+    ) -> "Warehouse":
+        """A warehouse whose raw table starts out as a copy of the data folder's."""
+        warehouse = cls(spark, root)
+        warehouse.raw.start_with(read_raw(spark, data_dir))
+        return warehouse
 
     def table(self, name: str, *partition_by: str) -> Table:
+        """A table that is replaced whole or by partition."""
         return Table(self.spark, self.root, name, partition_by)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -74,12 +89,15 @@ class Warehouse:
         return table.read()
 
     def log(self, name: str, columns: StructType, *partition_by: str) -> AppendTable:
+        """A table that grows by appends."""
         return AppendTable(self.spark, self.root, name, columns, partition_by)
 
     def snapshots(self, name: str, columns: StructType) -> SnapshotTable:
+        """A table of snapshot rows that grows by appends."""
         return SnapshotTable(self.spark, self.root, name, columns)
 
     def stream_checkpoint(self, stream_name: str) -> str:
+        """The folder in which Spark keeps a stream's progress."""
         return f"{self.root}/_streams/{stream_name}"
 
     @cached_property
@@ -97,6 +115,16 @@ class Warehouse:
         """Rows of the loads that were taken back out of the raw table."""
         return self.log("removed_rows", schemas.RAW)
 
+    @cached_property
+    def distinct_rows(self) -> SnapshotTable:
+        """Each raw content once, as a stream has passed it on."""
+        return self.snapshots("distinct_rows", schemas.DISTINCT_ROWS)
+
+    @cached_property
+    def screened_rows(self) -> SnapshotTable:
+        """Streamed raw rows, those of erased units blanked on arrival."""
+        return self.snapshots("screened_rows", schemas.SCREENED_RAW)
+
     @cached_property
     def load_history(self) -> AppendTable:
         """What the ingestion streams did with each file."""
@@ -107,11 +135,21 @@ class Warehouse:
         """The establishments of every month."""
         return self.table(FACT_TABLE, MONTH_LABEL)
 
+    @cached_property
+    def current_fact(self) -> Table:
+        """The fact that takes corrections: only the latest row of each key, with its origin."""
+        return self.table("current_fact", MONTH_LABEL)
+
     @cached_property
     def mart(self) -> Table:
         """Active establishments per commune, company category and month."""
         return self.table("commune_mart")
 
+    @cached_property
+    def commune_counts(self) -> Table:
+        """The mart's counts per commune code and month, kept current by a stream."""
+        return self.table("commune_counts", "annee")
+
     @cached_property
     def build_log(self) -> AppendTable:
         """Row and test counts of each layer in each build."""
@@ -136,3 +174,8 @@ class Warehouse:
     def volume_checks(self) -> AppendTable:
         """The daily volume checks."""
         return self.log("monitoring_volume", schemas.MONITORING_VOLUME)
+
+    @cached_property
+    def daily_volume(self) -> Table:
+        """The volume of each day's loads, kept current by a stream."""
+        return self.table("daily_volume", "load_year")

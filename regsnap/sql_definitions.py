@@ -11,9 +11,12 @@ from pathlib import Path
 _COMMON_ROWS = Path(__file__).with_name("common_rows.sql")
 
 
+def with_common_rows(query: str) -> str:
+    """The query with the row sets of ``common_rows.sql``, such as ``valid_rows``, in its scope."""
+    return f"{_COMMON_ROWS.read_text('utf-8')}SELECT * FROM (\n{query}\n)"
+
+
 def sql_definition(job: Callable) -> str | None:
     """One DuckDB query over views named after the tables; None if no SQL can state the result."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    return f"{_COMMON_ROWS.read_text('utf-8')}SELECT * FROM (\n{path.read_text('utf-8')})"
+    return with_common_rows(path.read_text("utf-8")) if path.exists() else None

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from regsnap.functions.keys import content_digest
 from regsnap.operators.merge import Duplicates, MergeRules, merge
 from regsnap.plans.models.mart import by_month, establishment_counts, in_mart
 from regsnap.plans.models.staging import actives, staging
@@ -24,21 +23,13 @@ from regsnap.streaming.runner import BatchHandler, start_stream
 GROUP_KEY = "group_key"
 
 
-def commune_counts_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("commune_counts", "annee")
-
-
-def daily_volume_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("daily_volume", "load_year")
-
-
 def _merging_into(table: Table, keys: Sequence[str]) -> BatchHandler:
     """Store the groups that a batch has changed. They are totals, so a repeat does no harm."""
     rules = MergeRules([GROUP_KEY], duplicates=Duplicates.KEEP_ALL)
 
     def store(changed: DataFrame, _: Ticket) -> None:
         # Reading the batch twice would load and commit the stream's state twice.
-        merge(table, checkpoint(changed.withColumn(GROUP_KEY, content_digest(keys))), rules)
+        merge(table, checkpoint(changed.withColumn(GROUP_KEY, F.to_json(F.struct(*keys)))), rules)
 
     return store
 
@@ -46,18 +37,18 @@ def _merging_into(table: Table, keys: Sequence[str]) -> BatchHandler:
 def count_communes(
     raw: DataFrame, warehouse: Warehouse, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the mart's counts per commune code and month in :func:`commune_counts_table`."""
+    """Keep the mart's counts per commune code and month in the warehouse's ``commune_counts``."""
     keys = ("code_commune", "annee", "mois")
     counts = by_month(in_mart(actives(staging(raw)))).groupBy(*keys).agg(*establishment_counts())
-    store = _merging_into(commune_counts_table(warehouse), keys)
-    return start_stream(counts, warehouse, "commune_counts", store, every=every, output_mode="update")
+    store = _merging_into(warehouse.commune_counts, keys)
+    return start_stream(counts, warehouse, "communes", store, every=every, output_mode="update")
 
 
 def count_daily_volume(
     raw: DataFrame, warehouse: Warehouse, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the volume measures of each day's loads in :func:`daily_volume_table`."""
+    """Keep the volume measures of each day's loads in the warehouse's ``daily_volume``."""
     days = raw.groupBy(F.to_date("loaded_at").alias("load_date")).agg(*volume_counts())
     days = days.select("load_date", *volume_measures(), F.year("load_date").alias("load_year"))
-    store = _merging_into(daily_volume_table(warehouse), ["load_date"])
+    store = _merging_into(warehouse.daily_volume, ["load_date"])
     return start_stream(days, warehouse, "daily_volume", store, every=every, output_mode="update")

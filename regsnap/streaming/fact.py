@@ -1,7 +1,5 @@
 """Keeping the fact current while raw rows stream in."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,39 +7,33 @@ from pyspark.sql.streaming import StreamingQuery
 from regsnap import schemas
 from regsnap.functions.numbers import total_where
 from regsnap.operators.lookup import Lookup
-from regsnap.operators.merge import merge
 from regsnap.plans.models.fact import (
-    CORRECTION_RULES,
-    PROVENANCE,
     daily_arrivals,
+    daily_fact,
     fact_rows,
     judge_arrivals,
+    merge_corrections,
 )
-from regsnap.sources.frames import frame_of
+from regsnap.sources.splits import spread_by_month
 from regsnap.sources.tables import AppendTable, Ticket
 from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 from regsnap.streaming.runner import start_stream
 
 
-def upsert_fact(raw: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
-    """Keep the latest row of each key in the fact, in whatever order the rows arrive.
+def upsert_fact(
+    raw: DataFrame, warehouse: Warehouse, *, every: str | None = None
+) -> StreamingQuery:
+    """Keep the latest row of each key in the current fact, in whatever order the rows arrive.
 
-    The stored fact is the only state, so no row is ever too late.
+    The stored table is the only state, so no row is ever too late.
     """
-    rules = replace(CORRECTION_RULES, only_newer=True)
 
     def upsert(batch: DataFrame, _: Ticket) -> None:
-        merge(warehouse.fact, fact_rows(batch, carry=PROVENANCE), rules)
+        merge_corrections(warehouse.current_fact, batch, only_newer=True)
 
     return start_stream(raw, warehouse, "fact_upsert", upsert, every=every)
 
 
-def daily_fact(warehouse: Warehouse) -> AppendTable:
-    """The fact that :func:`increment_fact` appends to."""
-    columns = fact_rows(frame_of(warehouse.spark, [], schemas.RAW)).schema.toNullable()
-    return warehouse.log("daily_fact", columns, MONTH_LABEL)
-
-
 def _arrival_log(warehouse: Warehouse) -> AppendTable:
     return warehouse.log("daily_arrivals", schemas.DAILY_ARRIVALS)
 
@@ -63,7 +55,7 @@ def increment_fact(
         on_time = log.rows(log.append(judged, ticket)).where(~F.col("late"))
         admitted = Lookup(on_time.select(MONTH_LABEL, "load_date"), MONTH_LABEL, "load_date")
         if admitted.count:
-            dated = batch.withColumn("load_date", F.to_date("loaded_at"))
+            dated = spread_by_month(batch).withColumn("load_date", F.to_date("loaded_at"))
             fact.append(admitted.keep(fact_rows(dated, carry=["load_date"])), ticket)
 
     return start_stream(raw, warehouse, "fact_increment", increment, every=every)

@@ -1,6 +1,7 @@
 """Loading each file once as it arrives, whether a notice announces it or it just appears."""
 
-from collections.abc import Callable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from regsnap.operators.conform import accepted, conform, is_rejected, rejected
 from regsnap.operators.lookup import Lookup
 from regsnap.operators.reshape import union_all
 from regsnap.plans.ingestion.audits import arrival_notices
-from regsnap.plans.ingestion.loading import conform_deliveries, file_id_range, stored_files
+from regsnap.plans.ingestion.loading import conform_deliveries, stored_files
+from regsnap.plans.privacy.erasure import suppress_erased
+from regsnap.session import side_by_side
 from regsnap.sources import landing
+from regsnap.sources.frames import frame_of
 from regsnap.sources.tables import BATCH, AppendTable, Ticket
 from regsnap.sources.warehouse import Warehouse
 from regsnap.streaming.runner import start_stream
@@ -24,30 +28,36 @@ FILES_PER_BATCH = 10_000
 _MISSING = "missing"
 _COUNTS = ("rows_loaded", "rows_rejected")
 
+_log = logging.getLogger(__name__)
 
-def _outcome(without_rows: Column | str) -> Column:
-    """What became of a file, by its counts of loaded and rejected rows."""
+
+def _history_entries(files: DataFrame, conformed: DataFrame) -> DataFrame:
+    """The files with their row counts. One that has no rows keeps the ``outcome`` it came with."""
+    counts = conformed.groupBy("file_id").agg(
+        F.count_if(~is_rejected()).alias("rows_loaded"),
+        F.count_if(is_rejected()).alias("rows_rejected"),
+    )
     loaded, refused = (F.col(name) > 0 for name in _COUNTS)
-    return (
+    outcome = (
         F.when(loaded & refused, "partially_loaded")
         .when(loaded, "loaded")
         .when(refused, "load_failed")
-        .otherwise(without_rows)
+        .otherwise(F.col("outcome"))
     )
+    counted = files.join(counts, "file_id", "left").fillna(0, _COUNTS)
+    return counted.withColumns({"outcome": outcome, "loaded_at": instant()})
 
 
-def _store(warehouse: Warehouse, conformed: DataFrame, ticket: Ticket) -> None:
-    warehouse.raw.append(accepted(conformed).withColumn("loaded_at", instant()), ticket)
-    warehouse.rejected_rows.append(rejected(conformed), ticket)
-
-
-def _with_counts(files: DataFrame, conformed: DataFrame) -> DataFrame:
-    counts = conformed.groupBy("file_id").agg(
-        F.count_if(~is_rejected()).alias("rows_loaded"),
-        F.count_if(is_rejected()).alias("rows_rejected"),
-    )
-    counted = files.join(counts, "file_id", "left").fillna(0, _COUNTS)
-    return counted.withColumn("loaded_at", instant())
+def _store(
+    warehouse: Warehouse, conformed: DataFrame, ticket: Ticket, keep_erased: bool = False
+) -> None:
+    """Append the accepted rows to the raw table and the others to the rejected rows."""
+    loadable, refused = accepted(conformed).withColumn("loaded_at", instant()), rejected(conformed)
+    if keep_erased:
+        loadable = suppress_erased(loadable, warehouse.audit_log.rows())
+    warehouse.raw.append(loadable, ticket)
+    if not refused.isEmpty():
+        warehouse.rejected_rows.append(refused, ticket)
 
 
 def latest_outcomes(load_history: AppendTable) -> DataFrame:
@@ -56,17 +66,17 @@ def latest_outcomes(load_history: AppendTable) -> DataFrame:
     return load_history.read().groupBy("file_id").agg(last).select("file_id", "last.*").drop(BATCH)
 
 
-def _plan_notified(warehouse: Warehouse, notices: DataFrame, conformed: DataFrame) -> DataFrame:
-    """The history entries of the announced files that are not settled yet."""
+def _unsettled_files(warehouse: Warehouse, notices: DataFrame) -> Lookup:
+    """The announced files that the history has not closed, as loaded already or as missing."""
     settled = warehouse.load_history.rows().where(F.col("outcome") != _MISSING)
-    announced = notices.groupBy("file_id").agg(F.min("file_path").alias("file_path"))
-    in_raw = stored_files(warehouse.raw, file_id_range(notices)).withColumn("in_raw", F.lit(True))
-    files = Lookup(
-        announced.join(settled, "file_id", "left_anti").join(in_raw, "file_id", "left"), "file_id"
+    in_raw = stored_files(warehouse.raw, notices)
+    files = (
+        notices.groupBy("file_id")
+        .agg(F.min("file_path").alias("file_path"))
+        .join(settled, "file_id", "left_anti")
+        .join(in_raw.withColumn("outcome", F.lit("already_loaded")), "file_id", "left")
     )
-    to_load = files.join(conformed).where(F.isnull("in_raw"))
-    outcome = _outcome(F.when(F.col("in_raw"), "already_loaded").otherwise(_MISSING))
-    return _with_counts(files.entries, to_load).withColumn("outcome", outcome)
+    return Lookup(files.fillna({"outcome": _MISSING}), "file_id")
 
 
 def load_notified_files(
@@ -76,7 +86,7 @@ def load_notified_files(
     *,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load the files that a stream of events announces. A missing file is tried on its next notice.
+    """Load the files that a stream of events announces. A missing one is tried on its next notice.
 
     The history entries of a batch are stored first and then carried out, so a batch that is
     resumed loads the same files and reports them as it would have done.
@@ -87,75 +97,80 @@ def load_notified_files(
         warehouse: Holds the raw table, the rejected rows and the load history.
         every: The trigger interval, as in :func:`start_stream`.
     """
+    history = warehouse.load_history
 
     def load(notices: DataFrame, ticket: Ticket) -> None:
-        conformed, history = conform_deliveries(deliveries()), warehouse.load_history
-        plan = history.rows(history.append(_plan_notified(warehouse, notices, conformed), ticket))
+        files, conformed = side_by_side(
+            warehouse.spark,
+            lambda: _unsettled_files(warehouse, notices),
+            lambda: conform_deliveries(deliveries()),
+        )
+        awaited = files.join(conformed).where(F.col("outcome") == _MISSING)
+        plan = history.rows(history.append(_history_entries(files.entries, awaited), ticket))
         has_rows = F.col("rows_loaded") + F.col("rows_rejected") > 0
-        files = Lookup(plan.where(has_rows).select("file_id"), "file_id")
-        if files.count:
-            _store(warehouse, files.keep(conformed), ticket)
+        to_load = Lookup(plan.where(has_rows).select("file_id"), "file_id")
+        if to_load.count:
+            _store(warehouse, to_load.keep(conformed), ticket)
 
     return start_stream(arrival_notices(events), warehouse, "notified_files", load, every=every)
 
 
 def _read_landed(
-    spark: SparkSession, layouts: Sequence[Sequence[str]]
-) -> tuple[DataFrame | None, set[str]]:
-    """The conformed rows of the files that can be opened, and the paths of the others."""
+    spark: SparkSession, layouts: Sequence[Sequence[str]], damaged: Collection[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """All files, each as empty or as unreadable, and the conformed rows of those that open."""
     address = [
         F.lit("landing").alias("delivery"),
         F.xxhash64(landing.path_of_row()).alias("file_id"),
         (F.col("_metadata.row_index") + 1).alias("row_no"),
     ]
-    parts, unreadable = [], set()
-    for paths in filter(None, layouts):
-        if (rows := landing.read_layout(spark, paths)) is None:
-            unreadable.update(paths)
-        else:
+    parts, unreadable = [], set(damaged)
+    for paths in layouts:
+        sound = [path for path in paths if path not in damaged]
+        if sound and (rows := landing.read_layout(spark, sound)) is not None:
             parts.append(conform(rows, schemas.SOURCE, address))
-    return (union_all(parts) if parts else None), unreadable
+        else:
+            unreadable.update(paths)
+    for path in sorted(unreadable):
+        _log.warning("skipping the unreadable file %s", path)
+    listed = [
+        {"file_path": path, "outcome": "unreadable" if path in unreadable else "empty"}
+        for paths in layouts
+        for path in paths
+    ]
+    files = frame_of(spark, listed, schemas.LOAD_HISTORY)
+    files = files.select(F.xxhash64("file_path").alias("file_id"), "file_path", "outcome")
+    return files, union_all(parts) if parts else None
 
 
-def _load_layouts(
-    warehouse: Warehouse,
-    files: DataFrame,
-    layouts: Sequence[Sequence[str]],
-    damaged: set[str],
-    ticket: Ticket,
+def _load_landed(
+    warehouse: Warehouse, paths: Sequence[str], ticket: Ticket, keep_erased: bool
 ) -> None:
-    sound = [[path for path in paths if path not in damaged] for paths in layouts]
-    conformed, unreadable = _read_landed(warehouse.spark, sound)
-    files = files.withColumn("file_id", F.xxhash64("file_path"))
-    if conformed is None:
-        entries = files.withColumns({**dict.fromkeys(_COUNTS, F.lit(0)), "loaded_at": instant()})
-    else:
-        _store(warehouse, conformed, ticket)
-        entries = _with_counts(files, conformed)
-    failed = F.col("file_path").isin(sorted(unreadable | damaged))
-    outcome = _outcome(F.when(failed, "unreadable").otherwise("empty"))
-    warehouse.load_history.append(entries.withColumn("outcome", outcome), ticket)
-
-
-def _load_landed(warehouse: Warehouse, listed: DataFrame, ticket: Ticket) -> None:
-    history = warehouse.load_history
-    if history.batch_of(ticket) is not None:
-        return
-    files = listed.join(history.rows(), "file_path", "left_anti")
-    layouts = landing.group_by_layout(files)
+    """Load one batch of files. Its history entries come last and mark it as done."""
+    spark = warehouse.spark
+    layouts = landing.group_by_layout(spark, paths)
 
     def find_damage() -> set[str]:
-        return {path for paths in layouts for path in landing.damaged_files(warehouse.spark, paths)}
+        return {path for layout in layouts for path in landing.damaged_files(spark, layout)}
+
+    def load_without(damaged: Collection[str]) -> None:
+        files, conformed = _read_landed(spark, layouts, damaged)
+        if conformed is None:
+            entries = files.withColumns(dict.fromkeys(_COUNTS, F.lit(0)) | {"loaded_at": instant()})
+        else:
+            _store(warehouse, conformed, ticket, keep_erased)
+            entries = _history_entries(files, conformed)
+        warehouse.load_history.append(entries, ticket)
 
     # Finding damage behind a sound footer takes a pass of its own. It is spent only once a load has
     # failed, or when resuming one that might have.
     resumed = warehouse.raw.batch_of(ticket) is not None
     try:
-        _load_layouts(warehouse, files, layouts, find_damage() if resumed else set(), ticket)
+        load_without(find_damage() if resumed else ())
     except landing.SPARK_ERRORS:
         if resumed or not (damaged := find_damage()):
             raise
-        _load_layouts(warehouse, files, layouts, damaged, ticket)
+        load_without(damaged)
 
 
 def load_landing_folder(
@@ -164,16 +179,27 @@ def load_landing_folder(
     *,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    keep_erased: bool = False,
 ) -> StreamingQuery:
     """Load each Parquet file that appears below the folder, and leave it there.
 
     Files may differ in schema. One that cannot be read is noted as ``unreadable`` in the load
     history and stops no other. A file's id is a hash of its path.
+
+    Args:
+        folder: The landing folder. Files must be complete when they appear in it.
+        warehouse: Holds the raw table, the rejected rows and the load history.
+        every: The trigger interval, as in :func:`start_stream`.
+        files_per_batch: The most files to load at once.
+        keep_erased: Whether rows of the units in the audit log are erased before they are stored.
     """
-    return start_stream(
-        landing.watch_folder(warehouse.spark, folder, files_per_batch),
-        warehouse,
-        "landing_folder",
-        lambda listed, ticket: _load_landed(warehouse, listed, ticket),
-        every=every,
-    )
+    history = warehouse.load_history
+
+    def load(listed: DataFrame, ticket: Ticket) -> None:
+        # The history outlives the stream's checkpoint, so losing that loads nothing twice.
+        unseen = listed.join(history.rows(), "file_path", "left_anti")
+        if paths := [row.file_path for row in unseen.collect()]:
+            _load_landed(warehouse, paths, ticket, keep_erased)
+
+    listing = landing.watch_folder(warehouse.spark, folder, files_per_batch)
+    return start_stream(listing, warehouse, "landing_folder", load, every=every)

@@ -1,83 +1,85 @@
 """Streaming jobs on a data folder.
 
-Each reads a table as a stream until it has caught up, and returns what the stream has stored.
+Each reads a table as a stream until it has caught up, and returns what the stream has stored. Run
+again with the same ``root``, it resumes with the files that the table has gained since.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regsnap.plans.models.fact import FACT_KEY, PROVENANCE
 from regsnap.plans.privacy.reports import served_units
-from regsnap.sources.dataset import RAW_TABLE, read_deliveries, read_raw, read_table, stream_table
+from regsnap.sources.dataset import RAW_TABLE, read_deliveries, read_table, stream_table
 from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 from regsnap.streaming import aggregates, fact, ingestion, privacy, repeats
 
 
-def ingest_notified_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_notified_files_stream(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Load each announced file into a copy of the raw table and report what became of it."""
-    warehouse = Warehouse.scratch(spark, "notified_files")
-    warehouse.raw.append(read_raw(spark, data_dir))
-    ingestion.load_notified_files(
-        stream_table(spark, data_dir, "file_events"),
-        lambda: read_deliveries(spark, data_dir),
-        warehouse,
-    ).awaitTermination()
+    warehouse = Warehouse.with_raw_from(spark, data_dir, root)
+    events = stream_table(spark, data_dir, "file_events")
+    deliveries = partial(read_deliveries, spark, data_dir)
+    ingestion.load_notified_files(events, deliveries, warehouse).awaitTermination()
     return ingestion.latest_outcomes(warehouse.load_history)
 
 
-def stream_fact_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_increment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the incremental fact on each day's arrivals and show which rows of each month got in."""
-    warehouse = Warehouse.scratch(spark, "fact_increment")
-    fact.increment_fact(stream_table(spark, data_dir, RAW_TABLE), warehouse).awaitTermination()
+    raw, warehouse = stream_table(spark, data_dir, RAW_TABLE), Warehouse(spark, root)
+    fact.increment_fact(raw, warehouse).awaitTermination()
     return fact.increment_report(warehouse)
 
 
-def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep one current fact row per key while rows and corrections stream in."""
-    warehouse = Warehouse.scratch(spark, "fact_upsert")
-    fact.upsert_fact(stream_table(spark, data_dir, RAW_TABLE), warehouse).awaitTermination()
-    return warehouse.fact.read().select(
+    raw, warehouse = stream_table(spark, data_dir, RAW_TABLE), Warehouse(spark, root)
+    fact.upsert_fact(raw, warehouse).awaitTermination()
+    return warehouse.current_fact.read().select(
         FACT_KEY, MONTH_LABEL, "siret", "etat_etablissement", "code_naf_etab", *PROVENANCE
     )
 
 
-def stream_commune_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_commune_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the mart's commune counts current as raw rows arrive."""
-    raw, warehouse = stream_table(spark, data_dir, RAW_TABLE), Warehouse.scratch(spark, "communes")
+    raw, warehouse = stream_table(spark, data_dir, RAW_TABLE), Warehouse(spark, root)
     aggregates.count_communes(raw, warehouse).awaitTermination()
-    return aggregates.commune_counts_table(warehouse).read().drop(aggregates.GROUP_KEY)
+    return warehouse.commune_counts.read().drop(aggregates.GROUP_KEY)
 
 
-def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_volume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Watch volume, states and missing postcodes per day of loading."""
-    raw, warehouse = stream_table(spark, data_dir, RAW_TABLE), Warehouse.scratch(spark, "volume")
+    raw, warehouse = stream_table(spark, data_dir, RAW_TABLE), Warehouse(spark, root)
     aggregates.count_daily_volume(raw, warehouse).awaitTermination()
-    return aggregates.daily_volume_table(warehouse).read().drop(aggregates.GROUP_KEY, "load_year")
+    return warehouse.daily_volume.read().drop(aggregates.GROUP_KEY, "load_year")
 
 
-def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_repeats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Pass each distinct raw row on once, although files are sent again and rows repeat."""
-    warehouse = Warehouse.scratch(spark, "drop_repeats")
-    repeats.drop_repeats(stream_table(spark, data_dir, RAW_TABLE), warehouse).awaitTermination()
-    return repeats.distinct_rows_table(warehouse).rows().drop(repeats.DIGEST)
+    raw, warehouse = stream_table(spark, data_dir, RAW_TABLE), Warehouse(spark, root)
+    repeats.drop_repeats(raw, warehouse).awaitTermination()
+    return warehouse.distinct_rows.rows().drop(repeats.DIGEST)
 
 
-def stream_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_erasure_requests(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Serve arriving erasure requests on a copy of the raw table and sum them up per siren."""
-    warehouse = Warehouse.scratch(spark, "erasure_requests")
-    warehouse.raw.append(read_raw(spark, data_dir))
+    warehouse = Warehouse.with_raw_from(spark, data_dir, root)
     requests = stream_table(spark, data_dir, "privacy_requests")
     privacy.serve_erasure_stream(requests, warehouse).awaitTermination()
     return served_units(warehouse.served_requests.rows(), warehouse.raw.rows())
 
 
-def stream_erasure_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_erasure_suppression(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Erase the arriving rows of units that were erased before, ahead of storing them."""
-    warehouse = Warehouse.scratch(spark, "erasure_suppression")
-    privacy.suppress_erased_stream(
-        stream_table(spark, data_dir, RAW_TABLE),
-        lambda: read_table(spark, data_dir, "audit_log"),
-        warehouse,
-    ).awaitTermination()
+    raw, warehouse = stream_table(spark, data_dir, RAW_TABLE), Warehouse(spark, root)
+    audit_log = partial(read_table, spark, data_dir, "audit_log")
+    privacy.suppress_erased_stream(raw, audit_log, warehouse).awaitTermination()
     identity = ("siren", "siret", "annee", "mois", "file_id")
     erasable = ("statut_diffusion", "code_postal", "denomination_unite_legale")
-    return privacy.screened_rows_table(warehouse).rows().select(*identity, *erasable, "suppressed")
+    return warehouse.screened_rows.rows().select(*identity, *erasable, "suppressed")

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from regsnap import schemas
 from regsnap.plans.privacy.erasure import erasure_requests, serve_erasures, suppress_erased
+from regsnap.sources.splits import spread_by_month
 from regsnap.sources.tables import Ticket
-from regsnap.sources.warehouse import SnapshotTable, Warehouse
+from regsnap.sources.warehouse import Warehouse
 from regsnap.streaming.runner import start_stream
 
 
@@ -23,10 +23,6 @@ def serve_erasure_stream(
     return start_stream(erasure_requests(requests), warehouse, "erasures", serve, every=every)
 
 
-def screened_rows_table(warehouse: Warehouse) -> SnapshotTable:
-    return warehouse.snapshots("screened_rows", schemas.SCREENED_RAW)
-
-
 def suppress_erased_stream(
     raw: DataFrame,
     audit_log: Callable[[], DataFrame],
@@ -34,13 +30,13 @@ def suppress_erased_stream(
     *,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append arriving rows to :func:`screened_rows_table`, those of erased units already blanked.
+    """Append arriving rows to the warehouse's ``screened_rows``, those of erased units blanked.
 
     ``audit_log`` is called for each batch, so that new erasures take effect without a restart.
     """
-    table = screened_rows_table(warehouse)
+    table = warehouse.screened_rows
 
     def append(batch: DataFrame, ticket: Ticket) -> None:
-        table.append(suppress_erased(batch, audit_log()), ticket)
+        table.append(suppress_erased(spread_by_month(batch), audit_log()), ticket)
 
     return start_stream(raw, warehouse, "erasure_suppression", append, every=every)

@@ -12,19 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from regsnap import schemas
 from regsnap.functions.keys import content_digest
 from regsnap.sources.tables import Ticket
-from regsnap.sources.warehouse import MONTH_FOLDER, SnapshotTable, Warehouse, month_folder
+from regsnap.sources.warehouse import MONTH_FOLDER, Warehouse, month_folder
 from regsnap.streaming.runner import start_stream
 
 DIGEST = "content_digest"
 
 
-def distinct_rows_table(warehouse: Warehouse) -> SnapshotTable:
-    return warehouse.snapshots("distinct_rows", schemas.DISTINCT_ROWS)
-
-
-def drop_repeats(raw: DataFrame, warehouse: Warehouse, *, every: str | None = None) -> StreamingQuery:
-    """Append each content to :func:`distinct_rows_table` the first time that it arrives."""
-    table = distinct_rows_table(warehouse)
+def drop_repeats(
+    raw: DataFrame, warehouse: Warehouse, *, every: str | None = None
+) -> StreamingQuery:
+    """Append each content to the warehouse's ``distinct_rows`` the first time that it arrives."""
+    table = warehouse.distinct_rows
 
     def append_new(batch: DataFrame, ticket: Ticket) -> None:
         rows = batch.distinct().withColumn(DIGEST, content_digest(schemas.SOURCE_COLUMNS))
@@ -33,7 +31,7 @@ def drop_repeats(raw: DataFrame, warehouse: Warehouse, *, every: str | None = No
             months = [month for (month,) in batch.select(month_folder()).distinct().collect()]
             seen = table.read().where(F.col(MONTH_FOLDER).isin(months)).select(DIGEST)
             rows = rows.join(seen, DIGEST, "left_anti")
-        table.append(rows, ticket)
+        table.append(table.clustered(rows), ticket)
 
     contents = raw.select(*schemas.SOURCE_COLUMNS)
     return start_stream(contents, warehouse, "drop_repeats", append_new, every=every)

@@ -1,6 +1,7 @@
 """Comparing a job's result with what DuckDB computes from its SQL definition."""
 
 import math
+import re
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from regsnap.sql_definitions import sql_definition
+from tests.query_plans import plan_of
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -29,6 +31,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def rows_of(sql: str, data_dir: str | Path) -> list[tuple]:
+    with connect(data_dir) as database:
+        return database.sql(sql).fetchall()
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted by their exact values first, so that float noise cannot reorder them."""
 
@@ -59,4 +66,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 
 def assert_job_matches_sql(spark: SparkSession, job: Callable, data_dir: str | Path) -> None:
-    assert_matches_sql(job(spark, str(data_dir)), sql_definition(job), data_dir)
+    """The job returns the rows of its definition, without pairing all rows or leaving the JVM."""
+    result = job(spark, str(data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, sql_definition(job), data_dir)

@@ -3,33 +3,16 @@ from pathlib import Path
 
 import pytest
 
-from regsnap.operators.lookup import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
-from regsnap.session import build_session
-from regsnap.sources.scratch import SHARED_FOLDER_SETTING
 from regsnap.sources.warehouse import Warehouse
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.sessions import start_session
 
 pytest.register_assert_rewrite("tests.comparison", "tests.stops")
 
-# Thousands of tiny jobs spend their time compiling and writing checksums, not computing.
-_SMALL_DATA = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseSerialGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    ),
-    "spark.buffer.pageSize": "1m",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
-    session = build_session("local[*]", _SMALL_DATA | catalog)
-    session.sparkContext.setLogLevel("OFF")
-    if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
-    return session
+    return start_session(tmp_path_factory.mktemp("spark"))
 
 
 @pytest.fixture(scope="session")
@@ -38,36 +21,23 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, tmp_path / "warehouse")
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings until the end of the test."""
-    earlier = {}
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
 
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request, data_root, awkward_dir, empty_dir) -> str:
+    """Each kind of data folder in turn."""
+    folders = {"sample": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
+    return str(folders[request.param])
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Make small tables take the paths of large ones: no broadcast, and salts for hot keys."""
-    configure(
-        {
-            BROADCAST_BYTES_SETTING: "-1",
-            ROWS_PER_SALT_SETTING: "10",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, tmp_path / "warehouse")

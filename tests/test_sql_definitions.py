@@ -1,39 +1,38 @@
 """Every job that has a SQL definition returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from regsnap.jobs import all_jobs
 from regsnap.sql_definitions import sql_definition
-from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.comparison import assert_job_matches_sql
+from tests.sessions import AS_IF_LARGE, THREADS, session_with
 
 DEFINED = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
-each_defined_job = pytest.mark.parametrize("job", list(DEFINED.values()), ids=list(DEFINED))
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+SETTINGS = {
+    "sample": {},
+    "awkward": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty": {},
+}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
-
-
-@each_defined_job
-def test_on_the_sample_tables(spark, job, data_root):
-    assert_job_matches_sql(spark, job, data_root / "sf0.01")
+def comparisons(request, spark, data_root, awkward_dir, empty_dir):
+    """The selected comparisons, run several at a time because each leaves most cores idle."""
+    folders = {"sample": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
 
+    def compare(tables: str, job: str) -> None:
+        assert_job_matches_sql(session_with(spark, SETTINGS[tables]), DEFINED[job], folders[tables])
 
-@each_defined_job
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables_in_another_time_zone(spark, configure, job, awkward_dir):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_job_matches_sql(spark, job, awkward_dir)
+    with ThreadPoolExecutor(THREADS) as pool:
+        yield {(case["tables"], case["job"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_defined_job
-def test_on_empty_tables(spark, job, empty_dir):
-    assert_job_matches_sql(spark, job, empty_dir)
+@pytest.mark.parametrize("job", list(DEFINED))
+@pytest.mark.parametrize("tables", list(SETTINGS))
+def test_job_matches_its_definition(comparisons, tables, job):
+    comparisons[tables, job].result()
