@@ -50,6 +50,11 @@ class Journal:
             self._number = number
         return self._state
 
+    def is_empty(self) -> bool:
+        """Whether no write has ever begun."""
+        self.state()
+        return self._number == 0
+
     def record(self, **changes: Any) -> None:
         """Follow the state last read with a changed one; fail if another writer got there first."""
         state = replace(self._state, **changes)

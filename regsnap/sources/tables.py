@@ -143,8 +143,9 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. After a stop there is no table."""
+        self._claim_folder()
         if self.exists():
-            self._journal.record(schema=None, unfinished=[], staged=[])
+            self._journal.record(schema=None, unfinished=[], staged=[], staging=None)
         _overwriting(rows, self.partition_by).parquet(self.path)
         self._journal.record(schema=rows.schema.jsonValue())
 
@@ -184,6 +185,13 @@ class Table:
             self._publish(folder, state.staged)
             _log.warning("finished a stopped write to %s; %s can be deleted", self.path, folder)
 
+    def _claim_folder(self) -> None:
+        """Note that the folder is this table's, so that no one else's files are ever overwritten."""
+        if self._journal.is_empty():
+            if self._files.exists(self.path):
+                raise FileExistsError(f"{self.path} exists but was not written as this table")
+            self._journal.record()
+
     def _publish(self, folder: str, partitions: Collection[str]) -> None:
         rows = self._scan(folder)
         _overwriting(rows, self.partition_by, "dynamic").parquet(self.path)
@@ -254,6 +262,7 @@ class AppendTable(Table):
         """
         if ticket and (batch := self.batch_of(ticket)) is not None:
             return batch
+        self._claim_folder()
         state = self._journal.state()
         batch = state.batches
         writer = _overwriting(rows.to(self._columns), self.partition_by[1:])

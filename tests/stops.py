@@ -3,6 +3,7 @@
 import shutil
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from pathlib import Path
 from unittest.mock import patch
 
@@ -19,39 +20,47 @@ Step = Callable[[Warehouse], object]
 _MESSAGE = "stopped for the test"
 
 
-class _Breaker:
-    """Counts the moments at which a job could die, per warehouse, and kills it at a chosen one.
+@dataclass
+class _Run:
+    """The moments so far at which a run could have died, and the one at which it is to."""
+
+    fatal: int | None
+    moments: int = 0
+    unnoted_writes: int = 0
+
+    def dies_now(self) -> bool:
+        self.moments += 1
+        return self.moments == self.fatal
 
-    They are the middle of each Parquet commit, and just before and after each progress note.
-    """
+
+class _Breaker:
+    """Kills runs in the middle of a Parquet commit, between it and its note, or after a note."""
 
     def __init__(self) -> None:
-        self.moments: dict[str, int] = {}
-        self.fatal: dict[str, int | None] = {}
+        self.runs: dict[Path, _Run] = {}
         self._write, self._note = DataFrameWriter.parquet, Files.create_text
 
-    def watch(self, root: Path, fatal: int | None) -> None:
-        self.moments[f"{root}/"], self.fatal[f"{root}/"] = 0, fatal
-
-    def _dies(self, path: str) -> bool:
-        root = next(root for root in list(self.moments) if path.startswith(root))
-        self.moments[root] += 1
-        return self.moments[root] == self.fatal[root]
+    def _run_at(self, path: str) -> _Run:
+        return next(self.runs[root] for root in Path(path).parents if root in self.runs)
 
     def write(self, writer: DataFrameWriter, path: str) -> None:
-        before = data_files(path)
+        run, before = self._run_at(path), data_files(path)
         self._write(writer, path)
-        if self._dies(path):
+        run.unnoted_writes += 1
+        if run.dies_now():
             # The old files are gone, and only half of the new ones have arrived.
             for file in sorted(data_files(path) - before)[::2]:
                 file.unlink()
             raise InterruptedError(_MESSAGE)
 
     def note(self, files: Files, path: str, text: str) -> None:
-        if self._dies(path):
-            raise InterruptedError(_MESSAGE)
+        run = self._run_at(path)
+        if run.unnoted_writes:
+            run.unnoted_writes -= 1
+            if run.dies_now():
+                raise InterruptedError(_MESSAGE)
         self._note(files, path, text)
-        if self._dies(path):
+        if run.dies_now():
             raise InterruptedError(_MESSAGE)
 
 
@@ -70,7 +79,7 @@ def assert_survives_every_stop(
 
     def outcome(fatal: int | None) -> object:
         root = shutil.copytree(start, folder / f"stop-{fatal}")
-        breaker.watch(root, fatal)
+        breaker.runs[root] = _Run(fatal)
         if fatal:
             with pytest.raises(Exception, match=_MESSAGE):
                 job(Warehouse(spark, root))
@@ -83,7 +92,7 @@ def assert_survives_every_stop(
         ThreadPoolExecutor(THREADS) as pool,
     ):
         expected = outcome(None)
-        (moments,) = breaker.moments.values()
+        (moments,) = (run.moments for run in breaker.runs.values())
         assert moments > 0
         for fatal, found in enumerate(pool.map(outcome, range(1, moments + 1)), start=1):
             assert found == expected, f"after a stop at moment {fatal} of {moments}"

@@ -65,6 +65,15 @@ def test_names_from_the_data_cannot_leave_the_table(warehouse, table, rows):
         warehouse.table("../other")
 
 
+def test_a_folder_of_someone_else_is_never_overwritten(warehouse, rows):
+    foreign = Path(warehouse.mart.path, "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    with pytest.raises(FileExistsError):
+        warehouse.mart.replace(rows(*STORED))
+    assert foreign.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
