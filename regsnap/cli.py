@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -15,11 +16,10 @@ from regsnap.operators.rules import FAIL
 from regsnap.plans.ingestion import undo
 from regsnap.plans.models.build import LAYERS, Build
 from regsnap.plans.models.fact import reload_late_months
-from regsnap.plans.models.staging import publish_staging_view
 from regsnap.plans.models.staleness import repair_months
 from regsnap.plans.monitoring.volume import log_volume, recent_checks
 from regsnap.plans.privacy import erasure, reports
-from regsnap.plans.views import publish_views
+from regsnap.plans.views import publish_to_catalog, publish_to_session
 from regsnap.session import build_session
 from regsnap.sources.frames import frame_of
 from regsnap.sources.sample import sample_snapshots
@@ -85,10 +85,11 @@ def _restore(options: Options) -> None:
 def _build(options: Options) -> int:
     """Build and test the models. The exit status is 1 if a test fails."""
     warehouse = _loaded_warehouse(options)
-    build = Build.of(warehouse, options.run_date, full_refresh=options.full_refresh)
+    build = Build.of(warehouse, options.run_date)
+    build = replace(build, full_refresh=options.full_refresh, hold_future=options.hold_future)
     log = build.run_gated() if options.gated else build.run(options.select)
-    if options.view:
-        publish_staging_view(warehouse.spark, warehouse.raw.path, options.view, temporary=False)
+    if options.database:
+        publish_to_catalog(warehouse, options.database)
     _deliver(log.orderBy(F.array_position(F.lit(list(LAYERS)), F.col("layer"))))
     return int(not log.where(F.col("status") == FAIL).isEmpty())
 
@@ -135,7 +136,7 @@ def _audit_log(options: Options) -> None:
 def _sql(options: Options) -> None:
     """Query the warehouse's models and logs by name. SHOW VIEWS lists them."""
     warehouse = _loaded_warehouse(options)
-    publish_views(warehouse)
+    publish_to_session(warehouse)
     _deliver(warehouse.spark.sql(options.query), options.output)
 
 
@@ -190,7 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--select", nargs="+", choices=LAYERS, default=LAYERS)
     scope.add_argument("--gated", action="store_true", help="stop at the first layer that fails")
     build.add_argument("--full-refresh", action="store_true", help="replace the fact")
-    build.add_argument("--view", help="also keep staging in the catalog under this name")
+    build.add_argument("--hold-future", action="store_true", help="keep future months out of it")
+    build.add_argument("--database", help="keep views of the tables in this catalog database")
     build.add_argument("--run-date", **today)
 
     command("reload", _reload, "warehouse").add_argument(

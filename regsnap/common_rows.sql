@@ -19,7 +19,8 @@ WITH raw_rows AS NOT MATERIALIZED (
         } AS clean,
         -- A text is a strict date if formatting the date it casts to gives the text back.
         [
-            CASE WHEN length(d) = 10 AND try_cast(d AS DATE)::VARCHAR = d THEN try_cast(d AS DATE) END
+            CASE WHEN length(d) = 10 AND try_cast(d AS DATE)::VARCHAR = d
+                 THEN try_cast(d AS DATE) END
             FOR d IN [date_creation_etab_parsed, date_fermeture_etab, date_creation_ul]
         ] AS dates,
         dates[1] AS created_on,

@@ -1,6 +1,7 @@
 """Month labels, surrogate keys and digests of whole rows."""
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def in_months(labels: Collection[str]) -> Column:
     return F.col("annee").isin(years) & F.col("mois").isin(months) & month_label().isin(set(labels))
 
 
+def is_future(run_date: date) -> Column:
+    """Whether a raw row's label sorts after the run date's month, as those of 2206 and 999 do."""
+    return month_label() > f"{run_date:%Y-%m}"
+
+
 def month_number(year: str = "annee", month: str = "mois") -> Column:
     """Months counted from January of year 0, so that consecutive months differ by one."""
     return F.col(year).cast("long") * 12 + F.col(month) - 1
@@ -56,12 +62,17 @@ def content_hash(columns: Sequence[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({seed}, {terms})")
 
 
-def content_digest(columns: Sequence[str]) -> Column:
-    """Two independent hashes that stand for a row's values in a shuffle.
+def digest_parts(columns: Sequence[str]) -> list[Column]:
+    """Two independent hashes that together stand for a row's values in a shuffle.
 
     Among a trillion different rows, the chance that any two share these 128 bits is below 1e-14.
     """
-    return F.array(*[content_hash(columns, seed) for seed in range(_DIGEST_PARTS)])
+    return [content_hash(columns, seed) for seed in range(_DIGEST_PARTS)]
+
+
+def content_digest(columns: Sequence[str]) -> Column:
+    """The :func:`digest_parts` as a single value."""
+    return F.array(*digest_parts(columns))
 
 
 def fingerprint(digest: str) -> Column:

@@ -17,7 +17,17 @@ from regsnap.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingestion, models, privacy, quality, profiling, monitoring, lineage, analytics, streaming)
+_MODULES = (
+    ingestion,
+    models,
+    privacy,
+    quality,
+    profiling,
+    monitoring,
+    lineage,
+    analytics,
+    streaming,
+)
 
 
 def all_jobs() -> dict[str, Job]:

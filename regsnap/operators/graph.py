@@ -4,8 +4,11 @@ Lineage graphs are mostly long chains and wide fans of nodes with a single paren
 reached by exactly what reaches its parent, so it is first tied to its *anchor*: the nearest
 ancestor that is an origin or does not have exactly one parent. Pointer jumping does that in a
 number of passes logarithmic in the chain length. The origins then travel between anchors only,
-which shortens the search and spares a fan from repeating the origins of its hub. Origins that only
-feed one anchor travel on as a single weighted row, so a hub does not repeat its sources either.
+which shortens the search and spares a fan from repeating the origins of its root.
+
+Counting origins takes a row per anchor and origin, which around a *hub* would pair everything above
+it with everything below. But the origins above a hub all reach every node below it, so from there
+on they travel as a single row that carries their number.
 
 Edges have the columns ``source`` and ``target``; origins have ``node``. Every pass ends in a
 checkpoint, so plans stay short and a lost executor costs part of one pass.
@@ -14,9 +17,12 @@ checkpoint, so plans stay short and a lost executor costs part of one pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regsnap.operators.lookup import Lookup
+from regsnap.operators.reshape import aliased
 from regsnap.sources.scratch import checkpoint
 
-_WAY = ("hops", "origin", "weight")
+# With fewer edges than this, an anchor's pairs cost less than the two searches that avoid them.
+HUB_EDGES = 2_000
 
 
 def _anchors(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -61,50 +67,59 @@ def _anchor_edges(edges: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def _starts(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """The first ``node``, ``hops``, ``origin``, ``weight`` and ``fresh`` flag of the search.
+def _search(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``hops`` and ``origin`` of the shortest way to each ``node``, per ``traveller``.
 
-    An origin that nothing feeds and that feeds a single anchor reaches just what that anchor does.
-    All such origins of an anchor start from there, under the name of the nearest.
+    An origin travels under its own name until, flagged as ``above``, it reaches a node flagged as
+    ``below``. All that have done so share the null traveller.
     """
-    fed = edges.select(F.col("target").alias("node"), F.lit(True).alias("fed"))
-    roles = (
-        origins.withColumn("is_origin", F.lit(True))
-        .unionByName(edges, allowMissingColumns=True)
-        .unionByName(fed, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.bool_or("is_origin").alias("is_origin"),
-            ((F.count("target") == 1) & (F.count("fed") == 0)).alias("bundled"),
-            F.max(F.struct("target", "length")).alias("way"),
-        )
-        .where("is_origin")
-    )
-    own = roles.select("node", F.lit(0), F.col("node").alias("origin"), F.lit(1), ~F.col("bundled"))
-    bundles = (
-        roles.where("bundled")
-        .groupBy("way.target")
-        .agg(F.min(F.struct("way.length", "node")).alias("nearest"), F.count("*").alias("weight"))
-        .select("target", "nearest.*", "weight", F.lit(True))
-    )
-    return checkpoint(own.union(bundles).toDF("node", *_WAY, "fresh"))
-
+    traveller = F.when(~(F.col("above") & F.col("below")), F.col("origin")).alias("traveller")
+    way = ("hops", "origin", "above", "fresh")
+    at_start = {"hops": F.lit(0).cast("long"), "origin": F.col("node"), "fresh": F.lit(True)}
+    one_further = {"hops": F.col("hops") + F.col("length"), "node": F.col("target")}
 
-def _search(starts: DataFrame, edges: DataFrame, best_per: list[str]) -> DataFrame:
-    """``node``, ``hops``, ``origin`` and ``weight`` of the shortest way for each ``best_per``."""
-    known = starts
+    known = starts.withColumns(at_start).select("node", traveller, *way)
     while not (frontier := known.where("fresh")).isEmpty():
-        offers = frontier.join(edges, "node").select(
-            "target", F.col("hops") + F.col("length"), "origin", "weight", "fresh"
-        )
+        offers = frontier.join(edges, "node").withColumns(one_further)
         known = checkpoint(
             known.withColumn("fresh", F.lit(False))
-            .union(offers)
-            .groupBy(best_per)
-            .agg(F.min(F.struct(*_WAY, "fresh")).alias("best"))
-            .select("node", "best.*")
+            .union(offers.select("node", traveller, *way))
+            .groupBy("node", "traveller")
+            .agg(F.min(F.struct(*way)).alias("best"))
+            .select("node", "traveller", "best.*")
         )
-    return known.drop("fresh")
+    return known
+
+
+def _plain_search(origins: DataFrame, edges: DataFrame, *, together: bool = True) -> DataFrame:
+    """Search with all origins as one traveller, which leaves one row per node, or with none."""
+    flag = F.lit(together)
+    starts = origins.withColumns({"above": flag, "below": flag})
+    return _search(starts, edges.withColumn("below", flag))
+
+
+def _hub(edges: DataFrame) -> DataFrame:
+    """The ``node`` with the most edges, if it has enough of them to be a hub."""
+    ends = edges.select(F.explode(F.array("node", "target")).alias("node"))
+    busy = ends.groupBy("node").count().where(F.col("count") >= HUB_EDGES)
+    return checkpoint(busy.orderBy(F.desc("count"), "node").limit(1)).select("node")
+
+
+def _counting_search(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """Search with the origins kept apart. Each row stands for ``weight`` of them."""
+    hub = _hub(edges)
+    if hub.isEmpty():
+        return _plain_search(origins, edges, together=False).withColumn("weight", F.lit(1))
+
+    def reached_along(source: str, target: str) -> Lookup:
+        directed = edges.select(source, target).toDF("source", "target")
+        return Lookup(downstream(directed, hub).select("node"), "node")
+
+    above, below = reached_along("target", "node"), reached_along("node", "target")
+    starts = checkpoint(below.flag(above.flag(origins, "above"), "below"))
+    flagged_edges = checkpoint(Lookup(below.entries.toDF("target"), "target").flag(edges, "below"))
+    weight = F.when(F.isnull("traveller"), starts.where("above").count()).otherwise(1)
+    return _search(starts, flagged_edges).withColumn("weight", weight)
 
 
 def downstream(edges: DataFrame, origins: DataFrame, *, count_origins: bool = False) -> DataFrame:
@@ -115,21 +130,17 @@ def downstream(edges: DataFrame, origins: DataFrame, *, count_origins: bool = Fa
     Returns:
         ``node``, the fewest ``hops`` from an origin and that ``origin``, the smallest if several
         are as near. With ``count_origins`` also ``origin_count``, the number of origins that
-        reach the node; this keeps one row per anchor and origin instead of one per anchor.
+        reach the node.
     """
     edges = edges.select("source", "target").where(F.col("source") != F.col("target"))
     edges, origins = checkpoint(edges.distinct()), checkpoint(origins.select("node").distinct())
     anchors = _anchors(edges, origins)
-    ways = _anchor_edges(edges, anchors)
-    best_per = ["node", "origin"] if count_origins else ["node"]
+    search = _counting_search if count_origins else _plain_search
+    counts = {"origin_count": F.sum("weight")} if count_origins else {}
     reached = (
-        _search(_starts(origins, ways), ways, best_per)
+        search(origins, _anchor_edges(edges, anchors))
         .groupBy(F.col("node").alias("anchor"))
-        .agg(F.min(F.struct("hops", "origin")).alias("best"), F.sum("weight").alias("origin_count"))
-    )
-    return anchors.join(reached, "anchor").select(
-        "node",
-        (F.col("best.hops") + F.col("distance")).cast("int").alias("hops"),
-        "best.origin",
-        *(["origin_count"] if count_origins else []),
+        .agg(F.min(F.struct("hops", "origin")).alias("best"), *aliased(counts))
     )
+    hops = (F.col("best.hops") + F.col("distance")).cast("int").alias("hops")
+    return Lookup(reached, "anchor").join(anchors).select("node", hops, "best.origin", *counts)

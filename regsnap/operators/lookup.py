@@ -41,7 +41,8 @@ class Lookup:
     def __init__(self, entries: DataFrame, *keys: str) -> None:
         self.keys = list(keys)
         self.entries = checkpoint(entries)
-        self.count, size = self.entries.agg(F.count("*"), F.sum(_entry_size(entries.schema))).first()
+        measured = self.entries.agg(F.count("*"), F.sum(_entry_size(entries.schema)))
+        self.count, size = measured.first()
         settings = entries.sparkSession.conf
         limit = int(settings.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
         self._fits_broadcast = (size or 0) <= limit

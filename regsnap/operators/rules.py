@@ -89,26 +89,32 @@ class Rule:
 
 
 def not_null(column: str, *, mostly: float | None = None, severity: str = ERROR) -> Rule:
+    """The column is filled in every row, or at least in the share ``mostly`` of them."""
     return Rule("not_null", (column,), mostly=mostly, severity=severity)
 
 
 def unique(*columns: str, severity: str = ERROR) -> Rule:
+    """No two rows agree in all of the columns."""
     return Rule("unique", columns, severity=severity)
 
 
 def accepted_values(column: str, values: Iterable[str | int], *, severity: str = ERROR) -> Rule:
+    """The column holds none but the given values."""
     return Rule("accepted_values", (column,), tuple(map(str, values)), severity=severity)
 
 
 def length(column: str, characters: int, *, severity: str = ERROR) -> Rule:
+    """Every value has exactly that many characters."""
     return Rule("length", (column,), min_value=characters, max_value=characters, severity=severity)
 
 
 def between(column: str, low: int | None, high: int | None, *, severity: str = ERROR) -> Rule:
+    """Every number lies within the bounds."""
     return Rule("between", (column,), min_value=low, max_value=high, severity=severity)
 
 
 def row_count(low: int | None, high: int | None, *, severity: str = ERROR) -> Rule:
+    """The number of rows lies within the bounds."""
     return Rule("row_count", min_value=low, max_value=high, severity=severity)
 
 

@@ -51,8 +51,9 @@ def _features() -> dict[str, Column]:
 
 
 def _outcomes(raw: DataFrame) -> DataFrame:
-    """Each active establishment and month, with its features and whether it was ``closed`` later."""
-    later = Window.partitionBy("siret").orderBy("month").rangeBetween(HORIZON_MONTHS, HORIZON_MONTHS)
+    """Each active establishment and month, with its features and whether it ``closed`` later."""
+    in_time = Window.partitionBy("siret").orderBy("month")
+    later = in_time.rangeBetween(HORIZON_MONTHS, HORIZON_MONTHS)
     return (
         monthly_states(raw, [STATE, *aliased(_features())])
         .withColumn("closed", F.max(F.col(STATE) == CLOSED).over(later))

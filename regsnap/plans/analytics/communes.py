@@ -1,7 +1,7 @@
 """Reports on the active establishments of each place and legal unit.
 
 They take the active rows of staging or of the fact. All of them aggregate before they shuffle, and
-count distinct values by grouping on them, so a huge commune or legal unit is spread over many tasks.
+count distinct values by grouping on them, so a huge commune or legal unit is shared among tasks.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -46,12 +46,16 @@ def top_communes(active_rows: DataFrame, places: int = 10) -> DataFrame:
     by_size = Window.partitionBy(ranking).orderBy(F.desc("nb_etablissements"), "code_commune")
     leaders = communes.withColumn("place", F.row_number().over(by_size))
     totals = communes.groupBy(ranking).agg(F.sum("nb_etablissements").alias("total"))
-    return leaders.where(F.col("place") <= places).join(totals, ranking).select(
-        *ranking,
-        "place",
-        "code_commune",
-        "nb_etablissements",
-        (F.col("nb_etablissements") / F.col("total")).alias("row_share"),
+    return (
+        leaders.where(F.col("place") <= places)
+        .join(totals, ranking)
+        .select(
+            *ranking,
+            "place",
+            "code_commune",
+            "nb_etablissements",
+            (F.col("nb_etablissements") / F.col("total")).alias("row_share"),
+        )
     )
 
 
@@ -63,9 +67,13 @@ def geography_rollup(active_rows: DataFrame) -> DataFrame:
         for identifier in ("siret", "siren")
     ]
     depth = len(_AREAS) - sum(F.grouping(area) for area in _AREAS)
-    members = by_month(active_rows).groupingSets(sets, *_MONTH, *_AREAS, "siret", "siren").agg(
-        F.get(F.lit(list(_LEVELS)), depth).alias("geo_level"),
-        F.bool_or(F.col("est_employeur") == IS_EMPLOYER).alias("employs"),
+    members = (
+        by_month(active_rows)
+        .groupingSets(sets, *_MONTH, *_AREAS, "siret", "siren")
+        .agg(
+            F.get(F.lit(list(_LEVELS)), depth).alias("geo_level"),
+            F.bool_or(F.col("est_employeur") == IS_EMPLOYER).alias("employs"),
+        )
     )
     return members.groupBy(*_MONTH, "geo_level", *_AREAS).agg(
         F.count("siret").alias("establishments"),
@@ -118,6 +126,5 @@ def monthly_flows(active_rows: DataFrame) -> DataFrame:
     both_delivered = (F.max("stock") > 0) & (F.max("previous_stock") > 0)
     comparable = flows.groupBy("month").agg(both_delivered.alias("both")).where("both")
     reported = flows.where(F.isnotnull("code_commune")).join(comparable, "month", "left_semi")
-    return reported.select(
-        "code_commune", *year_and_month(F.col("month")), "previous_stock", "entries", "exits", "stock"
-    )
+    month = year_and_month(F.col("month"))
+    return reported.select("code_commune", *month, "previous_stock", "entries", "exits", "stock")

@@ -1,4 +1,5 @@
-SELECT siret, min(partition_annee_mois) OVER life AS first_month, partition_annee_mois AS last_month,
+SELECT siret, min(partition_annee_mois) OVER life AS first_month,
+       partition_annee_mois AS last_month,
        count(*) OVER life::INT AS months_seen,
        etat_admin_etab, activite_principale_etab, code_commune, loaded_at
 FROM winning_rows

@@ -40,9 +40,13 @@ def monthly_states(raw: DataFrame, columns: Sequence[Column | str] = _TRACKED) -
 
 def current_state(raw: DataFrame) -> DataFrame:
     """Each establishment as of its newest month; a late correction of an older one never wins."""
-    establishments = _usable(raw).groupBy("siret").agg(
-        F.collect_set("month").alias("months"),
-        F.max(F.struct("month", "loaded_at", *_TRACKED)).alias("latest"),
+    establishments = (
+        _usable(raw)
+        .groupBy("siret")
+        .agg(
+            F.collect_set("month").alias("months"),
+            F.max(F.struct("month", "loaded_at", *_TRACKED)).alias("latest"),
+        )
     )
     return establishments.select(
         "siret",
@@ -123,9 +127,13 @@ def changes(raw: DataFrame) -> DataFrame:
 
 def cohort_survival(raw: DataFrame) -> DataFrame:
     """Per year of creation and month, the share of establishments that is still active."""
-    months = _usable(raw).groupBy("siret", "annee", "mois").agg(
-        (F.max(F.struct("loaded_at", STATE))[STATE] == ACTIVE).alias("active"),
-        F.min(F.year(strict_date("date_creation_etab_parsed"))).alias("created"),
+    months = (
+        _usable(raw)
+        .groupBy("siret", "annee", "mois")
+        .agg(
+            (F.max(F.struct("loaded_at", STATE))[STATE] == ACTIVE).alias("active"),
+            F.min(F.year(strict_date("date_creation_etab_parsed"))).alias("created"),
+        )
     )
     creation_year = F.min("created").over(Window.partitionBy("siret"))
     return (

@@ -1,12 +1,17 @@
-"""Checks on what was loaded: files that never came, came unannounced or came twice."""
+"""Checks on deliveries: files that never came, came unannounced, came twice or are misdated."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.functions.dates import micros_between
-from regsnap.functions.keys import content_digest, fingerprint
+from regsnap.functions.keys import content_digest, fingerprint, is_future, month_label
+from regsnap.functions.predicates import is_valid
+from regsnap.operators.conform import accepted
 from regsnap.schemas import SOURCE_COLUMNS
 from regsnap.sources.scratch import checkpoint
+from regsnap.sources.warehouse import MONTH_LABEL
 
 
 def arrival_notices(events: DataFrame) -> DataFrame:
@@ -16,8 +21,12 @@ def arrival_notices(events: DataFrame) -> DataFrame:
 
 def reconcile_files(events: DataFrame, raw: DataFrame) -> DataFrame:
     """One row per announced or loaded file, with its state and the delay from notice to load."""
-    announced = arrival_notices(events).groupBy("file_id").agg(
-        F.count_distinct("event_id").alias("notices"), F.min("event_time").alias("announced_at")
+    announced = (
+        arrival_notices(events)
+        .groupBy("file_id")
+        .agg(
+            F.count_distinct("event_id").alias("notices"), F.min("event_time").alias("announced_at")
+        )
     )
     loaded = raw.groupBy("file_id").agg(
         F.count("*").alias("raw_rows"), F.min("loaded_at").alias("first_loaded_at")
@@ -62,3 +71,14 @@ def resent_files(raw: DataFrame) -> DataFrame:
         "original_file_id",
         (F.col("file_id") != F.col("original_file_id")).alias("resent"),
     )
+
+
+def future_months(conformed: DataFrame, run_date: date) -> DataFrame:
+    """Per delivered file, the valid rows that are labelled beyond the run date's month.
+
+    A single such row would become the fact's high-water mark and keep every real month out.
+    """
+    misdated = accepted(conformed).where(is_valid() & is_future(run_date))
+    return misdated.groupBy("delivery", "file_id", month_label().alias(MONTH_LABEL)).agg(
+        F.count("*").alias("row_count"), F.min("row_no").alias("first_row_no")
+    )

@@ -1,5 +1,7 @@
 """Ingestion jobs on a data folder. Those that change the raw table work on a copy of it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from regsnap.operators.conform import rejected
 from regsnap.operators.reshape import union_all
 from regsnap.plans.ingestion import audits, export, loading, undo
 from regsnap.session import side_by_side
+from regsnap.settings import RUN_DATE
 from regsnap.sources.dataset import read_deliveries, read_raw, read_table
 from regsnap.sources.warehouse import Warehouse
 
@@ -42,6 +45,13 @@ def ingest_column_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_future_months(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Find the delivered rows whose mistyped year would freeze the incremental fact."""
+    return audits.future_months(_delivered_rows(spark, data_dir), run_date)
+
+
 def ingest_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the arrival notices with the files that the raw table holds."""
     events = read_table(spark, data_dir, "file_events")

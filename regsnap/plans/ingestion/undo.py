@@ -54,9 +54,13 @@ def removal_report(warehouse: Warehouse) -> DataFrame:
     removed = F.col("removed")
     kept_rows = warehouse.raw.rows().withColumn("removed", F.lit(False))
     removed_rows = warehouse.removed_rows.rows().withColumn("removed", F.lit(True))
-    return kept_rows.unionByName(removed_rows).groupBy("annee", "mois").agg(
-        F.count("*").alias("rows_before"),
-        F.count_if(~removed).alias("rows_after"),
-        F.count_distinct(F.when(removed, F.col("file_id"))).alias("files_removed"),
-        F.count_if(~removed & is_hollow()).alias("hollow_rows_left"),
+    return (
+        kept_rows.unionByName(removed_rows)
+        .groupBy("annee", "mois")
+        .agg(
+            F.count("*").alias("rows_before"),
+            F.count_if(~removed).alias("rows_after"),
+            F.count_distinct(F.when(removed, F.col("file_id"))).alias("files_removed"),
+            F.count_if(~removed & is_hollow()).alias("hollow_rows_left"),
+        )
     )

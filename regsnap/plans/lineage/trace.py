@@ -23,13 +23,17 @@ def personal_data_reach(catalogue: DataFrame, lineage: DataFrame) -> DataFrame:
     columns = catalogue.withColumnRenamed("column_id", "node")
     origins = columns.where((F.col("layer") == "raw") & F.col("pii"))
     edges = _edges_between(lineage, catalogue, "column_id")
-    return downstream(edges, origins, count_origins=True).join(columns, "node").select(
-        F.col("node").alias("column_id"),
-        "model_name",
-        "column_name",
-        "hops",
-        "origin_count",
-        (~holds(F.col("pii"))).alias("tag_missing"),
+    return (
+        downstream(edges, origins, count_origins=True)
+        .join(columns, "node")
+        .select(
+            F.col("node").alias("column_id"),
+            "model_name",
+            "column_name",
+            "hops",
+            "origin_count",
+            (~holds(F.col("pii"))).alias("tag_missing"),
+        )
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from regsnap import schemas
 from regsnap.functions.dates import utc_now
+from regsnap.functions.keys import is_future
 from regsnap.operators.rules import ERROR, FAIL, PASS, WARN, Result, run_rules
 from regsnap.plans.models.fact import build_fact
 from regsnap.plans.models.mart import mart_rows
@@ -72,6 +73,7 @@ class Build:
         run_date: The day that the mart counts ages from.
         raw_path: The folder that holds exactly these rows. With it, the staging view is published.
         full_refresh: Whether the fact is replaced instead of extended.
+        hold_future: Whether rows labelled beyond the run date's month are kept out of the fact.
     """
 
     warehouse: Warehouse
@@ -79,14 +81,15 @@ class Build:
     run_date: date
     raw_path: str | None = None
     full_refresh: bool = False
+    hold_future: bool = False
 
     @classmethod
-    def of(cls, warehouse: Warehouse, run_date: date, *, full_refresh: bool = False) -> "Build":
+    def of(cls, warehouse: Warehouse, run_date: date) -> "Build":
         """A build from the warehouse's own raw table."""
         rows = warehouse.raw.rows_by_month()
         # A view needs at least one file to take its columns from.
         raw_path = None if rows.isEmpty() else warehouse.raw.path
-        return cls(warehouse, rows, run_date, raw_path, full_refresh)
+        return cls(warehouse, rows, run_date, raw_path)
 
     def run(self, layers: Collection[str] = LAYERS) -> DataFrame:
         """Build and test the chosen layers, whatever the tests find, and return the log entries.
@@ -107,7 +110,8 @@ class Build:
 
     def store_fact(self) -> None:
         """Create the fact or add its newer months."""
-        build_fact(self.warehouse.fact, self.raw_rows, full_refresh=self.full_refresh)
+        raw = self.raw_rows.where(~is_future(self.run_date)) if self.hold_future else self.raw_rows
+        build_fact(self.warehouse.fact, raw, full_refresh=self.full_refresh)
 
     def store_mart(self) -> None:
         """Replace the mart."""

@@ -13,9 +13,9 @@ from regsnap.functions.predicates import (
     is_active_and_public,
     is_valid,
 )
-from regsnap.functions.text import cleaned_sql, quoted
+from regsnap.functions.text import cleaned_sql
 from regsnap.operators.pii import personal_comment, personal_tag
-from regsnap.sources.files import literal_path
+from regsnap.sources.files import folder_sql
 from regsnap.vocabulary import IS_HEAD_OFFICE
 
 STAGING_VIEW = "staging_establishments"
@@ -97,7 +97,7 @@ def publish_staging_view(
     spark.sql(
         f"CREATE OR REPLACE {'TEMPORARY ' if temporary else ''}VIEW {name} ({', '.join(header)}) "
         f"AS SELECT {', '.join(f'{sql} AS {column}' for column, sql in _COLUMNS.items())} "
-        f"FROM parquet.{quoted(literal_path(raw_path))} WHERE {IS_VALID_SQL}"
+        f"FROM {folder_sql(raw_path)} WHERE {IS_VALID_SQL}"
     )
     return spark.table(name)
 

@@ -11,11 +11,15 @@ def snapshot_arrivals(raw: DataFrame) -> DataFrame:
 
     The window runs over at most 2,400 rows, one per plausible month.
     """
-    months = raw.where(has_plausible_month()).groupBy("annee", "mois").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("file_id").alias("file_count"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
+    months = (
+        raw.where(has_plausible_month())
+        .groupBy("annee", "mois")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("file_id").alias("file_count"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
     )
     month_end = F.last_day(F.make_date("annee", "mois", F.lit(1)))
     later_months = Window.orderBy(F.desc("annee"), F.desc("mois")).rowsBetween(

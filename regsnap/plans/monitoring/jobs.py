@@ -38,7 +38,9 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.anomalies(read_table(spark, data_dir, _CHECKS))
 
 
-def volume_missed_checks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def volume_missed_checks(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Find the stretches of days on which a table's check did not run."""
     return trends.missed_checks(read_table(spark, data_dir, _CHECKS), run_date)
 

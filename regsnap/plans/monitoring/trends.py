@@ -88,11 +88,16 @@ def growth_forecast(checks: DataFrame, run_date: date, ceiling: int = ROW_CEILIN
     x = exact(F.datediff("check_date", F.lit(run_date + timedelta(days=FORECAST_DAYS))))
     y = exact(F.col("total_rows"))
     n, sum_x, sum_y, sum_xx, sum_xy = F.count("*"), F.sum(x), F.sum(y), F.sum(x * x), F.sum(x * y)
-    fits = daily_totals(checks).where(F.col("total_rows") > 0).groupBy("table_name").agg(
-        n.cast("int").alias("days_used"),
-        (n * sum_xx - sum_x * sum_x).alias("scale"),
-        (n * sum_xy - sum_x * sum_y).alias("slope"),
-        (sum_y * sum_xx - sum_x * sum_xy).alias("intercept"),
+    fits = (
+        daily_totals(checks)
+        .where(F.col("total_rows") > 0)
+        .groupBy("table_name")
+        .agg(
+            n.cast("int").alias("days_used"),
+            (n * sum_xx - sum_x * sum_x).alias("scale"),
+            (n * sum_xy - sum_x * sum_y).alias("slope"),
+            (sum_y * sum_xx - sum_x * sum_xy).alias("intercept"),
+        )
     )
     return fits.where(F.col("days_used") >= 2).select(
         "table_name",

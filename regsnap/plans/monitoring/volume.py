@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from regsnap import schemas
 from regsnap.functions.dates import instant
 from regsnap.functions.numbers import percent
-from regsnap.functions.text import quoted
 from regsnap.sources.dataset import RAW_TABLE
-from regsnap.sources.files import literal_path
+from regsnap.sources.files import folder_sql
 from regsnap.sources.scratch import checkpoint
 from regsnap.sources.tables import AppendTable
 from regsnap.vocabulary import ACTIVE, CLOSED, RESTRICTED, WITHHELD
@@ -78,7 +77,7 @@ def publish_recent_checks(
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW {name} AS "
         f"SELECT {', '.join(schemas.MONITORING_VOLUME.names)} "
-        f"FROM parquet.{quoted(literal_path(log_path))} "
+        f"FROM {folder_sql(log_path)} "
         f"WHERE {_is_recent_sql(run_date)} ORDER BY check_date DESC"
     )
     return spark.table(name)

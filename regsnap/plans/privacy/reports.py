@@ -42,11 +42,15 @@ def mart_impact(active_rows: DataFrame, requests: DataFrame) -> DataFrame:
     units = requested_units(erasure_requests(requests))
     counted = by_month(in_mart(active_rows)).select("code_commune", "annee", "mois", "siren")
     removed = F.col("removed")
-    impact = units.flag(counted, "removed").groupBy("code_commune", "annee", "mois").agg(
-        F.count("*").alias("rows_before"),
-        F.count_if(removed).alias("rows_removed"),
-        F.count_if(~removed).alias("rows_after"),
-        F.count_distinct(F.when(removed, F.col("siren"))).alias("units_removed"),
+    impact = (
+        units.flag(counted, "removed")
+        .groupBy("code_commune", "annee", "mois")
+        .agg(
+            F.count("*").alias("rows_before"),
+            F.count_if(removed).alias("rows_removed"),
+            F.count_if(~removed).alias("rows_after"),
+            F.count_distinct(F.when(removed, F.col("siren"))).alias("units_removed"),
+        )
     )
     return impact.where(F.col("rows_removed") > 0)
 
@@ -80,11 +84,15 @@ def verify_erasures(raw: DataFrame, audit_log: DataFrame) -> DataFrame:
 
 def restricted_leaks(raw: DataFrame) -> DataFrame:
     """The units that opposed publication and yet were delivered with a name or a postcode."""
-    units = raw.where(F.trim("statut_diffusion") == RESTRICTED).groupBy("siren").agg(
-        F.count("*").alias("restricted_rows"),
-        F.count_if(in_clear(_NAME)).alias("name_leaks"),
-        F.count_if(in_clear(_POSTCODE)).alias("postcode_leaks"),
-        F.max(F.when(_is_exposed(), F.col("loaded_at"))).alias("last_leak_at"),
+    units = (
+        raw.where(F.trim("statut_diffusion") == RESTRICTED)
+        .groupBy("siren")
+        .agg(
+            F.count("*").alias("restricted_rows"),
+            F.count_if(in_clear(_NAME)).alias("name_leaks"),
+            F.count_if(in_clear(_POSTCODE)).alias("postcode_leaks"),
+            F.max(F.when(_is_exposed(), F.col("loaded_at"))).alias("last_leak_at"),
+        )
     )
     return units.where(F.col("name_leaks") + F.col("postcode_leaks") > 0)
 

@@ -81,7 +81,9 @@ def creation_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.creation_dates(_valid_rows(spark, data_dir))
 
 
-def commune_age_repaired(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def commune_age_repaired(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The mean age of each commune's establishments with and without repaired creation dates."""
     return repair.commune_ages(_valid_rows(spark, data_dir), run_date)
 
@@ -96,7 +98,9 @@ def approx_distinct_establishments(spark: SparkSession, data_dir: str) -> DataFr
     return sketches.distinct_per_commune(_valid_rows(spark, data_dir))
 
 
-def approx_age_quantiles(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def approx_age_quantiles(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Estimate the spread of establishment ages per company category and month."""
     return sketches.age_quantiles(actives(staging(read_raw(spark, data_dir))), run_date)
 

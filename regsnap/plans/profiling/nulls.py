@@ -39,7 +39,7 @@ def null_profile(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> Da
 def null_cohort(
     rows: DataFrame, columns: Sequence[str] = HOLLOW_COLUMNS, by: Sequence[str] = ("annee", "mois")
 ) -> DataFrame:
-    """Per group, the rows in which all of the columns are null, and those in which only some are."""
+    """Per group, the rows in which all the columns are null, and those in which only some are."""
     nulls = how_many(F.isnull(name) for name in columns)
     groups = rows.groupBy(*by).agg(
         F.count("*").alias("row_count"),
@@ -60,11 +60,15 @@ def hollow_origin(rows: DataFrame) -> DataFrame:
     )
     same_month = Window.partitionBy("siret", "annee", "mois")
     has_twin = F.bool_or(F.col("rows") > F.col("hollow")).over(same_month)
-    files = counted.withColumn("has_twin", has_twin).groupBy("file_id").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("hollow").alias("hollow_rows"),
-        total_where(F.col("has_twin"), "hollow").alias("with_twin"),
-        total_where(~F.col("has_twin"), "hollow").alias("without_twin"),
+    files = (
+        counted.withColumn("has_twin", has_twin)
+        .groupBy("file_id")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("hollow").alias("hollow_rows"),
+            total_where(F.col("has_twin"), "hollow").alias("with_twin"),
+            total_where(~F.col("has_twin"), "hollow").alias("without_twin"),
+        )
     )
     return files.where(F.col("hollow_rows") > 0)
 
@@ -94,7 +98,7 @@ def null_patterns(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> D
 
 
 def null_causes(rows: DataFrame, column: str, causes: Mapping[str, Column]) -> DataFrame:
-    """Split a column's nulls by the first cause that holds, the ``unexplained`` and the ``total``."""
+    """Split a column's nulls by the first cause that holds; add ``unexplained`` and ``total``."""
     first_cause = F.coalesce(*[F.when(c, name) for name, c in causes.items()], F.lit("unexplained"))
     blamed = rows.select(F.when(F.isnull(column), first_cause).alias("found"))
 

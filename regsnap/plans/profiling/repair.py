@@ -40,12 +40,16 @@ def commune_ages(rows: DataFrame, run_date: date) -> DataFrame:
         return F.avg(age_in_years(F.col(source), run_date)).alias(f"mean_age_{source}")
 
     active = rows.where(is_active_and_public(F.col("etat_admin_etab"), cleaned("statut_diffusion")))
-    return _with_creation_dates(active).groupBy("code_commune", "annee", "mois").agg(
-        F.count("*").alias("row_count"),
-        F.count("parsed").alias("parsed_rows"),
-        F.count("repaired").alias("repaired_rows"),
-        mean_age("parsed"),
-        mean_age("repaired"),
+    return (
+        _with_creation_dates(active)
+        .groupBy("code_commune", "annee", "mois")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("parsed").alias("parsed_rows"),
+            F.count("repaired").alias("repaired_rows"),
+            mean_age("parsed"),
+            mean_age("repaired"),
+        )
     )
 
 

@@ -41,7 +41,9 @@ def _estimate(sketch: Column) -> Column:
 def distinct_per_commune(rows: DataFrame) -> DataFrame:
     """Estimated establishments and legal units per commune, by month and over ``all`` months."""
     months = rows.groupBy("code_commune", "annee", "mois").agg(
-        F.count("*").alias("rows"), _sketch("siret").alias("sirets"), _sketch("siren").alias("sirens")
+        F.count("*").alias("rows"),
+        _sketch("siret").alias("sirets"),
+        _sketch("siren").alias("sirens"),
     )
     scoped = months.withColumn("snapshot", F.explode(F.array(month_label(), F.lit("all"))))
     return scoped.groupBy("code_commune", "snapshot").agg(

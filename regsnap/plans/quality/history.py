@@ -62,10 +62,14 @@ def coverage_gaps(catalogue: DataFrame, results: DataFrame) -> DataFrame:
         F.count("*").alias("entries"), F.count_if("pii").alias("personal")
     )
     watched = F.col("kinds").isNotNull()
-    models = listed.join(tested, column, "full").groupBy("model_name").agg(
-        total_where(watched, "kinds").alias("tests"),
-        F.sum("entries").alias("column_count"),
-        total_where(watched, "entries").alias("tested_columns"),
-        total_where(~watched, "personal").alias("untested_pii_columns"),
+    models = (
+        listed.join(tested, column, "full")
+        .groupBy("model_name")
+        .agg(
+            total_where(watched, "kinds").alias("tests"),
+            F.sum("entries").alias("column_count"),
+            total_where(watched, "entries").alias("tested_columns"),
+            total_where(~watched, "personal").alias("untested_pii_columns"),
+        )
     )
     return models.where(F.col("column_count").isNotNull())

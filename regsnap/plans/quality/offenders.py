@@ -19,11 +19,15 @@ _HOLD = "hold"
 def unexpected_values(raw: DataFrame, rules: Sequence[Rule] = SOURCE_RULES) -> DataFrame:
     """Each value outside an accepted list, with how often, in how many files and when it came."""
     lists = [rule for rule in rules if rule.kind == "accepted_values"]
-    return failing_rows(raw, lists).groupBy("column_name", "bad_value").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("file_id").alias("file_count"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
+    return (
+        failing_rows(raw, lists)
+        .groupBy("column_name", "bad_value")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("file_id").alias("file_count"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
     )
 
 

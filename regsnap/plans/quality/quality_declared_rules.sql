@@ -15,7 +15,8 @@ rules AS (
 counted AS (
     SELECT rule_id, kind, mostly, severity, total,
         CASE
-            WHEN kind = 'row_count' THEN coalesce(total < min_value OR total > max_value, false)::INT
+            WHEN kind = 'row_count'
+                THEN coalesce(total < min_value OR total > max_value, false)::INT
             WHEN tested IS NULL THEN NULL
             WHEN kind = 'not_null' THEN coalesce(sum(n) FILTER (value IS NULL), 0)
             WHEN kind = 'unique' THEN count(value) FILTER (n > 1)

@@ -17,5 +17,7 @@ WITH tests AS (
 SELECT test[1] AS column_name, test[2] AS kind,
        if(column_name = 'etat_etablissement', 'warn', 'error') AS severity,
        rows_tested, test[3] AS failures,
-       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+       CASE WHEN failures = 0 THEN 'pass'
+            WHEN severity = 'warn' THEN 'warn'
+            ELSE 'fail' END AS status
 FROM tests

@@ -1,18 +1,22 @@
-"""Opening a warehouse to SQL."""
+"""Opening a warehouse to SQL, for one session or through the catalog."""
 
-from regsnap.plans.models.staging import STAGING_VIEW, actives, staging
+from regsnap.functions.text import quoted
+from regsnap.plans.models.staging import STAGING_VIEW, actives, publish_staging_view, staging
 from regsnap.plans.monitoring.volume import RECENT_VIEW, recent_checks
+from regsnap.sources.files import folder_sql
+from regsnap.sources.tables import BATCH, AppendTable, Table
 from regsnap.sources.warehouse import Warehouse
 
 ACTIVES_VIEW = "active_establishments"
 
 
-def publish_views(warehouse: Warehouse) -> list[str]:
-    """Give each model and log, as it is stored now, a temporary view; return the views' names."""
-    raw = warehouse.raw.rows_by_month()
-    staged = staging(raw)
+def _models(warehouse: Warehouse) -> list[Table]:
     models = (warehouse.fact, warehouse.current_fact, warehouse.mart)
-    logs = (
+    return [table for table in models if table.exists()]
+
+
+def _logs(warehouse: Warehouse) -> list[AppendTable]:
+    return [
         warehouse.load_history,
         warehouse.rejected_rows,
         warehouse.removed_rows,
@@ -20,15 +24,39 @@ def publish_views(warehouse: Warehouse) -> list[str]:
         warehouse.test_history,
         warehouse.audit_log,
         warehouse.volume_checks,
-    )
+    ]
+
+
+def publish_to_session(warehouse: Warehouse) -> None:
+    """Give the raw table, each model and each log, as they are stored now, a temporary view."""
+    raw = warehouse.raw.rows_by_month()
+    staged = staging(raw)
     views = {
         warehouse.raw.name: raw,
         STAGING_VIEW: staged,
         ACTIVES_VIEW: actives(staged),
-        **{table.name: table.read() for table in models if table.exists()},
-        **{log.name: log.rows() for log in logs},
+        **{table.name: table.read() for table in _models(warehouse)},
+        **{log.name: log.rows() for log in _logs(warehouse)},
         RECENT_VIEW: recent_checks(warehouse.volume_checks.rows()),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return list(views)
+
+
+def publish_to_catalog(warehouse: Warehouse, database: str) -> None:
+    """Keep lasting views of staging, the models and the logs, which follow their folders.
+
+    A view takes its columns from the files, so a table gets one only once it has rows.
+    """
+    spark, database = warehouse.spark, quoted(database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not warehouse.raw.read().isEmpty():
+        view = f"{database}.{STAGING_VIEW}"
+        publish_staging_view(spark, warehouse.raw.path, view, temporary=False)
+    for table in _models(warehouse) + _logs(warehouse):
+        if not table.read().isEmpty():
+            columns = ", ".join(quoted(name) for name in table.schema().names if name != BATCH)
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {database}.{table.name} "
+                f"AS SELECT {columns} FROM {folder_sql(table.path)}"
+            )

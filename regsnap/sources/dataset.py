@@ -22,6 +22,7 @@ _SCHEMAS = {
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in the data folder."""
     return f"{data_dir}/{table}.parquet"
 
 
@@ -31,6 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the raw snapshot rows."""
     return read_table(spark, data_dir, RAW_TABLE)
 
 

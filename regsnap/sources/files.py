@@ -5,12 +5,19 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from regsnap.functions.text import quoted
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def folder_sql(path: str) -> str:
+    """A Parquet file or folder as a table in SQL text, listed anew by every query."""
+    return f"parquet.{quoted(literal_path(path))}"
+
+
 class Files:
     """The Hadoop file system that holds ``root``, opened with the session's credentials."""
 

@@ -30,6 +30,7 @@ def sample_snapshots(
         return F.when(condition, if_true).otherwise(if_false)
 
     siren, nic = F.format_string("%09d", unit), F.format_string("%05d", branch + 1)
+    name = F.concat(F.lit("SAMPLE "), siren)
     commune, employs = draw("commune", 200), draw("staff", 2) == 0
     restricted = draw("diffusion", 10, unit) == 0
     created = F.date_sub(F.lit(first_month), draw("age", 10_000))
@@ -52,7 +53,7 @@ def sample_snapshots(
         "code_region": F.lit("00"),
         "etat_admin_etab": either(closes <= month, CLOSED, ACTIVE),
         "date_fermeture_etab": F.when(closes <= month, closes),
-        "denomination_unite_legale": either(restricted, WITHHELD, F.concat(F.lit("SAMPLE "), siren)),
+        "denomination_unite_legale": either(restricted, WITHHELD, name),
         "categorie_entreprise": F.when(draw("category", 3, unit) > 0, "PME"),
         "etat_admin_ul": F.lit("Active"),
         "caractere_employeur": either(employs, "Oui", "Non"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 # A shuffle adds half to the cost of a write, so it pays only if it multiplies the tasks at work.
-_LEAST_GAIN = 4
+_LEAST_GAIN = 2.5
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

@@ -186,7 +186,7 @@ class Table:
             _log.warning("finished a stopped write to %s; %s can be deleted", self.path, folder)
 
     def _claim_folder(self) -> None:
-        """Note that the folder is this table's, so that no one else's files are ever overwritten."""
+        """Note that the folder is this table's, so that no one else's files get overwritten."""
         if self._journal.is_empty():
             if self._files.exists(self.path):
                 raise FileExistsError(f"{self.path} exists but was not written as this table")

@@ -64,9 +64,14 @@ def increment_fact(
 def increment_report(warehouse: Warehouse) -> DataFrame:
     """Per month, the day it entered the fact, the rows stored and the rows missed for good."""
     late = F.col("late")
-    months = _arrival_log(warehouse).rows().groupBy(MONTH_LABEL).agg(
-        F.min(F.when(~late, F.col("load_date"))).alias("loaded_on"),
-        total_where(late, "row_count").alias("rows_missed"),
+    months = (
+        _arrival_log(warehouse)
+        .rows()
+        .groupBy(MONTH_LABEL)
+        .agg(
+            F.min(F.when(~late, F.col("load_date"))).alias("loaded_on"),
+            total_where(late, "row_count").alias("rows_missed"),
+        )
     )
     stored = daily_fact(warehouse).rows().groupBy(MONTH_LABEL).count()
     return months.join(stored, MONTH_LABEL, "left").select(

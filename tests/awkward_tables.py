@@ -58,7 +58,10 @@ _LOAD_TIMES = [
     datetime(2026, 7, 2, 3, 0, 0, 1),
     datetime(2026, 8, 9),
 ]
-_NUMBERS = [" 7 ", "+7", "007", "7,0", "7.0", "", "7\n", "\t7", "٧", "1e1", "-", str(2**31), "9" * 22]
+_NUMBERS = [
+    *(" 7 ", "+7", "007", "7,0", "7.0", "", "7\n", "\t7", "٧", "1e1", "-"),
+    *(str(2**31), "9" * 22),
+]
 _SIRENS = [None, "", " 000000001", *map(siren_of, (1, 1, 2, 3, 5, 8, 99))]
 _MODELS = ["raw_etablissements", "a", "b", "c", "B", "￮", "𝔘", "d", "e"]
 
@@ -77,7 +80,8 @@ def _raw(draw: Random) -> list[dict]:
             unit, branch = (1, 1) if draw.random() < 1 / 3 else divmod(draw.randrange(40), 2)
             year, month = draw.choice(_MONTHS[: max(file_id, 1)][-3:])
             stamp = {"annee": year, "mois": month, "file_id": file_id, "loaded_at": loaded_at}
-            rows.append(_spoiled(draw, raw_row(unit, branch, code_commune=f"44{unit:03d}", **stamp)))
+            row = raw_row(unit, branch, code_commune=f"44{unit:03d}", **stamp)
+            rows.append(_spoiled(draw, row))
     first_file = rows[:90]
     rows += [row | {"file_id": 20} for row in reversed(first_file)]
     rows += [row | {"file_id": 21} for row in first_file + first_file[:1]]
@@ -87,7 +91,8 @@ def _raw(draw: Random) -> list[dict]:
 
 
 def _delivery_schema(**types) -> StructType:
-    return StructType([StructField(n, t) for n, t in {"file_id": LONG, "row_no": LONG, **types}.items()])
+    columns = {"file_id": LONG, "row_no": LONG, **types}
+    return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
 def _deliveries(draw: Random) -> dict[str, tuple[list[dict], StructType]]:
@@ -115,8 +120,9 @@ def _deliveries(draw: Random) -> dict[str, tuple[list[dict], StructType]]:
     all_text = dict.fromkeys(SOURCE_COLUMNS, TEXT)
     numbers = {"annee": LONG, "mois": LONG, "date_creation_etab": INT, "categorie_juridique": INT}
     few = {"siret": TEXT, "code_region": INT, "annee": INT, "mois": INT, "raison_sociale": TEXT}
+    real_types = all_text | dict.fromkeys(dates, DATE) | numbers
     return {
-        "delivery_typed": (typed, _delivery_schema(**all_text | dict.fromkeys(dates, DATE) | numbers)),
+        "delivery_typed": (typed, _delivery_schema(**real_types)),
         "delivery_text": (text, _delivery_schema(**dict(sorted(all_text.items())), enseigne=TEXT)),
         "delivery_renamed": (renamed, _delivery_schema(**few)),
     }
@@ -143,7 +149,8 @@ def _volume_checks(draw: Random) -> list[dict]:
     )
     steady = [{"check_date": day, "table_name": "steady", "total_rows": 7} for day in days[:12]]
     lone = [{"check_date": days[-1], "table_name": "future", "total_rows": 1}]
-    return checks + checks[:9] + steady + [steady[0] | {"check_date": days[12], "total_rows": 0}] + lone
+    emptied = [steady[0] | {"check_date": days[12], "total_rows": 0}]
+    return checks + checks[:9] + steady + emptied + lone
 
 
 def _catalogue(draw: Random) -> list[dict]:

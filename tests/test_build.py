@@ -5,12 +5,14 @@ from collections import Counter
 import pytest
 
 from regsnap.plans.models import jobs
+from regsnap.plans.models.build import Build
 from regsnap.plans.models.staging import STAGING_VIEW
 from regsnap.plans.quality import jobs as quality
-from regsnap.sources.warehouse import Warehouse
+from regsnap.settings import RUN_DATE
+from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 from regsnap.sql_definitions import sql_definition
 from tests.comparison import rows_of
-from tests.made_up import HOLLOW, add_file, raw_row, tally
+from tests.made_up import HOLLOW, add_file, raw_frame, raw_row, tally
 
 LAYERS = {
     "raw": ("FROM raw_etablissements", quality.quality_source_suite),
@@ -56,6 +58,14 @@ def test_a_single_layer_can_be_chosen(spark, warehouse, folder_with):
         jobs.nightly_build_and_test(spark, folder, layers=["marts"])
 
 
+@pytest.mark.parametrize(("hold_future", "newest"), [(False, "2206-01"), (True, "2026-02")])
+def test_a_mistyped_year_freezes_the_fact_unless_held_back(spark, warehouse, hold_future, newest):
+    rows = [raw_row(mois=1), raw_row(annee=2206), raw_row(mois=2)]
+    for loaded in (rows[:2], rows):
+        Build(warehouse, raw_frame(spark, loaded), RUN_DATE, hold_future=hold_future).store_fact()
+    assert tally(warehouse.fact.read(), MONTH_LABEL) == {"2026-01": 1, newest: 1}
+
+
 def test_a_failure_blocks_later_stages_and_a_warning_does_not(spark, tmp_path, folder_with):
     folder = folder_with([*SOUND_ROWS, raw_row(-1, **HOLLOW), raw_row(-2, code_departement="45")])
     assert tally(jobs.gated_build(spark, folder, root=tmp_path / "builds")) == Counter(

@@ -22,15 +22,17 @@ def test_the_life_of_a_warehouse(spark, run, warehouse, tmp_path):
     root, landing = warehouse.root, tmp_path / "landing"
     run("sample", landing, "--establishments", 600, "--months", 2)
     assert "1200" in run("ingest", root, landing)
-    run("build", root, "--view", "kept_staging")
+    run("build", root, "--database", "registry")
+    assert tally(spark.table("registry.commune_mart")) == tally(warehouse.mart.read())
     assert tally(warehouse.test_history.rows(), "status") == {"pass": 30}
     assert "2026-08-05|raw_etablissements|1200" in run("monitor", root, "--run-date", "2026-08-05")
 
     add_file(landing, [raw_row(900, code_departement="45")])
     run("ingest", root, landing)
-    assert spark.table("kept_staging").count() == 1_201
+    assert spark.table("registry.staging_establishments").count() == 1_201
     assert "skipped" in run("build", root, "--gated", status=1)
     assert run("reload", root) == "reloaded: 2026-01\n"
+    assert tally(spark.table("registry.establishment_fact")) == tally(warehouse.fact.read())
 
     assert "FIRME 900" in run("access", root, siren_of(900))
     assert "(1 ligne(s))" in run("erase", root, "--siren", siren_of(900), "--reason", "courrier")

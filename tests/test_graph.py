@@ -5,19 +5,21 @@ from random import Random
 
 import pytest
 
-from regsnap.operators.graph import downstream
+from regsnap.operators.graph import HUB_EDGES, downstream
 from tests.made_up import frame, tally
 
 
 def brute_force(edges, origins) -> Counter:
-    ways = defaultdict(list)
+    ways, targets = defaultdict(list), defaultdict(set)
+    for source, target in edges:
+        targets[source].add(target)
     for origin in set(origins):
         seen, level, hops = set(), {origin}, 0
         while level:
             for node in level:
                 ways[node].append((hops, origin))
             seen |= level
-            level, hops = {target for source, target in edges if source in level} - seen, hops + 1
+            level, hops = {target for node in level for target in targets[node]} - seen, hops + 1
     return Counter((node, *min(found), len(found)) for node, found in ways.items())
 
 
@@ -35,17 +37,26 @@ SHAPES = {
     "loop through an origin": (chain(200, 201, 202, 200, 200), [201]),
     "loop that nothing reaches": (chain(300, 301, 302, 300, 303, 304), []),
     "short cut": (chain(*range(400, 410)) + chain(410, 408), [400, 410]),
-    "hub": ([edge for n in range(501, 520) for edge in chain(n, 500, n + 50)], range(501, 520)),
+    "hourglass": ([e for n in range(501, 520) for e in chain(n, 500, n + 50)], range(501, 520)),
     "lone origin": ([], [600, 600]),
     "sparse": random_graph(1_000, 60, 70),
     "dense": random_graph(2_000, 30, 90),
 }
 
 
-@pytest.mark.parametrize("count_origins", [True, False])
-def test_all_shapes_in_one_graph(spark, count_origins):
-    edges = [edge for shape, _ in SHAPES.values() for edge in shape] * 2
-    origins = [node for _, nodes in SHAPES.values() for node in nodes]
+def hub_graph():
+    """Origins that feed a hub, some that bypass it, and origins below it and on a loop with it."""
+    above, below = range(6_001, 6_001 + HUB_EDGES), range(4_000, 4_010)
+    edges = [(node, 3_000) for node in above] + [(3_000, node) for node in below]
+    edges += chain(6_001, 4_001, 4_002, 6_002) + chain(5_000, 4_005, 4_006) + chain(6_003, 5_001)
+    return edges + [(5_000, 5_001)], [*above, 4_002, 4_006, 5_000]
+
+
+@pytest.mark.parametrize(("count_origins", "hub"), [(True, True), (True, False), (False, True)])
+def test_all_shapes_in_one_graph(spark, count_origins, hub):
+    shapes = [*SHAPES.values(), *([hub_graph()] if hub else [])]
+    edges = [edge for shape, _ in shapes for edge in shape] * 2
+    origins = [node for _, nodes in shapes for node in nodes]
     found = downstream(
         frame(spark, "source long, target long", edges),
         frame(spark, "node long", [(node,) for node in origins]),

@@ -24,7 +24,8 @@ def checks_of(spark, totals_by_table: dict[str, list[int]]):
 def test_every_check_is_kept_and_the_view_follows_the_log(spark, warehouse):
     raw = raw_frame(spark, [raw_row(code_postal=code) for code in (None, "[ND]", " [ND]")])
     log = warehouse.volume_checks
-    assert volume.log_volume(log, raw, TODAY - timedelta(days=8)).first().pct_nd_code_postal == 66.67
+    too_old = volume.log_volume(log, raw, TODAY - timedelta(days=8))
+    assert too_old.first().pct_nd_code_postal == 66.67
     assert volume.publish_recent_checks(spark, log.path, TODAY, "recent").isEmpty()
 
     week_ago = TODAY - timedelta(days=7)

@@ -52,4 +52,4 @@ def test_a_month_filter_skips_the_other_folders_of_the_raw_table(spark, warehous
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert shuffles(spread(spark.range(100, numPartitions=cores))) == 0
-    assert shuffles(spread(spark.range(100, numPartitions=1))) == (cores >= 4)
+    assert shuffles(spread(spark.range(100, numPartitions=1))) == (cores >= 3)

@@ -22,7 +22,8 @@ SETTINGS = {
 def comparisons(request, spark, data_root, awkward_dir, empty_dir):
     """The selected comparisons, run several at a time because each leaves most cores idle."""
     folders = {"sample": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
 
     def compare(tables: str, job: str) -> None:
         assert_job_matches_sql(session_with(spark, SETTINGS[tables]), DEFINED[job], folders[tables])
