@@ -97,8 +97,11 @@ def _build(options: Options) -> int:
 def _reload(options: Options) -> None:
     """Rebuild the fact months that no longer match the raw table."""
     warehouse = _loaded_warehouse(options)
-    fact, raw, since = warehouse.fact, warehouse.raw.rows_by_month(), options.since
-    months = reload_late_months(fact, raw, since) if since else repair_months(fact, raw)
+    raw, model = warehouse.raw.rows_by_month(), erasure.erased_fact_model(warehouse)
+    if options.since:
+        months = reload_late_months(warehouse.fact, raw, options.since, model)
+    else:
+        months = repair_months(warehouse.fact, raw, model)
     print(f"reloaded: {', '.join(months) or 'nothing'}")
 
 

@@ -65,6 +65,13 @@ class Lookup:
         flagged = self._join(rows, self.entries.select(*self.keys, F.lit(1).alias(name)), "left")
         return flagged.withColumn(name, F.col(name).isNotNull())
 
+    def regrouped(self, joined: DataFrame, *columns: str) -> DataFrame:
+        """Bring joined rows back together by the columns, if a shuffle has scattered them.
+
+        Without this, every task of a partitioned write would leave a small file in every partition.
+        """
+        return joined if self._fits_broadcast else joined.hint("rebalance", *columns)
+
     def _join(self, rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
         if self._fits_broadcast:
             joined = rows.join(F.broadcast(entries), self.keys, how)

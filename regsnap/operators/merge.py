@@ -100,8 +100,9 @@ def _apply(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     if new := touched - stored:
         table.load_partitions(rows_of(new), new)
     if stored:
-        replaced = changes.where(F.col("merge_action") == UPDATED).select(*keys).distinct()
-        kept = Lookup(replaced, *keys).exclude(table.read(stored))
+        updates = changes.where(F.col("merge_action") == UPDATED)
+        replaced = Lookup(updates.select(*keys).distinct(), *keys)
+        kept = replaced.regrouped(replaced.exclude(table.read(stored)), *table.partition_by)
         table.rewrite_partitions(kept.unionByName(rows_of(stored)), stored)
 
 

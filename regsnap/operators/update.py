@@ -36,11 +36,13 @@ def update_where(
     table.recover()
     candidates = table.read().where(condition)
     touched = table.rows_per_partition(among.keep(candidates) if among else candidates)
-    if touched:
-        rows = table.read(touched)
-        if among:
-            rows, condition = among.flag(rows, "_listed"), condition & F.col("_listed")
-        table.rewrite_partitions(assign_where(rows, condition, values).drop("_listed"), touched)
+    if not touched:
+        return 0
+    rows = table.read(touched)
+    if among:
+        rows = among.regrouped(among.flag(rows, "_listed"), *table.partition_by)
+        condition &= F.col("_listed")
+    table.rewrite_partitions(assign_where(rows, condition, values).drop("_listed"), touched)
     return sum(touched.values())
 
 
@@ -49,5 +51,6 @@ def delete_keys(table: Table, keys: Lookup) -> int:
     table.recover()
     touched = table.rows_per_partition(keys.keep(table.read()))
     if touched:
-        table.rewrite_partitions(keys.exclude(table.read(touched)), touched)
+        kept = keys.regrouped(keys.exclude(table.read(touched)), *table.partition_by)
+        table.rewrite_partitions(kept, touched)
     return sum(touched.values())

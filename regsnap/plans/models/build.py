@@ -14,6 +14,7 @@ from regsnap.operators.rules import ERROR, FAIL, PASS, WARN, Result, run_rules
 from regsnap.plans.models.fact import build_fact
 from regsnap.plans.models.mart import mart_rows
 from regsnap.plans.models.staging import actives, publish_staging_view, staging
+from regsnap.plans.privacy.erasure import erased_fact_model
 from regsnap.plans.quality import suites
 from regsnap.session import side_by_side
 from regsnap.sources.frames import frame_of
@@ -111,7 +112,8 @@ class Build:
     def store_fact(self) -> None:
         """Create the fact or add its newer months."""
         raw = self.raw_rows.where(~is_future(self.run_date)) if self.hold_future else self.raw_rows
-        build_fact(self.warehouse.fact, raw, full_refresh=self.full_refresh)
+        model = erased_fact_model(self.warehouse)
+        build_fact(self.warehouse.fact, raw, model, full_refresh=self.full_refresh)
 
     def store_mart(self) -> None:
         """Replace the mart."""

@@ -11,12 +11,15 @@ from regsnap.functions.keys import month_label
 from regsnap.functions.predicates import is_valid
 from regsnap.plans.ingestion.loading import conform_deliveries, load_deliveries
 from regsnap.plans.models.build import Build
+from regsnap.plans.models.fact import no_fact_rows
+from regsnap.plans.models.mart import by_month
 from regsnap.session import side_by_side
 from regsnap.sources.scratch import checkpoint
 from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 
 
-def _rows_per_month(rows: DataFrame, name: str) -> DataFrame:
+def _fact_rows_per_month(warehouse: Warehouse, name: str) -> DataFrame:
+    rows = warehouse.fact.read() if warehouse.fact.exists() else no_fact_rows(warehouse.spark)
     return rows.groupBy(MONTH_LABEL).agg(F.count("*").alias(name))
 
 
@@ -31,24 +34,20 @@ def load_cycle(
     Returns:
         Per month, the valid rows delivered, the fact's rows before and after, and the mart's.
     """
-    delivered = load_deliveries(warehouse, conform_deliveries(deliveries))
-    delivered = delivered.where(is_valid()).withColumn(MONTH_LABEL, month_label())
-    fact_before = warehouse.fact.read() if warehouse.fact.exists() else delivered.limit(0)
-    counts_before = checkpoint(_rows_per_month(fact_before, "fact_rows_before"))
-
+    delivered, counts_before = side_by_side(
+        warehouse.spark,
+        lambda: load_deliveries(warehouse, conform_deliveries(deliveries)),
+        lambda: checkpoint(_fact_rows_per_month(warehouse, "fact_rows_before")),
+    )
     build = Build(warehouse, warehouse.raw.rows_by_month(), run_date)
     side_by_side(warehouse.spark, build.store_fact, build.store_mart)
 
-    mart_month = month_label("annee_snapshot", "mois_snapshot").alias(MONTH_LABEL)
+    month, rows = month_label().alias(MONTH_LABEL), F.count("*")
+    mart_counts = rows.alias("mart_rows"), F.sum("nb_etablissements").alias("mart_establishments")
     counts = [
-        _rows_per_month(delivered, "rows_delivered"),
+        delivered.where(is_valid()).groupBy(month).agg(rows.alias("rows_delivered")),
         counts_before,
-        _rows_per_month(warehouse.fact.read(), "fact_rows_after"),
-        warehouse.mart.read()
-        .groupBy(mart_month)
-        .agg(
-            F.count("*").alias("mart_rows"),
-            F.sum("nb_etablissements").alias("mart_establishments"),
-        ),
+        _fact_rows_per_month(warehouse, "fact_rows_after"),
+        by_month(warehouse.mart.read()).groupBy(month).agg(*mart_counts),
     ]
     return reduce(lambda left, right: left.join(right, MONTH_LABEL, "full"), counts).fillna(0)

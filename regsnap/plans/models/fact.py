@@ -8,7 +8,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regsnap import schemas
@@ -77,9 +77,14 @@ def fact_rows(
     )
 
 
+def no_fact_rows(spark: SparkSession) -> DataFrame:
+    """An empty DataFrame with the columns of :func:`fact_rows`."""
+    return fact_rows(frame_of(spark, [], schemas.RAW))
+
+
 def daily_fact(warehouse: Warehouse) -> AppendTable:
-    """The fact that a stream extends day by day, with the columns of :func:`fact_rows`."""
-    columns = fact_rows(frame_of(warehouse.spark, [], schemas.RAW)).schema.toNullable()
+    """The fact that a stream extends day by day."""
+    columns = no_fact_rows(warehouse.spark).schema.toNullable()
     return warehouse.log("daily_fact", columns, MONTH_LABEL)
 
 
@@ -119,11 +124,13 @@ def build_fact(
         load_months(fact, raw, due_partitions(fact, _labelled(raw), fill_empty=fill_empty), model)
 
 
-def reload_late_months(fact: Table, raw: DataFrame, since: datetime) -> list[str]:
+def reload_late_months(
+    fact: Table, raw: DataFrame, since: datetime, model: Model = fact_rows
+) -> list[str]:
     """Rebuild the stored months that have received rows from ``since`` on; return their labels."""
     arrived = fact.rows_per_partition(_labelled(raw.where(~loaded_before(since))))
     stale = sorted(set(arrived) & known_partitions(fact))
-    load_months(fact, raw, stale)
+    load_months(fact, raw, stale, model)
     return [label_of(name) for name in stale]
 
 

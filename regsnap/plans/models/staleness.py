@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regsnap.functions.keys import content_digest, fingerprint
 from regsnap.operators.incremental import high_water_mark, label_of
-from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, fact_rows, load_months
+from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, Model, fact_rows, load_months
 from regsnap.sources.tables import Table
 from regsnap.sources.warehouse import MONTH_LABEL
 
@@ -17,16 +17,16 @@ _STALE = "stale"
 _MISSED = "missed"
 
 
-def month_states(fact: Table, raw: DataFrame) -> DataFrame:
+def month_states(fact: Table, raw: DataFrame, model: Model = fact_rows) -> DataFrame:
     """Per month, the ``stored_rows``, the ``model_rows`` of a full refresh, and a ``state``.
 
     A stored month is ``current``, ``stale`` if any value differs, or ``orphaned`` if it has no raw
     row left. Any other is ``pending`` if the next incremental run will add it, else ``missed``.
     """
-    model = fact_rows(raw).drop(FACT_KEY, LOAD_TIME)
+    fresh = model(raw).drop(FACT_KEY, LOAD_TIME)
 
     def summary(rows: DataFrame, side: str) -> DataFrame:
-        months = rows.withColumn("digest", content_digest(model.columns)).groupBy(MONTH_LABEL)
+        months = rows.withColumn("digest", content_digest(fresh.columns)).groupBy(MONTH_LABEL)
         return months.agg(F.count("*").alias(f"{side}_rows"), fingerprint("digest").alias(side))
 
     overtaken = F.col(MONTH_LABEL) <= high_water_mark(fact)
@@ -36,16 +36,16 @@ def month_states(fact: Table, raw: DataFrame) -> DataFrame:
         .when(F.col("stored") == F.col("model"), "current")
         .otherwise(_STALE)
     )
-    both = summary(fact.read(), "stored").join(summary(model, "model"), MONTH_LABEL, "full")
+    both = summary(fact.read(), "stored").join(summary(fresh, "model"), MONTH_LABEL, "full")
     return both.select(MONTH_LABEL, "stored_rows", "model_rows", state.alias("state")).fillna(0)
 
 
-def repair_months(fact: Table, raw: DataFrame) -> list[str]:
+def repair_months(fact: Table, raw: DataFrame, model: Model = fact_rows) -> list[str]:
     """Load the stale and the missed months afresh and return their labels.
 
     Orphaned months stay until the next full refresh.
     """
-    behind = month_states(fact, raw).where(F.col("state").isin(_STALE, _MISSED))
+    behind = month_states(fact, raw, model).where(F.col("state").isin(_STALE, _MISSED))
     partitions = sorted(fact.rows_per_partition(behind))
-    load_months(fact, raw, partitions)
+    load_months(fact, raw, partitions, model)
     return [label_of(name) for name in partitions]

@@ -23,10 +23,10 @@ from regsnap.functions.predicates import any_of, holds
 from regsnap.operators.lookup import Lookup
 from regsnap.operators.ordering import number_rows
 from regsnap.operators.update import assign_where, update_where
-from regsnap.plans.models.fact import daily_fact
+from regsnap.plans.models.fact import Model, daily_fact, fact_rows
 from regsnap.sources.frames import frame_of
 from regsnap.sources.tables import Table, Ticket
-from regsnap.sources.warehouse import Warehouse
+from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 from regsnap.vocabulary import (
     ERASED,
     ERASURE_ACTION,
@@ -191,6 +191,27 @@ def propagate_erasures(
     return _overwrite(fact, requested_units(erasure_requests(requests)), policy.values())
 
 
+def _erased_units(warehouse: Warehouse) -> Lookup:
+    served = warehouse.served_requests.rows()
+    return requested_units(served.withColumnRenamed("siren_concerne", "siren"))
+
+
+def erased_fact_model(warehouse: Warehouse) -> Model:
+    """The fact model with the warehouse's served erasures applied.
+
+    An erasure leaves some raw rows as they are, which a rebuild would otherwise bring back.
+    """
+    if not warehouse.served_requests.exists():
+        return fact_rows
+    units = _erased_units(warehouse)
+
+    def model(raw: DataFrame) -> DataFrame:
+        flagged = units.regrouped(units.flag(fact_rows(raw), "_erased"), MONTH_LABEL)
+        return assign_where(flagged, F.col("_erased"), FACT_POLICY.values()).drop("_erased")
+
+    return model
+
+
 def erase_in_copies(warehouse: Warehouse) -> int:
     """Carry all served requests into the tables that keep raw values from one run to the next.
 
@@ -199,8 +220,7 @@ def erase_in_copies(warehouse: Warehouse) -> int:
     Returns:
         The number of rows that changed.
     """
-    served = warehouse.served_requests.rows()
-    units = requested_units(served.withColumnRenamed("siren_concerne", "siren"))
+    units = _erased_units(warehouse)
     facts = (warehouse.fact, warehouse.current_fact, daily_fact(warehouse))
     raw_copies = (warehouse.removed_rows, warehouse.distinct_rows, warehouse.screened_rows)
     return (
@@ -221,5 +241,6 @@ def suppress_erased(
     erasures = audit_log.where(F.col("action") == ERASURE_ACTION)
     units = Lookup(erasures.groupBy(F.col("siren_concerne").alias("siren")).agg(since), "siren")
     due = policy.applies() & holds(F.col("erased_since") <= F.col("loaded_at"))
-    flagged = units.join(raw, "left").withColumn("suppressed", due).drop("erased_since")
+    joined = units.regrouped(units.join(raw, "left"), "annee", "mois")
+    flagged = joined.withColumn("suppressed", due).drop("erased_since")
     return assign_where(flagged, F.col("suppressed"), policy.values())

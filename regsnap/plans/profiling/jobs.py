@@ -9,6 +9,7 @@ from regsnap.plans.models.staging import actives, staging
 from regsnap.plans.profiling import cleaning, identifiers, nulls, repair, sketches
 from regsnap.settings import RUN_DATE
 from regsnap.sources.dataset import read_raw
+from regsnap.sources.splits import spread
 
 
 def _valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +108,9 @@ def approx_age_quantiles(
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled rows, value lengths and estimated distinct values of every source column."""
-    return sketches.column_cardinality(read_raw(spark, data_dir))
+    return sketches.column_cardinality(spread(read_raw(spark, data_dir)))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that fill at least one percent of a source column: sentinels and hot keys."""
-    return sketches.frequent_values(read_raw(spark, data_dir))
+    return sketches.frequent_values(spread(read_raw(spark, data_dir)))

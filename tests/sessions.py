@@ -1,6 +1,8 @@
 """Spark sessions for tests on small data."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -48,3 +50,15 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     for key, value in settings.items():
         session.conf.set(key, value)
     return session
+
+
+@contextmanager
+def run_ahead(request, test: Callable, case: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``case`` on the parameters of each selected instance of a test, under its node id.
+
+    Cases on small data leave most cores idle, so several run at a time.
+    """
+    selected = [item for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(THREADS) as pool:
+        yield {item.nodeid: pool.submit(case, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)

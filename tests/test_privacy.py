@@ -10,10 +10,13 @@ from regsnap import schemas
 from regsnap.operators.pii import personal_columns
 from regsnap.plans.ingestion.loading import conform_deliveries, load_deliveries
 from regsnap.plans.ingestion.undo import remove_files
+from regsnap.plans.models.build import Build
 from regsnap.plans.models.fact import LOAD_TIME, build_fact, merge_corrections
 from regsnap.plans.models.staging import PERSONAL_COLUMNS
+from regsnap.plans.models.staleness import repair_months
 from regsnap.plans.privacy import erasure, jobs
 from regsnap.plans.privacy.triage import triage_requests
+from regsnap.settings import RUN_DATE
 from regsnap.sources.frames import frame_of
 from tests.made_up import data_files, frame, raw_frame, raw_row, request, siren_of, tally
 
@@ -93,6 +96,13 @@ def test_no_file_of_the_warehouse_keeps_an_erased_name(spark, warehouse):
     assert (files_naming("FIRME 1"), files_naming("FIRME 2")) == (0, 3)
 
 
+def test_a_rebuild_does_not_bring_back_what_the_raw_table_has_kept(loaded):
+    erasure.erase_unit(loaded, siren_of(1), None, None)
+    Build.of(loaded, RUN_DATE).store_fact()
+    assert tally(loaded.fact.read(), "denomination") == {"[EFFACE]": 3, "FIRME 2": 1}
+    assert repair_months(loaded.fact, loaded.raw.rows(), erasure.erased_fact_model(loaded)) == []
+
+
 def test_triage_finds_the_unit_behind_a_misspelt_siren(spark, requests):
     typed = ["000000001", "000 000 002", "2", "3", "0000000002", None]
     asked_at = datetime(2026, 1, 31)

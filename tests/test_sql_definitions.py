@@ -1,13 +1,11 @@
 """Every job that has a SQL definition returns what DuckDB computes from it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from regsnap.jobs import all_jobs
 from regsnap.sql_definitions import sql_definition
 from tests.comparison import assert_job_matches_sql
-from tests.sessions import AS_IF_LARGE, THREADS, session_with
+from tests.sessions import AS_IF_LARGE, run_ahead, session_with
 
 DEFINED = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
@@ -20,20 +18,16 @@ SETTINGS = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, awkward_dir, empty_dir):
-    """The selected comparisons, run several at a time because each leaves most cores idle."""
     folders = {"sample": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}
-    selected = [test for test in request.session.items if test.module is request.module]
-    cases = [test.callspec.params for test in selected]
 
     def compare(tables: str, job: str) -> None:
         assert_job_matches_sql(session_with(spark, SETTINGS[tables]), DEFINED[job], folders[tables])
 
-    with ThreadPoolExecutor(THREADS) as pool:
-        yield {(case["tables"], case["job"]): pool.submit(compare, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
+    with run_ahead(request, test_job_matches_its_definition, compare) as started:
+        yield started
 
 
 @pytest.mark.parametrize("job", list(DEFINED))
 @pytest.mark.parametrize("tables", list(SETTINGS))
-def test_job_matches_its_definition(comparisons, tables, job):
-    comparisons[tables, job].result()
+def test_job_matches_its_definition(request, comparisons, tables, job):
+    comparisons[request.node.nodeid].result()

@@ -13,6 +13,7 @@ from regsnap.streaming import jobs
 from regsnap.streaming.aggregates import count_daily_volume
 from tests.comparison import assert_matches_sql
 from tests.made_up import add_file, raw_row, tally
+from tests.sessions import run_ahead
 
 SITTINGS = 3
 
@@ -28,12 +29,12 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.mark.parametrize("job", list(STREAMED_TABLES))
-def test_arrival_order_batch_boundaries_and_restarts(spark, job, awkward_dir, tmp_path):
+def feed_in_sittings(spark, job, source: Path, scratch: Path):
+    """Run the job again after each part of its shuffled input, and return its last result."""
     name = f"{STREAMED_TABLES[job]}.parquet"
-    folder = shutil.copytree(awkward_dir, tmp_path / "data", ignore=shutil.ignore_patterns(name))
+    folder = shutil.copytree(source, scratch / "data", ignore=shutil.ignore_patterns(name))
     Path(folder, name).mkdir()
-    rows = pq.read_table(awkward_dir / name)
+    rows = pq.read_table(source / name)
     rows = rows.take(Random(1).sample(range(len(rows)), len(rows)))
     if job is jobs.stream_fact_increment:
         rows = rows.sort_by("loaded_at")
@@ -41,8 +42,24 @@ def test_arrival_order_batch_boundaries_and_restarts(spark, job, awkward_dir, tm
     size = len(rows) // SITTINGS + 1
     for sitting in range(SITTINGS):
         pq.write_table(rows.slice(sitting * size, size), folder / name / f"{sitting}.parquet")
-        result = job(spark, str(folder), tmp_path / "warehouse")
-    assert_matches_sql(result, sql_definition(job), awkward_dir)
+        result = job(spark, str(folder), scratch / "warehouse")
+    return result
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir, tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("streams")
+
+    def feed(job):
+        return feed_in_sittings(spark, job, awkward_dir, scratch / job.__name__)
+
+    with run_ahead(request, test_arrival_order_batch_boundaries_and_restarts, feed) as started:
+        yield started
+
+
+@pytest.mark.parametrize("job", list(STREAMED_TABLES))
+def test_arrival_order_batch_boundaries_and_restarts(request, results, job, awkward_dir):
+    assert_matches_sql(results[request.node.nodeid].result(), sql_definition(job), awkward_dir)
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
