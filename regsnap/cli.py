@@ -29,6 +29,7 @@ from regsnap.streaming.ingestion import load_landing_folder
 Options = argparse.Namespace
 
 _SHOWN_ROWS = 50
+_JOB_OPTIONS = ("run_date", "cutoff", "month", "root")
 
 
 def _warehouse(options: Options) -> Warehouse:
@@ -150,20 +151,28 @@ def _sample(options: Options) -> None:
 
 
 def _run(options: Options) -> None:
-    """Run a job on a folder of Parquet tables."""
+    """Run a job on a folder of Parquet tables or on a warehouse."""
     job = all_jobs()[options.job]
-    given = {name: value for name in ("run_date", "root") if (value := getattr(options, name))}
-    if unused := given.keys() - inspect.signature(job).parameters.keys():
+    taken = inspect.signature(job).parameters.keys()
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
+    if unused := given.keys() - taken:
         raise SystemExit(f"regsnap: {options.job} takes no {' and no '.join(sorted(unused))}")
+    if "run_date" in taken:
+        given.setdefault("run_date", utc_now().date())
     _deliver(job(build_session(), options.data_dir, **given), options.output)
 
 
 def _jobs(_: Options) -> None:
-    """List the jobs that can be run on a folder of Parquet tables."""
+    """List the jobs that can be run by name."""
     for name, job in all_jobs().items():
         print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _year_and_month(text: str) -> tuple[int, int]:
+    first_day = date.fromisoformat(f"{text}-01")
+    return first_day.year, first_day.month
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="regsnap", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -223,7 +232,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--run-date", help="for the jobs that count from a day", **day)
+    run.add_argument("--run-date", help="default: today", **day)
+    run.add_argument("--cutoff", type=datetime.fromisoformat, help="for the jobs that replay loads")
+    run.add_argument("--month", type=_year_and_month, metavar="YYYY-MM", help="the month to score")
     run.add_argument("--root", help="the warehouse, for the jobs that write")
     run.add_argument("--output", **output)
 

@@ -3,6 +3,6 @@
 In each package, the topic modules work on DataFrames and tables, ``jobs`` runs them on a folder of
 Parquet tables, and the ``.sql`` files state what each job returns.
 
-A job never changes its data folder. What it writes goes to the warehouse under ``root``, or without
+A job only reads its data folder. What it writes goes to the warehouse under ``root``, or without
 one to a new folder on the cluster's shared storage.
 """

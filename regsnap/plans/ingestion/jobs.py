@@ -10,7 +10,7 @@ from regsnap.operators.reshape import union_all
 from regsnap.plans.ingestion import audits, export, loading, undo
 from regsnap.session import side_by_side
 from regsnap.settings import RUN_DATE
-from regsnap.sources.dataset import read_deliveries, read_raw, read_table
+from regsnap.sources.dataset import read_deliveries, read_raw, read_table, warehouse_with_raw
 from regsnap.sources.warehouse import Warehouse
 
 
@@ -24,7 +24,7 @@ def ingest_deliveries_batch(
     """Load the delivered files that the raw table lacks and return the appended rows."""
     warehouse, delivered = side_by_side(
         spark,
-        lambda: Warehouse.with_raw_from(spark, data_dir, root),
+        lambda: warehouse_with_raw(spark, data_dir, root),
         lambda: _delivered_rows(spark, data_dir),
     )
     return loading.load_deliveries(warehouse, delivered)
@@ -65,7 +65,7 @@ def raw_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_undo_hollow_loads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take the hollow files out of the raw table and report the effect on each month."""
-    warehouse = Warehouse.with_raw_from(spark, data_dir, root)
+    warehouse = warehouse_with_raw(spark, data_dir, root)
     undo.undo_hollow_loads(warehouse)
     return undo.removal_report(warehouse)
 

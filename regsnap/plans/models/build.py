@@ -18,6 +18,7 @@ from regsnap.plans.privacy.erasure import erased_fact_model
 from regsnap.plans.quality import suites
 from regsnap.session import side_by_side
 from regsnap.sources.frames import frame_of
+from regsnap.sources.scratch import checkpoint
 from regsnap.sources.warehouse import Warehouse
 
 LAYERS = ("raw", "staging", "actives", "fact", "mart")
@@ -116,8 +117,9 @@ class Build:
         build_fact(self.warehouse.fact, raw, model, full_refresh=self.full_refresh)
 
     def store_mart(self) -> None:
-        """Replace the mart."""
-        self.warehouse.mart.replace(mart_rows(actives(staging(self.raw_rows)), self.run_date))
+        """Replace the mart. An earlier one stays readable until the new rows are computed."""
+        mart, rows = self.warehouse.mart, mart_rows(actives(staging(self.raw_rows)), self.run_date)
+        mart.replace(checkpoint(rows) if mart.exists() else rows)
 
     def _raw(self) -> LayerReport:
         return _tested("raw", self.raw_rows)

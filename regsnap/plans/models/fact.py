@@ -155,7 +155,7 @@ def daily_arrivals(raw: DataFrame) -> DataFrame:
     return _labelled(raw).groupBy(MONTH_LABEL, "load_date").agg(F.count("*").alias("row_count"))
 
 
-def judge_arrivals(arrivals: DataFrame) -> DataFrame:
+def mark_late_arrivals(arrivals: DataFrame) -> DataFrame:
     """Add what a nightly incremental run makes of each day's arrivals.
 
     ``high_water`` is the greatest label that arrived on earlier days, and an arrival is ``late``
@@ -175,7 +175,7 @@ def late_rows(raw: DataFrame) -> DataFrame:
     """
     got_in = F.bool_or(~F.col("late")).over(Window.partitionBy(MONTH_LABEL))
     late_arrivals = (
-        judge_arrivals(daily_arrivals(raw))
+        mark_late_arrivals(daily_arrivals(raw))
         .withColumn("month_in_fact", got_in)
         .where("late")
         .select(MONTH_LABEL, "load_date", "high_water", "month_in_fact")

@@ -20,15 +20,15 @@ from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, build_fact, fact_rows
 from regsnap.plans.quality.offenders import screen_rows
 from regsnap.session import side_by_side
 from regsnap.settings import REPLAY_CUTOFF, RUN_DATE
-from regsnap.sources.dataset import RAW_TABLE, read_deliveries, read_raw, table_path
+from regsnap.sources.dataset import read_deliveries, read_raw, table_path
 from regsnap.sources.scratch import checkpoint
 from regsnap.sources.splits import spread
-from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
+from regsnap.sources.warehouse import MONTH_LABEL, RAW_TABLE, Warehouse
 
 
 def staging_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view over the raw table and return its rows."""
-    view = staging.publish_staging_view(spark, table_path(data_dir, RAW_TABLE))
+    view = staging.publish_staging_view(spark, table_path(spark, data_dir, RAW_TABLE))
     return tag_personal(view, staging.PERSONAL_COLUMNS)
 
 
@@ -127,7 +127,7 @@ def nightly_build_and_test(
     full_refresh: bool = False,
 ) -> DataFrame:
     """Build the models, run their tests, and count rows and test outcomes per layer."""
-    raw, raw_path = read_raw(spark, data_dir), table_path(data_dir, RAW_TABLE)
+    raw, raw_path = read_raw(spark, data_dir), table_path(spark, data_dir, RAW_TABLE)
     build = Build(Warehouse(spark, root), raw, run_date, raw_path, full_refresh)
     return build.run(layers).drop("status", "built_at")
 

@@ -23,7 +23,7 @@ def volume_snapshot(
 
 def volume_last_7_days(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Publish the view of recent volume checks and return its rows, newest first."""
-    return volume.publish_recent_checks(spark, table_path(data_dir, _CHECKS), run_date)
+    return volume.publish_recent_checks(spark, table_path(spark, data_dir, _CHECKS), run_date)
 
 
 def volume_history_backfill(

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from regsnap import schemas
 from regsnap.functions.dates import instant
 from regsnap.functions.numbers import percent
-from regsnap.sources.dataset import RAW_TABLE
 from regsnap.sources.files import folder_sql
 from regsnap.sources.scratch import checkpoint
 from regsnap.sources.tables import AppendTable
+from regsnap.sources.warehouse import RAW_TABLE
 from regsnap.vocabulary import ACTIVE, CLOSED, RESTRICTED, WITHHELD
 
 # When the daily check is scheduled.

@@ -7,7 +7,7 @@ from regsnap.functions.text import in_clear
 from regsnap.operators.pii import mask_personal, tag_personal
 from regsnap.operators.reshape import measure_columns, stack_values
 from regsnap.schemas import SOURCE_COLUMNS
-from regsnap.sources.dataset import RAW_TABLE
+from regsnap.sources.warehouse import RAW_TABLE
 
 _COUNTS = ("clear_rows", "clear_values", "legal_units")
 

@@ -8,7 +8,7 @@ from regsnap.plans.models.fact import FACT_KEY, build_fact
 from regsnap.plans.models.staging import actives, staging
 from regsnap.plans.privacy import catalogue, erasure, exposure, reports, triage
 from regsnap.settings import RUN_DATE
-from regsnap.sources.dataset import read_raw, read_table
+from regsnap.sources.dataset import read_raw, read_table, warehouse_with_raw
 from regsnap.sources.splits import spread
 from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 
@@ -26,7 +26,7 @@ def privacy_request_triage(
 
 def erase_requested_units(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Serve and log all erasure requests, and return the raw table as they leave it."""
-    warehouse = Warehouse.with_raw_from(spark, data_dir, root)
+    warehouse = warehouse_with_raw(spark, data_dir, root)
     erasure.serve_erasures(warehouse, _requests(spark, data_dir))
     return warehouse.raw.rows()
 

@@ -8,8 +8,8 @@ from regsnap.plans.models.mart import mart_rows
 from regsnap.plans.models.staging import actives, staging
 from regsnap.plans.quality import history, offenders, suites
 from regsnap.settings import RUN_DATE
-from regsnap.sources.dataset import RAW_TABLE, read_raw, read_table
-from regsnap.sources.warehouse import Warehouse
+from regsnap.sources.dataset import read_raw, read_table
+from regsnap.sources.warehouse import RAW_TABLE, Warehouse
 
 
 def _run_suite(layer: str, rows: DataFrame, root: str | None) -> DataFrame:

@@ -30,10 +30,9 @@ from regsnap.operators.rules import (
 from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME
 from regsnap.plans.models.mart import MART_GRAIN
 from regsnap.plans.models.staging import STAGING_VIEW
-from regsnap.sources.dataset import RAW_TABLE
 from regsnap.sources.frames import frame_of
 from regsnap.sources.tables import AppendTable
-from regsnap.sources.warehouse import FACT_TABLE, MONTH_LABEL
+from regsnap.sources.warehouse import FACT_TABLE, MONTH_LABEL, RAW_TABLE
 from regsnap.vocabulary import (
     ACTIVE,
     CLOSED,

@@ -1,7 +1,7 @@
 """Default dates of the folder-level jobs.
 
 They are fixed so that a job run twice on the same tables gives the same answer. Every job that uses
-one takes it as a parameter; the operational commands use the current day instead.
+one takes it as a parameter; the command line passes the current day as the run date.
 """
 
 from datetime import date, datetime

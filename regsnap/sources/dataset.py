@@ -1,11 +1,15 @@
-"""Reading a data folder, in which each table is a file or folder called ``<table>.parquet``."""
+"""Reading a data folder, in which each table is a file or folder called ``<table>.parquet``.
+
+A warehouse can serve as a data folder too. It then supplies the tables that it keeps itself.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from regsnap import schemas
-from regsnap.sources.files import literal_path
+from regsnap.sources.files import Files, literal_path
+from regsnap.sources.tables import AppendTable
+from regsnap.sources.warehouse import RAW_TABLE, Warehouse
 
-RAW_TABLE = "raw_etablissements"
 DELIVERY_LAYOUTS = ("typed", "text", "renamed")
 
 _SCHEMAS = {
@@ -21,14 +25,36 @@ _SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a table lies in the data folder."""
+def _plain_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def _kept_table(spark: SparkSession, data_dir: str, table: str) -> AppendTable | None:
+    """The table as a warehouse keeps it, if the folder is one."""
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.raw.exists():
+        return None
+    kept = {
+        RAW_TABLE: warehouse.raw,
+        "audit_log": warehouse.audit_log,
+        "monitoring_volume": warehouse.volume_checks,
+        "test_results": warehouse.test_history,
+    }
+    return kept.get(table)
+
+
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Where a table's files lie."""
+    kept = _kept_table(spark, data_dir, table)
+    return kept.path if kept else _plain_path(data_dir, table)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a pass over the footers."""
-    return spark.read.schema(_SCHEMAS[table]).parquet(literal_path(table_path(data_dir, table)))
+    schema = _SCHEMAS[table]
+    if kept := _kept_table(spark, data_dir, table):
+        return kept.rows().select(schema.names)
+    return spark.read.schema(schema).parquet(literal_path(_plain_path(data_dir, table)))
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +62,29 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RAW_TABLE)
 
 
+def warehouse_with_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+    """A warehouse whose raw table starts out as a copy of the data folder's."""
+    warehouse = Warehouse(spark, root)
+    warehouse.raw.start_with(read_raw(spark, data_dir))
+    return warehouse
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The delivered rows by layout, each read with the schema that it came in."""
     return {
-        layout: spark.read.parquet(literal_path(table_path(data_dir, f"delivery_{layout}")))
+        layout: spark.read.parquet(literal_path(_plain_path(data_dir, f"delivery_{layout}")))
         for layout in DELIVERY_LAYOUTS
     }
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table as a stream of its files."""
+    """Read a table as a stream of its files.
+
+    A warehouse's own tables cannot be streamed, because a rewritten file would count as a new one.
+    """
+    path = _plain_path(data_dir, table)
+    if not Files(spark, path).exists(path):
+        raise FileNotFoundError(path)
     # The file source refuses the path of a single file but takes a pattern that matches only it.
     pattern = f"{literal_path(str(data_dir))}/{{{table}.parquet}}"
     return spark.readStream.schema(_SCHEMAS[table]).parquet(pattern)

@@ -37,8 +37,9 @@ _READ_ONCE = {
 }
 
 # With a file open per partition, a task need not sort its rows first, which saves a third.
+# A task that meets more partitions than this sorts the rest, so its memory stays bounded.
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_OPEN_FILES = 32
+_OPEN_FILES = 8
 
 _log = logging.getLogger(__name__)
 

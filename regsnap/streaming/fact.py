@@ -11,7 +11,7 @@ from regsnap.plans.models.fact import (
     daily_arrivals,
     daily_fact,
     fact_rows,
-    judge_arrivals,
+    mark_late_arrivals,
     merge_corrections,
 )
 from regsnap.sources.splits import spread_by_month
@@ -51,7 +51,7 @@ def increment_fact(
     def increment(batch: DataFrame, ticket: Ticket) -> None:
         earlier = log.rows().select(MONTH_LABEL, "load_date").distinct()
         arrivals = daily_arrivals(batch).unionByName(earlier, allowMissingColumns=True)
-        judged = judge_arrivals(arrivals).where(F.isnotnull("row_count"))
+        judged = mark_late_arrivals(arrivals).where(F.isnotnull("row_count"))
         on_time = log.rows(log.append(judged, ticket)).where(~F.col("late"))
         admitted = Lookup(on_time.select(MONTH_LABEL, "load_date"), MONTH_LABEL, "load_date")
         if admitted.count:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regsnap.plans.models.fact import FACT_KEY, PROVENANCE
 from regsnap.plans.privacy.reports import served_units
-from regsnap.sources.dataset import RAW_TABLE, read_deliveries, read_table, stream_table
-from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
+from regsnap.sources.dataset import read_deliveries, read_table, stream_table, warehouse_with_raw
+from regsnap.sources.warehouse import MONTH_LABEL, RAW_TABLE, Warehouse
 from regsnap.streaming import aggregates, fact, ingestion, privacy, repeats
 
 
@@ -19,7 +19,7 @@ def ingest_notified_files_stream(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Load each announced file into a copy of the raw table and report what became of it."""
-    warehouse = Warehouse.with_raw_from(spark, data_dir, root)
+    warehouse = warehouse_with_raw(spark, data_dir, root)
     events = stream_table(spark, data_dir, "file_events")
     deliveries = partial(read_deliveries, spark, data_dir)
     ingestion.load_notified_files(events, deliveries, warehouse).awaitTermination()
@@ -67,7 +67,7 @@ def stream_erasure_requests(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Serve arriving erasure requests on a copy of the raw table and sum them up per siren."""
-    warehouse = Warehouse.with_raw_from(spark, data_dir, root)
+    warehouse = warehouse_with_raw(spark, data_dir, root)
     requests = stream_table(spark, data_dir, "privacy_requests")
     privacy.serve_erasure_stream(requests, warehouse).awaitTermination()
     return served_units(warehouse.served_requests.rows(), warehouse.raw.rows())

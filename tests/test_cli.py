@@ -37,6 +37,9 @@ def test_the_life_of_a_warehouse(spark, run, warehouse, tmp_path):
     assert "FIRME 900" in run("access", root, siren_of(900))
     assert "(1 ligne(s))" in run("erase", root, "--siren", siren_of(900), "--reason", "courrier")
     assert "SUCCES" in run("audit-log", root)
+    assert "|true" in run("run", "erasure_verification", root)
+    assert "|30 " in run("run", "quality_run_summary", root)
+    assert "|1200" in run("run", "volume_last_7_days", root, "--run-date", "2026-08-06")
     query = f"SELECT denomination FROM establishment_fact WHERE siren = '{siren_of(900)}'"
     assert "[EFFACE]" in run("sql", root, query)
 

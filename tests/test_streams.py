@@ -7,7 +7,8 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from regsnap.sources.dataset import RAW_TABLE, stream_table
+from regsnap.sources.dataset import stream_table
+from regsnap.sources.warehouse import RAW_TABLE
 from regsnap.sql_definitions import sql_definition
 from regsnap.streaming import jobs
 from regsnap.streaming.aggregates import count_daily_volume
@@ -75,3 +76,8 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
     finally:
         query.stop()
     assert tally(warehouse.daily_volume.read(), "total_rows") == {2: 1}
+
+
+def test_a_missing_table_is_not_taken_for_a_silent_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, tmp_path, RAW_TABLE)
