@@ -12,6 +12,9 @@ from regsnap.sources.warehouse import RAW_TABLE, Warehouse
 
 DELIVERY_LAYOUTS = ("typed", "text", "renamed")
 
+# A stream works off a backlog in steps of this size, so that a stop loses only one of them.
+BATCH_BYTES = 2**40
+
 _SCHEMAS = {
     RAW_TABLE: schemas.RAW,
     "file_events": schemas.FILE_EVENTS,
@@ -77,8 +80,10 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table as a stream of its files.
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """Read a table as a stream of its files, in batches of a size or of all that has arrived.
 
     A warehouse's own tables cannot be streamed, because a rewritten file would count as a new one.
     """
@@ -87,4 +92,5 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         raise FileNotFoundError(path)
     # The file source refuses the path of a single file but takes a pattern that matches only it.
     pattern = f"{literal_path(str(data_dir))}/{{{table}.parquet}}"
-    return spark.readStream.schema(_SCHEMAS[table]).parquet(pattern)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(_SCHEMAS[table]).options(**limit).parquet(pattern)

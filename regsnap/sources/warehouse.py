@@ -19,6 +19,9 @@ FACT_TABLE = "establishment_fact"
 MONTH_LABEL = "partition_annee_mois"
 MONTH_FOLDER = "yyyymm"
 
+TASKS_PER_SHARD = 32
+
+_SHARD = "shard"
 _UNDATED = 0
 
 
@@ -28,14 +31,21 @@ def month_folder() -> Column:
 
 
 class SnapshotTable(AppendTable):
-    """Rows with ``annee`` and ``mois``, stored by batch and by month."""
+    """Rows with ``annee`` and ``mois``, stored by batch, by month and by shard.
+
+    A shard is what a few neighbouring tasks have written. It costs neither a shuffle nor a file,
+    and it lets an erasure rewrite some gigabytes around the unit instead of every month in full.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str, columns: StructType) -> None:
-        stored = StructType([*columns, StructField(MONTH_FOLDER, schemas.INT)])
-        super().__init__(spark, root, name, stored, [MONTH_FOLDER])
+        folders = [StructField(folder, schemas.INT) for folder in (MONTH_FOLDER, _SHARD)]
+        stored = StructType([*columns, *folders])
+        super().__init__(spark, root, name, stored, [MONTH_FOLDER, _SHARD])
 
     def append(self, rows: DataFrame, ticket: Ticket | None = None) -> int:
-        return super().append(rows.withColumn(MONTH_FOLDER, month_folder()), ticket)
+        shard = (F.spark_partition_id() / TASKS_PER_SHARD).cast("int")
+        placed = rows.withColumns({MONTH_FOLDER: month_folder(), _SHARD: shard})
+        return super().append(placed, ticket)
 
     def start_with(self, rows: DataFrame) -> None:
         super().start_with(spread_by_month(rows))
@@ -44,7 +54,7 @@ class SnapshotTable(AppendTable):
         return rows.withColumn(MONTH_FOLDER, month_folder()).hint("rebalance", MONTH_FOLDER)
 
     def rows(self, batch: int | None = None) -> DataFrame:
-        return super().rows(batch).drop(MONTH_FOLDER)
+        return super().rows(batch).drop(MONTH_FOLDER, _SHARD)
 
     def rows_by_month(self) -> DataFrame:
         """The same rows as :meth:`rows`, for readers that go on to filter by month.
@@ -52,7 +62,7 @@ class SnapshotTable(AppendTable):
         Year and month are taken from the folder name wherever it tells them, so that any condition
         on them skips the folders of the other months.
         """
-        stored, folder = super().rows(), F.col(MONTH_FOLDER)
+        stored, folder = super().rows().drop(_SHARD), F.col(MONTH_FOLDER)
         dated = stored.where(folder != _UNDATED).withColumns(
             {"annee": floor_div(folder, 100).cast("int"), "mois": folder % 100}
         )

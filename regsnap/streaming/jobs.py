@@ -28,7 +28,9 @@ def ingest_notified_files_stream(
 
 def stream_fact_increment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the incremental fact on each day's arrivals and show which rows of each month got in."""
-    raw, warehouse = stream_table(spark, data_dir, RAW_TABLE), Warehouse(spark, root)
+    # Files need not be listed in the order of their load times, but one batch sorts out its days.
+    raw = stream_table(spark, data_dir, RAW_TABLE, batch_bytes=None)
+    warehouse = Warehouse(spark, root)
     fact.increment_fact(raw, warehouse).awaitTermination()
     return fact.increment_report(warehouse)
 

@@ -20,6 +20,9 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Spreads even a few rows over all shuffle partitions.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 # Thousands of tiny jobs spend their time compiling and writing checksums, not computing.
 _SMALL_DATA = {
     "spark.sql.shuffle.partitions": "8",
@@ -36,8 +39,12 @@ _SMALL_DATA = {
 
 def start_session(folder: Path) -> SparkSession:
     """A local session that keeps its catalog, and if need be its checkpoints, in the folder."""
-    catalog = {"spark.sql.warehouse.dir": str(folder / "catalog")}
-    session = build_session("local[*]", _SMALL_DATA | catalog)
+    settings = _SMALL_DATA | {
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
+        # Some tests lose shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(folder / "shared"))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from regsnap.operators.ordering import number_rows, stretches
 from tests.made_up import frame, tally
-from tests.sessions import session_with
+from tests.sessions import MANY_TASKS, session_with
 
 
 @pytest.fixture(scope="module")
 def sliced(spark):
     """A session in which even a few rows are cut into many slices."""
-    return session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    return session_with(spark, MANY_TASKS)
 
 
 @pytest.mark.parametrize("count", [0, 3, 200])

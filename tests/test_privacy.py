@@ -18,6 +18,7 @@ from regsnap.plans.privacy import erasure, jobs
 from regsnap.plans.privacy.triage import triage_requests
 from regsnap.settings import RUN_DATE
 from regsnap.sources.frames import frame_of
+from regsnap.sources.warehouse import TASKS_PER_SHARD
 from tests.made_up import data_files, frame, raw_frame, raw_row, request, siren_of, tally
 
 ROWS = [raw_row(1, statut_diffusion=status) for status in ("O", "P", None)] + [raw_row(2, mois=2)]
@@ -49,6 +50,17 @@ def test_one_unit_is_erased_answered_and_logged(loaded):
     assert other_month < data_files(loaded.raw.path)
 
 
+def test_an_erasure_rewrites_only_the_shard_that_holds_the_unit(spark, warehouse):
+    tasks = TASKS_PER_SHARD + 1
+    units = spark.range(tasks, numPartitions=tasks)
+    units = units.selectExpr("format_string('%09d', id) AS siren", "'O' AS statut_diffusion")
+    warehouse.raw.append(units.unionByName(raw_frame(spark, []), allowMissingColumns=True))
+    written = data_files(warehouse.raw.path)
+    assert "(1 ligne(s))" in erasure.erase_unit(warehouse, siren_of(tasks - 1), None, None)
+    assert len(written - data_files(warehouse.raw.path)) == 1
+    assert warehouse.raw.rows().count() == tasks
+
+
 def test_a_request_is_served_once_and_log_ids_continue(spark, loaded, requests):
     loaded.audit_log.append(frame_of(spark, [{"log_id": 40, "action": "AUTRE"}], schemas.AUDIT_LOG))
     erasure.serve_erasures(loaded, requests(request(7, unit=1), request(8, unit=2, kind="ACCES")))

@@ -16,7 +16,7 @@ from regsnap.sources.tables import Ticket
 from regsnap.sources.warehouse import Warehouse
 from tests.made_up import data_files, frame, tally
 from tests.query_plans import plan_of
-from tests.sessions import AS_IF_LARGE, session_with
+from tests.sessions import AS_IF_LARGE, MANY_TASKS, session_with
 
 COLUMNS = "key string, version int, note string, part string"
 STORED = [("a", 1, "old", "p"), ("b", 1, "old", "p"), ("c", 1, "old", "q")]
@@ -91,8 +91,7 @@ def test_an_update_rewrites_only_its_partitions_and_leaves_no_copy(warehouse, ta
 
 
 def test_an_update_through_a_shuffle_does_not_multiply_the_files(spark, tmp_path):
-    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    session = session_with(spark, AS_IF_LARGE | many_tasks)
+    session = session_with(spark, AS_IF_LARGE | MANY_TASKS)
     stored = frame(session, COLUMNS, [(str(n), 1, "old", part) for n in range(50) for part in "pq"])
     table = Warehouse(session, tmp_path).table("things", "part")
     table.replace(stored)
