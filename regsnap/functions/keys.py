@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from regsnap.functions.numbers import exact, floor_div
 from regsnap.functions.text import quoted
@@ -56,13 +57,21 @@ def surrogate_key(*parts: Column) -> Column:
     return F.md5(F.concat_ws(_KEY_SEPARATOR, *texts))
 
 
-def content_hash(columns: Sequence[str], seed: int = 0) -> Column:
-    """A 64-bit hash of a row's values that also depends on which of them are null."""
-    terms = ", ".join(f"{name}, isnull({name})" for name in map(quoted, columns))
-    return F.expr(f"xxhash64({seed}, {terms})")
+def content_hash(columns: Sequence[StructField], seed: int = 0) -> Column:
+    """A 64-bit hash of a row's values that also depends on which of them are null.
+
+    The texts go in as one array. Spark then hashes them in a loop instead of unrolling a method so
+    long that it runs five times slower until the JVM has finished optimising it.
+    """
+    texts, others = [], []
+    for column in columns:
+        (texts if column.dataType == StringType() else others).append(quoted(column.name))
+    nulls = [f"isnull({name})" for name in texts + others]
+    terms = [str(seed), f"array({', '.join(nulls)})", f"array({', '.join(texts)})", *others]
+    return F.expr(f"xxhash64({', '.join(terms)})")
 
 
-def digest_parts(columns: Sequence[str]) -> list[Column]:
+def digest_parts(columns: Sequence[StructField]) -> list[Column]:
     """Two independent hashes that together stand for a row's values in a shuffle.
 
     Among a trillion different rows, the chance that any two share these 128 bits is below 1e-14.
@@ -70,7 +79,7 @@ def digest_parts(columns: Sequence[str]) -> list[Column]:
     return [content_hash(columns, seed) for seed in range(_DIGEST_PARTS)]
 
 
-def content_digest(columns: Sequence[str]) -> Column:
+def content_digest(columns: Sequence[StructField]) -> Column:
     """The :func:`digest_parts` as a single value."""
     return F.array(*digest_parts(columns))
 

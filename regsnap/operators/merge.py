@@ -49,8 +49,9 @@ class MergeRules:
 
     def version(self, rows: DataFrame) -> list[Column]:
         """A total order on the rows of a key; their content settles what recency leaves tied."""
-        content = sorted(set(rows.columns) - {*self.keys, *self.recency, *self.stamps})
-        return [*map(F.col, self.recency), content_hash([*self.keys, *content]).alias("_content")]
+        names = sorted(set(rows.columns) - {*self.keys, *self.recency, *self.stamps})
+        content = content_hash([rows.schema[name] for name in names])
+        return [*map(F.col, self.recency), content.alias("_content")]
 
 
 def keep_latest(rows: DataFrame, rules: MergeRules) -> DataFrame:

@@ -9,7 +9,7 @@ from regsnap.functions.dates import micros_between
 from regsnap.functions.keys import content_digest, fingerprint, is_future, month_label
 from regsnap.functions.predicates import is_valid
 from regsnap.operators.conform import accepted
-from regsnap.schemas import SOURCE_COLUMNS
+from regsnap.schemas import SOURCE
 from regsnap.sources.scratch import checkpoint
 from regsnap.sources.warehouse import MONTH_LABEL
 
@@ -55,7 +55,7 @@ def resent_files(raw: DataFrame) -> DataFrame:
     so no row is moved and no two files are ever compared.
     """
     files = checkpoint(
-        raw.withColumn("digest", content_digest(SOURCE_COLUMNS))
+        raw.withColumn("digest", content_digest(SOURCE.fields))
         .groupBy("file_id")
         .agg(
             F.count("*").alias("row_count"),

@@ -26,7 +26,7 @@ def month_states(fact: Table, raw: DataFrame, model: Model = fact_rows) -> DataF
     fresh = model(raw).drop(FACT_KEY, LOAD_TIME)
 
     def summary(rows: DataFrame, side: str) -> DataFrame:
-        months = rows.withColumn("digest", content_digest(fresh.columns)).groupBy(MONTH_LABEL)
+        months = rows.withColumn("digest", content_digest(fresh.schema.fields)).groupBy(MONTH_LABEL)
         return months.agg(F.count("*").alias(f"{side}_rows"), fingerprint("digest").alias(side))
 
     overtaken = F.col(MONTH_LABEL) <= high_water_mark(fact)

@@ -9,7 +9,7 @@ from regsnap.operators.lookup import Lookup
 from regsnap.operators.reshape import aliased
 from regsnap.operators.rules import repeated_keys
 from regsnap.plans.models.fact import establishment_key
-from regsnap.schemas import SOURCE_COLUMNS
+from regsnap.schemas import SOURCE
 from regsnap.sources.scratch import checkpoint
 from regsnap.sources.warehouse import MONTH_LABEL
 from regsnap.vocabulary import NIC_LENGTH, SIREN_LENGTH, SIRET_LENGTH
@@ -49,7 +49,7 @@ def grain_duplicates(rows: DataFrame) -> DataFrame:
     """
     hashed = rows.withColumn("key_hash", F.xxhash64(*_GRAIN))
     suspects = Lookup(repeated_keys(hashed, ["key_hash"]).drop("count"), "key_hash")
-    parts = digest_parts([name for name in SOURCE_COLUMNS if name not in _GRAIN])
+    parts = digest_parts([column for column in SOURCE if column.name not in _GRAIN])
     content = {f"content_{position}": part for position, part in enumerate(parts)}
     counts = {
         "row_count": F.count("*"),

@@ -25,7 +25,7 @@ def drop_repeats(
     table = warehouse.distinct_rows
 
     def append_new(batch: DataFrame, ticket: Ticket) -> None:
-        rows = batch.distinct().withColumn(DIGEST, content_digest(schemas.SOURCE_COLUMNS))
+        rows = batch.distinct().withColumn(DIGEST, content_digest(schemas.SOURCE.fields))
         if table.exists():
             # There are at most 2,401 month folders.
             months = [month for (month,) in batch.select(month_folder()).distinct().collect()]

@@ -85,15 +85,17 @@ def test_surrogate_key_keeps_the_format_that_consumers_hold(spark):
 
 
 def test_digest_tells_apart_rows_that_read_alike(spark):
-    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None)]
-    digests = frame(spark, "a string, b string", rows * 2).select(keys.content_digest(["a", "b"]))
-    assert digests.distinct().count() == len(rows)
+    texts = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None)]
+    values = [(*pair, *counts) for pair in texts for counts in [(1, None), (None, 1), (0, 1)]]
+    rows = frame(spark, "a string, b string, c int, d int", values * 2)
+    for columns, different in ((rows.schema.fields, len(values)), (rows.schema.fields[2:], 3)):
+        assert rows.select(keys.content_digest(columns)).distinct().count() == different
 
 
 def test_fingerprint_ignores_order_but_not_frequency(spark):
     files = ["ab", "ba", "aab", "abb", "aaab"]
     rows = frame(spark, "file string, v string", [(file, v) for file in files for v in file])
-    by_file = rows.withColumn("digest", keys.content_digest(["v"])).groupBy("file")
+    by_file = rows.withColumn("digest", keys.content_digest([rows.schema["v"]])).groupBy("file")
     found = {file: tuple(sums) for file, sums in by_file.agg(keys.fingerprint("digest")).collect()}
     assert found["ab"] == found["ba"]
     assert len(set(found.values())) == 4
