@@ -1,8 +1,13 @@
-"""Merging a batch into a partitioned table by key."""
+"""Merging a batch into a partitioned table by key.
+
+If the table's last partition column is ``shard``, each batch goes to shards of its own. A merge
+then rewrites only the shards that lose a row, however large the partitions around them have grown.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +16,13 @@ from regsnap.functions.keys import content_hash
 from regsnap.operators.incremental import sync_columns
 from regsnap.operators.lookup import Lookup
 from regsnap.sources.scratch import checkpoint
-from regsnap.sources.tables import Table
+from regsnap.sources.tables import SHARD, Table, shard_of_task
 
 INSERTED = "inserted"
 UPDATED = "updated"
 
+ROWS_PER_SHARD = 50_000_000
+
 
 class Duplicates(Enum):
     """What to do with several rows of one key within a batch."""
@@ -34,7 +41,7 @@ class MergeRules:
     """How rows are identified and which of two rows of a key counts.
 
     Attributes:
-        keys: Non-null columns that identify a row and determine its partition.
+        keys: Non-null columns that identify a row and determine its partition, shards aside.
         recency: Columns whose greatest values, nulls lowest, mark the latest row of a key.
         stamps: Columns such as a load time, which do not make two rows differ.
         duplicates: What to do with several rows of one key within a batch.
@@ -49,7 +56,7 @@ class MergeRules:
 
     def version(self, rows: DataFrame) -> list[Column]:
         """A total order on the rows of a key; their content settles what recency leaves tied."""
-        names = sorted(set(rows.columns) - {*self.keys, *self.recency, *self.stamps})
+        names = sorted(set(rows.columns) - {*self.keys, *self.recency, *self.stamps, SHARD})
         content = content_hash([rows.schema[name] for name in names])
         return [*map(F.col, self.recency), content.alias("_content")]
 
@@ -90,21 +97,24 @@ def _compare(batch: DataFrame, stored: DataFrame, rules: MergeRules) -> DataFram
     )
 
 
-def _apply(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Write the changed rows: new partitions at once, stored ones around the rows they keep."""
-    touched = set(table.rows_per_partition(changes))
-    stored = touched & set(table.partitions())
+def _in_new_shards(table: Table, rows: DataFrame, number: Column) -> DataFrame:
+    """The rows under shard names that no earlier batch has used, if the table has shards."""
+    if SHARD not in table.partition_by:
+        return rows
+    return rows.withColumn(SHARD, F.concat(F.lit(f"s{uuid4().hex}-"), number.cast("string")))
 
-    def rows_of(partitions: set[str]) -> DataFrame:
-        return table.clustered(changes.drop("merge_action").where(table.lies_in(partitions)))
 
-    if new := touched - stored:
-        table.load_partitions(rows_of(new), new)
-    if stored:
-        updates = changes.where(F.col("merge_action") == UPDATED)
-        replaced = Lookup(updates.select(*keys).distinct(), *keys)
-        kept = replaced.regrouped(replaced.exclude(table.read(stored)), *table.partition_by)
-        table.rewrite_partitions(kept.unionByName(rows_of(stored)), stored)
+def _apply(table: Table, stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Write the changed rows and drop the stored ones that they replace, in a single step."""
+    if not (receiving := table.rows_per_partition(changes)):
+        return
+    updates = changes.where(F.col("merge_action") == UPDATED)
+    replaced = Lookup(updates.select(*keys).distinct(), *keys)
+    touched = {*receiving, *table.rows_per_partition(replaced.keep(stored))}
+    kept = replaced.exclude(stored.where(table.lies_in(touched)))
+    kept = replaced.regrouped(kept, *table.partition_by)
+    added = table.clustered(changes.drop("merge_action"))
+    table.rewrite_partitions(kept.unionByName(added), touched)
 
 
 def merge(table: Table, batch: DataFrame, rules: MergeRules) -> DataFrame:
@@ -120,10 +130,14 @@ def merge(table: Table, batch: DataFrame, rules: MergeRules) -> DataFrame:
     """
     settled = _settle_duplicates(batch, rules)
     if not table.exists():
-        table.replace(table.clustered(settled))
+        table.replace(_in_new_shards(table, table.clustered(settled), shard_of_task()))
         return table.read().select(*rules.keys, F.lit(INSERTED).alias("merge_action"))
 
-    sync_columns(table, batch.schema)
-    compared = checkpoint(_compare(settled, table.read(table.rows_per_partition(batch)), rules))
-    _apply(table, compared.where("_changes").drop("_changes"), rules.keys)
+    sizes = table.rows_per_partition(batch)
+    shards = max(sizes.values(), default=0) // ROWS_PER_SHARD + 1
+    settled = _in_new_shards(table, settled, F.pmod(F.xxhash64(*rules.keys), F.lit(shards)))
+    sync_columns(table, settled.schema)
+    stored = table.read(sizes)
+    compared = checkpoint(_compare(settled, stored, rules))
+    _apply(table, stored, compared.where("_changes").drop("_changes"), rules.keys)
     return compared.select(*rules.keys, "merge_action")

@@ -4,7 +4,7 @@ from regsnap.functions.text import quoted
 from regsnap.plans.models.staging import STAGING_VIEW, actives, publish_staging_view, staging
 from regsnap.plans.monitoring.volume import RECENT_VIEW, recent_checks
 from regsnap.sources.files import folder_sql
-from regsnap.sources.tables import BATCH, AppendTable, Table
+from regsnap.sources.tables import BATCH, SHARD, AppendTable, Table
 from regsnap.sources.warehouse import Warehouse
 
 ACTIVES_VIEW = "active_establishments"
@@ -35,7 +35,7 @@ def publish_to_session(warehouse: Warehouse) -> None:
         warehouse.raw.name: raw,
         STAGING_VIEW: staged,
         ACTIVES_VIEW: actives(staged),
-        **{table.name: table.read() for table in _models(warehouse)},
+        **{table.name: table.read().drop(SHARD) for table in _models(warehouse)},
         **{log.name: log.rows() for log in _logs(warehouse)},
         RECENT_VIEW: recent_checks(warehouse.volume_checks.rows()),
     }
@@ -54,8 +54,8 @@ def publish_to_catalog(warehouse: Warehouse, database: str) -> None:
         view = f"{database}.{STAGING_VIEW}"
         publish_staging_view(spark, warehouse.raw.path, view, temporary=False)
     for table in _models(warehouse) + _logs(warehouse):
-        if not table.read().isEmpty():
-            columns = ", ".join(quoted(name) for name in table.schema().names if name != BATCH)
+        if not (rows := table.read()).isEmpty():
+            columns = ", ".join(map(quoted, rows.drop(BATCH, SHARD).columns))
             spark.sql(
                 f"CREATE OR REPLACE VIEW {database}.{table.name} "
                 f"AS SELECT {columns} FROM {folder_sql(table.path)}"

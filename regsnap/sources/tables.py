@@ -20,12 +20,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from regsnap.functions.predicates import any_of
 from regsnap.schemas import INT
 from regsnap.sources.files import Files, literal_path
 from regsnap.sources.frames import frame_of
 from regsnap.sources.journal import Journal
 
 BATCH = "batch"
+SHARD = "shard"
+
+TASKS_PER_SHARD = 32
 
 _PARTITION_NAME = re.compile(r"\w+=[\w-]+(/\w+=[\w-]+)*", re.ASCII)
 
@@ -51,6 +55,15 @@ class Ticket(NamedTuple):
     sequence: int
 
 
+def shard_of_task() -> Column:
+    """One number for the rows of a few neighbouring tasks, to use as a last level of folders.
+
+    It costs neither a shuffle nor a file, and it lets a change rewrite some gigabytes around its
+    rows instead of a whole month.
+    """
+    return (F.spark_partition_id() / TASKS_PER_SHARD).cast("int")
+
+
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     settings = rows.sparkSession.conf
     if partition_by and settings.get(_OPEN_FILES_SETTING, None) is None:
@@ -72,6 +85,14 @@ def _checked(partitions: Collection[str]) -> list[str]:
     return sorted(partitions)
 
 
+def _partition_of_row(levels: Sequence[str]) -> Column:
+    return F.concat_ws("/", *[F.concat_ws("=", F.lit(name), F.col(name)) for name in levels])
+
+
+def _depth(partition: str) -> int:
+    return partition.count("/") + 1
+
+
 def _top_level(partitions: Collection[str]) -> set[str]:
     return {name.partition("/")[0] for name in partitions}
 
@@ -103,14 +124,10 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return StructType.fromJson(stored)
 
-    def partition_of_row(self) -> Column:
-        """The name of the partition that a row belongs to. Filters on it prune the scan."""
-        parts = [F.concat_ws("=", F.lit(name), F.col(name)) for name in self.partition_by]
-        return F.concat_ws("/", *parts)
-
     def lies_in(self, partitions: Collection[str]) -> Column:
-        """Whether a row belongs to one of the partitions."""
-        return self.partition_of_row().isin(sorted(partitions))
+        """Whether a row belongs to one of the partitions, of any level. It prunes the scan."""
+        names, depths = sorted(partitions), set(map(_depth, partitions))
+        return any_of(_partition_of_row(self.partition_by[:depth]).isin(names) for depth in depths)
 
     def partitions(self) -> list[str]:
         """The complete top-level partitions, from the folder listing and without a scan."""
@@ -124,9 +141,13 @@ class Table:
         return self._journal.state().unfinished
 
     def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
-        """How many of the rows belong to each partition: one entry per folder, not per row."""
-        counts = rows.groupBy(*self.partition_by).count()
-        return dict(counts.select(self.partition_of_row(), "count").collect())
+        """How many of the rows belong to each partition: one entry per folder, not per row.
+
+        The partitions are as deep as the rows have columns for.
+        """
+        levels = self._levels_of(rows)
+        counts = rows.groupBy(*levels).count()
+        return dict(counts.select(_partition_of_row(levels), "count").collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions. Nothing that is half written is ever returned."""
@@ -140,7 +161,8 @@ class Table:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into full-sized files per partition; Spark splits the large partitions."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        levels = self._levels_of(rows)
+        return rows.hint("rebalance", *levels) if levels else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. After a stop there is no table."""
@@ -186,6 +208,9 @@ class Table:
             self._publish(folder, state.staged)
             _log.warning("finished a stopped write to %s; %s can be deleted", self.path, folder)
 
+    def _levels_of(self, rows: DataFrame) -> list[str]:
+        return [name for name in self.partition_by if name in rows.columns]
+
     def _claim_folder(self) -> None:
         """Note that the folder is this table's, so that no one else's files get overwritten."""
         if self._journal.is_empty():
@@ -199,8 +224,9 @@ class Table:
         # A dynamic overwrite skips the partitions that have lost all of their rows.
         for name in partitions:
             if not self._files.exists(f"{folder}/{name}"):
-                no_rows = frame_of(self.spark, [], rows.drop(*self.partition_by).schema)
-                _overwriting(no_rows).parquet(f"{self.path}/{name}")
+                named, deeper = self.partition_by[: _depth(name)], self.partition_by[_depth(name) :]
+                no_rows = frame_of(self.spark, [], rows.drop(*named).schema)
+                _overwriting(no_rows, deeper).parquet(f"{self.path}/{name}")
         self._journal.record(staged=[], staging=None)
 
     def _scan(self, folder: str, only: Collection[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from regsnap.functions.numbers import floor_div
 from regsnap.functions.predicates import has_plausible_month
 from regsnap.sources.scratch import scratch_folder
 from regsnap.sources.splits import spread_by_month
-from regsnap.sources.tables import AppendTable, Table, Ticket
+from regsnap.sources.tables import SHARD, AppendTable, Table, Ticket, shard_of_task
 
 RAW_TABLE = "raw_etablissements"
 FACT_TABLE = "establishment_fact"
@@ -19,9 +19,6 @@ FACT_TABLE = "establishment_fact"
 MONTH_LABEL = "partition_annee_mois"
 MONTH_FOLDER = "yyyymm"
 
-TASKS_PER_SHARD = 32
-
-_SHARD = "shard"
 _UNDATED = 0
 
 
@@ -31,20 +28,15 @@ def month_folder() -> Column:
 
 
 class SnapshotTable(AppendTable):
-    """Rows with ``annee`` and ``mois``, stored by batch, by month and by shard.
-
-    A shard is what a few neighbouring tasks have written. It costs neither a shuffle nor a file,
-    and it lets an erasure rewrite some gigabytes around the unit instead of every month in full.
-    """
+    """Rows with ``annee`` and ``mois``, stored by batch, by month and by shard."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, columns: StructType) -> None:
-        folders = [StructField(folder, schemas.INT) for folder in (MONTH_FOLDER, _SHARD)]
+        folders = [StructField(folder, schemas.INT) for folder in (MONTH_FOLDER, SHARD)]
         stored = StructType([*columns, *folders])
-        super().__init__(spark, root, name, stored, [MONTH_FOLDER, _SHARD])
+        super().__init__(spark, root, name, stored, [MONTH_FOLDER, SHARD])
 
     def append(self, rows: DataFrame, ticket: Ticket | None = None) -> int:
-        shard = (F.spark_partition_id() / TASKS_PER_SHARD).cast("int")
-        placed = rows.withColumns({MONTH_FOLDER: month_folder(), _SHARD: shard})
+        placed = rows.withColumns({MONTH_FOLDER: month_folder(), SHARD: shard_of_task()})
         return super().append(placed, ticket)
 
     def start_with(self, rows: DataFrame) -> None:
@@ -54,7 +46,7 @@ class SnapshotTable(AppendTable):
         return rows.withColumn(MONTH_FOLDER, month_folder()).hint("rebalance", MONTH_FOLDER)
 
     def rows(self, batch: int | None = None) -> DataFrame:
-        return super().rows(batch).drop(MONTH_FOLDER, _SHARD)
+        return super().rows(batch).drop(MONTH_FOLDER, SHARD)
 
     def rows_by_month(self) -> DataFrame:
         """The same rows as :meth:`rows`, for readers that go on to filter by month.
@@ -62,7 +54,7 @@ class SnapshotTable(AppendTable):
         Year and month are taken from the folder name wherever it tells them, so that any condition
         on them skips the folders of the other months.
         """
-        stored, folder = super().rows().drop(_SHARD), F.col(MONTH_FOLDER)
+        stored, folder = super().rows().drop(SHARD), F.col(MONTH_FOLDER)
         dated = stored.where(folder != _UNDATED).withColumns(
             {"annee": floor_div(folder, 100).cast("int"), "mois": folder % 100}
         )
@@ -139,7 +131,7 @@ class Warehouse:
     @cached_property
     def current_fact(self) -> Table:
         """The fact that takes corrections: only the latest row of each key, with its origin."""
-        return self.table("current_fact", MONTH_LABEL)
+        return self.table("current_fact", MONTH_LABEL, SHARD)
 
     @cached_property
     def mart(self) -> Table:

@@ -184,7 +184,8 @@ def load_landing_folder(
     """Load each Parquet file that appears below the folder, and leave it there.
 
     Files may differ in schema. One that cannot be read is noted as ``unreadable`` in the load
-    history and stops no other. A file's id is a hash of its path.
+    history and stops no other. A file's id is a hash of its path, so a repaired file needs a new
+    name.
 
     Args:
         folder: The landing folder. Files must be complete when they appear in it.

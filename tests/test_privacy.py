@@ -18,7 +18,7 @@ from regsnap.plans.privacy import erasure, jobs
 from regsnap.plans.privacy.triage import triage_requests
 from regsnap.settings import RUN_DATE
 from regsnap.sources.frames import frame_of
-from regsnap.sources.warehouse import TASKS_PER_SHARD
+from regsnap.sources.tables import TASKS_PER_SHARD
 from tests.made_up import data_files, frame, raw_frame, raw_row, request, siren_of, tally
 
 ROWS = [raw_row(1, statut_diffusion=status) for status in ("O", "P", None)] + [raw_row(2, mois=2)]

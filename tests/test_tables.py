@@ -12,7 +12,7 @@ from regsnap.operators.lookup import Lookup
 from regsnap.operators.merge import DuplicateKeyError, Duplicates, MergeRules, keep_latest, merge
 from regsnap.operators.update import delete_keys, update_where
 from regsnap.sources.scratch import shared_folder
-from regsnap.sources.tables import Ticket
+from regsnap.sources.tables import SHARD, Ticket
 from regsnap.sources.warehouse import Warehouse
 from tests.made_up import data_files, frame, tally
 from tests.query_plans import plan_of
@@ -118,6 +118,20 @@ def test_a_merge_replaces_whole_rows_and_inserts_the_rest(table, rows):
     assert unchanged < written == data_files(table.path)
 
 
+def test_a_merge_into_shards_leaves_the_rest_of_a_partition_alone(warehouse, rows):
+    table = warehouse.table("sharded", "part", SHARD)
+    merge(table, rows(*STORED), BY_VERSION)
+    first_files = data_files(table.path)
+    for version in (1, 2):
+        merge(table, rows(("d", version, "new", "p")), BY_VERSION)
+    assert tally(table.read().drop(SHARD)) == Counter([*STORED, ("d", 2, "new", "p")])
+    assert first_files < data_files(table.path)
+
+    merge(table, rows(("a", 2, "new", "p")).drop("note"), BY_VERSION)
+    versions = [("a", 2, "p"), ("b", 1, "p"), ("c", 1, "q"), ("d", 2, "p")]
+    assert tally(table.read().drop(SHARD)) == Counter(versions)
+
+
 def test_a_merge_can_refuse_older_rows(table, rows):
     rules = MergeRules(["key"], recency=["version"], only_newer=True)
     merge(table, rows(("a", 0, "older", "p"), ("b", 2, "newer", "p")), rules)
