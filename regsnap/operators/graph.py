@@ -24,6 +24,9 @@ from regsnap.sources.scratch import checkpoint
 # With fewer edges than this, an anchor's pairs cost less than the two searches that avoid them.
 HUB_EDGES = 2_000
 
+# A hub with no more anchors than this above it only fans out, which makes no pairs to speak of.
+_FEW_ABOVE = 20
+
 
 def _anchors(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``anchor`` and ``distance`` for the nodes that an origin might reach."""
@@ -108,14 +111,15 @@ def _hub(edges: DataFrame) -> DataFrame:
 def _counting_search(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Search with the origins kept apart. Each row stands for ``weight`` of them."""
     hub = _hub(edges)
-    if hub.isEmpty():
-        return _plain_search(origins, edges, together=False).withColumn("weight", F.lit(1))
 
     def reached_along(source: str, target: str) -> Lookup:
         directed = edges.select(source, target).toDF("source", "target")
         return Lookup(downstream(directed, hub).select("node"), "node")
 
-    above, below = reached_along("target", "node"), reached_along("node", "target")
+    if hub.isEmpty() or (above := reached_along("target", "node")).count <= _FEW_ABOVE:
+        return _plain_search(origins, edges, together=False).withColumn("weight", F.lit(1))
+
+    below = reached_along("node", "target")
     starts = checkpoint(below.flag(above.flag(origins, "above"), "below"))
     flagged_edges = checkpoint(Lookup(below.entries.toDF("target"), "target").flag(edges, "below"))
     weight = F.when(F.isnull("traveller"), starts.where("above").count()).otherwise(1)

@@ -52,9 +52,19 @@ def hub_graph():
     return edges + [(5_000, 5_001)], [*above, 4_002, 4_006, 5_000]
 
 
-@pytest.mark.parametrize(("count_origins", "hub"), [(True, True), (True, False), (False, True)])
-def test_all_shapes_in_one_graph(spark, count_origins, hub):
-    shapes = [*SHAPES.values(), *([hub_graph()] if hub else [])]
+def fan_graph():
+    """Two origins that both feed a great many nodes."""
+    origins = [3_000, 3_001]
+    return [(origin, 6_000 + n) for origin in origins for n in range(HUB_EDGES)], origins
+
+
+@pytest.mark.parametrize(
+    ("count_origins", "large"),
+    [(True, []), (True, [hub_graph()]), (True, [fan_graph()]), (False, [hub_graph()])],
+    ids=["counted", "counted-hub", "counted-fan", "nearest-hub"],
+)
+def test_all_shapes_in_one_graph(spark, count_origins, large):
+    shapes = [*SHAPES.values(), *large]
     edges = [edge for shape, _ in shapes for edge in shape] * 2
     origins = [node for _, nodes in shapes for node in nodes]
     found = downstream(
