@@ -188,7 +188,8 @@ def load_landing_folder(
     name.
 
     Args:
-        folder: The landing folder. Files must be complete when they appear in it.
+        folder: The landing folder. Files must be complete when they appear in it. Spark passes
+            over one of zero bytes, which therefore gets no history entry.
         warehouse: Holds the raw table, the rejected rows and the load history.
         every: The trigger interval, as in :func:`start_stream`.
         files_per_batch: The most files to load at once.
