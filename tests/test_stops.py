@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from regsnap import schemas
+from regsnap.operators.merge import MergeRules, merge
 from regsnap.plans.ingestion.undo import undo_hollow_loads
 from regsnap.plans.models.cycle import load_cycle
 from regsnap.plans.models.fact import (
@@ -17,6 +18,7 @@ from regsnap.plans.models.fact import (
     reload_late_months,
 )
 from regsnap.sources.dataset import stream_table
+from regsnap.sources.tables import SHARD
 from regsnap.sources.warehouse import MONTH_LABEL
 from regsnap.streaming.aggregates import count_communes
 from regsnap.streaming.fact import increment_fact, increment_report
@@ -107,6 +109,25 @@ def test_merge(spark, survives):
     assert survives(merging(EARLY_ROWS), merging(batch), contents) == expected
 
 
+def test_merge_that_also_drops_a_column(spark, survives):
+    rows = frame(spark, "key int, note string, part string", [(n, "old", "p") for n in range(3)])
+
+    def table(warehouse):
+        return warehouse.table("things", "part", SHARD)
+
+    def prepare(warehouse):
+        for key in (0, 1):
+            merge(table(warehouse), rows.where(rows.key == key), MergeRules(["key"]))
+
+    def job(warehouse):
+        merge(table(warehouse), rows.where(rows.key > 0).drop("note"), MergeRules(["key"]))
+
+    def contents(warehouse):
+        return tally(table(warehouse).read().drop(SHARD))
+
+    assert survives(prepare, job, contents) == Counter([(0, "p"), (1, "p"), (2, "p")])
+
+
 def test_undoing_a_load(spark, survives):
     def prepare(warehouse):
         hollow = [raw_row(5, mois=month, **HOLLOW, **LATER) for month in (1, 9)]
