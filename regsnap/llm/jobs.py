@@ -6,12 +6,24 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regsnap.llm import language, line_dedup, mixing, token_counts
+from regsnap.llm import (
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    language,
+    line_dedup,
+    minhash,
+    mixing,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
 from regsnap.llm.groups import span_total
 from regsnap.sources.files import literal_path
 from regsnap.sources.scratch import checkpoint
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
+TOXIC_SCORE = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,6 +46,28 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic spans, learned without the held-out quarter's labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = _in_fold(2, 4)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_tagger(docs, labels))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label with a cosine of 0.98 or more."""
+    return embedding_dedup.similar_vector_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which it holds most faithfully."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return decontamination.contamination(docs, leaks)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that has not seen the held-out fifth."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -43,6 +77,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def near_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 80% of their four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return minhash.near_copy_groups(docs, minhash.Similarity(shingle_words=4))
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, vocabulary_path: str | None = None
 ) -> DataFrame:
@@ -52,6 +92,24 @@ def document_token_counts(
     return token_counts.count_tokens(docs, token_counts.read_vocabulary(path))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when strings of 50 bytes that came before are removed."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return substring_dedup.remove_repeated_substrings(docs).select(
+        "doc_id",
+        "n_bytes",
+        span_total("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = html_extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document gives to a mix of one and a half times the corpus."""
     measured = read_corpus_table(spark, data_dir, "documents").select(

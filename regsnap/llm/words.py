@@ -80,13 +80,18 @@ class Words:
         spelt, bounds = self.letters.tobytes().decode("utf-32-le"), self.letter_bounds.tolist()
         return [spelt[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
 
-    def letter_hashes(self) -> np.ndarray:
-        """A hash of each letter together with its place in its word."""
+    def _letter_hashes(self) -> np.ndarray:
         return mix(ranges(0, self.lengths()) << 21 | self.letters)
 
     def hashes(self) -> np.ndarray:
         """A hash of each vocabulary entry that is the same in every task."""
-        return mix(reduce_each(np.add, self.letter_hashes(), self.letter_bounds))
+        return mix(reduce_each(np.add, self._letter_hashes(), self.letter_bounds))
+
+    def prefix_hashes(self, lengths: Sequence[int]) -> list[np.ndarray]:
+        """For each length, a hash of up to so many first letters of each vocabulary entry."""
+        sums = np.cumulative_sum(self._letter_hashes(), include_initial=True)
+        starts, ends = self.letter_bounds[:-1], self.letter_bounds[1:]
+        return [mix(sums[np.minimum(starts + n, ends)] - sums[starts] + n) for n in lengths]
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every run of so many words, and the bounds of each text among them.
