@@ -1,12 +1,14 @@
 """Deriving labels for tokens from labels for whole documents.
 
-A *cue* is a word, or the beginning of words, that is far more common in flagged documents than in
-the others. Its occurrences in flagged documents are the tokens that explain the flag.
+A *cue* is a word that is far more common in flagged documents than in the others. A rare word can
+still be one if its stem is, because the forms of an insult share the evidence. The cues in a flagged
+document are the tokens that explain its flag.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 
 from regsnap.llm.arrays import mix, owners, reduce_each, run_bounds
 from regsnap.llm.batches import portions
@@ -22,6 +24,9 @@ _LEAST_CONTRAST = 20
 # How many cues may be accepted by chance.
 _FALSE_CUES = 0.2
 
+# A form counts as one of its stem's if it is at least this common, compared with a typical form.
+_LEAST_FORM_SHARE = 1 / 4
+
 # Texts that agree in one of so many min-hashes are taken for near copies.
 _COPY_HASHES = 4
 _COPY_SHINGLE_WORDS = 5
@@ -29,15 +34,10 @@ _COPY_SHINGLE_WORDS = 5
 _PORTION_CHARACTERS = 2**20
 
 
-def _split_portions(texts: Sequence[str]) -> list[tuple[int, Words]]:
+def split_portions(texts: Sequence[str]) -> Iterator[tuple[int, Words]]:
     """The words of a few texts at a time, each portion with the number of its first text."""
-    cuts = portions(np.array([len(text) for text in texts]), _PORTION_CHARACTERS)
-    return [(start, split_words(texts[start:end], letters_and_digits)) for start, end in cuts]
-
-
-def _cues(words: Words) -> np.ndarray:
-    """For each vocabulary entry, the hashes of the cues that it shows."""
-    return np.column_stack([words.hashes(), *words.prefix_hashes(_STEM_LENGTHS)])
+    for start, end in portions(np.array([len(text) for text in texts]), _PORTION_CHARACTERS):
+        yield start, split_words(texts[start:end], letters_and_digits)
 
 
 def _originals(parts: list[tuple[int, Words]]) -> np.ndarray:
@@ -53,51 +53,66 @@ def _originals(parts: list[tuple[int, Words]]) -> np.ndarray:
 
 
 def _sightings(first_text: int, words: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each cue and each wanted text that shows it, once."""
+    """For each distinct word of each wanted text: its hash and those of its stems, and the text."""
     texts = first_text + owners(words.bounds)
-    ids, texts = words.ids[wanted[texts]], texts[wanted[texts]]
-    shown = _cues(words)
-    distinct, numbers = np.unique(shown, return_inverse=True)
-    pairs = np.sort(numbers.reshape(shown.shape)[ids] << 32 | texts[:, None], axis=None)
+    pairs = np.sort((words.ids << 32 | texts)[wanted[texts]])
     pairs = pairs[run_bounds(pairs)[:-1]]
-    return distinct[pairs >> 32], pairs.astype(np.int32)
+    hashes = np.column_stack([words.hashes(), *words.prefix_hashes(_STEM_LENGTHS)])
+    return hashes[pairs >> 32], pairs.astype(np.int32)
 
 
-def _significant(flagged: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
-    """Which cues stand out, given their texts of either kind and the flagged share of all words."""
+def _judge(flagged: np.ndarray, clean: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which counts lean far to the flagged texts' share of all words, and which beyond chance."""
     seen = np.maximum(flagged + clean, 1)
     surprise = flagged * np.log(np.maximum(flagged, 1) / (seen * share))
     surprise += clean * np.log(np.maximum(clean, 1) / (seen * (1 - share)))
     as_common = np.cumsum(np.bincount(seen)[::-1])[::-1][seen]
-    stark = flagged * (1 - share) >= _LEAST_CONTRAST * clean * share
-    return stark & (flagged > 1) & (surprise > np.log(as_common / _FALSE_CUES))
+    leans = flagged * (1 - share) > _LEAST_CONTRAST * clean * share
+    return leans, leans & (surprise > np.log(as_common / _FALSE_CUES))
+
+
+def _cue_sightings(
+    sighted: np.ndarray, texts: np.ndarray, in_clean: np.ndarray, share: float
+) -> np.ndarray:
+    """Which sightings, each the numbers of a word and of its stems, are those of a cue."""
+    size, width = len(in_clean), sighted.shape[1]
+    in_flagged = np.bincount(sighted.ravel(), minlength=size)
+    leans, stands_out = _judge(in_flagged, in_clean, share)
+    some_text, in_several = np.zeros(size, np.int32), np.zeros(size, bool)
+    some_text[sighted] = texts[:, None]
+    in_several[sighted[some_text[sighted] != texts[:, None]]] = True
+
+    own_count = in_flagged[sighted[:, 0]]
+    typical = np.bincount(sighted.ravel(), own_count.repeat(width), size) / np.maximum(in_flagged, 1)
+    is_usual_form = own_count[:, None] >= _LEAST_FORM_SHARE * typical[sighted]
+    return leans[sighted[:, 0]] & ((stands_out & in_several)[sighted] & is_usual_form).any(axis=1)
 
 
 def _find_cues(parts: list[tuple[int, Words]], flags: np.ndarray) -> np.ndarray:
-    """The cues that stand out in all flagged texts, and then in those that no cue explains yet."""
+    """The cues of all flagged texts, and then of those that no cue explains yet."""
     originals = _originals(parts)
     sizes = np.concatenate([words.counts() for _, words in parts])
     unexplained, clean = originals & flags, originals & ~flags
-    sighted = [_sightings(first, words, unexplained) for first, words in parts]
-    hashes, texts = map(np.concatenate, zip(*sighted, strict=True))
-    candidates = np.unique(hashes)
-    cues = np.searchsorted(candidates, hashes)
+    sightings = (_sightings(first, words, unexplained) for first, words in parts)
+    sighted, texts = map(np.concatenate, zip(*sightings, strict=True))
+    candidates = pd.Index(pd.unique(sighted.ravel()))
+    sighted = candidates.get_indexer(sighted.ravel()).astype(np.int32).reshape(sighted.shape)
 
     in_clean = np.zeros(len(candidates), np.int64)
     for first, words in parts:
-        seen, _ = _sightings(first, words, clean)
-        in_clean += np.searchsorted(seen, candidates, "right") - np.searchsorted(seen, candidates)
+        seen = candidates.get_indexer(_sightings(first, words, clean)[0].ravel())
+        in_clean += np.bincount(seen[seen >= 0], minlength=len(candidates))
 
     accepted = np.zeros(len(candidates), bool)
     while sizes[unexplained].sum() and sizes[clean].sum():
         share = sizes[unexplained].sum() / sizes[unexplained | clean].sum()
-        in_flagged = np.bincount(cues[unexplained[texts]], minlength=len(candidates))
-        found = _significant(in_flagged, in_clean, share)
+        found = _cue_sightings(sighted, texts, in_clean, share)
         if not found.any():
             break
-        accepted |= found
-        unexplained[texts[found[cues]]] = False
-    return candidates[accepted]
+        accepted[sighted[found, 0]] = True
+        unexplained[texts[found]] = False
+        sighted, texts = sighted[unexplained[texts]], texts[unexplained[texts]]
+    return candidates.to_numpy()[accepted]
 
 
 def explain_flags(texts: Sequence[str], flags: Sequence[bool]) -> list[list[Span]]:
@@ -108,11 +123,11 @@ def explain_flags(texts: Sequence[str], flags: Sequence[bool]) -> list[list[Span
     spans: list[list[Span]] = [[] for _ in texts]
     if not texts:
         return spans
-    parts, flagged = _split_portions(texts), np.array(flags, bool)
+    parts, flagged = list(split_portions(texts)), np.array(flags, bool)
     cues = _find_cues(parts, flagged)
     for first_text, words in parts:
         text_of = first_text + owners(words.bounds)
-        hits = np.flatnonzero(np.isin(_cues(words), cues).any(axis=1)[words.ids] & flagged[text_of])
+        hits = np.flatnonzero(np.isin(words.hashes(), cues)[words.ids] & flagged[text_of])
         found = np.column_stack([text_of[hits], words.offsets[hits], words.end_offsets(hits)])
         for text, start, end in found.tolist():
             spans[text].append((start, end))

@@ -1,8 +1,9 @@
 """Tagging toxic spans with a linear-chain conditional random field.
 
 A token is described by its word, the word's beginnings and its two neighbours. Forward-backward
-marginals say how likely each token is to be toxic. They give the offending spans, and the highest
-of them give the document's score.
+marginals say how likely each token is to be toxic. They give the offending spans, and a logistic
+curve over the highest of them gives the document's score, so that the labels decide whether one
+stray word is enough.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.llm.arrays import bounds_of, mix, owners, reduce_each, run_bounds, true_runs
-from regsnap.llm.batches import Columns, map_texts, nested, portions
+from regsnap.llm.batches import Columns, map_texts, nested
 from regsnap.llm.chain import Chains
-from regsnap.llm.token_labels import Span, explain_flags
+from regsnap.llm.token_labels import Span, explain_flags, split_portions
 from regsnap.llm.training import balanced_sample, minimise
 from regsnap.llm.words import Words, letters_and_digits, split_words
 from regsnap.operators.lookup import Lookup
@@ -26,10 +27,10 @@ SAMPLE_BYTES = 12 * 2**20
 _FEATURE_BITS = 21
 _PREFIX_LENGTHS = (4, 5, 6, 7)
 
-# Training takes every stretch of so many tokens that holds a toxic one, and one in so many others.
+# Training takes every stretch of so many tokens in which one begins like a toxic token, and one in
+# so many of the other stretches.
 _STRETCH_TOKENS = 8
 _CLEAN_STRETCH_STRIDE = 4
-_PORTION_CHARACTERS = 2**20
 _PENALTY = 0.05
 _STEPS = 40
 
@@ -59,34 +60,48 @@ def _per_token(values: np.ndarray, words: Words, joined: np.ndarray) -> np.ndarr
     return spread
 
 
-def _text_scores(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The chance that any of a text's most suspect tokens is toxic."""
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
+
+
+def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text, a constant and its highest marginals in descending order."""
     remaining, text_of = marginals.copy(), owners(bounds)
-    harmless = np.ones(len(bounds) - 1)
+    columns = [np.ones(len(bounds) - 1)]
     for _ in range(_DECISIVE_TOKENS):
-        highest = reduce_each(np.maximum, remaining, bounds)
-        harmless *= 1 - highest
-        peaks = np.flatnonzero(remaining == highest[text_of])
+        columns.append(reduce_each(np.maximum, remaining, bounds))
+        peaks = np.flatnonzero(remaining == columns[-1][text_of])
         remaining[peaks[run_bounds(text_of[peaks])[:-1]]] = 0
-    return 1 - harmless
+    return np.column_stack(columns)
 
 
 @dataclass(frozen=True)
-class SpanTagger:
+class _Field:
     """The field's weights: one per hashed feature, a bias, and the coupling of toxic neighbours."""
 
     weights: np.ndarray
     bias: float
     log_coupling: float
 
-    def tag(self, texts: Sequence[str]) -> Columns:
-        """Each text's ``score``, and its ``spans`` of tokens that are likelier toxic than not."""
-        words = split_words(texts, letters_and_digits)
+    def marginals(self, words: Words) -> np.ndarray:
         joined, by_entry = _joined(words), self.weights[_feature_numbers(words)]
         by_entry = np.column_stack([by_entry[:, :2], by_entry[:, 2:].sum(axis=1)])
         left, right, own = _per_token(by_entry, words, joined).T
         log_odds = own.astype(float) + left + right + self.bias
-        marginals = Chains(log_odds, self.log_coupling, joined).marginals()
+        return Chains(log_odds, self.log_coupling, joined).marginals()
+
+
+@dataclass(frozen=True)
+class SpanTagger:
+    """A fitted field, and the weights that turn a text's highest marginals into its score."""
+
+    field: _Field
+    evidence_weights: np.ndarray
+
+    def tag(self, texts: Sequence[str]) -> Columns:
+        """Each text's ``score``, and its ``spans`` of tokens that are likelier toxic than not."""
+        words = split_words(texts, letters_and_digits)
+        marginals = self.field.marginals(words)
         toxic = marginals > 0.5
         starts, ends = true_runs(toxic, owners(words.bounds))
         spans = nested(
@@ -95,7 +110,8 @@ class SpanTagger:
             end=words.end_offsets(ends - 1),
             probability=reduce_each(np.maximum, marginals[toxic], bounds_of(ends - starts)),
         )
-        return {"score": _text_scores(marginals, words.bounds), "spans": spans}
+        scores = _logistic(_evidence(marginals, words.bounds) @ self.evidence_weights)
+        return {"score": scores * (words.counts() > 0), "spans": spans}
 
 
 def _tags(words: Words, spans: Sequence[Sequence[Span]]) -> np.ndarray:
@@ -113,11 +129,13 @@ def _training_stretches(
     texts: Sequence[str], spans: Sequence[Sequence[Span]]
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For the tokens to train on: their features, their tags and whether they open a chain."""
-    for start, end in portions(np.array([len(text) for text in texts]), _PORTION_CHARACTERS):
-        words = split_words(texts[start:end], letters_and_digits)
-        tags = _tags(words, spans[start:end])
+    phrases = [text[a:b] for text, marked in zip(texts, spans, strict=True) for a, b in marked]
+    (toxic_starts,) = split_words(phrases, letters_and_digits).prefix_hashes(_PREFIX_LENGTHS[:1])
+    for first_text, words in split_portions(texts):
+        tags = _tags(words, spans[first_text:])
         bounds = run_bounds(owners(words.bounds), np.arange(len(tags)) // _STRETCH_TOKENS)
-        taken = reduce_each(np.logical_or, tags, bounds)
+        alike = np.isin(words.prefix_hashes(_PREFIX_LENGTHS[:1])[0], toxic_starts)[words.ids]
+        taken = reduce_each(np.logical_or, tags | alike, bounds)
         taken |= mix(np.arange(len(taken))) % _CLEAN_STRETCH_STRIDE == 0
         stretch = owners(bounds)
         tokens = np.flatnonzero(taken[stretch])
@@ -125,15 +143,11 @@ def _training_stretches(
         yield features[tokens], tags[tokens], tokens == bounds[stretch[tokens]]
 
 
-def fit_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> SpanTagger:
-    """Fit the field by maximum likelihood to texts whose toxic character spans are known.
-
-    Without a single toxic token, the tagger scores every text all but 0.
-    """
+def _fit_field(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> _Field | None:
     hashed = np.zeros(2**_FEATURE_BITS, np.float32)
     stretches = list(_training_stretches(texts, spans))
     if not any(tags.any() for _, tags, _ in stretches):
-        return SpanTagger(hashed, -np.inf, 0.0)
+        return None
     features, tags, opens = map(np.concatenate, zip(*stretches, strict=True))
     used = np.zeros(len(hashed), bool)
     used[features] = True
@@ -153,7 +167,26 @@ def fit_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> SpanTag
 
     weights = minimise(loss, np.count_nonzero(used) + 2, _PENALTY, _STEPS)
     hashed[used] = weights[:-2]
-    return SpanTagger(hashed, prior + weights[-2], weights[-1])
+    return _Field(hashed, prior + weights[-2], weights[-1])
+
+
+def fit_tagger(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> SpanTagger:
+    """Fit a tagger by maximum likelihood to texts whose toxic character spans are known.
+
+    Without a single toxic token, the tagger scores every text 0.
+    """
+    if (field := _fit_field(texts, spans)) is None:
+        untrained = _Field(np.zeros(2**_FEATURE_BITS, np.float32), -np.inf, 0.0)
+        return SpanTagger(untrained, np.append(-np.inf, np.zeros(_DECISIVE_TOKENS)))
+    parts = [_evidence(field.marginals(words), words.bounds) for _, words in split_portions(texts)]
+    evidence, toxic = np.concatenate(parts), np.array([len(marked) > 0 for marked in spans])
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = evidence @ weights
+        misfit = np.logaddexp(0, np.where(toxic, -log_odds, log_odds)).sum()
+        return misfit, (_logistic(log_odds) - toxic) @ evidence
+
+    return SpanTagger(field, minimise(loss, evidence.shape[1], _PENALTY, _STEPS))
 
 
 def train_toxicity_tagger(
