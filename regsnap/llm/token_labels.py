@@ -22,7 +22,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _LEAST_CONTRAST = 20
 
 # How many cues may be accepted by chance.
-_FALSE_CUES = 0.2
+_FALSE_CUES = 2
 
 # A form counts as one of its stem's if it is at least this common, compared with a typical form.
 _LEAST_FORM_SHARE = 1 / 4

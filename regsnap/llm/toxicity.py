@@ -31,6 +31,10 @@ _PREFIX_LENGTHS = (4, 5, 6, 7)
 # so many of the other stretches.
 _STRETCH_TOKENS = 8
 _CLEAN_STRETCH_STRIDE = 4
+
+# A neighbour counts only if it stands beside so many toxic tokens. Rarer ones would be memorised.
+_LEAST_CONTEXT_SUPPORT = 5
+
 _PENALTY = 0.05
 _STEPS = 40
 
@@ -149,6 +153,8 @@ def _fit_field(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> _Field
     if not any(tags.any() for _, tags, _ in stretches):
         return None
     features, tags, opens = map(np.concatenate, zip(*stretches, strict=True))
+    support = np.bincount(features[tags, :2].ravel(), minlength=len(hashed))
+    features[:, :2] *= support[features[:, :2]] >= _LEAST_CONTEXT_SUPPORT
     used = np.zeros(len(hashed), bool)
     used[features] = True
     columns, joined = bounds_of(used)[features.T], ~opens[1:]
@@ -161,7 +167,7 @@ def _fit_field(texts: Sequence[str], spans: Sequence[Sequence[Span]]) -> _Field
         excess = chains.marginals() - tags
         gradient = sum(np.bincount(column, excess, len(weights)) for column in columns)
         gradient[-2:] = excess.sum(), chains.pair_marginals().sum() - tagged_pairs
-        # Feature 0 stands for a missing neighbour and has no weight.
+        # Feature 0 stands for a missing or rare neighbour and has no weight.
         gradient[: int(used[0])] = 0
         return -chains.log_likelihood(tags), gradient
 
