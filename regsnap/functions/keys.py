@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import AtomicType, StructField, TimestampType
 
 from regsnap.functions.numbers import exact, floor_div
 from regsnap.functions.text import quoted
@@ -14,7 +14,8 @@ from regsnap.functions.text import quoted
 _KEY_SEPARATOR = "-"
 _KEY_NULL = "_dbt_utils_surrogate_key_null_"
 
-_DIGEST_PARTS = 2
+# A digest is summed in parts of seven bytes, each of which reads as a positive number.
+_PART_BYTES, _PARTS = 7, 4
 
 
 def month_label(year: Column | str = "annee", month: Column | str = "mois") -> Column:
@@ -57,33 +58,27 @@ def surrogate_key(*parts: Column) -> Column:
     return F.md5(F.concat_ws(_KEY_SEPARATOR, *texts))
 
 
-def content_hash(columns: Sequence[StructField], seed: int = 0) -> Column:
-    """A 64-bit hash of a row's values that also depends on which of them are null.
-
-    The texts go in as one array. Spark then hashes them in a loop instead of unrolling a method so
-    long that it runs five times slower until the JVM has finished optimising it.
-    """
-    texts, others = [], []
-    for column in columns:
-        (texts if column.dataType == StringType() else others).append(quoted(column.name))
-    nulls = [f"isnull({name})" for name in texts + others]
-    terms = [str(seed), f"array({', '.join(nulls)})", f"array({', '.join(texts)})", *others]
-    return F.expr(f"xxhash64({', '.join(terms)})")
+def _as_text_sql(column: StructField) -> str:
+    """SQL for a text that differs whenever the column's value does, in any session time zone."""
+    name = quoted(column.name)
+    if isinstance(column.dataType, TimestampType):
+        return f"string(unix_micros({name}))"
+    return f"string({name})" if isinstance(column.dataType, AtomicType) else f"to_json({name})"
 
 
-def digest_parts(columns: Sequence[StructField]) -> list[Column]:
-    """Two independent hashes that together stand for a row's values in a shuffle.
+def content_digest(columns: Sequence[StructField]) -> Column:
+    """The SHA-256 of a row's values, which stands for them in a shuffle.
 
-    Among a trillion different rows, the chance that any two share these 128 bits is below 1e-14.
+    The values follow a list of their lengths, so no two rows are encoded alike, and a sender cannot
+    craft rows that collide.
     """
-    return [content_hash(columns, seed) for seed in range(_DIGEST_PARTS)]
-
-
-def content_digest(columns: Sequence[StructField]) -> Column:
-    """The :func:`digest_parts` as a single value."""
-    return F.array(*digest_parts(columns))
+    texts = [_as_text_sql(column) for column in columns]
+    lengths = ", ".join(f"string(octet_length({text}))" for text in texts)
+    parts = ", ".join([f"array_join(array({lengths}), ',', '-')", "':'", *texts])
+    return F.expr(f"unhex(sha2(concat_ws('', {parts}), 256))")
 
 
 def fingerprint(digest: str) -> Column:
     """Aggregate row digests to a value that depends on how often each occurs, in whatever order."""
-    return F.array(*[F.sum(exact(F.col(digest)[part])) for part in range(_DIGEST_PARTS)])
+    parts = [F.substring(digest, 1 + part * _PART_BYTES, _PART_BYTES) for part in range(_PARTS)]
+    return F.array(*[F.sum(exact(F.conv(F.hex(part), 16, 10).cast("long"))) for part in parts])

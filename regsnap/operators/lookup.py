@@ -1,5 +1,8 @@
 """Joining a large table, in which one key may hold most rows, to one entry per key."""
 
+from copy import copy
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -31,23 +34,39 @@ def _entry_size(schema: StructType) -> Column:
 
 
 class Lookup:
-    """Entries with distinct keys, computed once and measured before they are joined to anything.
+    """Entries, as a rule one per key, computed once and measured before they are joined to anything.
 
     Entries that fit ``spark.regsnap.lookup.broadcastBytes`` are broadcast, and the large table is
     not shuffled at all. Larger ones go through a shuffle in which the large table's hot keys are
     salted. Both ways give the same rows. Null keys match nothing.
+
+    Finding the hot keys takes a pass over the large table's key columns for each join. It is spared
+    if a column of the entries, named by ``rows_per_key``, has counted their rows already. Entries
+    that grow in step with the large table can forgo the ``broadcast`` and get one plan at every size.
     """
 
-    def __init__(self, entries: DataFrame, *keys: str) -> None:
+    def __init__(
+        self, entries: DataFrame, *keys: str, rows_per_key: str | None = None, broadcast: bool = True
+    ) -> None:
         self.keys = list(keys)
-        self.entries = checkpoint(entries)
-        measured = self.entries.agg(F.count("*"), F.sum(_entry_size(entries.schema)))
-        self.count, size = measured.first()
+        self.entries = counted = checkpoint(entries)
+        self._known_hot_keys = None
+        if rows_per_key:
+            self.entries = counted.drop(rows_per_key)
+            self._known_hot_keys = cache(lambda: self._hot_keys(counted, F.col(rows_per_key)))
+        entry_size = _entry_size(self.entries.schema) if broadcast else F.lit(0)
+        self.count, size = self.entries.agg(F.count("*"), F.sum(entry_size)).first()
         settings = entries.sparkSession.conf
         limit = int(settings.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-        self._fits_broadcast = (size or 0) <= limit
+        self._fits_broadcast = broadcast and (size or 0) <= limit
         self._rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(_ROWS_PER_SALT)))
 
+    def facing(self, rows: DataFrame) -> "Lookup":
+        """The same lookup for joins with parts of these rows, whose hot keys it finds only once."""
+        faced = copy(self)
+        faced._known_hot_keys = self._known_hot_keys or cache(lambda: self._hot_keys(rows))
+        return faced
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The rows with the other columns of their entry; ``how`` is ``inner`` or ``left``."""
         return self._join(rows, self.entries, how)
@@ -79,18 +98,24 @@ class Lookup:
             joined = self._salted_join(rows, entries, how)
         return joined.select(*rows.columns, *[c for c in entries.columns if c not in self.keys])
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*[F.col(key).cast("string") for key in self.keys]).alias("_key_hash")
+
+    def _hot_keys(self, rows: DataFrame, count: Column | None = None) -> DataFrame:
+        """The hashes of the largest keys, with the ``_salts`` that each needs."""
+        if count is None:
+            counts = rows.groupBy(self._key_hash()).count()
+        else:
+            counts = rows.select(self._key_hash(), count.alias("count"))
+        largest = counts.where(F.col("count") > self._rows_per_salt).groupBy("_key_hash")
+        salts = F.ceil(F.max("count") / self._rows_per_salt).cast("int").alias("_salts")
+        return checkpoint(largest.agg(salts).orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
+
     def _salted_join(self, rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
-        key_hash = F.xxhash64(*[F.col(key).cast("string") for key in self.keys])
-        hot_keys = checkpoint(
-            rows.groupBy(key_hash.alias("_key_hash"))
-            .agg(F.ceil(F.count("*") / self._rows_per_salt).cast("int").alias("_salts"))
-            .where(F.col("_salts") > 1)
-            .orderBy(F.desc("_salts"))
-            .limit(_SALTED_KEYS)
-        )
+        hot_keys = self._known_hot_keys() if self._known_hot_keys else self._hot_keys(rows)
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            hashed = side.withColumn("_key_hash", key_hash)
+            hashed = side.select("*", self._key_hash())
             return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").withColumn("_salt", salt)
 
         # The input partition is the salt: it separates identical copies of a row, which a hash

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regsnap.functions.keys import digest_parts, month_label
+from regsnap.functions.keys import content_digest, month_label
 from regsnap.functions.text import matches_whole
 from regsnap.operators.lookup import Lookup
 from regsnap.operators.reshape import aliased
@@ -48,16 +48,15 @@ def grain_duplicates(rows: DataFrame) -> DataFrame:
     distinct counts, and their content does so as a digest instead of 27 columns.
     """
     hashed = rows.withColumn("key_hash", F.xxhash64(*_GRAIN))
-    suspects = Lookup(repeated_keys(hashed, ["key_hash"]).drop("count"), "key_hash")
-    parts = digest_parts([column for column in SOURCE if column.name not in _GRAIN])
-    content = {f"content_{position}": part for position, part in enumerate(parts)}
+    suspects = Lookup(repeated_keys(hashed, ["key_hash"]), "key_hash", rows_per_key="count")
+    content = content_digest([column for column in SOURCE if column.name not in _GRAIN])
     counts = {
         "row_count": F.count("*"),
         "file_count": F.count_distinct("file_id"),
         "siret_count": F.count_distinct("siret"),
-        "version_count": F.count_distinct(*content),
+        "version_count": F.count_distinct("content"),
     }
-    narrow = hashed.select("key_hash", *_GRAIN, "file_id", "siret", *aliased(content))
+    narrow = hashed.select("key_hash", *_GRAIN, "file_id", "siret", content.alias("content"))
     return (
         suspects.keep(narrow)
         .groupBy(*_GRAIN)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,21 +77,26 @@ def hollow_origin(rows: DataFrame) -> DataFrame:
 def null_patterns(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """Every set of columns that are null together, with its rows, files and share of all rows.
 
-    Rows are grouped by a bit mask; the names are spelled out once per pattern.
+    Rows are grouped by bit masks; the names are spelled out once per pattern.
     """
-    if len(columns) > _MASK_BITS:
-        raise ValueError(f"a pattern can span at most {_MASK_BITS} columns")
-    names = sorted(columns)
-    mask = sum(F.shiftleft(F.isnull(name).cast("long"), bit) for bit, name in enumerate(names))
+    masks = {f"mask_{n}": names for n, names in enumerate(batched(sorted(columns), _MASK_BITS))}
+
+    def mask_of(names: Sequence[str]) -> Column:
+        return sum(F.shiftleft(F.isnull(name).cast("long"), bit) for bit, name in enumerate(names))
+
     patterns = checkpoint(
-        rows.groupBy(mask.alias("mask")).agg(
+        rows.groupBy([mask_of(names).alias(mask) for mask, names in masks.items()]).agg(
             F.count("*").alias("row_count"), F.count_distinct("file_id").alias("file_count")
         )
     )
-    spelled = [F.when(F.bit_get("mask", F.lit(bit)) == 1, name) for bit, name in enumerate(names)]
+    spelled = [
+        F.when(F.bit_get(mask, F.lit(bit)) == 1, name)
+        for mask, names in masks.items()
+        for bit, name in enumerate(names)
+    ]
     return patterns.select(
         F.concat_ws(",", *spelled).alias("null_columns"),
-        F.bit_count("mask").alias("null_count"),
+        sum(map(F.bit_count, masks)).alias("null_count"),
         "row_count",
         "file_count",
         (F.col("row_count") / patterns.agg(F.sum("row_count")).scalar()).alias("row_share"),

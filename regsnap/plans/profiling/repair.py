@@ -66,14 +66,16 @@ def fill_stateless_rows(rows: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("siret").orderBy("annee", "mois")
     donors = (
         rows.groupBy(month)
-        .agg(F.max(candidate).alias("best"), F.bool_or(stateless).alias("needed"))
+        .agg(F.max(candidate).alias("best"), F.count_if(stateless).alias("needing"))
         .withColumn("donor", F.last("best", ignorenulls=True).over(so_far))
-        .where(F.col("needed") & F.isnotnull("donor"))
+        .where(F.col("needing") > 0)
         .select(
             *month,
+            "needing",
             *[f"donor.{name}" for name in restored],
             F.col("donor.annee").alias("donor_annee"),
             F.col("donor.mois").alias("donor_mois"),
         )
     )
-    return Lookup(donors, *month).join(rows.where(stateless).select(*month, "file_id"), "left")
+    lookup = Lookup(donors, *month, rows_per_key="needing")
+    return lookup.join(rows.where(stateless).select(*month, "file_id"), "left")
