@@ -7,25 +7,23 @@ number of passes logarithmic in the chain length. The origins then travel betwee
 which shortens the search and spares a fan from repeating the origins of its root.
 
 Counting origins takes a row per anchor and origin, which around a *hub* would pair everything above
-it with everything below. But the origins above a hub all reach every node below it, so from there
-on they travel as a single row that carries their number.
+it with everything below. So an origin travels alone only as far as the first hubs. Origins that end
+at the same hubs reach the same nodes from there, and go on as one *party* that carries their number.
 
-Edges have the columns ``source`` and ``target``; origins have ``node``. Every pass ends in a
-checkpoint, so plans stay short and a lost executor costs part of one pass.
+Edges have the columns ``source`` and ``target``; origins have ``node``. Each pass stores only what it
+has changed, and every join goes through a :class:`Lookup`, so no hub's edges meet in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regsnap.functions.keys import content_digest, fingerprint
 from regsnap.operators.lookup import Lookup
-from regsnap.operators.reshape import aliased
+from regsnap.operators.reshape import aliased, union_all
 from regsnap.sources.scratch import checkpoint
 
-# With fewer edges than this, an anchor's pairs cost less than the two searches that avoid them.
-HUB_EDGES = 2_000
-
-# A hub with no more anchors than this above it only fans out, which makes no pairs to speak of.
-_FEW_ABOVE = 20
+# Anchors with so many edges are hubs. Results do not depend on it.
+HUB_EDGES = 32
 
 
 def _anchors(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -33,7 +31,7 @@ def _anchors(edges: DataFrame, origins: DataFrame) -> DataFrame:
     parents = edges.select(F.col("target").alias("node"), "source")
     is_origin = F.count("*") > F.count("source")
     settled = F.col("settled")
-    nodes = checkpoint(
+    nodes = Lookup(
         parents.unionByName(origins, allowMissingColumns=True)
         .groupBy("node")
         .agg((is_origin | (F.count("source") > 1)).alias("settled"), F.min("source").alias("up"))
@@ -42,88 +40,78 @@ def _anchors(edges: DataFrame, origins: DataFrame) -> DataFrame:
             F.when(settled, F.col("node")).otherwise(F.col("up")).alias("anchor"),
             (~settled).cast("long").alias("distance"),
             "settled",
-        )
+        ),
+        "node",
     )
-    before, waiting = None, nodes.where(~settled).count()
+    before, waiting = None, nodes.entries.where(~settled).count()
     # Chains that hang from a parentless non-origin drop out of the join. Those that hang from a
     # closed loop never settle, which shows in a pass that changes nothing.
     while waiting and waiting != before:
-        above = nodes.toDF("anchor", "next_anchor", "next_distance", "next_settled")
-        jumped = nodes.where(~settled).join(above, "anchor")
-        jumped = jumped.select(
-            "node", "next_anchor", F.col("distance") + F.col("next_distance"), "next_settled"
+        climbing = nodes.entries.where(~settled).drop("settled").toDF("climber", "node", "climbed")
+        jumped = nodes.join(climbing).select(
+            "climber", "anchor", F.col("climbed") + F.col("distance"), "settled"
         )
-        nodes = checkpoint(nodes.where(settled).union(jumped).hint("rebalance"))
-        before, waiting = waiting, nodes.where(~settled).count()
-    return nodes.where(settled).drop("settled")
+        nodes = Lookup(nodes.entries.where(settled).union(jumped).hint("rebalance"), "node")
+        before, waiting = waiting, nodes.entries.where(~settled).count()
+    return nodes.entries.where(settled).drop("settled")
 
 
 def _anchor_edges(edges: DataFrame, anchors: DataFrame) -> DataFrame:
-    """The shortest direct way from each anchor ``node`` to each anchor ``target``."""
-    targets = anchors.where(F.col("distance") == 0).select(F.col("node").alias("target"))
+    """The shortest direct way from each anchor ``node`` to each anchor ``target``.
+
+    A node that is no anchor has its only parent's anchor, so its edge joins none.
+    """
+    tied = Lookup(anchors, "node")
+    into = tied.join(edges.toDF("source", "node")).select("source", "anchor")
     return checkpoint(
-        edges.join(targets, "target", "left_semi")
-        .join(anchors.withColumnRenamed("node", "source"), "source")
+        tied.join(into.toDF("node", "target"))
         .where(F.col("anchor") != F.col("target"))
         .groupBy(F.col("anchor").alias("node"), "target")
         .agg((F.min("distance") + 1).alias("length"))
     )
 
 
-def _search(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``hops`` and ``origin`` of the shortest way to each ``node``, per ``traveller``.
-
-    An origin travels under its own name until, flagged as ``above``, it reaches a node flagged as
-    ``below``. All that have done so share the null traveller.
-    """
-    traveller = F.when(~(F.col("above") & F.col("below")), F.col("origin")).alias("traveller")
-    way = ("hops", "origin", "above", "fresh")
-    at_start = {"hops": F.lit(0).cast("long"), "origin": F.col("node"), "fresh": F.lit(True)}
-    one_further = {"hops": F.col("hops") + F.col("length"), "node": F.col("target")}
-
-    known = starts.withColumns(at_start).select("node", traveller, *way)
-    while not (frontier := known.where("fresh")).isEmpty():
-        offers = frontier.join(edges, "node").withColumns(one_further)
-        known = checkpoint(
-            known.withColumn("fresh", F.lit(False))
-            .union(offers.select("node", traveller, *way))
-            .groupBy("node", "traveller")
-            .agg(F.min(F.struct(*way)).alias("best"))
-            .select("node", "traveller", "best.*")
-        )
-    return known
-
-
-def _plain_search(origins: DataFrame, edges: DataFrame, *, together: bool = True) -> DataFrame:
-    """Search with all origins as one traveller, which leaves one row per node, or with none."""
-    flag = F.lit(together)
-    starts = origins.withColumns({"above": flag, "below": flag})
-    return _search(starts, edges.withColumn("below", flag))
-
-
-def _hub(edges: DataFrame) -> DataFrame:
-    """The ``node`` with the most edges, if it has enough of them to be a hub."""
-    ends = edges.select(F.explode(F.array("node", "target")).alias("node"))
-    busy = ends.groupBy("node").count().where(F.col("count") >= HUB_EDGES)
-    return checkpoint(busy.orderBy(F.desc("count"), "node").limit(1)).select("node")
+def _shortest(ways: DataFrame) -> DataFrame:
+    return ways.groupBy("node", "traveller").agg(F.min("way").alias("way"))
 
 
-def _counting_search(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Search with the origins kept apart. Each row stands for ``weight`` of them."""
-    hub = _hub(edges)
-
-    def reached_along(source: str, target: str) -> Lookup:
-        directed = edges.select(source, target).toDF("source", "target")
-        return Lookup(downstream(directed, hub).select("node"), "node")
-
-    if hub.isEmpty() or (above := reached_along("target", "node")).count <= _FEW_ABOVE:
-        return _plain_search(origins, edges, together=False).withColumn("weight", F.lit(1))
-
-    below = reached_along("node", "target")
-    starts = checkpoint(below.flag(above.flag(origins, "above"), "below"))
-    flagged_edges = checkpoint(Lookup(below.entries.toDF("target"), "target").flag(edges, "below"))
-    weight = F.when(F.isnull("traveller"), starts.where("above").count()).otherwise(1)
-    return _search(starts, flagged_edges).withColumn("weight", weight)
+def _search(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per ``node`` and ``traveller``, the shortest ``way``: its ``hops`` and its ``origin``."""
+    frontier = Lookup(_shortest(starts), "node")
+    known = [frontier.entries]
+    longer = F.col("way").withField("hops", F.col("way.hops") + F.col("length"))
+    while frontier.count:
+        moved = frontier.join(edges).withColumns({"node": F.col("target"), "way": longer})
+        offers = Lookup(_shortest(moved), "node", "traveller")
+        if not offers.count:
+            break
+        rivals = offers.keep(union_all(known)).withColumnRenamed("way", "rival")
+        compared = offers.entries.unionByName(rivals, allowMissingColumns=True).groupBy(offers.keys)
+        compared = compared.agg(F.min("way").alias("way"), F.min("rival").alias("rival"))
+        is_better = F.isnull("rival") | (F.col("way") < F.col("rival"))
+        frontier = Lookup(compared.where(is_better).drop("rival"), "node")
+        known.append(frontier.entries)
+    return _shortest(union_all(known))
+
+
+def _counting_search(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per ``node`` and party, the shortest ``way`` and the ``weight`` of the origins that arrive."""
+    ends = edges.select(F.explode(F.array("node", "target")).alias("node")).groupBy("node").count()
+    hubs = Lookup(ends.where(F.col("count") >= HUB_EDGES).select("node"), "node")
+    alone = checkpoint(_search(starts, checkpoint(hubs.exclude(edges))))
+
+    at_hubs = hubs.keep(alone).withColumn("digest", content_digest([alone.schema["node"]]))
+    ends_at = checkpoint(at_hubs.groupBy("traveller").agg(fingerprint("digest").alias("hubs")))
+    parties = ends_at.groupBy("hubs").agg(F.struct(F.min("traveller"), F.count("*").alias("size")))
+    party_of = Lookup(Lookup(parties.toDF("hubs", "party"), "hubs").join(ends_at), "traveller")
+    gathered = party_of.join(at_hubs).select("node", F.col("party").alias("traveller"), "way")
+    together = _search(gathered, edges).withColumnRenamed("traveller", "party")
+
+    # Where a party arrives, it includes those of its members who have also come alone.
+    singly = party_of.join(alone, "left").select("node", "party", "way", F.lit(0).alias("size"))
+    arrivals = singly.union(together.withColumn("size", F.col("party.size")))
+    weight = F.greatest(F.max("size"), F.count_if(F.col("size") == 0))
+    return arrivals.groupBy("node", "party").agg(F.min("way").alias("way"), weight.alias("weight"))
 
 
 def downstream(edges: DataFrame, origins: DataFrame, *, count_origins: bool = False) -> DataFrame:
@@ -139,12 +127,14 @@ def downstream(edges: DataFrame, origins: DataFrame, *, count_origins: bool = Fa
     edges = edges.select("source", "target").where(F.col("source") != F.col("target"))
     edges, origins = checkpoint(edges.distinct()), checkpoint(origins.select("node").distinct())
     anchors = _anchors(edges, origins)
-    search = _counting_search if count_origins else _plain_search
+    way = F.struct(F.lit(0).cast("long").alias("hops"), F.col("node").alias("origin"))
+    traveller = F.col("node") if count_origins else F.lit(0)
+    search = _counting_search if count_origins else _search
     counts = {"origin_count": F.sum("weight")} if count_origins else {}
     reached = (
-        search(origins, _anchor_edges(edges, anchors))
+        search(origins.withColumns({"traveller": traveller, "way": way}), _anchor_edges(edges, anchors))
         .groupBy(F.col("node").alias("anchor"))
-        .agg(F.min(F.struct("hops", "origin")).alias("best"), *aliased(counts))
+        .agg(F.min("way").alias("way"), *aliased(counts))
     )
-    hops = (F.col("best.hops") + F.col("distance")).cast("int").alias("hops")
-    return Lookup(reached, "anchor").join(anchors).select("node", hops, "best.origin", *counts)
+    hops = (F.col("way.hops") + F.col("distance")).cast("int").alias("hops")
+    return Lookup(reached, "anchor").join(anchors).select("node", hops, "way.origin", *counts)

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from regsnap.functions.predicates import holds
 from regsnap.operators.graph import downstream
+from regsnap.operators.lookup import Lookup
 from regsnap.plans.quality.history import failing_models
 
 
 def _edges_between(lineage: DataFrame, catalogue: DataFrame, node: str) -> DataFrame:
     """The lineage with both ends replaced by the given catalogue column."""
-    ends = catalogue.select("column_id", node)
-    return (
-        lineage.join(ends.toDF("source_column_id", "source"), "source_column_id")
-        .join(ends.toDF("target_column_id", "target"), "target_column_id")
-        .select("source", "target")
-    )
+    ends = Lookup(catalogue.select("column_id", F.col(node).alias("end")), "column_id")
+    edges = lineage.select("source_column_id", "target_column_id").toDF("column_id", "other")
+    from_known = ends.join(edges).select("other", "end").toDF("column_id", "source")
+    return ends.join(from_known).select("source", F.col("end").alias("target"))
 
 
 def personal_data_reach(catalogue: DataFrame, lineage: DataFrame) -> DataFrame:

@@ -5,8 +5,13 @@ from random import Random
 
 import pytest
 
-from regsnap.operators.graph import HUB_EDGES, downstream
+from regsnap.operators import lookup
+from regsnap.operators.graph import downstream
+from regsnap.sources.scratch import checkpoint
 from tests.made_up import frame, tally
+from tests.sessions import AS_IF_LARGE, session_with
+
+WIDE = 2_000
 
 
 def brute_force(edges, origins) -> Counter:
@@ -46,7 +51,7 @@ SHAPES = {
 
 def hub_graph():
     """Origins that feed a hub, some that bypass it, and origins below it and on a loop with it."""
-    above, below = range(6_001, 6_001 + HUB_EDGES), range(4_000, 4_010)
+    above, below = range(6_001, 6_001 + WIDE), range(4_000, 4_010)
     edges = [(node, 3_000) for node in above] + [(3_000, node) for node in below]
     edges += chain(6_001, 4_001, 4_002, 6_002) + chain(5_000, 4_005, 4_006) + chain(6_003, 5_001)
     return edges + [(5_000, 5_001)], [*above, 4_002, 4_006, 5_000]
@@ -55,7 +60,7 @@ def hub_graph():
 def fan_graph():
     """Two origins that both feed a great many nodes."""
     origins = [3_000, 3_001]
-    return [(origin, 6_000 + n) for origin in origins for n in range(HUB_EDGES)], origins
+    return [(origin, 6_000 + n) for origin in origins for n in range(WIDE)], origins
 
 
 @pytest.mark.parametrize(
@@ -74,3 +79,26 @@ def test_all_shapes_in_one_graph(spark, count_origins, large):
     )
     width = 4 if count_origins else 3
     assert tally(found) == Counter(row[:width] for row in brute_force(edges, origins))
+
+
+def test_several_hubs_keep_the_state_linear(spark, monkeypatch):
+    edges, origins, sizes = [], [], []
+    for hub in (10_000, 20_000, 30_000):
+        origins += [*range(hub + 1, hub + 301), hub + 999]
+        edges += [(origin, hub) for origin in origins[-301:-1]]
+        edges += [(parent, hub + 1_000 + n) for parent in (hub, hub + 999) for n in range(300)]
+    edges += [(10_001, 20_000), (11_000, 30_000)]
+
+    def measured(rows):
+        sizes.append((stored := checkpoint(rows)).count())
+        return stored
+
+    monkeypatch.setattr(lookup, "checkpoint", measured)
+    session = session_with(spark, AS_IF_LARGE)
+    found = downstream(
+        frame(session, "source long, target long", edges),
+        frame(session, "node long", [(node,) for node in origins]),
+        count_origins=True,
+    )
+    assert tally(found) == brute_force(edges, origins)
+    assert max(sizes) < 2 * len(edges)
