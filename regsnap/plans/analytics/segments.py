@@ -1,11 +1,16 @@
 """Segments of communes with a similar mix of economic activities, found by k-means."""
 
+from itertools import count
+
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from regsnap.operators.ordering import fixed_layout
+from regsnap.operators.lookup import Lookup
+from regsnap.operators.ordering import fixed_layout, number_rows
+from regsnap.operators.reshape import aliased
 from regsnap.sources.scratch import checkpoint
 
 SEGMENTS = 4
@@ -13,10 +18,9 @@ SEGMENTS = 4
 # The shares of a commune with fewer establishments than this are mostly noise.
 LEAST_ESTABLISHMENTS = 5
 
-# Divisions are two characters long; this is room for every pair of printable ASCII characters.
-_MAX_DIVISIONS = 10_000
+# K-means always comes to rest, so its iterations need no limit.
+_UNLIMITED = 2**31 - 1
 
-_SEEDS = range(1, 11)
 _DISTANCE_DECIMALS = 12
 
 
@@ -27,47 +31,66 @@ def _division_counts(active_rows: DataFrame) -> DataFrame:
     return seen.groupBy("code_commune", "division").count()
 
 
-def _profiles(counts: DataFrame) -> DataFrame:
-    """Per commune that is large enough, its ``triples`` and the ``shares`` of all divisions."""
-    found = counts.select("division").distinct().take(_MAX_DIVISIONS + 1)
-    if len(found) > _MAX_DIVISIONS:
-        raise ValueError(f"more than {_MAX_DIVISIONS} divisions: these are not activity codes")
-    divisions = F.lit(sorted(row.division for row in found)).cast("array<string>")
-    communes = counts.groupBy("code_commune").agg(
+def _profiles(counts: DataFrame, divisions: Lookup) -> DataFrame:
+    """Per commune that is large enough, its ``triples`` and the ``shares`` of its own divisions."""
+    communes = divisions.join(counts).groupBy("code_commune").agg(
         F.sum("count").alias("triples"),
-        F.map_from_entries(F.collect_list(F.struct("division", "count"))).alias("counts"),
+        F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts"),
     )
     shares = F.transform(
-        divisions, lambda division: F.zeroifnull(F.col("counts")[division]) / F.col("triples")
+        "counts", lambda of: F.struct(of.axis, (of["count"] / F.col("triples")).alias("share"))
     )
     large = communes.where(F.col("triples") >= LEAST_ESTABLISHMENTS)
     return large.select("code_commune", "triples", shares.alias("shares"))
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A sparse vector. Reading its JSON form is Spark's only way to build one without Python."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    written = F.to_json(F.struct(F.struct(*aliased(fields)).alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Iterate to a fixed point, from another start if a segment ends up empty."""
-    for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, maxIter=500, tol=1e-9).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            return model
-    raise RuntimeError(f"no start gave {segments} segments")
+    """Iterate to a fixed point, from another start for as long as a segment ends up empty."""
+    models = (KMeans(k=segments, seed=n, maxIter=_UNLIMITED, tol=1e-9).fit(points) for n in count(1))
+    return next(m for m in models if sum(size > 0 for size in m.summary.clusterSizes) == segments)
+
+
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    """The communes with their distance from the mean profile of their ``segment``."""
+    sizes = Lookup(assigned.groupBy("segment").count(), "segment")
+    shares = sizes.join(assigned).select("*", F.inline("shares")).drop("shares")
+    mean = (F.sum("share") / F.first("count")).alias("mean")
+    means = Lookup(shares.groupBy("segment", "axis").agg(mean), "segment", "axis")
+    squares = F.sum(F.col("mean") ** 2)
+    whole = means.entries.groupBy("segment").agg(squares.alias("all"), F.count("*").alias("axes"))
+    # The divisions that a commune lacks add the squares of their means.
+    lacking = F.when(F.count("*") < F.col("axes"), F.col("all") - squares).otherwise(0)
+    gaps = F.sum((F.col("share") - F.col("mean")) ** 2) + F.greatest(lacking, F.lit(0))
+    return (
+        Lookup(whole, "segment")
+        .join(means.join(shares))
+        .groupBy("code_commune", "triples", "segment", "all", "axes")
+        .agg(F.round(F.sqrt(gaps), _DISTANCE_DECIMALS).alias("distance"))
+        .drop("all", "axes")
+    )
 
 
 def activity_segments(active_rows: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each commune's ``segment`` and its ``distance`` from the mean profile of that segment."""
-    profiles = fixed_layout(_profiles(checkpoint(_division_counts(active_rows))), ["code_commune"])
+    """Each commune's ``segment`` and its ``distance`` from the mean profile of that segment.
+
+    Profiles are sparse, so there may be any number of divisions.
+    """
+    counts = checkpoint(_division_counts(active_rows))
+    numbered = number_rows(counts.select("division").distinct(), ["division"], "axis", start=0)
+    divisions = Lookup(numbered, "division")
+    profiles = fixed_layout(_profiles(counts, divisions), ["code_commune"])
     segments = min(segments, profiles.select("shares").distinct().count())
     if segments < 2:
         return profiles.drop("shares").withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
-    points = profiles.withColumn("features", array_to_vector("shares"))
-    model = _fit(points, segments)
-    means = F.array(*[F.lit(centre) for centre in model.clusterCenters()])
-    gaps = F.zip_with("shares", means[F.col("prediction")], lambda share, mean: share - mean)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    return model.transform(points).select(
-        "code_commune",
-        "triples",
-        F.col("prediction").alias("segment"),
-        F.round(distance, _DISTANCE_DECIMALS).alias("distance"),
-    )
+    features = _sparse_vector(divisions.count, F.col("shares.axis"), F.col("shares.share"))
+    points = checkpoint(profiles.withColumn("features", features))
+    assigned = _fit(points, segments).transform(points).withColumnRenamed("prediction", "segment")
+    return _with_distances(checkpoint(assigned.drop("features")))
