@@ -1,3 +1,3 @@
 """Ingestion, modelling, quality and privacy jobs for monthly business-registry snapshots."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

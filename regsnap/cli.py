@@ -4,7 +4,8 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,22 +14,24 @@ from regsnap import schemas
 from regsnap.functions.dates import utc_now
 from regsnap.jobs import all_jobs
 from regsnap.operators.rules import FAIL
-from regsnap.plans.ingestion import undo
+from regsnap.plans.ingestion import compaction, undo
 from regsnap.plans.models.build import LAYERS, Build
-from regsnap.plans.models.fact import reload_late_months
+from regsnap.plans.models.cycle import merge_deliveries
+from regsnap.plans.models.fact import loaded_before, merge_corrections, reload_late_months
 from regsnap.plans.models.staleness import repair_months
 from regsnap.plans.monitoring.volume import log_volume, recent_checks
 from regsnap.plans.privacy import erasure, reports
 from regsnap.plans.views import publish_to_catalog, publish_to_session
 from regsnap.session import build_session
+from regsnap.sources.dataset import read_deliveries
 from regsnap.sources.frames import frame_of
 from regsnap.sources.sample import sample_snapshots
-from regsnap.sources.warehouse import Warehouse
+from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 from regsnap.streaming.ingestion import load_landing_folder
 
 Options = argparse.Namespace
 
-_SHOWN_ROWS = 50
+_ROWS_PER_PAGE = 1_000
 _JOB_OPTIONS = ("run_date", "cutoff", "month", "root")
 
 
@@ -45,11 +48,12 @@ def _loaded_warehouse(options: Options) -> Warehouse:
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
-    """Write all rows to a new Parquet folder, or show the first ones."""
+    """Write all rows to a new Parquet folder, or print them all, a page at a time."""
     if output:
-        rows.write.parquet(output)
-    else:
-        rows.show(_SHOWN_ROWS, truncate=False)
+        return rows.write.parquet(output)
+    pages = batched(rows.toLocalIterator(), _ROWS_PER_PAGE)
+    for page in chain([next(pages, ())], pages):
+        rows.sparkSession.createDataFrame(page, rows.schema).show(_ROWS_PER_PAGE, truncate=False)
 
 
 def _listed_files(warehouse: Warehouse, file_ids: Sequence[int]) -> DataFrame:
@@ -59,10 +63,7 @@ def _listed_files(warehouse: Warehouse, file_ids: Sequence[int]) -> DataFrame:
 def _ingest(options: Options) -> None:
     """Load the new Parquet files of a landing folder into the raw table."""
     warehouse = _warehouse(options)
-    stream = load_landing_folder(
-        options.folder, warehouse, every=options.every, keep_erased=options.keep_erased
-    )
-    stream.awaitTermination()
+    load_landing_folder(options.folder, warehouse, every=options.every).awaitTermination()
     outcomes = warehouse.load_history.rows().groupBy("outcome")
     _deliver(outcomes.agg(F.count("*").alias("files"), F.sum("rows_loaded").alias("rows")))
 
@@ -80,7 +81,23 @@ def _undo(options: Options) -> None:
 def _restore(options: Options) -> None:
     """Put files that were taken out back into the raw table."""
     warehouse = _loaded_warehouse(options)
-    print(f"{undo.restore_files(warehouse, _listed_files(warehouse, options.files))} rows restored")
+    files = _listed_files(warehouse, options.files) if options.files else None
+    print(f"{undo.restore_files(warehouse, files)} rows restored")
+
+
+def _purge(options: Options) -> None:
+    """Delete for good the removed rows and the replaced facts whose retention is over."""
+    warehouse, retention = _loaded_warehouse(options), timedelta(days=options.days)
+    warehouse.fact.expire_versions()
+    removed, raw = warehouse.removed_rows, warehouse.raw.rows()
+    _deliver(undo.purge_removed(removed, raw, options.run_date, retention))
+
+
+def _compact(options: Options) -> None:
+    """Merge the small files that many loads have left in the raw table."""
+    raw = _loaded_warehouse(options).raw
+    compaction.compact(raw, options.megabytes * 2**20)
+    print(f"{compaction.data_files(raw).select('file').distinct().count()} data files")
 
 
 def _build(options: Options) -> int:
@@ -102,10 +119,29 @@ def _reload(options: Options) -> None:
     if options.since:
         months = reload_late_months(warehouse.fact, raw, options.since, model)
     else:
-        months = repair_months(warehouse.fact, raw, model)
+        repaired = repair_months(warehouse.fact, raw, model).where("reloaded")
+        months = sorted(row[MONTH_LABEL] for row in repaired.collect())
     print(f"reloaded: {', '.join(months) or 'nothing'}")
 
 
+def _merge(options: Options) -> None:
+    """Merge corrections by key: delivered ones into the fact, or raw rows into the current fact."""
+    warehouse = _loaded_warehouse(options)
+    if options.deliveries:
+        merge_deliveries(warehouse, read_deliveries(warehouse.spark, options.deliveries))
+        actions = warehouse.corrections.rows()
+    else:
+        raw = warehouse.raw.rows().where(~loaded_before(options.since))
+        model = erasure.erased_fact_model(warehouse)
+        actions = merge_corrections(warehouse.current_fact, raw, model, only_newer=True)
+    _deliver(actions.groupBy("merge_action").count())
+
+
+def _roll_back(options: Options) -> None:
+    """Publish again the fact that the last full refresh replaced, within seven days of it."""
+    _loaded_warehouse(options).fact.roll_back()
+
+
 def _monitor(options: Options) -> None:
     """Log the raw table's volume and show the checks of the last seven days."""
     warehouse = _loaded_warehouse(options)
@@ -114,7 +150,7 @@ def _monitor(options: Options) -> None:
 
 
 def _erase(options: Options) -> None:
-    """Erase one legal unit, or all that a table of requests names, from raw table and fact."""
+    """Erase one legal unit, or all that a table of requests names, from every stored layer."""
     warehouse = _loaded_warehouse(options)
     policy = erasure.ErasurePolicy(include_null_status=options.include_null_status)
     if options.siren:
@@ -123,7 +159,8 @@ def _erase(options: Options) -> None:
         requests = warehouse.spark.read.parquet(options.requests)
         entries = erasure.serve_erasures(warehouse, requests, policy=policy)
         _deliver(entries.groupBy("statut").count())
-    erasure.erase_in_copies(warehouse)
+    if warehouse.mart.exists():
+        Build.of(warehouse, utc_now().date()).store_mart()
 
 
 def _access(options: Options) -> None:
@@ -187,16 +224,22 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     today = day | {"default": utc_now().date(), "help": "default: today"}
     file_ids = {"nargs": "+", "type": int, "metavar": "ID", "help": "ids from the load history"}
-    output = {"help": "write all rows to this new folder instead of showing the first ones"}
+    output = {"help": "write the rows to this new folder instead of printing them"}
 
     ingest = command("ingest", _ingest, "warehouse", "folder")
     ingest.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
-    ingest.add_argument("--keep-erased", action="store_true", help="blank erased units on arrival")
 
     chosen = command("undo", _undo, "warehouse").add_mutually_exclusive_group(required=True)
     chosen.add_argument("--files", **file_ids)
     chosen.add_argument("--hollow", action="store_true", help="files whose columns did not match")
-    command("restore", _restore, "warehouse").add_argument("--files", required=True, **file_ids)
+    command("restore", _restore, "warehouse").add_argument("--files", **file_ids)
+
+    purge = command("purge", _purge, "warehouse")
+    purge.add_argument("--days", type=int, default=undo.RETENTION.days, help="for removed rows")
+    purge.add_argument("--run-date", **today)
+    command("compact", _compact, "warehouse").add_argument(
+        "--megabytes", type=int, default=compaction.TARGET_BYTES // 2**20, help="size of a file"
+    )
 
     build = command("build", _build, "warehouse")
     scope = build.add_mutually_exclusive_group()
@@ -210,6 +253,10 @@ def _parser() -> argparse.ArgumentParser:
     command("reload", _reload, "warehouse").add_argument(
         "--since", type=datetime.fromisoformat, help="only months with rows loaded since (UTC)"
     )
+    source = command("merge", _merge, "warehouse").add_mutually_exclusive_group(required=True)
+    source.add_argument("--deliveries", help="data folder with the delivery tables")
+    source.add_argument("--since", type=datetime.fromisoformat, help="raw rows loaded since (UTC)")
+    command("roll-back", _roll_back, "warehouse")
     command("monitor", _monitor, "warehouse").add_argument("--run-date", **today)
 
     erase = command("erase", _erase, "warehouse")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from regsnap.sources.tables import Table
+from regsnap.sources.tables import SHARD, Table
 
 
 def label_of(partition: str) -> str:
@@ -40,6 +40,8 @@ def sync_columns(table: Table, wanted: StructType) -> None:
     values really leave the files and cannot come back with a later column of the same name.
     """
     table.recover()
+    if SHARD in table.partition_by and SHARD not in wanted.names:
+        wanted = StructType([*wanted, table.schema()[SHARD]])
     stored = {field.name: field.dataType for field in table.schema()}
     if added := [field for field in wanted.toNullable() if field.name not in stored]:
         table.add_columns(added)

@@ -4,19 +4,19 @@ If the table's last partition column is ``shard``, each batch goes to shards of
 then rewrites only the shards that lose a row, however large the partitions around them have grown.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regsnap.functions.keys import content_hash
+from regsnap.functions.keys import content_digest
 from regsnap.operators.incremental import sync_columns
 from regsnap.operators.lookup import Lookup
+from regsnap.operators.update import assign_where
 from regsnap.sources.scratch import checkpoint
-from regsnap.sources.tables import SHARD, Table, shard_of_task
+from regsnap.sources.tables import SHARD, Table, Ticket, new_shard
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -57,7 +57,7 @@ class MergeRules:
     def version(self, rows: DataFrame) -> list[Column]:
         """A total order on the rows of a key; their content settles what recency leaves tied."""
         names = sorted(set(rows.columns) - {*self.keys, *self.recency, *self.stamps, SHARD})
-        content = content_hash([rows.schema[name] for name in names])
+        content = content_digest([rows.schema[name] for name in names])
         return [*map(F.col, self.recency), content.alias("_content")]
 
 
@@ -79,10 +79,18 @@ def _settle_duplicates(batch: DataFrame, rules: MergeRules) -> DataFrame:
     return batch
 
 
-def _compare(batch: DataFrame, stored: DataFrame, rules: MergeRules) -> DataFrame:
-    """The batch with ``merge_action`` and with whether each row ``_changes`` the table."""
+def _compare(batch: DataFrame, table: Table, stored: DataFrame, rules: MergeRules) -> DataFrame:
+    """The batch with ``merge_action`` and with whether each row ``_changes`` the table.
+
+    ``_holders`` names the partitions in which its key is stored.
+    """
     keys, version = list(rules.keys), F.struct(*rules.version(batch))
-    known = stored.groupBy(keys).agg(F.max(version).alias("_stored"), F.count("*").alias("_copies"))
+    narrow = stored.select(*keys, version.alias("_stored"), table.partition_of_row().alias("_in"))
+    known = narrow.groupBy(keys).agg(
+        F.max("_stored").alias("_stored"),
+        F.count("*").alias("_copies"),
+        F.collect_set("_in").alias("_holders"),
+    )
     if rules.duplicates is Duplicates.KEEP_ALL:
         replaces = F.lit(True)
     elif rules.only_newer:
@@ -92,29 +100,30 @@ def _compare(batch: DataFrame, stored: DataFrame, rules: MergeRules) -> DataFram
     is_new = F.col("_copies").isNull()
     return batch.join(known, keys, "left").select(
         *batch.columns,
+        "_holders",
         F.when(is_new, INSERTED).otherwise(UPDATED).alias("merge_action"),
         (is_new | replaces).alias("_changes"),
     )
 
 
-def _in_new_shards(table: Table, rows: DataFrame, number: Column) -> DataFrame:
-    """The rows under shard names that no earlier batch has used, if the table has shards."""
+def _in_new_shards(
+    table: Table, rows: DataFrame, keys: Sequence[str], sizes: Mapping[str, int]
+) -> DataFrame:
+    """Rows, of so many per partition, in shards of their own if the table has shards."""
     if SHARD not in table.partition_by:
         return rows
-    return rows.withColumn(SHARD, F.concat(F.lit(f"s{uuid4().hex}-"), number.cast("string")))
+    shards = max(sizes.values(), default=0) // ROWS_PER_SHARD + 1
+    return rows.withColumn(SHARD, new_shard(F.pmod(F.xxhash64(*keys), F.lit(shards))))
 
 
 def _apply(table: Table, stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> None:
     """Write the changed rows and drop the stored ones that they replace, in a single step."""
-    if not (receiving := table.rows_per_partition(changes)):
-        return
-    updates = changes.where(F.col("merge_action") == UPDATED)
-    replaced = Lookup(updates.select(*keys).distinct(), *keys)
-    touched = {*receiving, *table.rows_per_partition(replaced.keep(stored))}
-    kept = replaced.exclude(stored.where(table.lies_in(touched)))
-    kept = replaced.regrouped(kept, *table.partition_by)
-    added = table.clustered(changes.drop("merge_action"))
-    table.rewrite_partitions(kept.unionByName(added), touched)
+    concerned = F.array_append(F.coalesce("_holders", F.array()), table.partition_of_row())
+    touched = [name for (name,) in changes.select(F.explode(concerned)).distinct().collect()]
+    if touched:
+        kept = stored.where(table.lies_in(touched)).join(changes, list(keys), "left_anti")
+        rows = kept.unionByName(changes.drop("merge_action", "_holders")).select(stored.columns)
+        table.rewrite_partitions(table.clustered(rows), touched)
 
 
 def merge(table: Table, batch: DataFrame, rules: MergeRules) -> DataFrame:
@@ -130,14 +139,40 @@ def merge(table: Table, batch: DataFrame, rules: MergeRules) -> DataFrame:
     """
     settled = _settle_duplicates(batch, rules)
     if not table.exists():
-        table.replace(_in_new_shards(table, table.clustered(settled), shard_of_task()))
+        table.replace(table.clustered(settled))
         return table.read().select(*rules.keys, F.lit(INSERTED).alias("merge_action"))
 
     sizes = table.rows_per_partition(batch)
-    shards = max(sizes.values(), default=0) // ROWS_PER_SHARD + 1
-    settled = _in_new_shards(table, settled, F.pmod(F.xxhash64(*rules.keys), F.lit(shards)))
+    settled = _in_new_shards(table, settled, rules.keys, sizes)
     sync_columns(table, settled.schema)
     stored = table.read(sizes)
-    compared = checkpoint(_compare(settled, stored, rules))
+    compared = checkpoint(_compare(settled, table, stored, rules))
     _apply(table, stored, compared.where("_changes").drop("_changes"), rules.keys)
     return compared.select(*rules.keys, "merge_action")
+
+
+def with_merge_actions(table: Table, batch: DataFrame, key: str) -> DataFrame:
+    """A batch of one row per key, with the ``merge_action`` that each row would have in the table."""
+    stored = table.read(table.rows_per_partition(batch)).select(key).distinct()
+    judged = batch.join(stored.withColumn("merge_action", F.lit(UPDATED)), key, "left")
+    return judged.fillna({"merge_action": INSERTED})
+
+
+def overwrite_keys(table: Table, batch: DataFrame, key: str, ticket: Ticket | None = None) -> None:
+    """Carry out the actions of :func:`with_merge_actions` in a single step.
+
+    Unlike :func:`merge`, this overwrites every stored row of a key, so repeated keys stay repeated.
+    """
+    rows, action = batch.drop("merge_action"), F.col("merge_action")
+    sizes = table.rows_per_partition(rows)
+    added = _in_new_shards(table, rows.where(action == INSERTED), [key], sizes)
+    sync_columns(table, added.schema)
+    stored = table.read(sizes)
+    updates = rows.where(action == UPDATED).select(key, F.struct(*rows.columns).alias("_new"))
+    updates = Lookup(updates, key).facing(stored)
+    touched = {*table.rows_per_partition(added), *table.rows_per_partition(updates.keep(stored))}
+    joined = updates.join(stored.where(table.lies_in(touched)), "left")
+    values = {name: F.col("_new")[name] for name in rows.columns if name not in table.partition_by}
+    updated = assign_where(joined, F.isnotnull("_new"), values).drop("_new")
+    updated = updates.regrouped(updated, *table.partition_by)
+    table.rewrite_partitions(updated.unionByName(table.clustered(added)), touched, ticket)

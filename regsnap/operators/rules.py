@@ -1,11 +1,13 @@
-"""Declarative data tests, all evaluated in one scan of the table.
+"""Declarative data tests, evaluated by the hundred in one scan of the table.
 
 Only a ``unique`` rule costs a scan and a shuffle of its own, and it reads nothing but its key.
 A null value breaks ``not_null`` and no other rule.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import batched, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.types import NumericType, StructType
 from regsnap.functions.predicates import any_of, holds
 from regsnap.functions.text import quoted
 from regsnap.operators.conform import fields_by_name
+from regsnap.operators.reshape import aliased
 from regsnap.session import side_by_side
 
 ERROR = "error"
@@ -23,6 +26,10 @@ FAIL = "fail"
 
 _ROW_KINDS = ("not_null", "accepted_values", "length", "between")
 
+# What one scan takes on. Each list of accepted values is a grouping column and a distinct count.
+_COUNTS_PER_SCAN = 500
+_LISTS_PER_SCAN = 32
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -39,6 +46,7 @@ class Rule:
         mostly: The share of filled rows at which ``not_null`` passes in spite of nulls.
         severity: ``warn`` for a rule whose failures only warn.
         rule_id: The rule's id in the table that declares it.
+        where: A SQL condition that limits the rule to some of the rows.
     """
 
     kind: str
@@ -49,6 +57,7 @@ class Rule:
     mostly: float | None = None
     severity: str = ERROR
     rule_id: int | None = None
+    where: str = "true"
 
     @property
     def column_name(self) -> str | None:
@@ -140,25 +149,31 @@ class Result:
         return (self.rows_tested - self.failures) / self.rows_tested >= self.rule.mostly
 
 
-def _scan(rows: DataFrame, rules: Mapping[str, Rule]) -> dict[str, int]:
-    """The failures of row-level rules under their names, and the number of ``rows``.
+def _measure_of(rule: Rule) -> Rule:
+    """The rule without what only bears on its verdict, so that like rules are measured once."""
+    return replace(rule, mostly=None, severity=ERROR, rule_id=None)
+
+
+def _row_count_of(rule: Rule) -> Rule:
+    """Stands for the number of rows that the rule applies to."""
+    return Rule("row_count", where=rule.where)
+
+
+def _scan(rows: DataFrame, counts: Sequence[Rule], lists: Sequence[Rule]) -> dict[Rule, int]:
+    """The rows that each of some rules counts, and the distinct values outside each list.
 
     Rows are grouped by their unaccepted values, which puts all sound rows into a single group
     before the shuffle. The distinct offenders are then counted over the few groups that remain.
     """
-    by_value = {name: rule for name, rule in rules.items() if rule.kind == "accepted_values"}
-    by_row = {name: rule for name, rule in rules.items() if name not in by_value}
-    groups = rows.groupBy(
-        *[F.when(rule.is_broken(), rule.text()).alias(name) for name, rule in by_value.items()]
-    ).agg(
-        F.count("*").alias("rows"),
-        *[F.count_if(rule.is_broken()).alias(name) for name, rule in by_row.items()],
-    )
-    totals = groups.agg(
-        *[F.sum(name).alias(name) for name in ("rows", *by_row)],
-        *[F.count_distinct(name).alias(name) for name in by_value],
-    )
-    return {name: total or 0 for name, total in totals.first().asDict().items()}
+
+    def counted(rule: Rule) -> Column:
+        return F.expr(rule.where) & (F.lit(True) if rule.kind == "row_count" else rule.is_broken())
+
+    values = {f"value_{n}": F.when(counted(rule), rule.text()) for n, rule in enumerate(lists)}
+    sums = {f"count_{n}": F.count_if(counted(rule)) for n, rule in enumerate(counts)}
+    groups = rows.groupBy(*aliased(values)).agg(F.count("*"), *aliased(sums))
+    totals = groups.agg(*map(F.sum, sums), *map(F.count_distinct, values)).first()
+    return {rule: total or 0 for rule, total in zip([*counts, *lists], totals, strict=True)}
 
 
 def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -167,30 +182,31 @@ def repeated_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(keys).dropna().groupBy(keys).count().where(F.col("count") > 1)
 
 
-def _count_repeats(rows: DataFrame, rules: Mapping[str, Rule]) -> dict[str, int]:
-    """The failures of ``unique`` rules under their names."""
-    keys = {rule.columns for rule in rules.values()}
-    repeats = {key: repeated_keys(rows, key).count() for key in keys}
-    return {name: repeats[rule.columns] for name, rule in rules.items()}
+def _count_repeats(rows: DataFrame, rule: Rule) -> dict[Rule, int]:
+    return {rule: repeated_keys(rows.where(rule.where), rule.columns).count()}
 
 
 def run_rules(rows: DataFrame, rules: Sequence[Rule]) -> list[Result]:
     """Test the rows and return one result per rule. A rule that cannot run stops no other."""
-    named = {f"rule_{position}": rule for position, rule in enumerate(rules)}
-    runnable = {name: rule for name, rule in named.items() if rule.can_run(rows.schema)}
-
-    def of_kind(*kinds: str) -> dict[str, Rule]:
-        return {name: rule for name, rule in runnable.items() if rule.kind in kinds}
-
-    scanned, repeats = side_by_side(
-        rows.sparkSession,
-        lambda: _scan(rows, of_kind(*_ROW_KINDS)),
-        lambda: _count_repeats(rows, of_kind("unique")),
-    )
-    found = scanned | repeats
-    for name, rule in of_kind("row_count").items():
-        found[name] = int(any(rule.out_of_bounds(found["rows"])))
-    return [Result(rule, found["rows"], found.get(name)) for name, rule in named.items()]
+    runnable = dict.fromkeys(_measure_of(rule) for rule in rules if rule.can_run(rows.schema))
+
+    def of_kind(*kinds: str) -> list[Rule]:
+        return [rule for rule in runnable if rule.kind in kinds]
+
+    counts = [*dict.fromkeys(map(_row_count_of, rules)), *of_kind("not_null", "length", "between")]
+    lists = batched(of_kind("accepted_values"), _LISTS_PER_SCAN)
+    scans = zip_longest(batched(counts, _COUNTS_PER_SCAN), lists, fillvalue=())
+    steps = [partial(_scan, rows, *scan) for scan in scans]
+    steps += [partial(_count_repeats, rows, rule) for rule in of_kind("unique")]
+    found = dict(pair for part in side_by_side(rows.sparkSession, *steps) for pair in part.items())
+
+    def result(rule: Rule) -> Result:
+        tested = found[_row_count_of(rule)]
+        if rule.kind == "row_count":
+            return Result(rule, tested, int(any(rule.out_of_bounds(tested))))
+        return Result(rule, tested, found.get(_measure_of(rule)))
+
+    return [result(rule) for rule in rules]
 
 
 def breaks_any(rules: Iterable[Rule]) -> Column:

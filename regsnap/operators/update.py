@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regsnap.functions.predicates import holds
 from regsnap.operators.lookup import Lookup
 from regsnap.sources.tables import Table
 
@@ -26,16 +27,26 @@ def assign_where(rows: DataFrame, condition: Column, values: Mapping[str, Any])
 
 
 def update_where(
-    table: Table, condition: Column, values: Mapping[str, Any], among: Lookup | None = None
+    table: Table,
+    condition: Column,
+    values: Mapping[str, Any],
+    among: Lookup | None = None,
+    touched: Mapping[str, int] | None = None,
 ) -> int:
-    """Update the rows that meet the condition, and have a key ``among`` the given ones if any.
+    """Update the rows that meet the condition and return their number.
 
-    Returns:
-        The number of rows updated.
+    Args:
+        table: The table to change.
+        condition: What the rows to update have in common.
+        values: The new values, or expressions over the old ones, by column.
+        among: If given, only rows with one of these keys are updated.
+        touched: These rows' number per partition, if the caller has counted them already.
     """
     table.recover()
-    candidates = table.read().where(condition)
-    touched = table.rows_per_partition(among.keep(candidates) if among else candidates)
+    among = among and among.facing(table.read())
+    if touched is None:
+        candidates = table.read().where(condition)
+        touched = table.rows_per_partition(among.keep(candidates) if among else candidates)
     if not touched:
         return 0
     rows = table.read(touched)
@@ -46,11 +57,19 @@ def update_where(
     return sum(touched.values())
 
 
+def delete_where(table: Table, condition: Column) -> int:
+    """Delete the rows that meet the condition and return their number."""
+    table.recover()
+    if touched := table.rows_per_partition(table.read().where(condition)):
+        table.rewrite_partitions(table.read(touched).where(~holds(condition)), touched)
+    return sum(touched.values())
+
+
 def delete_keys(table: Table, keys: Lookup) -> int:
     """Delete the rows that have one of the keys and return their number."""
     table.recover()
-    touched = table.rows_per_partition(keys.keep(table.read()))
-    if touched:
+    keys = keys.facing(table.read())
+    if touched := table.rows_per_partition(keys.keep(table.read())):
         kept = keys.regrouped(keys.exclude(table.read(touched)), *table.partition_by)
         table.rewrite_partitions(kept, touched)
     return sum(touched.values())

@@ -1,6 +1,7 @@
 """Ingestion jobs on a data folder. Those that change the raw table work on a copy of it."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def ingest_rejected_rows(spark: SparkSession, data_dir: str, root: str | None =
     """Quarantine the delivered rows that cannot take the raw types and name the offending value."""
     quarantine = Warehouse(spark, root).rejected_rows
     loading.append_new_files(quarantine, rejected(_delivered_rows(spark, data_dir)))
-    return quarantine.rows().drop("siren", "delivered_values")
+    diagnosis = ("bad_column", "bad_value", "bad_columns")
+    return quarantine.rows().select("delivery", "file_id", "row_no", "siret", *diagnosis)
 
 
 def ingest_column_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,30 @@ def raw_undo_hollow_loads(spark: SparkSession, data_dir: str, root: str | None =
     return undo.removal_report(warehouse)
 
 
+def raw_restore_files(
+    spark: SparkSession, data_dir: str, root: str | None = None, files: Sequence[int] | None = None
+) -> DataFrame:
+    """Put the removed files, or those with the given ids, back and return the whole raw table."""
+    warehouse = warehouse_with_raw(spark, data_dir, root)
+    warehouse.audit_log.start_with(read_table(spark, data_dir, "audit_log"))
+    removed = read_table(spark, data_dir, "raw_removed")
+    undo.restore_rows(warehouse, removed if files is None else removed.where(removed.file_id.isin(*files)))
+    return warehouse.raw.rows()
+
+
+def retention_purge(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    retention: timedelta = undo.RETENTION,
+    root: str | None = None,
+) -> DataFrame:
+    """Delete the removed rows whose retention is over, and tell which files can be recovered."""
+    removed = Warehouse(spark, root).removed_rows
+    removed.start_with(read_table(spark, data_dir, "raw_removed"))
+    return undo.purge_removed(removed, read_raw(spark, data_dir), run_date, retention)
+
+
 def snapshot_files_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the raw rows as monthly files and summarise what the files hold."""
     exported = export.export_snapshots(read_raw(spark, data_dir), Warehouse(spark, root))

@@ -13,7 +13,8 @@ from regsnap.functions.text import quoted
 from regsnap.operators.conform import accepted, conform, fields_by_name, rejected
 from regsnap.operators.lookup import Lookup
 from regsnap.operators.reshape import measure_columns, union_all
-from regsnap.sources.tables import AppendTable
+from regsnap.plans.privacy.erasure import blank_erased, erased_units
+from regsnap.sources.tables import AppendTable, Ticket
 from regsnap.sources.warehouse import Warehouse
 
 _ROW_ADDRESS = ("file_id", "row_no")
@@ -37,34 +38,44 @@ def stored_files(table: AppendTable, near: DataFrame) -> DataFrame:
     return in_range.select("file_id").distinct()
 
 
-def _of_new_files(table: AppendTable, rows: DataFrame) -> DataFrame:
+def of_new_files(table: AppendTable, rows: DataFrame) -> DataFrame:
     """The rows whose file the table does not hold yet."""
     return Lookup(stored_files(table, rows), "file_id").exclude(rows) if table.exists() else rows
 
 
 def append_new_files(table: AppendTable, rows: DataFrame) -> None:
     """Append the rows whose file the table does not hold yet, if there are any."""
-    new_rows = _of_new_files(table, rows)
+    new_rows = of_new_files(table, rows)
     if not new_rows.isEmpty():
         table.append(new_rows)
 
 
-def load_deliveries(
-    warehouse: Warehouse, conformed: DataFrame, loaded_at: datetime | None = None
+def store_deliveries(
+    warehouse: Warehouse,
+    conformed: DataFrame,
+    loaded_at: datetime | None = None,
+    ticket: Ticket | None = None,
 ) -> DataFrame:
-    """Append the accepted rows of the files that the raw table lacks, and return those rows.
+    """Append the accepted rows of new files to the raw table, and return those rows.
 
-    Rejected rows go to their own table. Both appends are all-or-nothing and skip the files that
-    their table already has, so the load can be repeated after a stop at any point.
+    Rows of units that the warehouse has erased are blanked first, and rejected rows go to their own
+    table. Both appends are all-or-nothing, and that to the raw table comes last.
     """
-    new_rows = _of_new_files(warehouse.raw, conformed)
-    append_new_files(warehouse.rejected_rows, rejected(new_rows))
-    loadable = accepted(new_rows)
-    if not loadable.isEmpty():
-        warehouse.raw.append(loadable.withColumn("loaded_at", instant(loaded_at)))
+    rows = blank_erased(conformed, erased_units(warehouse))
+    append_new_files(warehouse.rejected_rows, rejected(rows))
+    loadable = accepted(rows)
+    if not accepted(conformed).isEmpty():
+        warehouse.raw.append(loadable.withColumn("loaded_at", instant(loaded_at)), ticket)
     return loadable
 
 
+def load_deliveries(
+    warehouse: Warehouse, conformed: DataFrame, loaded_at: datetime | None = None
+) -> DataFrame:
+    """:func:`store_deliveries` for the files that the raw table lacks. It is safe to repeat."""
+    return store_deliveries(warehouse, of_new_files(warehouse.raw, conformed), loaded_at)
+
+
 def _match_outcome(found: StructField | None, wanted: StructField | None) -> str:
     if found is None:
         return "missing"

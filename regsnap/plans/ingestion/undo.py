@@ -1,14 +1,22 @@
-"""Taking whole files back out of the raw table without losing their rows."""
+"""Taking whole files back out of the raw table, and keeping them recoverable for a while."""
+
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regsnap.functions.dates import instant
 from regsnap.functions.predicates import is_hollow
 from regsnap.operators.lookup import Lookup
-from regsnap.operators.update import delete_keys
-from regsnap.sources.tables import AppendTable
+from regsnap.operators.update import delete_keys, delete_where
+from regsnap.plans.ingestion.loading import of_new_files
+from regsnap.plans.privacy.erasure import blank_erased, erased_units
+from regsnap.sources.scratch import checkpoint
+from regsnap.sources.tables import Table
 from regsnap.sources.warehouse import Warehouse
 
+RETENTION = timedelta(days=7)
+
 # A file that was removed may be loaded and removed again; the load time tells the two apart.
 _LOAD = ("file_id", "loaded_at")
 
@@ -19,28 +27,73 @@ def hollow_files(raw: DataFrame) -> DataFrame:
     return files.where("all_hollow").select("file_id")
 
 
-def _move_files(files: DataFrame, source: AppendTable, target: AppendTable) -> int:
-    """Copy first and delete second, so that a stop in between leaves the rows in both tables."""
-    source.recover()
-    chosen = Lookup(files.select("file_id").distinct(), "file_id")
+def _chosen(files: DataFrame) -> Lookup:
+    return Lookup(files.select("file_id").distinct(), "file_id")
+
+
+def remove_files(warehouse: Warehouse, files: DataFrame) -> int:
+    """Move the rows of the files from the raw table to the removed rows; return their number.
+
+    They are copied first and deleted second, so a stop in between leaves them in both tables.
+    """
+    raw, removed = warehouse.raw, warehouse.removed_rows
+    raw.recover()
+    chosen = _chosen(files).facing(raw.rows())
     if not chosen.count:
         return 0
-    rows = chosen.keep(source.rows())
-    if target.exists():
-        copied = chosen.keep(target.rows()).select(*_LOAD).distinct()
-        rows = Lookup(copied, *_LOAD).exclude(rows)
-    target.append(rows)
-    return delete_keys(source, chosen)
+    rows = chosen.keep(raw.rows())
+    if removed.exists():
+        rows = Lookup(chosen.keep(removed.rows().select(*_LOAD).distinct()), *_LOAD).exclude(rows)
+    removed.append(rows.withColumn("removed_at", instant()))
+    return delete_keys(raw, chosen)
 
 
-def remove_files(warehouse: Warehouse, files: DataFrame) -> int:
-    """Move the rows of the files from the raw table to the removed rows; return their number."""
-    return _move_files(files, warehouse.raw, warehouse.removed_rows)
+def restore_rows(warehouse: Warehouse, removed: DataFrame) -> None:
+    """Append the files among these removed rows that the raw table lacks, all of them or none.
 
+    A file that was removed several times comes back as it was last. Units that the warehouse has
+    erased are blanked before anything is written.
+    """
+    last_removals = removed.groupBy("file_id").agg(F.max("removed_at").alias("removed_at"))
+    missing = Lookup(of_new_files(warehouse.raw, checkpoint(last_removals)), "file_id", "removed_at")
+    if missing.count:
+        warehouse.raw.append(blank_erased(missing.keep(removed), erased_units(warehouse)))
 
-def restore_files(warehouse: Warehouse, files: DataFrame) -> int:
-    """Move the removed rows of the files back into the raw table; return their number."""
-    return _move_files(files, warehouse.removed_rows, warehouse.raw)
+
+def restore_files(warehouse: Warehouse, files: DataFrame | None = None) -> int:
+    """Move the files, by default all, back from the removed rows; return how many rows left those."""
+    removed = warehouse.removed_rows
+    removed.recover()
+    chosen = _chosen(removed.rows() if files is None else files).facing(removed.rows())
+    restore_rows(warehouse, chosen.keep(removed.rows()))
+    return delete_keys(removed, chosen)
+
+
+def purge_removed(
+    removed: Table, raw: DataFrame, run_date: date, retention: timedelta = RETENTION
+) -> DataFrame:
+    """Delete for good the rows that were removed longer than the retention before the run date.
+
+    Returns:
+        Per file, its ``rows_purged`` and ``rows_kept``, the ``next_expiry`` among the latter, and
+        its ``state``: ``in_raw`` if it was loaded again, else ``recoverable`` or ``gone``.
+    """
+    before = checkpoint(removed.rows().groupBy("file_id").agg(F.count("*").alias("rows_before")))
+    delete_where(removed, F.col("removed_at") < instant(datetime.combine(run_date, time()) - retention))
+    after = removed.rows().groupBy("file_id").agg(
+        F.count("*").alias("rows_kept"), (F.min("removed_at") + retention).alias("next_expiry")
+    )
+    loaded = raw.select("file_id", F.lit(True).alias("in_raw")).distinct()
+    files = before.join(after, "file_id", "left").join(loaded, "file_id", "left")
+    kept = F.zeroifnull("rows_kept")
+    state = F.when(F.col("in_raw"), "in_raw").when(kept > 0, "recoverable").otherwise("gone")
+    return files.select(
+        "file_id",
+        (F.col("rows_before") - kept).alias("rows_purged"),
+        kept.alias("rows_kept"),
+        "next_expiry",
+        state.alias("state"),
+    )
 
 
 def undo_hollow_loads(warehouse: Warehouse) -> int:
@@ -55,7 +108,7 @@ def removal_report(warehouse: Warehouse) -> DataFrame:
     kept_rows = warehouse.raw.rows().withColumn("removed", F.lit(False))
     removed_rows = warehouse.removed_rows.rows().withColumn("removed", F.lit(True))
     return (
-        kept_rows.unionByName(removed_rows)
+        kept_rows.unionByName(removed_rows.drop("removed_at"))
         .groupBy("annee", "mois")
         .agg(
             F.count("*").alias("rows_before"),

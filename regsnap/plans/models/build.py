@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from regsnap import schemas
 from regsnap.functions.dates import utc_now
 from regsnap.functions.keys import is_future
-from regsnap.operators.rules import ERROR, FAIL, PASS, WARN, Result, run_rules
+from regsnap.operators.rules import ERROR, FAIL, PASS, WARN, Result, Rule, row_count, run_rules
 from regsnap.plans.models.fact import build_fact
 from regsnap.plans.models.mart import mart_rows
-from regsnap.plans.models.staging import actives, publish_staging_view, staging
+from regsnap.plans.models.staging import actives, publish_staging_view, raw_beside_staging, staging
 from regsnap.plans.privacy.erasure import erased_fact_model
 from regsnap.plans.quality import suites
 from regsnap.session import side_by_side
 from regsnap.sources.frames import frame_of
-from regsnap.sources.scratch import checkpoint
+from regsnap.sources.tables import Ticket
 from regsnap.sources.warehouse import Warehouse
 
 LAYERS = ("raw", "staging", "actives", "fact", "mart")
@@ -57,14 +57,15 @@ class LayerReport:
         }
 
 
-def _tested(layer: str, rows: DataFrame) -> LayerReport:
-    results = run_rules(rows, suites.RULES[layer])
-    return LayerReport(layer, results[0].rows_tested, results)
+def _on_raw_rows(rule: Rule, layer: str) -> Rule:
+    """A layer's rule as it reads on the result of :func:`raw_beside_staging`."""
+    staged = tuple(f"staged_{name}" for name in rule.columns)
+    return rule if layer == "raw" else replace(rule, columns=staged, where=f"in_{layer}")
 
 
 @dataclass(frozen=True)
 class Build:
-    """One run over the models. Each layer has a method that builds it, tests it and reports.
+    """One run over the models, which builds each layer, tests it and reports.
 
     Every step can be repeated without doubling rows, and the test results are recorded last and
     all at once, so a build that was stopped is simply started again.
@@ -76,6 +77,7 @@ class Build:
         raw_path: The folder that holds exactly these rows. With it, the staging view is published.
         full_refresh: Whether the fact is replaced instead of extended.
         hold_future: Whether rows labelled beyond the run date's month are kept out of the fact.
+        origins: Other warehouses that the raw rows come from, whose erasures hold in the fact too.
     """
 
     warehouse: Warehouse
@@ -84,6 +86,7 @@ class Build:
     raw_path: str | None = None
     full_refresh: bool = False
     hold_future: bool = False
+    origins: Sequence[Warehouse] = ()
 
     @classmethod
     def of(cls, warehouse: Warehouse, run_date: date) -> "Build":
@@ -113,47 +116,47 @@ class Build:
     def store_fact(self) -> None:
         """Create the fact or add its newer months."""
         raw = self.raw_rows.where(~is_future(self.run_date)) if self.hold_future else self.raw_rows
-        model = erased_fact_model(self.warehouse)
+        model = erased_fact_model(self.warehouse, *self.origins)
         build_fact(self.warehouse.fact, raw, model, full_refresh=self.full_refresh)
 
     def store_mart(self) -> None:
-        """Replace the mart. An earlier one stays readable until the new rows are computed."""
-        mart, rows = self.warehouse.mart, mart_rows(actives(staging(self.raw_rows)), self.run_date)
-        mart.replace(checkpoint(rows) if mart.exists() else rows)
+        """Replace the mart."""
+        self.warehouse.mart.replace(mart_rows(actives(staging(self.raw_rows)), self.run_date))
 
-    def _raw(self) -> LayerReport:
-        return _tested("raw", self.raw_rows)
-
-    def _staging(self) -> LayerReport:
-        if self.raw_path:
+    def _unstored(self, layers: Sequence[str]) -> list[LayerReport]:
+        """Count and test the raw rows and the layers that are views of them, in a single scan."""
+        if self.raw_path and "staging" in layers:
             publish_staging_view(self.warehouse.spark, self.raw_path)
-        return _tested("staging", staging(self.raw_rows))
-
-    def _actives(self) -> LayerReport:
-        return LayerReport("actives", actives(staging(self.raw_rows)).count())
+        suite = {layer: [row_count(None, None), *suites.RULES.get(layer, ())] for layer in layers}
+        rules = [_on_raw_rows(rule, layer) for layer in layers for rule in suite[layer]]
+        found, reports = iter(run_rules(raw_beside_staging(self.raw_rows), rules)), []
+        for layer in layers:
+            counted, *results = [replace(next(found), rule=rule) for rule in suite[layer]]
+            reports.append(LayerReport(layer, counted.rows_tested, results))
+        return reports
 
     def _fact(self) -> LayerReport:
         self.store_fact()
-        return _tested("fact", self.warehouse.fact.read())
+        results = run_rules(self.warehouse.fact.rows(), suites.FACT_RULES)
+        return LayerReport("fact", results[0].rows_tested, results)
 
     def _mart(self) -> LayerReport:
         self.store_mart()
         return LayerReport("mart", self.warehouse.mart.read().count())
 
     def _build(self, layers: Sequence[str]) -> list[LayerReport]:
-        steps = {
-            "raw": self._raw,
-            "staging": self._staging,
-            "actives": self._actives,
-            "fact": self._fact,
-            "mart": self._mart,
-        }
-        return side_by_side(self.warehouse.spark, *[steps[layer] for layer in layers])
+        steps = {"fact": self._fact, "mart": self._mart}
+        unstored, *stored = side_by_side(
+            self.warehouse.spark,
+            lambda: self._unstored([layer for layer in layers if layer not in steps]),
+            *[steps[layer] for layer in layers if layer in steps],
+        )
+        return unstored + stored
 
     def _record(self, reports: Sequence[LayerReport]) -> DataFrame:
-        results = {suites.MODEL_NAMES[r.layer]: r.results for r in reports if r.results}
-        if results:
-            suites.record_run(self.warehouse.test_history, results)
+        """Append to the history and then to the log. The history takes one run per logged build."""
         log = self.warehouse.build_log
+        if results := {suites.MODEL_NAMES[r.layer]: r.results for r in reports if r.results}:
+            suites.record_run(self.warehouse.test_history, results, Ticket("build", log.batches()))
         entries = frame_of(log.spark, [report.log_entry() for report in reports], schemas.BUILD_LOG)
         return log.rows(log.append(entries))

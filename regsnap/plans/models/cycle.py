@@ -1,4 +1,4 @@
-"""The monthly cycle: from delivered files to the rebuilt mart."""
+"""From delivered files to the stored models: by whole new months, or by merging every key."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -9,45 +9,82 @@ from pyspark.sql import functions as F
 
 from regsnap.functions.keys import month_label
 from regsnap.functions.predicates import is_valid
-from regsnap.plans.ingestion.loading import conform_deliveries, load_deliveries
+from regsnap.operators.conform import accepted
+from regsnap.operators.merge import MergeRules, keep_latest, overwrite_keys, with_merge_actions
+from regsnap.plans.ingestion.loading import conform_deliveries, of_new_files, store_deliveries
 from regsnap.plans.models.build import Build
-from regsnap.plans.models.fact import no_fact_rows
+from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, no_fact_rows
 from regsnap.plans.models.mart import by_month
+from regsnap.plans.privacy.erasure import erased_fact_model
 from regsnap.session import side_by_side
-from regsnap.sources.scratch import checkpoint
+from regsnap.sources.tables import Ticket
 from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 
+# Of the delivered rows of one key, that from the last file and the last place in it counts.
+_DELIVERY_RULES = MergeRules([FACT_KEY], ("file_id", "row_no", "delivery"), stamps=[LOAD_TIME])
+
+_MERGER = "merge_deliveries"
+
 
 def _fact_rows_per_month(warehouse: Warehouse, name: str) -> DataFrame:
     rows = warehouse.fact.read() if warehouse.fact.exists() else no_fact_rows(warehouse.spark)
     return rows.groupBy(MONTH_LABEL).agg(F.count("*").alias(name))
 
 
+def _by_label(*counts: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, MONTH_LABEL, "full"), counts).fillna(0)
+
+
 def load_cycle(
     warehouse: Warehouse, deliveries: Mapping[str, DataFrame], run_date: date
 ) -> DataFrame:
     """Load the deliveries, add the new months to the fact and replace the mart.
 
-    Each step finds out from the stored tables what is left to do, so a cycle that was stopped is
-    resumed by running it again. Late rows reach the mart but not the fact.
+    A cycle begins by storing what it has found, and each step finds out from the stored tables what
+    is left to do. A run without new files therefore finishes the last cycle and reports on that.
+    Late rows reach the mart but not the fact.
 
     Returns:
         Per month, the valid rows delivered, the fact's rows before and after, and the mart's.
     """
-    delivered, counts_before = side_by_side(
-        warehouse.spark,
-        lambda: load_deliveries(warehouse, conform_deliveries(deliveries)),
-        lambda: checkpoint(_fact_rows_per_month(warehouse, "fact_rows_before")),
-    )
+    month, rows = month_label().alias(MONTH_LABEL), F.count("*")
+    new_rows = of_new_files(warehouse.raw, conform_deliveries(deliveries))
+    if not warehouse.cycle_start.exists() or not accepted(new_rows).isEmpty():
+        valid = accepted(new_rows).where(is_valid())
+        delivered = valid.groupBy(month).agg(rows.alias("rows_delivered"))
+        stored = _fact_rows_per_month(warehouse, "fact_rows_before")
+        warehouse.cycle_start.replace(_by_label(delivered, stored))
+    store_deliveries(warehouse, new_rows)
     build = Build(warehouse, warehouse.raw.rows_by_month(), run_date)
     side_by_side(warehouse.spark, build.store_fact, build.store_mart)
 
-    month, rows = month_label().alias(MONTH_LABEL), F.count("*")
     mart_counts = rows.alias("mart_rows"), F.sum("nb_etablissements").alias("mart_establishments")
-    counts = [
-        delivered.where(is_valid()).groupBy(month).agg(rows.alias("rows_delivered")),
-        counts_before,
+    return _by_label(
+        warehouse.cycle_start.rows(),
         _fact_rows_per_month(warehouse, "fact_rows_after"),
-        by_month(warehouse.mart.read()).groupBy(month).agg(*mart_counts),
-    ]
-    return reduce(lambda left, right: left.join(right, MONTH_LABEL, "full"), counts).fillna(0)
+        by_month(warehouse.mart.rows()).groupBy(month).agg(*mart_counts),
+    )
+
+
+def _merge_last_load(warehouse: Warehouse) -> None:
+    """Merge the stored corrections if their files are in the raw table and the fact lacks them."""
+    ticket = warehouse.raw.last_ticket(_MERGER)
+    if ticket and not warehouse.fact.has_taken(ticket):
+        overwrite_keys(warehouse.fact, warehouse.corrections.rows(), FACT_KEY, ticket)
+
+
+def merge_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> None:
+    """Load the deliveries and merge their valid rows into the stored fact, whatever their month.
+
+    The rows that win their key are stored as the warehouse's ``corrections`` before the load, so a
+    run that was stopped between loading and merging is finished by the next.
+    """
+    _merge_last_load(warehouse)
+    new_rows = of_new_files(warehouse.raw, conform_deliveries(deliveries))
+    if not warehouse.corrections.exists() or not accepted(new_rows).isEmpty():
+        origin = _DELIVERY_RULES.recency
+        rows = erased_fact_model(warehouse)(accepted(new_rows), carry=origin)
+        winners = keep_latest(rows, _DELIVERY_RULES).drop(*origin)
+        warehouse.corrections.replace(with_merge_actions(warehouse.fact, winners, FACT_KEY))
+    store_deliveries(warehouse, new_rows, ticket=Ticket(_MERGER, warehouse.raw.batches()))
+    _merge_last_load(warehouse)

@@ -1,7 +1,7 @@
 """The establishment fact: every staging row under a month label and a stable key.
 
-The table is partitioned by the label. Because the key contains the label, a key never moves
-between partitions, and every kind of maintenance below touches only the months that it concerns.
+The table is stored by label and shard. Because the key contains the label, a key never moves
+between months, and every kind of maintenance below touches only the months that it concerns.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -20,12 +20,12 @@ from regsnap.operators.lookup import Lookup
 from regsnap.operators.merge import MergeRules, merge
 from regsnap.plans.models.staging import staging
 from regsnap.sources.frames import frame_of
-from regsnap.sources.splits import spread_by_month
 from regsnap.sources.tables import AppendTable, Table
 from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 from regsnap.vocabulary import ACTIVE, PUBLIC
 
-Model = Callable[[DataFrame], DataFrame]
+# Turns raw rows into fact rows. One that serves a merge takes the options of ``fact_rows``.
+Model = Callable[..., DataFrame]
 
 FACT_KEY = "etablissement_sk"
 LOAD_TIME = "dbt_loaded_at"
@@ -92,7 +92,7 @@ def load_months(
     fact: Table, raw: DataFrame, partitions: Collection[str], model: Model = fact_rows
 ) -> None:
     """Give the fact the model's columns, and write the partitions whole from the raw rows."""
-    rows = model(spread_by_month(raw.where(in_months([label_of(name) for name in partitions]))))
+    rows = model(raw.where(in_months([label_of(name) for name in partitions])))
     sync_columns(fact, rows.schema)
     if partitions:
         fact.load_partitions(rows, partitions)
@@ -119,7 +119,7 @@ def build_fact(
         fill_empty: Whether a fact without rows, which has no newest month, takes all rows or none.
     """
     if full_refresh or not fact.exists():
-        fact.replace(model(spread_by_month(raw)))
+        fact.replace(model(raw))
     else:
         load_months(fact, raw, due_partitions(fact, _labelled(raw), fill_empty=fill_empty), model)
 
@@ -134,12 +134,14 @@ def reload_late_months(
     return [label_of(name) for name in stale]
 
 
-def merge_corrections(fact: Table, raw: DataFrame, *, only_newer: bool = False) -> DataFrame:
+def merge_corrections(
+    fact: Table, raw: DataFrame, model: Model = fact_rows, *, only_newer: bool = False
+) -> DataFrame:
     """Merge raw rows of any month into a fact of one row per key; return each key's action.
 
     With ``only_newer``, a stored row gives way only to one that was loaded after it.
     """
-    rows = fact_rows(spread_by_month(raw), carry=PROVENANCE)
+    rows = model(raw, carry=PROVENANCE)
     return merge(fact, rows, replace(CORRECTION_RULES, only_newer=only_newer))
 
 

@@ -1,7 +1,7 @@
 """Model builds on a data folder.
 
-The jobs with a ``cutoff`` replay the load history as an earlier and a later run, and therefore
-always start from an empty warehouse.
+The jobs with a ``cutoff`` maintain the fact that the warehouse at ``root`` holds. If there is none,
+they replay the load history: they first build it from the rows loaded before the cutoff.
 """
 
 from collections.abc import Collection
@@ -11,19 +11,53 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regsnap.operators.lookup import Lookup
 from regsnap.operators.pii import tag_personal
 from regsnap.operators.reshape import union_all
+from regsnap.operators.rules import run_rules
 from regsnap.plans.models import fact, staging, staleness
 from regsnap.plans.models.build import LAYERS, Build
-from regsnap.plans.models.cycle import load_cycle
-from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, build_fact, fact_rows, loaded_before
+from regsnap.plans.models.cycle import load_cycle, merge_deliveries
+from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, Model, build_fact, loaded_before
+from regsnap.plans.privacy.erasure import erased_fact_model
+from regsnap.plans.quality import suites
 from regsnap.plans.quality.offenders import screen_rows
 from regsnap.session import side_by_side
 from regsnap.settings import REPLAY_CUTOFF, RUN_DATE
 from regsnap.sources.dataset import read_deliveries, read_raw, table_path
 from regsnap.sources.scratch import checkpoint
-from regsnap.sources.splits import spread
-from regsnap.sources.warehouse import MONTH_LABEL, RAW_TABLE, Warehouse
+from regsnap.sources.tables import Table
+from regsnap.sources.warehouse import FACT_TABLE, MONTH_LABEL, RAW_TABLE, Warehouse
+
+
+def _model(warehouse: Warehouse, data_dir: str) -> Model:
+    """The fact model, without what the warehouse or a warehouse that is read from has erased."""
+    return erased_fact_model(warehouse, Warehouse(warehouse.spark, data_dir))
+
+
+def _earlier_fact(
+    spark: SparkSession, data_dir: str, cutoff: datetime, root: str | None
+) -> tuple[Table, DataFrame, Model]:
+    """The stored fact, if need be built as of the cutoff, with the raw rows and the model."""
+    raw, warehouse = read_raw(spark, data_dir), Warehouse(spark, root)
+    model = _model(warehouse, data_dir)
+    warehouse.fact.start_with(model(raw.where(loaded_before(cutoff))))
+    return warehouse.fact, raw, model
+
+
+def _raw_fact_and_deliveries(
+    spark: SparkSession, data_dir: str, root: str | None
+) -> tuple[Warehouse, dict[str, DataFrame]]:
+    """The warehouse, with a raw table and a fact from the data folder if it lacks them."""
+    raw, warehouse = read_raw(spark, data_dir), Warehouse(spark, root)
+    stored = warehouse.raw.rows() if warehouse.raw.exists() else raw
+    deliveries, _, _ = side_by_side(
+        spark,
+        partial(read_deliveries, spark, data_dir),
+        partial(warehouse.raw.start_with, raw),
+        partial(warehouse.fact.start_with, _model(warehouse, data_dir)(stored)),
+    )
+    return warehouse, deliveries
 
 
 def staging_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +68,9 @@ def staging_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the raw rows that staging drops and list them with their reasons."""
-    dropped = staging.dropped_rows(read_raw(spark, data_dir))
-    stored = Warehouse(spark, root).store("staging_rejects", dropped)
-    return stored.select(
+    quarantine = Warehouse(spark, root).dropped_rows
+    quarantine.replace(staging.dropped_rows(read_raw(spark, data_dir)))
+    return quarantine.rows().select(
         "siren", "siret", "annee", "mois", "file_id", "bad_siret", "bad_year", "bad_month", "reason"
     )
 
@@ -57,32 +91,33 @@ def commune_mart(
 
 def fact_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the fact from scratch and return its rows without their load time."""
-    table = Warehouse(spark, root).fact
-    build_fact(table, read_raw(spark, data_dir), full_refresh=True)
-    return table.read().drop(LOAD_TIME)
+    warehouse, raw = Warehouse(spark, root), read_raw(spark, data_dir)
+    build_fact(warehouse.fact, raw, _model(warehouse, data_dir), full_refresh=True)
+    return warehouse.fact.rows().drop(LOAD_TIME)
 
 
 def fact_incremental_run(
-    spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF, root: str | None = None
 ) -> DataFrame:
-    """Build the fact as of the cutoff, then incrementally; tell which run added each row."""
-    raw, table = read_raw(spark, data_dir), Warehouse(spark).fact
-    first_run = datetime.now(UTC)
-    build_fact(table, raw.where(loaded_before(cutoff)), partial(fact_rows, load_time=first_run))
-    build_fact(table, raw)
-    run_no = F.when(F.col(LOAD_TIME) == first_run, 1).otherwise(2).alias("run_no")
+    """Add the newer months to the fact; tell the rows of this run, 2, from the earlier ones."""
+    table, raw, model = _earlier_fact(spark, data_dir, cutoff, root)
+    this_run = datetime.now(UTC)
+    build_fact(table, raw, partial(model, load_time=this_run))
+    run_no = F.when(F.col(LOAD_TIME) == this_run, 2).otherwise(1).alias("run_no")
     return table.read().select(
         FACT_KEY, MONTH_LABEL, "siret", "siren", "nic", "etat_etablissement", "est_actif", run_no
     )
 
 
 def fact_merge_corrections(
-    spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF, root: str | None = None
 ) -> DataFrame:
-    """Merge the rows loaded from the cutoff on into the earlier fact; give each key's action."""
-    raw, table = read_raw(spark, data_dir), Warehouse(spark).current_fact
-    fact.merge_corrections(table, raw.where(loaded_before(cutoff)))
-    actions = fact.merge_corrections(table, raw.where(~loaded_before(cutoff)))
+    """Merge the rows loaded from the cutoff on into the current fact; give each key's action."""
+    raw, warehouse = read_raw(spark, data_dir), Warehouse(spark, root)
+    table, model = warehouse.current_fact, _model(warehouse, data_dir)
+    if not table.exists():
+        fact.merge_corrections(table, raw.where(loaded_before(cutoff)), model)
+    actions = fact.merge_corrections(table, raw.where(~loaded_before(cutoff)), model)
     stored = table.read().select(
         FACT_KEY, MONTH_LABEL, "siret", "etat_etablissement", "code_naf_etab", "file_id"
     )
@@ -90,30 +125,32 @@ def fact_merge_corrections(
 
 
 def fact_month_reload(
-    spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF, root: str | None = None
 ) -> DataFrame:
-    """Build the fact as of the cutoff, reload the months that grew since, and compare them."""
-    raw, table = read_raw(spark, data_dir), Warehouse(spark).fact
-    build_fact(table, raw.where(loaded_before(cutoff)))
+    """Reload the fact months that have grown since the cutoff, and compare them."""
+    table, raw, model = _earlier_fact(spark, data_dir, cutoff, root)
     before = checkpoint(table.read().groupBy(MONTH_LABEL).agg(F.count("*").alias("rows_before")))
-    reloaded = F.col(MONTH_LABEL).isin(fact.reload_late_months(table, raw, cutoff))
+    reloaded = F.col(MONTH_LABEL).isin(fact.reload_late_months(table, raw, cutoff, model))
     counts = F.count("*").alias("rows_after"), F.count_distinct("siret").alias("sirets_after")
     after = table.read().groupBy(MONTH_LABEL).agg(*counts)
     return before.join(after, MONTH_LABEL).withColumn("reloaded", reloaded)
 
 
 def fact_staleness(
-    spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: datetime = REPLAY_CUTOFF, root: str | None = None
 ) -> DataFrame:
-    """Build the fact as of the cutoff and show in which months a full refresh would now differ."""
-    raw, table = read_raw(spark, data_dir), Warehouse(spark).fact
-    build_fact(table, raw.where(loaded_before(cutoff)))
-    return staleness.month_states(table, raw)
+    """Show in which months a full refresh would differ from the stored fact.
+
+    Without a ``root``, a warehouse that serves as the data folder has its own fact compared.
+    """
+    if not root and Warehouse(spark, data_dir).fact.exists():
+        root = data_dir
+    return staleness.month_states(*_earlier_fact(spark, data_dir, cutoff, root))
 
 
 def fact_late_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the rows that incremental runs never load to a side table and list them."""
-    late = fact.late_rows(spread(read_raw(spark, data_dir)))
+    late = fact.late_rows(read_raw(spark, data_dir))
     stored = Warehouse(spark, root).store("late_rows", late)
     return stored.select("siret", MONTH_LABEL, *fact.PROVENANCE, "high_water", "month_in_fact")
 
@@ -128,7 +165,8 @@ def nightly_build_and_test(
 ) -> DataFrame:
     """Build the models, run their tests, and count rows and test outcomes per layer."""
     raw, raw_path = read_raw(spark, data_dir), table_path(spark, data_dir, RAW_TABLE)
-    build = Build(Warehouse(spark, root), raw, run_date, raw_path, full_refresh)
+    origin = Warehouse(spark, data_dir)
+    build = Build(Warehouse(spark, root), raw, run_date, raw_path, full_refresh, origins=[origin])
     return build.run(layers).drop("status", "built_at")
 
 
@@ -141,7 +179,7 @@ def gated_build(
     def build(name: str, *, screen: bool) -> DataFrame:
         warehouse = Warehouse(spark, f"{parent.root}/{name}")
         rows = screen_rows(raw, warehouse.table("quarantined_rows")) if screen else raw
-        log = Build(warehouse, rows, run_date).run_gated()
+        log = Build(warehouse, rows, run_date, origins=[Warehouse(spark, data_dir)]).run_gated()
         stage = F.col("layer").alias("stage")
         return log.select(F.lit(name).alias("build"), stage, "status", "row_count")
 
@@ -153,11 +191,18 @@ def monthly_load_cycle(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, root: str | None = None
 ) -> DataFrame:
     """Take the deliveries through raw, fact and mart, and count per month what reached each."""
-    raw, warehouse = read_raw(spark, data_dir), Warehouse(spark, root)
-    deliveries, _, _ = side_by_side(
-        spark,
-        partial(read_deliveries, spark, data_dir),
-        partial(warehouse.raw.start_with, raw),
-        partial(build_fact, warehouse.fact, raw),
-    )
-    return load_cycle(warehouse, deliveries, run_date)
+    return load_cycle(*_raw_fact_and_deliveries(spark, data_dir, root), run_date)
+
+
+def deliveries_merge_cycle(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Merge the deliveries into the stored fact, test it, and tell what became of each row."""
+    warehouse, deliveries = _raw_fact_and_deliveries(spark, data_dir, root)
+    merge_deliveries(warehouse, deliveries)
+    stored = warehouse.fact.rows()
+    suites.record_run(warehouse.test_history, {FACT_TABLE: run_rules(stored, suites.FACT_RULES)})
+    actions = Lookup(warehouse.corrections.rows().select(FACT_KEY, "merge_action"), FACT_KEY)
+    shown = ("siret", "etat_etablissement", "code_naf_etab", "tranche_effectif")
+    merged = actions.join(stored.select(FACT_KEY, MONTH_LABEL, *shown), "left")
+    return merged.fillna({"merge_action": "kept"})

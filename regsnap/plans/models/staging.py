@@ -80,6 +80,17 @@ def staging(raw: DataFrame, *, carry: Sequence[str] = (), repair_dates: bool = F
     return raw.where(is_valid()).select(*columns.values(), *carry)
 
 
+def raw_beside_staging(raw: DataFrame) -> DataFrame:
+    """All raw rows with their staging columns as ``staged_<name>``, to check the layers in one scan.
+
+    ``in_staging`` and ``in_actives`` tell which layers keep a row.
+    """
+    staged = raw.withColumns({f"staged_{name}": F.expr(sql) for name, sql in _COLUMNS.items()})
+    state, diffusion = F.col("staged_etat_etablissement"), F.col("staged_statut_diffusion")
+    is_active = is_valid() & is_active_and_public(state, diffusion)
+    return staged.withColumns({"in_staging": is_valid(), "in_actives": is_active})
+
+
 def publish_staging_view(
     spark: SparkSession, raw_path: str, name: str = STAGING_VIEW, *, temporary: bool = True
 ) -> DataFrame:

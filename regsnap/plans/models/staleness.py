@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.functions.keys import content_digest, fingerprint
-from regsnap.operators.incremental import high_water_mark, label_of
+from regsnap.operators.incremental import high_water_mark
 from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, Model, fact_rows, load_months
+from regsnap.sources.scratch import checkpoint
 from regsnap.sources.tables import Table
 from regsnap.sources.warehouse import MONTH_LABEL
+from regsnap.vocabulary import ERASED
 
 _STALE = "stale"
+_ORPHANED = "orphaned"
 _MISSED = "missed"
 
 
@@ -32,7 +35,7 @@ def month_states(fact: Table, raw: DataFrame, model: Model = fact_rows) -> DataF
     overtaken = F.col(MONTH_LABEL) <= high_water_mark(fact)
     state = (
         F.when(F.isnull("stored"), F.when(overtaken, _MISSED).otherwise("pending"))
-        .when(F.isnull("model"), "orphaned")
+        .when(F.isnull("model"), _ORPHANED)
         .when(F.col("stored") == F.col("model"), "current")
         .otherwise(_STALE)
     )
@@ -40,12 +43,29 @@ def month_states(fact: Table, raw: DataFrame, model: Model = fact_rows) -> DataF
     return both.select(MONTH_LABEL, "stored_rows", "model_rows", state.alias("state")).fillna(0)
 
 
-def repair_months(fact: Table, raw: DataFrame, model: Model = fact_rows) -> list[str]:
-    """Load the stale and the missed months afresh and return their labels.
+def repair_months(fact: Table, raw: DataFrame, model: Model = fact_rows) -> DataFrame:
+    """Make the stale, missed and orphaned months what a full refresh would make them.
 
-    Orphaned months stay until the next full refresh.
+    Returns:
+        The :func:`month_states` that were found, with whether each month was ``reloaded``.
     """
-    behind = month_states(fact, raw, model).where(F.col("state").isin(_STALE, _MISSED))
-    partitions = sorted(fact.rows_per_partition(behind))
+    behind = F.col("state").isin(_STALE, _MISSED, _ORPHANED)
+    states = checkpoint(month_states(fact, raw, model).withColumn("reloaded", behind))
+    partitions = {*fact.rows_per_partition(states.where("reloaded")), *fact.unfinished()}
     load_months(fact, raw, partitions, model)
-    return [label_of(name) for name in partitions]
+    return states
+
+
+def repair_report(fact: Table, raw: DataFrame, model: Model = fact_rows) -> DataFrame:
+    """Run :func:`repair_months` and show each month's state and rows, and what it holds now.
+
+    An orphaned month is reported as stale, with no rows left.
+    """
+    found = repair_months(fact, raw, model).replace(_ORPHANED, _STALE, "state")
+    after = fact.rows().groupBy(MONTH_LABEL).agg(
+        F.count("*").alias("rows_after"),
+        F.count_if(F.col("denomination") == ERASED).alias("erased_after"),
+        F.count_distinct("siret").alias("sirets_after"),
+    )
+    before = found.select(MONTH_LABEL, "state", F.col("stored_rows").alias("rows_before"))
+    return before.join(after, MONTH_LABEL, "left").fillna(0)

@@ -1,12 +1,21 @@
 """Monitoring jobs on a data folder."""
 
-from datetime import date
+from datetime import date, timedelta
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from regsnap.plans.ingestion.loading import conform_deliveries, load_deliveries
 from regsnap.plans.monitoring import freshness, trends, volume
 from regsnap.settings import RUN_DATE
-from regsnap.sources.dataset import read_raw, read_table, table_path
+from regsnap.sources.dataset import (
+    read_deliveries,
+    read_raw,
+    read_table,
+    table_path,
+    warehouse_with_raw,
+)
 from regsnap.sources.warehouse import Warehouse
 
 _CHECKS = "monitoring_volume"
@@ -26,6 +35,28 @@ def volume_last_7_days(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return volume.publish_recent_checks(spark, table_path(spark, data_dir, _CHECKS), run_date)
 
 
+def monitoring_daily_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    root: str | None = None,
+    view: str | None = None,
+) -> DataFrame:
+    """Check the raw table, load the deliveries, check it the next day, and read the lasting view.
+
+    The view is read as another session sees it. By default it is named after the warehouse, so that
+    the views of several warehouses can share a catalog.
+    """
+    warehouse = warehouse_with_raw(spark, data_dir, root)
+    view = view or f"default.{volume.RECENT_VIEW}_{crc32(warehouse.root.encode()):08x}"
+    warehouse.volume_checks.start_with(read_table(spark, data_dir, _CHECKS))
+    volume.set_up_monitoring(warehouse, view)
+    volume.daily_check(warehouse, run_date)
+    load_deliveries(warehouse, conform_deliveries(read_deliveries(spark, data_dir)))
+    volume.daily_check(warehouse, run_date + timedelta(days=1))
+    return spark.newSession().table(view).drop("checked_at").orderBy(F.desc("check_date"))
+
+
 def volume_history_backfill(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

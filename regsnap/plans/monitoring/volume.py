@@ -9,9 +9,10 @@ from regsnap import schemas
 from regsnap.functions.dates import instant
 from regsnap.functions.numbers import percent
 from regsnap.sources.files import folder_sql
+from regsnap.sources.frames import frame_of
 from regsnap.sources.scratch import checkpoint
-from regsnap.sources.tables import AppendTable
-from regsnap.sources.warehouse import RAW_TABLE
+from regsnap.sources.tables import AppendTable, Ticket
+from regsnap.sources.warehouse import RAW_TABLE, Warehouse
 from regsnap.vocabulary import ACTIVE, CLOSED, RESTRICTED, WITHHELD
 
 # When the daily check is scheduled.
@@ -48,7 +49,11 @@ def volume_measures() -> list[Column]:
 
 
 def log_volume(
-    log: AppendTable, raw: DataFrame, check_date: date, table_name: str = RAW_TABLE
+    log: AppendTable,
+    raw: DataFrame,
+    check_date: date,
+    table_name: str = RAW_TABLE,
+    ticket: Ticket | None = None,
 ) -> DataFrame:
     """Check the rows, append the result to the log and return it. Earlier checks all stay."""
     check = raw.agg(*volume_counts()).select(
@@ -57,32 +62,65 @@ def log_volume(
         *volume_measures(),
         instant().alias("checked_at"),
     )
-    return log.rows(log.append(check))
+    return log.rows(log.append(check, ticket))
 
 
-def _is_recent_sql(run_date: date | None) -> str:
-    today = f"DATE '{run_date.isoformat()}'" if run_date else "current_date()"
-    return f"check_date >= date_sub({today}, {RECENT_DAYS})"
+def _day_sql(day: date | None) -> str:
+    return f"DATE '{day.isoformat()}'" if day else "current_date()"
+
+
+def _is_recent_sql(run_date_sql: str) -> str:
+    return f"check_date >= date_sub({run_date_sql}, {RECENT_DAYS})"
+
+
+def _recent_checks_sql(log_path: str, run_date_sql: str) -> str:
+    return (
+        f"SELECT {', '.join(schemas.MONITORING_VOLUME.names)} FROM {folder_sql(log_path)} "
+        f"WHERE {_is_recent_sql(run_date_sql)} ORDER BY check_date DESC"
+    )
 
 
 def recent_checks(checks: DataFrame, run_date: date | None = None) -> DataFrame:
     """The checks from seven days before the run date, by default today, on; newest first."""
-    return checks.where(_is_recent_sql(run_date)).orderBy(F.desc("check_date"))
+    return checks.where(_is_recent_sql(_day_sql(run_date))).orderBy(F.desc("check_date"))
 
 
 def publish_recent_checks(
     spark: SparkSession, log_path: str, run_date: date | None = None, name: str = RECENT_VIEW
 ) -> DataFrame:
-    """Publish :func:`recent_checks` as a view that follows the log's folder; return its rows."""
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {name} AS "
-        f"SELECT {', '.join(schemas.MONITORING_VOLUME.names)} "
-        f"FROM {folder_sql(log_path)} "
-        f"WHERE {_is_recent_sql(run_date)} ORDER BY check_date DESC"
-    )
+    """Publish :func:`recent_checks` to the session as a view of the log's folder; return its rows."""
+    query = _recent_checks_sql(log_path, _day_sql(run_date))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
     return spark.table(name)
 
 
+def set_run_date(warehouse: Warehouse, run_date: date | None = None) -> None:
+    """Have the lasting view count its days from this date or, without one, from each today."""
+    warehouse.run_date.replace(frame_of(warehouse.spark, [{"run_date": run_date}], schemas.RUN_DATE))
+
+
+def set_up_monitoring(warehouse: Warehouse, view: str = RECENT_VIEW) -> None:
+    """Create the volume log if it is absent, and keep a view of its recent checks in the catalog.
+
+    A catalog view can take no parameter, so this one looks up what :func:`set_run_date` has stored.
+    """
+    spark, log = warehouse.spark, warehouse.volume_checks
+    log.start_with(frame_of(spark, [], schemas.MONITORING_VOLUME))
+    if not warehouse.run_date.exists():
+        set_run_date(warehouse)
+    stored = f"(SELECT max(run_date) FROM {folder_sql(warehouse.run_date.path)})"
+    query = _recent_checks_sql(log.path, f"coalesce({stored}, current_date())")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+
+def daily_check(warehouse: Warehouse, run_date: date) -> None:
+    """Log the raw table's volume unless that day's run has done so, and move the view to the day."""
+    log, ticket = warehouse.volume_checks, Ticket("daily_check", run_date.toordinal())
+    if not log.has_taken(ticket):
+        log_volume(log, warehouse.raw.rows(), run_date, ticket=ticket)
+    set_run_date(warehouse, run_date)
+
+
 def _first_check_after(loaded_at: str) -> Column:
     """The day of the first scheduled check at or after a UTC instant."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(CHECK_ZONE), loaded_at)

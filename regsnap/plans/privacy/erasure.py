@@ -1,15 +1,18 @@
 """Erasing legal units on request, with one audit entry per request.
 
-Serving a set of requests takes three writes, in this order:
+Serving a set of requests takes three steps, in this order:
 
 1. the audit entries, row counts included, go to ``served_requests``;
-2. the raw table is rewritten, in one pass for all requests;
+2. the raw table is rewritten, in one pass for all requests, and so is every table that has copied
+   values from it;
 3. the entries go to the audit log.
 
 Steps 2 and 3 follow from what step 1 stored and can be repeated, so the next call finishes them
-after a stop, with the counts that were taken before anything was erased.
+after a stop, with the counts that were taken before anything was erased. The warehouse remembers
+the erased units, and later loads, restores and rebuilds blank them before they write.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -22,11 +25,13 @@ from regsnap.functions.dates import instant, utc_now
 from regsnap.functions.predicates import any_of, holds
 from regsnap.operators.lookup import Lookup
 from regsnap.operators.ordering import number_rows
+from regsnap.operators.reshape import union_all
 from regsnap.operators.update import assign_where, update_where
 from regsnap.plans.models.fact import Model, daily_fact, fact_rows
 from regsnap.sources.frames import frame_of
-from regsnap.sources.tables import Table, Ticket
-from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
+from regsnap.sources.scratch import checkpoint
+from regsnap.sources.tables import RecoverableTable, Table, Ticket
+from regsnap.sources.warehouse import MONTH_LABEL, RAW_EXTRACTS, Warehouse
 from regsnap.vocabulary import (
     ERASED,
     ERASURE_ACTION,
@@ -42,6 +47,10 @@ _COMMENT_UNCHANGED = "SIREN introuvable ou deja anonymise"
 _MESSAGE_CHANGED = "SIREN %s anonymise (%d ligne(s))"
 _MESSAGE_UNCHANGED = "SIREN %s introuvable ou deja anonymise"
 
+_REQUEST_ORDER = ("requested_at", "request_id")
+
+_JSON_VALUE = r'(?:"(?:[^"\\]++|\\.)*+"|[^,}]*+)'
+
 
 @dataclass(frozen=True)
 class ErasurePolicy:
@@ -78,26 +87,36 @@ def requested_units(requests: DataFrame) -> Lookup:
     return Lookup(requests.select("siren").dropna().distinct(), "siren")
 
 
+def first_requests(requests: DataFrame) -> Lookup:
+    """Each requested siren with the ``request_id`` of the first request for it."""
+    first_request = F.min(F.struct(*_REQUEST_ORDER))["request_id"].alias("request_id")
+    return Lookup(requests.dropna(subset="siren").groupBy("siren").agg(first_request), "siren")
+
+
+def rows_to_erase(
+    firsts: Lookup, raw: DataFrame, policy: ErasurePolicy = RAW_POLICY, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``count`` of the rows that each of the :func:`first_requests` would change, by group."""
+    erasable = firsts.join(raw.where(policy.applies()).select("siren", *by))
+    return erasable.groupBy("request_id", *by).count()
+
+
 def audit_entries(
     requests: DataFrame,
-    raw: DataFrame,
+    changes: DataFrame,
     audit_log: DataFrame,
     *,
-    policy: ErasurePolicy = RAW_POLICY,
     operator: str | None = None,
     now: datetime | None = None,
 ) -> DataFrame:
     """The audit entry, ``request_id`` and ``message`` of each erasure request.
 
     They read as if the requests were served one by one in the order they were made: the first
-    request for a unit changes its rows and later ones find nothing left. Log ids continue those
-    of ``audit_log``.
+    request for a unit changes its :func:`rows_to_erase` and later ones find nothing left. Log ids
+    continue those of ``audit_log``.
     """
-    order = ("requested_at", "request_id")
-    first_request = F.min(F.struct(*order))["request_id"].alias("request_id")
-    units = Lookup(requests.dropna(subset="siren").groupBy("siren").agg(first_request), "siren")
-    changes = units.join(raw.where(policy.applies()).select("siren")).groupBy("request_id").count()
-    counted = requests.join(changes, "request_id", "left").fillna({"count": 0})
+    totals = changes.groupBy("request_id").agg(F.sum("count").alias("count"))
+    counted = requests.join(totals, "request_id", "left").fillna({"count": 0})
     last_id = audit_log.agg(F.max("log_id")).first()[0] or 0
 
     changed = F.col("count") > 0
@@ -105,7 +124,7 @@ def audit_entries(
     message = F.when(changed, F.format_string(_MESSAGE_CHANGED, "siren", "count")).when(
         F.col("siren").isNotNull(), F.format_string(_MESSAGE_UNCHANGED, "siren")
     )
-    return number_rows(counted, order, "log_id", start=last_id + 1).select(
+    return number_rows(counted, _REQUEST_ORDER, "log_id", start=last_id + 1).select(
         "request_id",
         "log_id",
         F.lit(ERASURE_ACTION).alias("action"),
@@ -121,17 +140,17 @@ def audit_entries(
     )
 
 
-def _finish_last_batch(warehouse: Warehouse, policy: ErasurePolicy) -> None:
-    """Erase and log the last batch of served requests, unless the audit log has it already."""
-    served = warehouse.served_requests
-    ticket = Ticket("served_requests", served.batches() - 1)
-    if not served.exists() or warehouse.audit_log.batch_of(ticket) is not None:
-        return
-    entries = served.rows(ticket.sequence)
-    effective = entries.where(F.col("nb_lignes_modifiees") > 0)
-    units = Lookup(effective.select(F.col("siren_concerne").alias("siren")), "siren")
-    update_where(warehouse.raw, policy.applies(), policy.values(), among=units)
-    warehouse.audit_log.append(entries, ticket)
+def _carry_out(
+    warehouse: Warehouse,
+    ticket: Ticket,
+    units: Lookup,
+    policy: ErasurePolicy,
+    touched: Mapping[str, int] | None = None,
+) -> None:
+    """Erase the units of a batch of served requests everywhere, and log the batch."""
+    update_where(warehouse.raw, policy.applies(), policy.values(), units, touched)
+    erase_in_copies(warehouse, units, policy)
+    warehouse.audit_log.append(warehouse.served_requests.rows(ticket.sequence), ticket)
 
 
 def serve_erasures(
@@ -142,16 +161,21 @@ def serve_erasures(
     operator: str | None = None,
 ) -> DataFrame:
     """Serve the erasure requests that were not served before, and return their audit entries."""
-    _finish_last_batch(warehouse, policy)
-    served = warehouse.served_requests
-    batch = served.batches()
+    served, raw = warehouse.served_requests, warehouse.raw
+    last, this = (Ticket("served_requests", served.batches() + step) for step in (-1, 0))
+    if served.exists() and not warehouse.audit_log.has_taken(last):
+        _carry_out(warehouse, last, logged_units(served.rows(last.sequence)), policy)
+
     waiting = erasure_requests(requests).dropDuplicates(["request_id"])
-    waiting = waiting.join(served.rows(), "request_id", "left_anti")
+    waiting = checkpoint(waiting.join(served.rows(), "request_id", "left_anti"))
     if not served.exists() or not waiting.isEmpty():
-        raw, log = warehouse.raw.rows(), warehouse.audit_log.rows()
-        served.append(audit_entries(waiting, raw, log, policy=policy, operator=operator))
-        _finish_last_batch(warehouse, policy)
-    return served.rows(batch)
+        raw.recover()
+        units = first_requests(waiting).facing(raw.read())
+        changes = checkpoint(rows_to_erase(units, raw.read(), policy, raw.partition_by))
+        served.append(audit_entries(waiting, changes, warehouse.audit_log.rows(), operator=operator))
+        touched = dict(changes.groupBy(raw.partition_of_row()).sum("count").collect())
+        _carry_out(warehouse, this, units, policy, touched)
+    return served.rows(this.sequence)
 
 
 def erase_unit(
@@ -175,10 +199,13 @@ def erase_unit(
     return serve_erasures(warehouse, requests, policy=policy).first().message
 
 
-def _overwrite(table: Table, units: Lookup, values: Mapping[str, str]) -> int:
-    """Give all rows of the units the values. Partitions that have them already are left alone."""
+def _erase_in_fact(fact: Table, units: Lookup, policy: ErasurePolicy = FACT_POLICY) -> int:
+    """Blank all rows of the units, in the fact's kept versions too; count those of the fact."""
+    values = policy.values()
     differs = any_of(~F.col(name).eqNullSafe(value) for name, value in values.items())
-    return update_where(table, differs, values, among=units) if table.exists() else 0
+    for version in fact.kept_versions() if isinstance(fact, RecoverableTable) else ():
+        update_where(version, differs, values, units)
+    return update_where(fact, differs, values, units) if fact.exists() else 0
 
 
 def propagate_erasures(
@@ -187,49 +214,106 @@ def propagate_erasures(
     """Erase the requested units in the fact, whatever their status there; count the changed rows.
 
     Incremental runs never revisit a stored month, so the fact would otherwise keep them in clear.
+    The versions that the fact keeps for a roll-back are erased as well.
     """
-    return _overwrite(fact, requested_units(erasure_requests(requests)), policy.values())
+    return _erase_in_fact(fact, requested_units(erasure_requests(requests)), policy)
+
+
+def logged_sirens(audit_log: DataFrame) -> DataFrame:
+    """The ``siren`` of each erasure in a log, whatever came of it."""
+    erasures = audit_log.where(F.col("action") == ERASURE_ACTION)
+    return erasures.select(F.col("siren_concerne").alias("siren"))
+
+
+def logged_units(audit_log: DataFrame) -> Lookup:
+    """The distinct :func:`logged_sirens`."""
+    return requested_units(logged_sirens(audit_log))
+
 
+def erased_units(warehouse: Warehouse) -> Lookup | None:
+    """The units that the warehouse has erased or begun to erase; None if it keeps no log yet."""
+    served, log = warehouse.served_requests, warehouse.audit_log
+    if not served.exists() and not log.exists():
+        return None
+    return requested_units(logged_sirens(served.rows()).union(logged_sirens(log.rows())))
 
-def _erased_units(warehouse: Warehouse) -> Lookup:
-    served = warehouse.served_requests.rows()
-    return requested_units(served.withColumnRenamed("siren_concerne", "siren"))
 
+def fact_model_without(units: Lookup | None) -> Model:
+    """The fact model with all rows of the units blanked."""
 
-def erased_fact_model(warehouse: Warehouse) -> Model:
-    """The fact model with the warehouse's served erasures applied.
+    def model(raw: DataFrame, **options) -> DataFrame:
+        flagged = units.regrouped(units.flag(fact_rows(raw, **options), "_erased"), MONTH_LABEL)
+        return assign_where(flagged, F.col("_erased"), FACT_POLICY.values()).drop("_erased")
+
+    return model if units else fact_rows
+
+
+def erased_fact_model(*warehouses: Warehouse) -> Model:
+    """The fact model with the erasures of the warehouses applied.
 
     An erasure leaves some raw rows as they are, which a rebuild would otherwise bring back.
     """
-    if not warehouse.served_requests.exists():
-        return fact_rows
-    units = _erased_units(warehouse)
+    known = [units for warehouse in warehouses if (units := erased_units(warehouse))]
+    if len(known) > 1:
+        known = [requested_units(union_all(units.entries for units in known))]
+    return fact_model_without(known[0] if known else None)
 
-    def model(raw: DataFrame) -> DataFrame:
-        flagged = units.regrouped(units.flag(fact_rows(raw), "_erased"), MONTH_LABEL)
-        return assign_where(flagged, F.col("_erased"), FACT_POLICY.values()).drop("_erased")
 
-    return model
+def _blanks(policy: ErasurePolicy, columns: Sequence[str]) -> dict[str, Column | str]:
+    """The policy's values, written also into the JSON of delivered values if there is any."""
+    values = policy.values()
+    if "delivered_values" in columns:
+        delivered = F.col("delivered_values")
+        for name, value in values.items():
+            entry = f'(?i)([{{,]"{re.escape(name)}":){_JSON_VALUE}'
+            delivered = F.regexp_replace(delivered, entry, f'$1"{value}"')
+        values["delivered_values"] = delivered
+    return values
 
 
-def erase_in_copies(warehouse: Warehouse) -> int:
-    """Carry all served requests into the tables that keep raw values from one run to the next.
+def _is_unmatched() -> Column:
+    """Whether a delivered row lacks a status, so that its name may stand under any heading."""
+    return F.isnull("statut_diffusion") & (F.col("delivered_values") != ERASED)
 
-    The mart and the exports are left out, because their next run replaces them whole.
 
-    Returns:
-        The number of rows that changed.
-    """
-    units = _erased_units(warehouse)
-    facts = (warehouse.fact, warehouse.current_fact, daily_fact(warehouse))
-    raw_copies = (warehouse.removed_rows, warehouse.distinct_rows, warehouse.screened_rows)
-    return (
-        sum(_overwrite(table, units, FACT_POLICY.values()) for table in facts)
-        + sum(_overwrite(table, units, RAW_POLICY.values()) for table in raw_copies)
-        + _overwrite(warehouse.rejected_rows, units, {"delivered_values": ERASED})
+def blank_erased(
+    rows: DataFrame, units: Lookup | None, policy: ErasurePolicy = RAW_POLICY
+) -> DataFrame:
+    """Raw or delivered rows as they would be had they been stored when the units were erased."""
+    if not units:
+        return rows
+    flagged, erased = units.regrouped(units.flag(rows, "_erased"), "annee", "mois"), F.col("_erased")
+    flagged = assign_where(flagged, erased & policy.applies(), _blanks(policy, rows.columns))
+    unmatched = {"delivered_values": ERASED}
+    return assign_where(flagged, erased & _is_unmatched(), unmatched).drop("_erased")
+
+
+def erase_in_side_tables(
+    warehouse: Warehouse, units: Lookup, policy: ErasurePolicy = RAW_POLICY
+) -> int:
+    """Erase the units, as in the raw table, wherever else raw rows are kept; count the changes."""
+    tables = [warehouse.rejected_rows, warehouse.removed_rows, *map(warehouse.table, RAW_EXTRACTS)]
+    tables += [warehouse.distinct_rows, warehouse.screened_rows]
+    return sum(
+        update_where(table, policy.applies(), _blanks(policy, table.schema().names), units)
+        for table in tables
+        if table.exists()
     )
 
 
+def erase_in_copies(warehouse: Warehouse, units: Lookup, policy: ErasurePolicy = RAW_POLICY) -> None:
+    """Carry an erasure into the facts and the side tables.
+
+    The mart and the exports are left out, because their next run replaces them whole.
+    """
+    for fact in (warehouse.fact, warehouse.current_fact, warehouse.corrections):
+        _erase_in_fact(fact, units)
+    _erase_in_fact(daily_fact(warehouse), units)
+    erase_in_side_tables(warehouse, units, policy)
+    if warehouse.rejected_rows.exists():
+        update_where(warehouse.rejected_rows, _is_unmatched(), {"delivered_values": ERASED}, units)
+
+
 def suppress_erased(
     raw: DataFrame, audit_log: DataFrame, policy: ErasurePolicy = RAW_POLICY
 ) -> DataFrame:

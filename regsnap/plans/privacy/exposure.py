@@ -46,12 +46,13 @@ def singling_out_risk(
 def opposed_but_counted(staged: DataFrame) -> DataFrame:
     """The units that are restricted in their latest snapshot while the mart still counts them.
 
-    An opposition changes the status from its month on, and the earlier snapshots stay public.
+    An opposition changes the status from its month on, and the earlier snapshots stay public. A
+    mistyped year says nothing about which status is the latest, but the mart counts its rows too.
     """
-    month, status = month_number(), F.col("statut_diffusion")
+    month, status = F.when(has_plausible_month(), month_number()), F.col("statut_diffusion")
     counted = is_active_and_public(F.col("etat_etablissement"), status) & F.isnotnull("commune")
-    dated = by_month(staged).where(has_plausible_month() & F.isnotnull("siren"))
-    units = dated.groupBy("siren").agg(
+    identified = by_month(staged).where(F.isnotnull("siren"))
+    units = identified.groupBy("siren").agg(
         F.max(F.when(status == RESTRICTED, month)).alias("restricted"),
         F.max(F.when(status == PUBLIC, month)).alias("public"),
         F.count_if(counted).alias("mart_rows"),

@@ -3,13 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from regsnap.operators.conform import rejected
+from regsnap.operators.reshape import union_all
+from regsnap.plans.ingestion.loading import conform_deliveries
 from regsnap.plans.models.fact import FACT_KEY, build_fact
-from regsnap.plans.models.staging import actives, staging
-from regsnap.plans.privacy import catalogue, erasure, exposure, reports, triage
+from regsnap.plans.models.staging import actives, dropped_rows, staging
+from regsnap.plans.privacy import catalogue, cycle, erasure, exposure, reports, triage
+from regsnap.session import side_by_side
 from regsnap.settings import RUN_DATE
-from regsnap.sources.dataset import read_raw, read_table, warehouse_with_raw
-from regsnap.sources.splits import spread
+from regsnap.sources.dataset import read_deliveries, read_raw, read_table, warehouse_with_raw
 from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 
 
@@ -36,7 +40,8 @@ def erasure_audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
     log = Warehouse(spark).audit_log
     log.start_with(read_table(spark, data_dir, "audit_log"))
     requests = erasure.erasure_requests(_requests(spark, data_dir))
-    entries = erasure.audit_entries(requests, read_raw(spark, data_dir), log.rows())
+    changes = erasure.rows_to_erase(erasure.first_requests(requests), read_raw(spark, data_dir))
+    entries = erasure.audit_entries(requests, changes, log.rows())
     log.append(entries)
     return entries.drop("effectue_par", "effectue_le")
 
@@ -45,14 +50,46 @@ def erasure_propagate_to_fact(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Erase the requested units in the stored fact and return the columns concerned."""
-    fact = Warehouse(spark, root).fact
-    build_fact(fact, read_raw(spark, data_dir))
-    erasure.propagate_erasures(fact, _requests(spark, data_dir))
-    return fact.read().select(
+    warehouse = Warehouse(spark, root)
+    build_fact(warehouse.fact, read_raw(spark, data_dir), erasure.erased_fact_model(warehouse))
+    erasure.propagate_erasures(warehouse.fact, _requests(spark, data_dir))
+    return warehouse.fact.read().select(
         FACT_KEY, MONTH_LABEL, "siren", "siret", "statut_diffusion", "code_postal", "denomination"
     )
 
 
+def erasure_in_side_tables(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Erase the requested and the logged units in the rejected, dropped and removed rows."""
+    warehouse = Warehouse(spark, root)
+    rejects, dropped, removed = warehouse.rejected_rows, warehouse.dropped_rows, warehouse.removed_rows
+    delivered = conform_deliveries(read_deliveries(spark, data_dir))
+    logged = erasure.logged_sirens(read_table(spark, data_dir, "audit_log"))
+    requested = erasure.erasure_requests(_requests(spark, data_dir)).select("siren")
+    units, *_ = side_by_side(
+        spark,
+        lambda: erasure.requested_units(requested.union(logged)),
+        lambda: rejects.start_with(rejected(delivered)),
+        lambda: dropped.start_with(dropped_rows(read_raw(spark, data_dir))),
+        lambda: removed.start_with(read_table(spark, data_dir, "raw_removed")),
+    )
+    erasure.erase_in_side_tables(warehouse, units)
+    shown = ("file_id", "siren", "siret", "statut_diffusion", "code_postal", "commune")
+    return union_all(
+        table.rows().select(F.lit(name).alias("side_table"), *shown, "denomination_unite_legale")
+        for name, table in {"rejected": rejects, "dropped": dropped, "removed": removed}.items()
+    )
+
+
+def erasure_full_cycle(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, root: str | None = None
+) -> DataFrame:
+    """Count what each layer exposes before the erasures, after them and after the next load."""
+    warehouse, deliveries = warehouse_with_raw(spark, data_dir, root), read_deliveries(spark, data_dir)
+    return cycle.erasure_cycle(warehouse, _requests(spark, data_dir), deliveries, run_date)
+
+
 def erasure_mart_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows each commune and month would lose from the mart by the erasures."""
     active_rows = actives(staging(read_raw(spark, data_dir)))
@@ -88,7 +125,7 @@ def opposed_units_still_counted(spark: SparkSession, data_dir: str) -> DataFrame
 def pii_masked_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the raw rows with the columns masked that the catalogue tags as personal."""
     columns = read_table(spark, data_dir, "model_columns")
-    masked = catalogue.masked_rows(spread(read_raw(spark, data_dir)), columns)
+    masked = catalogue.masked_rows(read_raw(spark, data_dir), columns)
     return Warehouse(spark, root).store("masked_establishments", masked)
 
 
@@ -96,7 +133,7 @@ def fact_pseudonymised_export(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Export the diffusible fact rows for analysts, without any column tagged as personal."""
-    rows = exposure.pseudonymised_fact(spread(read_raw(spark, data_dir)))
+    rows = exposure.pseudonymised_fact(read_raw(spark, data_dir))
     return Warehouse(spark, root).store("pseudonymised_fact", rows)
 
 

@@ -32,8 +32,14 @@ def quality_staging_suite(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def quality_fact_suite(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run and record the fourteen tests of the fact, on the rows that a full refresh stores."""
-    return _run_suite("fact", fact_rows(read_raw(spark, data_dir)), root)
+    """Run and record the fourteen tests of the fact.
+
+    They run on the fact stored at ``root`` or in a warehouse that serves as the data folder. If
+    there is none, they run on the rows that a full refresh would store.
+    """
+    facts = (Warehouse(spark, folder).fact for folder in (root, data_dir) if folder)
+    stored = next((fact for fact in facts if fact.exists()), None)
+    return _run_suite("fact", stored.rows() if stored else fact_rows(read_raw(spark, data_dir)), root)
 
 
 def quality_mart_suite(spark: SparkSession, data_dir: str) -> DataFrame:

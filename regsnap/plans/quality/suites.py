@@ -1,6 +1,7 @@
 """The tests of each model, and the history in which their results are kept."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from regsnap.functions.dates import utc_now
 from regsnap.functions.keys import month_label
 from regsnap.functions.numbers import total_where
 from regsnap.functions.text import matches_whole
-from regsnap.operators.reshape import measure_columns
+from regsnap.operators.reshape import measure_columns, union_all
 from regsnap.operators.rules import (
     ERROR,
     FAIL,
@@ -31,7 +32,8 @@ from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME
 from regsnap.plans.models.mart import MART_GRAIN
 from regsnap.plans.models.staging import STAGING_VIEW
 from regsnap.sources.frames import frame_of
-from regsnap.sources.tables import AppendTable
+from regsnap.sources.scratch import checkpoint
+from regsnap.sources.tables import AppendTable, Ticket
 from regsnap.sources.warehouse import FACT_TABLE, MONTH_LABEL, RAW_TABLE
 from regsnap.vocabulary import (
     ACTIVE,
@@ -100,17 +102,19 @@ RULES = {"raw": SOURCE_RULES, "staging": STAGING_RULES, "fact": FACT_RULES}
 # The least share of staging rows in which each column is expected to be filled.
 COMPLETENESS = {"etat_etablissement": 0.25, "code_postal": 0.25, "date_creation_etab": 1.0}
 
-# Rules are configuration and are read into memory. A larger table is refused, never cut short.
-MAX_DECLARED_RULES = 10_000
+# Declared rules are read, run and put aside so many at a time, however many there are.
+RULES_AT_ONCE = 10_000
 
-_RESULT_IDS_PER_RUN = 1_000_000
+_RESULT_IDS_PER_RUN = 10**10
 
 
-def record_run(history: AppendTable, results: Mapping[str, Sequence[Result]]) -> DataFrame:
+def record_run(
+    history: AppendTable, results: Mapping[str, Iterable[Result]], ticket: Ticket | None = None
+) -> DataFrame:
     """Append the results of one or more models as a single new run and return the stored rows."""
     run_id, detected_at = history.batches() + 1, utc_now()
-    listed = [(model, result) for model, found in results.items() for result in found]
-    records = [
+    listed = ((model, result) for model, found in results.items() for result in found)
+    records = (
         {
             "result_id": run_id * _RESULT_IDS_PER_RUN + position,
             "run_id": run_id,
@@ -125,17 +129,18 @@ def record_run(history: AppendTable, results: Mapping[str, Sequence[Result]]) ->
             "rule_id": result.rule.rule_id,
         }
         for position, (model, result) in enumerate(listed)
-    ]
-    return history.rows(history.append(frame_of(history.spark, records, schemas.TEST_HISTORY)))
+    )
+    parts = []
+    while len(some := list(islice(records, RULES_AT_ONCE))) == RULES_AT_ONCE:
+        parts.append(checkpoint(frame_of(history.spark, some, schemas.TEST_HISTORY)))
+    parts.append(frame_of(history.spark, some, schemas.TEST_HISTORY))
+    return history.rows(history.append(union_all(parts), ticket))
 
 
-def declared_rules(rule_table: DataFrame) -> list[Rule]:
+def declared_rules(rule_table: DataFrame) -> Iterator[Rule]:
     """The rules that a table with the columns of ``schemas.QUALITY_RULES`` declares."""
-    declared = rule_table.take(MAX_DECLARED_RULES + 1)
-    if len(declared) > MAX_DECLARED_RULES:
-        raise ValueError(f"more than {MAX_DECLARED_RULES} rules are declared for one table")
-    return [
-        Rule(
+    for row in rule_table.orderBy("rule_id").toLocalIterator():
+        yield Rule(
             kind=row.kind,
             columns=() if row.column_name is None else (row.column_name,),
             accepted=tuple(value for value in row.accepted or () if value is not None),
@@ -145,14 +150,13 @@ def declared_rules(rule_table: DataFrame) -> list[Rule]:
             severity=WARN if row.severity == WARN else ERROR,
             rule_id=row.rule_id,
         )
-        for row in sorted(declared, key=lambda row: row.rule_id)
-    ]
 
 
-def run_declared_rules(rows: DataFrame, rule_table: DataFrame) -> list[Result]:
+def run_declared_rules(rows: DataFrame, rule_table: DataFrame) -> Iterator[Result]:
     """Run declared rules, which can speak of text and integer columns only."""
     testable = [f.name for f in rows.schema if isinstance(f.dataType, StringType | IntegralType)]
-    return run_rules(rows.select(testable), declared_rules(rule_table))
+    for rules in batched(declared_rules(rule_table), RULES_AT_ONCE):
+        yield from run_rules(rows.select(testable), rules)
 
 
 def completeness(staged: DataFrame, thresholds: Mapping[str, float] = COMPLETENESS) -> DataFrame:

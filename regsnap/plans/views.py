@@ -2,9 +2,9 @@
 
 from regsnap.functions.text import quoted
 from regsnap.plans.models.staging import STAGING_VIEW, actives, publish_staging_view, staging
-from regsnap.plans.monitoring.volume import RECENT_VIEW, recent_checks
+from regsnap.plans.monitoring.volume import RECENT_VIEW, recent_checks, set_up_monitoring
 from regsnap.sources.files import folder_sql
-from regsnap.sources.tables import BATCH, SHARD, AppendTable, Table
+from regsnap.sources.tables import AppendTable, Table
 from regsnap.sources.warehouse import Warehouse
 
 ACTIVES_VIEW = "active_establishments"
@@ -35,7 +35,7 @@ def publish_to_session(warehouse: Warehouse) -> None:
         warehouse.raw.name: raw,
         STAGING_VIEW: staged,
         ACTIVES_VIEW: actives(staged),
-        **{table.name: table.read().drop(SHARD) for table in _models(warehouse)},
+        **{table.name: table.rows() for table in _models(warehouse)},
         **{log.name: log.rows() for log in _logs(warehouse)},
         RECENT_VIEW: recent_checks(warehouse.volume_checks.rows()),
     }
@@ -44,18 +44,20 @@ def publish_to_session(warehouse: Warehouse) -> None:
 
 
 def publish_to_catalog(warehouse: Warehouse, database: str) -> None:
-    """Keep lasting views of staging, the models and the logs, which follow their folders.
+    """Keep lasting views of staging, the models, the logs and the recent checks.
 
-    A view takes its columns from the files, so a table gets one only once it has rows.
+    They follow their folders and take their columns from the files, so a table gets its view only
+    once it has rows.
     """
     spark, database = warehouse.spark, quoted(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    set_up_monitoring(warehouse, f"{database}.{RECENT_VIEW}")
     if not warehouse.raw.read().isEmpty():
         view = f"{database}.{STAGING_VIEW}"
         publish_staging_view(spark, warehouse.raw.path, view, temporary=False)
     for table in _models(warehouse) + _logs(warehouse):
-        if not (rows := table.read()).isEmpty():
-            columns = ", ".join(map(quoted, rows.drop(BATCH, SHARD).columns))
+        if not (rows := table.rows()).isEmpty():
+            columns = ", ".join(map(quoted, rows.columns))
             spark.sql(
                 f"CREATE OR REPLACE VIEW {database}.{table.name} "
                 f"AS SELECT {columns} FROM {folder_sql(table.path)}"

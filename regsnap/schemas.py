@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -61,9 +62,11 @@ SOURCE_COLUMNS = tuple(SOURCE.names)
 
 RAW = _schema(*SOURCE, file_id=LONG, loaded_at=TIMESTAMP)
 
+REMOVED_ROWS = _schema(*RAW, removed_at=TIMESTAMP)
+
 SCREENED_RAW = _schema(*RAW, suppressed=BOOLEAN)
 
-DISTINCT_ROWS = _schema(*SOURCE, content_digest=ArrayType(LONG))
+DISTINCT_ROWS = _schema(*SOURCE, content_digest=BinaryType())
 
 REJECTED_ROWS = _schema(
     delivery=TEXT,
@@ -71,6 +74,10 @@ REJECTED_ROWS = _schema(
     row_no=LONG,
     siren=TEXT,
     siret=TEXT,
+    statut_diffusion=TEXT,
+    code_postal=TEXT,
+    commune=TEXT,
+    denomination_unite_legale=TEXT,
     bad_column=TEXT,
     bad_value=TEXT,
     bad_columns=INT,
@@ -109,6 +116,17 @@ AUDIT_LOG = _schema(
 
 SERVED_REQUESTS = _schema(*AUDIT_LOG, request_id=LONG, message=TEXT)
 
+ERASURE_EXPOSURE = _schema(
+    stage=TEXT,
+    annee=INT,
+    mois=INT,
+    raw_rows=LONG,
+    raw_exposed=LONG,
+    fact_rows=LONG,
+    fact_exposed=LONG,
+    mart_establishments=LONG,
+)
+
 MONITORING_VOLUME = _schema(
     check_date=DATE,
     table_name=TEXT,
@@ -120,6 +138,8 @@ MONITORING_VOLUME = _schema(
     checked_at=TIMESTAMP,
 )
 
+RUN_DATE = _schema(run_date=DATE)
+
 TEST_RESULTS = _schema(
     result_id=LONG,
     run_id=LONG,
@@ -145,7 +165,9 @@ BUILD_LOG = _schema(
     built_at=TIMESTAMP,
 )
 
-DAILY_ARRIVALS = _schema(partition_annee_mois=TEXT, load_date=DATE, row_count=LONG, late=BOOLEAN)
+DAILY_ARRIVALS = _schema(
+    partition_annee_mois=TEXT, load_date=DATE, row_count=LONG, late=BOOLEAN, out_of_order=BOOLEAN
+)
 
 QUALITY_RULES = _schema(
     rule_id=LONG,

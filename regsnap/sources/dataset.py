@@ -17,6 +17,7 @@ BATCH_BYTES = 2**40
 
 _SCHEMAS = {
     RAW_TABLE: schemas.RAW,
+    "raw_removed": schemas.REMOVED_ROWS,
     "file_events": schemas.FILE_EVENTS,
     "privacy_requests": schemas.PRIVACY_REQUESTS,
     "audit_log": schemas.AUDIT_LOG,
@@ -39,6 +40,7 @@ def _kept_table(spark: SparkSession, data_dir: str, table: str) -> AppendTable |
         return None
     kept = {
         RAW_TABLE: warehouse.raw,
+        "raw_removed": warehouse.removed_rows,
         "audit_log": warehouse.audit_log,
         "monitoring_volume": warehouse.volume_checks,
         "test_results": warehouse.test_history,

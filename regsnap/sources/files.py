@@ -29,12 +29,36 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_empty(self, path: str) -> bool:
+        """Whether there is a file of zero bytes."""
+        return self.exists(path) and self._system.getFileStatus(self._path(path)).getLen() == 0
+
     def children(self, folder: str) -> list[str]:
         """The names directly inside the folder; none if it does not exist."""
         if not self.exists(folder):
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def stamp(self, folder: str) -> str | None:
+        """A text that changes when the folder is replaced or loses a file; None if it is absent."""
+        if not self.exists(folder):
+            return None
+        changed = self._system.getFileStatus(self._path(folder)).getModificationTime()
+        return f"{changed}:{self._system.getContentSummary(self._path(folder)).getLength()}"
+
+    def move(self, source: str, target: str) -> None:
+        """Give a folder a name that is free, or finish doing so. Nothing is overwritten."""
+        if not self.exists(source):
+            return
+        if not self.exists(target):
+            self._system.mkdirs(self._path(target).getParent())
+            if not self._system.rename(self._path(source), self._path(target)):
+                raise OSError(f"cannot move {source} to {target}")
+        elif self._system.getFileStatus(self._path(source)).isDirectory():
+            # An object store moves a folder file by file, and may have been stopped halfway.
+            for name in self.children(source):
+                self.move(f"{source}/{name}", f"{target}/{name}")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

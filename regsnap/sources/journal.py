@@ -13,19 +13,19 @@ class TableState:
 
     Attributes:
         schema: The columns as JSON; None until a first write has finished.
-        unfinished: Partitions being loaded from another table, to be loaded again after a stop.
-        staged: Partitions whose new rows lie complete in a staging folder.
-        staging: The name of that folder.
         batches: The number of finished appends.
-        receipts: For each writer, the sequence number and the batch of its last append.
+        receipts: For each writer, the sequence number and the batch of its last write.
+        kept: The replaced versions that are still kept, with the times they were replaced.
+        reloading: Partitions being loaded again from another table, with their stamps before.
+        publication: How rows that lie complete in another folder are to enter the table.
     """
 
     schema: dict[str, Any] | None = None
-    unfinished: list[str] = field(default_factory=list)
-    staged: list[str] = field(default_factory=list)
-    staging: str | None = None
     batches: int = 0
     receipts: dict[str, list[int]] = field(default_factory=dict)
+    kept: dict[str, str] = field(default_factory=dict)
+    reloading: dict[str, str | None] = field(default_factory=dict)
+    publication: dict[str, Any] | None = None
 
 
 class Journal:

@@ -4,26 +4,27 @@ Spark reads a set of files with one schema and fails on a file whose column has
 type. The files are therefore grouped by the schema in their footer, and each group is read apart.
 """
 
-import hashlib
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
+from itertools import batched, chain
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyarrow.parquet import read_metadata
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsnap.functions.text import quoted
-from regsnap.sources.files import literal_path
+from regsnap.session import side_by_side
+from regsnap.sources.files import Files, literal_path
+from regsnap.sources.frames import frame_of
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
-# Up to this many footers are read faster than the executors can be asked for them.
-FEW_FILES = 32
+_FOOTERS_PER_THREAD = 16
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LOG_SCHEMA = "path string, batchId long"
 
 # Spark's error conditions that blame a layout or a single file. Any other error stops the load.
 _LAYOUT_FAULTS = ("COLUMN_ALREADY_EXISTS", "PARQUET_TYPE_")
@@ -37,40 +38,53 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return listing.load(literal_path(str(folder))).select(F.col("path").alias("file_path"))
 
 
-def path_of_row() -> Column:
-    """The file that a scanned row came from, spelled as :func:`watch_folder` spells it."""
-    uri = F.col("_metadata.file_path")
+def _decoded(uri: Column) -> Column:
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
+def path_of_row() -> Column:
+    """The file that a scanned row came from, spelled as :func:`watch_folder` spells it."""
+    return _decoded(F.col("_metadata.file_path"))
+
+
+def zero_byte_files(batch: DataFrame, stream_checkpoint: str, number: int) -> DataFrame:
+    """The ``file_path`` of each file without a byte in a batch of :func:`watch_folder`.
+
+    Such a file yields no row in the stream, but it is in the list that the stream keeps.
+    """
+    spark, names = batch.sparkSession, f"{{{number},{number}.compact}}"
+    entries = spark.read.json(f"{literal_path(stream_checkpoint)}/sources/0/{names}", _LOG_SCHEMA)
+    path = F.regexp_replace(_decoded(F.col("path")), r"^(\w+):///", "$1:/").alias("file_path")
+    rowless = entries.where(F.col("batchId") == number).select(path).subtract(batch).collect()
+    empty = [row.asDict() for row in rowless if Files(spark, row.file_path).is_empty(row.file_path)]
+    return frame_of(spark, empty, batch.schema)
+
+
 def group_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """Group one batch of paths by their footer schema, which the executors read in parallel.
+    """Group one batch of paths by their footer schema, reading several footers at a time.
 
-    A file that Arrow cannot open forms a group of its own and is left for Spark to try.
+    They are read through Spark's own file systems and credentials. A file whose footer cannot be
+    read forms a group of its own and is left for Spark to try.
     """
+    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet
+    settings, as_path = spark._jsparkSession.sessionState().newHadoopConf(), hadoop.fs.Path
+    read_footer = parquet.hadoop.ParquetFileReader.readFooter
+    schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
 
-    # Both are nested, so that they are shipped by value and the executors do not need this package.
     def layout_of(path: str) -> str:
         try:
-            columns = read_metadata(path.removeprefix("file:").replace("s3a://", "s3://", 1)).schema
-        except (OSError, pa.ArrowException):
+            footer = read_footer(settings, as_path(path), schema_only)
+        except SPARK_ERRORS:
             return path
-        described = [(c.path, c.physical_type, str(c.logical_type)) for c in columns]
-        return hashlib.sha256(repr(described).encode()).hexdigest()
-
-    def add_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            layouts = [layout_of(path) for path in batch["path"].to_pylist()]
-            yield batch.append_column("layout", pa.array(layouts, pa.string()))
-
-    if len(paths) <= FEW_FILES:
-        described = [(path, layout_of(path)) for path in paths]
-    else:
-        files = spark.createDataFrame(pa.table({"path": paths}))
-        described = files.mapInArrow(add_layouts, "path string, layout string").collect()
+        return footer.getFileMetaData().getSchema().getFields().toString()
+
+    def describe(part: Sequence[str]) -> list[tuple[str, str]]:
+        return [(path, layout_of(path)) for path in part]
+
+    steps = [partial(describe, part) for part in batched(sorted(paths), _FOOTERS_PER_THREAD)]
     groups = defaultdict(list)
-    for path, layout in sorted(described):
+    for path, layout in chain.from_iterable(side_by_side(spark, *steps)):
         groups[layout].append(path)
     return list(groups.values())
 

@@ -1,7 +1,10 @@
 """Plain Parquet tables whose writes can be stopped and run again.
 
-Spark's own writers move all the data. Because their commits are not atomic across partitions, each
-write first notes its intent in a journal. A table has one writer at a time.
+A write goes to the table's staging folder first, so a failed one changes nothing, and a view over
+the table's folder never shows its rows. A journal note then says how the rows are to be published:
+new folders are moved into place, and stored ones are overwritten by Spark. The write counts from the
+moment that any of these folders changes, and the next write finishes it. A table has one writer at a
+time.
 
 Rows are written by the task that holds them. Snapshots are delivered month by month, so that gives
 large files without a shuffle; only rows that a shuffle has scattered need :meth:`Table.clustered`.
@@ -10,21 +13,25 @@ A partition is named by its folder, such as ``batch=3/yyyymm=202607``. Partition
 non-null numbers, dates or plain labels.
 """
 
-import logging
 import re
-from collections.abc import Collection, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
+from datetime import datetime, timedelta
+from functools import partial
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from regsnap.functions.dates import utc_now
 from regsnap.functions.predicates import any_of
 from regsnap.schemas import INT
+from regsnap.session import side_by_side
 from regsnap.sources.files import Files, literal_path
 from regsnap.sources.frames import frame_of
-from regsnap.sources.journal import Journal
+from regsnap.sources.journal import Journal, TableState
 
 BATCH = "batch"
 SHARD = "shard"
@@ -33,56 +40,78 @@ TASKS_PER_SHARD = 32
 
 _PARTITION_NAME = re.compile(r"\w+=[\w-]+(/\w+=[\w-]+)*", re.ASCII)
 
-# Staged files are read once and whole, so dictionaries and statistics would never pay off.
+# The table's own folder, named like a partition.
+_WHOLE = ""
+
+# What a publication does to a folder.
+_ADD, _OVERWRITE, _EMPTY = "add", "overwrite", "empty"
+
+# For files that are read once and whole, dictionaries and statistics would never pay off.
 _READ_ONCE = {
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",
 }
 
-# With a file open per partition, a task need not sort its rows first, which saves a third.
-# A task that meets more partitions than this sorts the rest, so its memory stays bounded.
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_OPEN_FILES = 8
-
-_log = logging.getLogger(__name__)
-
 
 class Ticket(NamedTuple):
-    """Identifies one append of one writer, so that a retry of it is recognised."""
+    """Identifies one write of one writer, so that a retry of it is recognised."""
 
     writer: str
     sequence: int
 
 
+class _Publication(NamedTuple):
+    """How the rows in the ``source`` folder, named from the root, enter a table.
+
+    ``steps`` says what happens to each folder of the table, and ``stamps`` how it was before.
+    ``changes`` are those to the table's state. With ``keep_at``, the whole table moves there first.
+    """
+
+    source: str
+    steps: Mapping[str, str]
+    stamps: Mapping[str, str | None]
+    changes: Mapping[str, Any]
+    keep_at: str | None
+
+    def folders(self, *steps: str) -> list[str]:
+        return [name for name, step in self.steps.items() if step in steps]
+
+
 def shard_of_task() -> Column:
-    """One number for the rows of a few neighbouring tasks, to use as a last level of folders.
+    """One label for the rows of a few neighbouring tasks, to use as a last level of folders.
 
     It costs neither a shuffle nor a file, and it lets a change rewrite some gigabytes around its
     rows instead of a whole month.
     """
-    return (F.spark_partition_id() / TASKS_PER_SHARD).cast("int")
+    return (F.spark_partition_id() / TASKS_PER_SHARD).cast("int").cast("string")
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    settings = rows.sparkSession.conf
-    if partition_by and settings.get(_OPEN_FILES_SETTING, None) is None:
-        settings.set(_OPEN_FILES_SETTING, _OPEN_FILES)
-    return rows.write.partitionBy(*partition_by).option("compression", "snappy")
+def new_shard(label: Column) -> Column:
+    """The label made into the name of a shard that no earlier write has used."""
+    return F.concat(F.lit(f"s{uuid4().hex}-"), label.cast("string"))
 
 
 def _overwriting(
     rows: DataFrame, partition_by: Sequence[str] = (), mode: str = "static"
 ) -> DataFrameWriter:
     """A writer that replaces a whole folder or, if ``dynamic``, the partitions it has rows for."""
-    return _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", mode)
+    writer = rows.write.partitionBy(*partition_by).mode("overwrite")
+    return writer.options(compression="snappy", partitionOverwriteMode=mode)
 
 
 def _checked(partitions: Collection[str]) -> list[str]:
+    """The partitions in order, without those that lie inside another of them."""
     for name in partitions:
         if not _PARTITION_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a partition of numbers, dates or plain labels")
-    return sorted(partitions)
+    named = set(partitions)
+    return sorted(name for name in named if named.isdisjoint(enclosing_partitions(name)))
+
+
+def enclosing_partitions(partition: str) -> list[str]:
+    """The partitions that this one lies in, outermost first."""
+    return [partition[:end] for end, character in enumerate(partition) if character == "/"]
 
 
 def _partition_of_row(levels: Sequence[str]) -> Column:
@@ -90,15 +119,18 @@ def _partition_of_row(levels: Sequence[str]) -> Column:
 
 
 def _depth(partition: str) -> int:
-    return partition.count("/") + 1
+    return partition.count("=")
 
 
-def _top_level(partitions: Collection[str]) -> set[str]:
+def _top_level(partitions: Iterable[str]) -> set[str]:
     return {name.partition("/")[0] for name in partitions}
 
 
 class Table:
-    """The Parquet folder ``<root>/<name>``, replaced whole or partition by partition."""
+    """The Parquet folder ``<root>/<name>``, replaced whole or partition by partition.
+
+    If the last partition column is ``shard``, rows that come without one get that of their task.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, name: str, partition_by: Sequence[str] = ()
@@ -109,21 +141,36 @@ class Table:
         self.name = name
         self.path = f"{root}/{name}"
         self.partition_by = tuple(partition_by)
+        self._root = root
+        self._staging = f"_staging/{name}"
         self._files = Files(spark, root)
         self._journal = Journal(self._files, f"{root}/_journal/{name}")
-        self._staging_area = f"{root}/_staging"
 
     def exists(self) -> bool:
         """Whether a first write has finished."""
-        return self._journal.state().schema is not None
+        return self._state().schema is not None
 
     def schema(self) -> StructType:
         """The stored columns with their tags."""
-        stored = self._journal.state().schema
+        stored = self._state().schema
         if stored is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return StructType.fromJson(stored)
 
+    def last_ticket(self, writer: str) -> Ticket | None:
+        """The ticket of the writer's last write."""
+        receipt = self._state().receipts.get(writer)
+        return Ticket(writer, receipt[0]) if receipt else None
+
+    def has_taken(self, ticket: Ticket) -> bool:
+        """Whether the ticket's writer has come this far."""
+        last = self.last_ticket(ticket.writer)
+        return last is not None and last >= ticket
+
+    def partition_of_row(self) -> Column:
+        """The innermost partition that a row belongs to."""
+        return _partition_of_row(self.partition_by)
+
     def lies_in(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs to one of the partitions, of any level. It prunes the scan."""
         names, depths = sorted(partitions), set(map(_depth, partitions))
@@ -131,19 +178,28 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The complete top-level partitions, from the folder listing and without a scan."""
-        state = self._journal.state()
-        prefix = f"{self.partition_by[0]}="
-        listed = {name for name in self._files.children(self.path) if name.startswith(prefix)}
-        return sorted((listed | _top_level(state.staged)) - set(state.unfinished))
+        state, folders = self._state(), [self.path]
+        lost = self._changed(state.reloading)
+        if state.publication:
+            publication = _Publication(**state.publication)
+            folders.append(f"{self._root}/{publication.source}")
+            lost += publication.folders(_EMPTY)
+        listed = {
+            name
+            for folder in folders
+            for name in self._inside(folder, _WHOLE)
+            if len(self.partition_by) == 1 or self._inside(folder, name)
+        }
+        return sorted(listed - set(lost))
 
     def unfinished(self) -> list[str]:
         """The partitions that a stopped :meth:`load_partitions` has left to be loaded again."""
-        return self._journal.state().unfinished
+        return list(self._state().reloading)
 
     def rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
-        """How many of the rows belong to each partition: one entry per folder, not per row.
+        """How many of the rows belong to each partition, as deep as the rows have columns for.
 
-        The partitions are as deep as the rows have columns for.
+        There is one entry per folder, which is less than the file list that Spark holds for a scan.
         """
         levels = self._levels_of(rows)
         counts = rows.groupBy(*levels).count()
@@ -151,87 +207,187 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some partitions. Nothing that is half written is ever returned."""
-        state = self._journal.state()
-        rows = self._scan(self.path, None if partitions is None else _top_level(partitions))
-        if state.unfinished or state.staged:
-            rows = rows.where(~self.lies_in(state.unfinished + state.staged))
-        if state.staged:
-            rows = rows.unionByName(self._scan(f"{self._staging_area}/{state.staging}"))
+        state = self._state()
+        hidden, staged = self._changed(state.reloading), None
+        if state.publication:
+            publication = _Publication(**state.publication)
+            hidden += publication.folders(_OVERWRITE, _EMPTY)
+            staged = self._scan(f"{self._root}/{publication.source}")
+        if _WHOLE in hidden:
+            rows = staged
+        else:
+            rows = self._scan(self.path, None if partitions is None else _top_level(partitions))
+            rows = rows.where(~self.lies_in(hidden)) if hidden else rows
+            rows = rows if staged is None else rows.unionByName(staged)
         return rows if partitions is None else rows.where(self.lies_in(partitions))
 
+    def rows(self) -> DataFrame:
+        """All rows, without the columns that only serve the layout."""
+        return self.read().drop(SHARD)
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into full-sized files per partition; Spark splits the large partitions."""
         levels = self._levels_of(rows)
         return rows.hint("rebalance", *levels) if levels else rows
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table. After a stop there is no table."""
-        self._claim_folder()
-        if self.exists():
-            self._journal.record(schema=None, unfinished=[], staged=[], staging=None)
-        _overwriting(rows, self.partition_by).parquet(self.path)
-        self._journal.record(schema=rows.schema.jsonValue())
+        """Replace the whole table. The old one stays until the new one is completely written."""
+        self.recover()
+        self._commit([_WHOLE], self._stage(rows), reloading={})
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Create the table as a copy of the rows, unless it exists."""
+        if not self.exists():
+            self.replace(rows)
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
         """Add columns without touching a file; the stored rows read as null in them."""
+        self.recover()
         self._journal.record(schema=StructType([*self.schema(), *fields]).jsonValue())
 
     def load_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Write whole partitions from rows that can be derived again if the write is stopped."""
-        self.recover()
-        others = [name for name in self.unfinished() if name not in partitions]
-        self._journal.record(unfinished=others + _checked(partitions))
-        _overwriting(rows, self.partition_by, "dynamic").parquet(self.path)
-        self._journal.record(unfinished=others)
+        """Write whole partitions from rows that can be derived again if the write is stopped.
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Replace partitions by rows computed from their own content.
+        Such rows need no staged copy: they overwrite the stored partitions directly.
+        """
+        self.recover()
+        names, earlier = _checked(partitions), self._state().reloading
+        if not any((stamps := self._stamps(names)).values()) and earlier.keys().isdisjoint(names):
+            self._stage(rows)
+            return self._commit(names, self.schema())
+        stored = self._stamps(self._innermost(names))
+        self._journal.record(reloading=stamps | earlier)
+        _overwriting(self._sharded(rows), self.partition_by, "dynamic").parquet(self.path)
+        passed_over = stored.keys() - self._changed(stored)
+        for name in names:
+            inside = set(self._innermost([name]))
+            self._leave_empty([name] if inside and inside <= passed_over else inside & passed_over)
+        self._journal.record(reloading={n: stamp for n, stamp in earlier.items() if n not in names})
+
+    def rewrite_partitions(
+        self, rows: DataFrame, partitions: Collection[str], ticket: Ticket | None = None
+    ) -> None:
+        """Replace partitions, all or none of them, by rows computed from their own content.
 
-        Such rows could not be derived again once the old ones are gone, so they are staged in full
-        first. Call :meth:`recover` before reading the rows to rewrite.
+        Call :meth:`recover` before reading the rows to rewrite.
         """
-        state = self._journal.state()
-        if state.staged or set(state.unfinished) & set(partitions):
+        state, names = self._state(), _checked(partitions)
+        if state.publication or set(self._changed(state.reloading)) & _top_level(names):
             raise RuntimeError(f"finish the stopped write to {self.path} before rewriting it")
-        names, staging = _checked(partitions), uuid4().hex
-        new_folder = f"{self._staging_area}/{staging}"
-        _writer(rows, self.partition_by).options(**_READ_ONCE).parquet(new_folder)
-        self._journal.record(schema=rows.schema.jsonValue(), staged=names, staging=staging)
-        self._publish(new_folder, names)
-        self._files.remove(new_folder)
+        is_only_a_copy = list(self._innermost(names)) == names
+        self._commit(names, self._stage(rows, **(_READ_ONCE if is_only_a_copy else {})), ticket)
 
     def recover(self) -> None:
-        """Publish what a stopped :meth:`rewrite_partitions` has staged. It is safe to repeat."""
+        """Finish a write that was stopped while it was being published. It is safe to repeat."""
+        if publication := self._state().publication:
+            self._publish(_Publication(**publication))
+        elif self._journal.state().publication:
+            self._journal.record(publication=None)
+
+    def _state(self) -> TableState:
+        """The journal's state, in which a publication counts once it has changed anything."""
         state = self._journal.state()
-        if state.staged:
-            folder = f"{self._staging_area}/{state.staging}"
-            self._publish(folder, state.staged)
-            _log.warning("finished a stopped write to %s; %s can be deleted", self.path, folder)
+        if state.publication and self._changed(state.publication["stamps"]):
+            return replace(state, **state.publication["changes"])
+        return replace(state, publication=None)
+
+    def _stamps(self, partitions: Iterable[str]) -> dict[str, str | None]:
+        return {name: self._files.stamp(f"{self.path}/{name}") for name in partitions}
+
+    def _changed(self, stamps: Mapping[str, str | None]) -> list[str]:
+        return [name for name, stamp in self._stamps(stamps).items() if stamp != stamps[name]]
+
+    def _inside(self, folder: str, partition: str) -> list[str]:
+        """The partitions one level below this one, in the table's or in a staging folder."""
+        prefix = f"{self.partition_by[_depth(partition)]}="
+        names = self._files.children(f"{folder}/{partition}")
+        return [f"{partition}/{name}".lstrip("/") for name in names if name.startswith(prefix)]
+
+    def _innermost(self, partitions: Iterable[str]) -> Iterator[str]:
+        for name in partitions:
+            if _depth(name) < len(self.partition_by):
+                yield from self._innermost(self._inside(self.path, name))
+            elif self._files.exists(f"{self.path}/{name}"):
+                yield name
 
     def _levels_of(self, rows: DataFrame) -> list[str]:
         return [name for name in self.partition_by if name in rows.columns]
 
-    def _claim_folder(self) -> None:
-        """Note that the folder is this table's, so that no one else's files get overwritten."""
+    def _sharded(self, rows: DataFrame) -> DataFrame:
+        lacks_shard = SHARD in self.partition_by and SHARD not in rows.columns
+        return rows.withColumn(SHARD, shard_of_task()) if lacks_shard else rows
+
+    def _stage(self, rows: DataFrame, within: str = _WHOLE, **options: str) -> StructType:
+        """Write the rows beside the table, first noting that both folders are this table's own.
+
+        Rows that all lie ``within`` one partition need not have its columns.
+        """
+        folder, rows = f"{self._root}/{self._staging}", self._sharded(rows)
         if self._journal.is_empty():
-            if self._files.exists(self.path):
+            if self._files.exists(self.path) or self._files.exists(folder):
                 raise FileExistsError(f"{self.path} exists but was not written as this table")
             self._journal.record()
+        writer = _overwriting(rows, self.partition_by[_depth(within) :]).options(**options)
+        writer.parquet(f"{folder}/{within}")
+        return rows.schema
 
-    def _publish(self, folder: str, partitions: Collection[str]) -> None:
-        rows = self._scan(folder)
-        _overwriting(rows, self.partition_by, "dynamic").parquet(self.path)
-        # A dynamic overwrite skips the partitions that have lost all of their rows.
+    def _steps(self, partitions: Iterable[str]) -> Iterator[tuple[str, str]]:
+        """What has to happen to which folders for the staged rows to replace the partitions."""
+        staging = f"{self._root}/{self._staging}"
         for name in partitions:
-            if not self._files.exists(f"{folder}/{name}"):
-                named, deeper = self.partition_by[: _depth(name)], self.partition_by[_depth(name) :]
-                no_rows = frame_of(self.spark, [], rows.drop(*named).schema)
-                _overwriting(no_rows, deeper).parquet(f"{self.path}/{name}")
-        self._journal.record(staged=[], staging=None)
-
-    def _scan(self, folder: str, only: Collection[str] | None = None) -> DataFrame:
+            old, new = (self._files.exists(f"{folder}/{name}") for folder in (self.path, staging))
+            if old and new and 0 < _depth(name) < len(self.partition_by):
+                inside = {*self._inside(self.path, name), *self._inside(staging, name)}
+                yield from self._steps(sorted(inside))
+            elif old or new:
+                yield name, _OVERWRITE if old and new else _ADD if new else _EMPTY
+
+    def _commit(
+        self, partitions: Sequence[str], schema: StructType, ticket: Ticket | None = None, **changes
+    ) -> None:
+        """Publish the rows that have just been staged, and drop what is left of that copy."""
+        state = self._state()
+        if ticket:
+            changes["receipts"] = state.receipts | {ticket.writer: [ticket.sequence, state.batches]}
+        changes["schema"] = schema.jsonValue()
+        self._begin(self._staging, dict(self._steps(partitions)), changes)
+        self._files.remove(f"{self._root}/{self._staging}")
+
+    def _begin(self, source: str, steps: dict, changes: dict, keep_at: str | None = None) -> None:
+        publication = _Publication(source, steps, self._stamps(steps), changes, keep_at)
+        self._journal.record(publication=publication._asdict())
+        self._publish(publication)
+
+    def _publish(self, publication: _Publication) -> None:
+        source = f"{self._root}/{publication.source}"
+        schema = StructType.fromJson(publication.changes["schema"])
+        if publication.keep_at and not self._files.exists(f"{self._root}/{publication.keep_at}"):
+            self._files.move(self.path, f"{self._root}/{publication.keep_at}")
+        if overwritten := publication.folders(_OVERWRITE):
+            rows = self._scan(source, schema=schema).where(self.lies_in(overwritten))
+            mode = "static" if _WHOLE in overwritten else "dynamic"
+            _overwriting(rows, self.partition_by, mode).parquet(self.path)
+        for name in publication.folders(_ADD):
+            self._files.move(f"{source}/{name}", f"{self.path}/{name}")
+        self._leave_empty(publication.folders(_EMPTY))
+        self._journal.record(**publication.changes, publication=None)
+
+    def _leave_empty(self, partitions: Collection[str]) -> None:
+        """Write the partitions that have lost all rows, which a dynamic overwrite would skip."""
+
+        def write(name: str) -> None:
+            named, deeper = self.partition_by[: _depth(name)], self.partition_by[_depth(name) :]
+            _overwriting(no_rows.drop(*named), deeper).parquet(f"{self.path}/{name}")
+
+        if partitions:
+            no_rows = frame_of(self.spark, [], self.schema())
+            side_by_side(self.spark, *[partial(write, name) for name in partitions])
+
+    def _scan(
+        self, folder: str, only: Collection[str] | None = None, schema: StructType | None = None
+    ) -> DataFrame:
         """The rows below the folder. With ``only``, its other subfolders are not even listed."""
-        schema = self.schema()
+        schema = schema or self.schema()
         if only is None:
             paths = [folder] if self._files.exists(folder) else []
         else:
@@ -242,6 +398,56 @@ class Table:
         return reader.parquet(*map(literal_path, paths)).select(schema.names)
 
 
+class RecoverableTable(Table):
+    """A table that keeps a replaced version for some time, so that it can be published again."""
+
+    KEEP_FOR = timedelta(days=7)
+
+    _KEPT_AREA = "_replaced"
+
+    def kept_versions(self) -> list[Table]:
+        """The replaced versions that are still stored, oldest first."""
+        return [self._kept(name) for name in self._state().kept]
+
+    def replace(self, rows: DataFrame) -> None:
+        self.expire_versions()
+        if self.exists():
+            self._swap_in(self._staging, self._stage(rows), self._state().kept)
+        else:
+            super().replace(rows)
+
+    def roll_back(self) -> None:
+        """Publish the last replaced version as it is stored, and keep the present one in turn."""
+        self.expire_versions()
+        kept = dict(self._state().kept)
+        if not kept:
+            raise FileNotFoundError(f"no replaced version of {self.path} is kept")
+        version = self._kept(kept.popitem()[0])
+        version.recover()
+        source, unfinished = f"{self._KEPT_AREA}/{version.name}", version._state().reloading
+        self._swap_in(source, version.schema(), kept, unfinished)
+
+    def expire_versions(self, now: datetime | None = None) -> None:
+        """Give up the rows of the versions that have been kept for their time."""
+        self.recover()
+        kept, oldest = self._state().kept, (now or utc_now()) - self.KEEP_FOR
+        expired = [name for name, since in kept.items() if datetime.fromisoformat(since) < oldest]
+        for version in map(self._kept, expired):
+            version.replace(frame_of(self.spark, [], version.schema()))
+        if expired:
+            self._journal.record(kept={name: kept[name] for name in kept if name not in expired})
+
+    def _kept(self, name: str) -> Table:
+        return Table(self.spark, f"{self._root}/{self._KEPT_AREA}", name, self.partition_by)
+
+    def _swap_in(self, source: str, schema: StructType, kept: dict, reloading=()) -> None:
+        state, outgoing = self._state(), self._kept(f"{self.name}_{uuid4().hex}")
+        outgoing._journal.record(schema=state.schema, reloading=state.reloading)
+        kept = kept | {outgoing.name: utc_now().isoformat()}
+        changes = {"schema": schema.jsonValue(), "kept": kept, "reloading": dict(reloading)}
+        self._begin(source, {_WHOLE: _ADD}, changes, f"{self._KEPT_AREA}/{outgoing.name}")
+
+
 class AppendTable(Table):
     """A table that grows by numbered batches, each visible whole or not at all.
 
@@ -264,44 +470,37 @@ class AppendTable(Table):
 
     def batches(self) -> int:
         """The number of finished appends, which is also the number of the next batch."""
-        return self._journal.state().batches
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        return super().read(partitions).where(F.col(BATCH) < self.batches())
+        return self._state().batches
 
     def rows(self, batch: int | None = None) -> DataFrame:
         """The rows of all batches or of one, without the columns that only serve the layout."""
-        if batch is None:
-            return self.read().drop(BATCH)
-        only_folder = [f"{BATCH}={batch}"] if self.partition_by == (BATCH,) else None
-        return self.read(only_folder).where(F.col(BATCH) == batch).drop(BATCH)
+        return self.read(None if batch is None else [f"{BATCH}={batch}"]).drop(BATCH, SHARD)
 
     def batch_of(self, ticket: Ticket) -> int | None:
         """The batch stored under the ticket, if that was its writer's last append."""
-        sequence, batch = self._journal.state().receipts.get(ticket.writer, (None, None))
+        sequence, batch = self._state().receipts.get(ticket.writer, (None, None))
         return batch if sequence == ticket.sequence else None
 
-    def append(self, rows: DataFrame, ticket: Ticket | None = None) -> int:
+    def append(
+        self, rows: DataFrame, ticket: Ticket | None = None, replacing: Collection[str] = ()
+    ) -> int:
         """Store the table's columns of the rows as the next batch and return its number.
 
-        An append that was stopped is overwritten by the next one. One that had finished is not
-        made again if it is retried with the same ticket.
+        Args:
+            rows: The rows to append.
+            ticket: An append that had finished is not made again if it is retried with its ticket.
+            replacing: Partitions whose rows these are, and which lose them in the same step.
         """
+        self.recover()
         if ticket and (batch := self.batch_of(ticket)) is not None:
             return batch
-        self._claim_folder()
-        state = self._journal.state()
-        batch = state.batches
-        writer = _overwriting(rows.to(self._columns), self.partition_by[1:])
-        writer.parquet(f"{self.path}/{BATCH}={batch}")
-        receipt = {ticket.writer: [ticket.sequence, batch]} if ticket else {}
-        self._journal.record(
-            schema=self.schema().jsonValue(), batches=batch + 1, receipts=state.receipts | receipt
-        )
+        batch = self.batches()
+        folder, emptied = f"{BATCH}={batch}", _checked(replacing)
+        self._stage(self._sharded(rows).to(self._columns), folder)
+        self._commit([folder, *emptied], self.schema(), ticket, batches=batch + 1)
         return batch
 
     def start_with(self, rows: DataFrame) -> None:
-        """Create the table as a copy of the rows, unless it exists."""
         if not self.exists():
             self.append(rows)
 

@@ -1,5 +1,6 @@
 """The tables that the jobs maintain under one root folder."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +11,21 @@ from regsnap import schemas
 from regsnap.functions.numbers import floor_div
 from regsnap.functions.predicates import has_plausible_month
 from regsnap.sources.scratch import scratch_folder
-from regsnap.sources.splits import spread_by_month
-from regsnap.sources.tables import SHARD, AppendTable, Table, Ticket, shard_of_task
+from regsnap.sources.tables import SHARD, AppendTable, RecoverableTable, Table, Ticket
 
 RAW_TABLE = "raw_etablissements"
 FACT_TABLE = "establishment_fact"
 
+# The tables in which jobs leave whole raw rows. Erasures reach them, so they are stored in shards.
+RAW_EXTRACTS = (
+    "failing_rows",
+    "held_rows",
+    "late_rows",
+    "published_rows",
+    "quarantined_rows",
+    "staging_rejects",
+)
+
 MONTH_LABEL = "partition_annee_mois"
 MONTH_FOLDER = "yyyymm"
 
@@ -31,22 +41,20 @@ class SnapshotTable(AppendTable):
     """Rows with ``annee`` and ``mois``, stored by batch, by month and by shard."""
 
     def __init__(self, spark: SparkSession, root: str, name: str, columns: StructType) -> None:
-        folders = [StructField(folder, schemas.INT) for folder in (MONTH_FOLDER, SHARD)]
+        folders = [StructField(MONTH_FOLDER, schemas.INT), StructField(SHARD, schemas.TEXT)]
         stored = StructType([*columns, *folders])
         super().__init__(spark, root, name, stored, [MONTH_FOLDER, SHARD])
 
-    def append(self, rows: DataFrame, ticket: Ticket | None = None) -> int:
-        placed = rows.withColumns({MONTH_FOLDER: month_folder(), SHARD: shard_of_task()})
-        return super().append(placed, ticket)
-
-    def start_with(self, rows: DataFrame) -> None:
-        super().start_with(spread_by_month(rows))
+    def append(
+        self, rows: DataFrame, ticket: Ticket | None = None, replacing: Collection[str] = ()
+    ) -> int:
+        return super().append(rows.withColumn(MONTH_FOLDER, month_folder()), ticket, replacing)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH_FOLDER, month_folder()).hint("rebalance", MONTH_FOLDER)
 
     def rows(self, batch: int | None = None) -> DataFrame:
-        return super().rows(batch).drop(MONTH_FOLDER, SHARD)
+        return super().rows(batch).drop(MONTH_FOLDER)
 
     def rows_by_month(self) -> DataFrame:
         """The same rows as :meth:`rows`, for readers that go on to filter by month.
@@ -54,7 +62,7 @@ class SnapshotTable(AppendTable):
         Year and month are taken from the folder name wherever it tells them, so that any condition
         on them skips the folders of the other months.
         """
-        stored, folder = super().rows().drop(SHARD), F.col(MONTH_FOLDER)
+        stored, folder = super().rows(), F.col(MONTH_FOLDER)
         dated = stored.where(folder != _UNDATED).withColumns(
             {"annee": floor_div(folder, 100).cast("int"), "mois": folder % 100}
         )
@@ -73,13 +81,13 @@ class Warehouse:
 
     def table(self, name: str, *partition_by: str) -> Table:
         """A table that is replaced whole or by partition."""
-        return Table(self.spark, self.root, name, partition_by)
+        return Table(self.spark, self.root, name, [SHARD] if name in RAW_EXTRACTS else partition_by)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace an unpartitioned table by the rows and return them as they are stored."""
+        """Replace a table by the rows and return them as they are stored."""
         table = self.table(name)
         table.replace(rows)
-        return table.read()
+        return table.rows()
 
     def log(self, name: str, columns: StructType, *partition_by: str) -> AppendTable:
         """A table that grows by appends."""
@@ -106,7 +114,7 @@ class Warehouse:
     @cached_property
     def removed_rows(self) -> AppendTable:
         """Rows of the loads that were taken back out of the raw table."""
-        return self.log("removed_rows", schemas.RAW)
+        return self.log("removed_rows", schemas.REMOVED_ROWS)
 
     @cached_property
     def distinct_rows(self) -> SnapshotTable:
@@ -124,9 +132,24 @@ class Warehouse:
         return self.log("load_history", schemas.LOAD_HISTORY)
 
     @cached_property
-    def fact(self) -> Table:
+    def dropped_rows(self) -> Table:
+        """Raw rows that staging drops, with their reasons."""
+        return self.table("staging_rejects")
+
+    @cached_property
+    def fact(self) -> RecoverableTable:
         """The establishments of every month."""
-        return self.table(FACT_TABLE, MONTH_LABEL)
+        return RecoverableTable(self.spark, self.root, FACT_TABLE, [MONTH_LABEL, SHARD])
+
+    @cached_property
+    def corrections(self) -> Table:
+        """The fact rows that the last merge of deliveries took in, each with what it did."""
+        return self.table("corrections")
+
+    @cached_property
+    def cycle_start(self) -> Table:
+        """Per month, what the last monthly cycle found in the fact and in its deliveries."""
+        return self.table("cycle_start")
 
     @cached_property
     def current_fact(self) -> Table:
@@ -168,6 +191,11 @@ class Warehouse:
         """The daily volume checks."""
         return self.log("monitoring_volume", schemas.MONITORING_VOLUME)
 
+    @cached_property
+    def run_date(self) -> Table:
+        """The day that the lasting view of recent checks counts from; null for today."""
+        return self.table("run_date")
+
     @cached_property
     def daily_volume(self) -> Table:
         """The volume of each day's loads, kept current by a stream."""

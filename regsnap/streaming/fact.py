@@ -1,24 +1,36 @@
 """Keeping the fact current while raw rows stream in."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Iterator, Sequence
+from datetime import date, datetime, time, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regsnap import schemas
 from regsnap.functions.numbers import total_where
+from regsnap.functions.predicates import holds
 from regsnap.operators.lookup import Lookup
 from regsnap.plans.models.fact import (
     daily_arrivals,
     daily_fact,
-    fact_rows,
+    loaded_before,
     mark_late_arrivals,
     merge_corrections,
 )
-from regsnap.sources.splits import spread_by_month
+from regsnap.plans.privacy.erasure import erased_fact_model
 from regsnap.sources.tables import AppendTable, Ticket
 from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
 from regsnap.streaming.runner import start_stream
 
+# A backlog enters the fact in steps of whole days and about so many rows. A stop loses one of them.
+ROWS_PER_STEP = 5_000_000_000
+
+_STEPS_PER_BATCH = 2**32
+
+_log = logging.getLogger(__name__)
+
 
 def upsert_fact(
     raw: DataFrame, warehouse: Warehouse, *, every: str | None = None
@@ -29,34 +41,66 @@ def upsert_fact(
     """
 
     def upsert(batch: DataFrame, _: Ticket) -> None:
-        merge_corrections(warehouse.current_fact, batch, only_newer=True)
+        model = erased_fact_model(warehouse)
+        merge_corrections(warehouse.current_fact, batch, model, only_newer=True)
 
     return start_stream(raw, warehouse, "fact_upsert", upsert, every=every)
 
 
-def _arrival_log(warehouse: Warehouse) -> AppendTable:
+def arrival_log(warehouse: Warehouse) -> AppendTable:
+    """The valid rows that have arrived per month and day of loading, and what became of them."""
     return warehouse.log("daily_arrivals", schemas.DAILY_ARRIVALS)
 
 
+def _log_arrivals(log: AppendTable, batch: DataFrame, ticket: Ticket) -> DataFrame:
+    """Judge a batch's arrivals against all earlier ones, log them and return the entries."""
+    earlier = log.rows().select(MONTH_LABEL, "load_date").distinct()
+    last_day = earlier.agg(F.max("load_date")).first()[0]
+    arrivals = daily_arrivals(batch).unionByName(earlier, allowMissingColumns=True)
+    judged = mark_late_arrivals(arrivals).where(F.isnotnull("row_count"))
+    judged = judged.withColumn("out_of_order", holds(F.col("load_date") < last_day))
+    entries = log.rows(log.append(judged, ticket))
+    if overtaken := entries.agg(total_where(F.col("out_of_order"), "row_count")).first()[0]:
+        _log.warning("%d rows came after rows of a later day; see %s", overtaken, log.path)
+    return entries
+
+
+def _day_ranges(days: Sequence[tuple[date, int]], rows_per_step: int) -> Iterator[Column]:
+    """Conditions on the load time that cut the days, given with their rows, into steps."""
+    first, rows = None, 0
+    for day, count in days:
+        first, rows = first or day, rows + count
+        if rows >= rows_per_step or day == days[-1][0]:
+            start, end = (datetime.combine(each, time()) for each in (first, day + timedelta(1)))
+            yield ~loaded_before(start) & loaded_before(end)
+            first, rows = None, 0
+
+
 def increment_fact(
-    raw: DataFrame, warehouse: Warehouse, *, every: str | None = None
+    raw: DataFrame,
+    warehouse: Warehouse,
+    *,
+    every: str | None = None,
+    rows_per_step: int = ROWS_PER_STEP,
 ) -> StreamingQuery:
     """Append what nightly incremental runs would: the rows newer than all months of earlier days.
 
-    The rows must arrive in the order they were loaded. A batch may span many days or end within
-    one, because days are judged against a log of all earlier arrivals and not against the table.
+    A batch may span many days, in any order, or end within one, because days are judged against a
+    log of all earlier arrivals. It is committed in ascending ranges of days, and resumed after the
+    last. Rows of a day that an earlier batch has passed cannot undo what later days were granted;
+    they are reported, and flagged ``out_of_order`` in the log ``daily_arrivals``.
     """
-    fact, log = daily_fact(warehouse), _arrival_log(warehouse)
+    fact, log = daily_fact(warehouse), arrival_log(warehouse)
 
     def increment(batch: DataFrame, ticket: Ticket) -> None:
-        earlier = log.rows().select(MONTH_LABEL, "load_date").distinct()
-        arrivals = daily_arrivals(batch).unionByName(earlier, allowMissingColumns=True)
-        judged = mark_late_arrivals(arrivals).where(F.isnotnull("row_count"))
-        on_time = log.rows(log.append(judged, ticket)).where(~F.col("late"))
+        on_time = _log_arrivals(log, batch, ticket).where(~F.col("late"))
         admitted = Lookup(on_time.select(MONTH_LABEL, "load_date"), MONTH_LABEL, "load_date")
-        if admitted.count:
-            dated = spread_by_month(batch).withColumn("load_date", F.to_date("loaded_at"))
-            fact.append(admitted.keep(fact_rows(dated, carry=["load_date"])), ticket)
+        days = sorted(on_time.groupBy("load_date").sum("row_count").collect())
+        dated, model = batch.withColumn("load_date", F.to_date("loaded_at")), erased_fact_model(warehouse)
+        for number, in_range in enumerate(_day_ranges(days, rows_per_step)):
+            step = Ticket(ticket.writer, ticket.sequence * _STEPS_PER_BATCH + number)
+            if not fact.has_taken(step):
+                fact.append(admitted.keep(model(dated.where(in_range), carry=["load_date"])), step)
 
     return start_stream(raw, warehouse, "fact_increment", increment, every=every)
 
@@ -65,7 +109,7 @@ def increment_report(warehouse: Warehouse) -> DataFrame:
     """Per month, the day it entered the fact, the rows stored and the rows missed for good."""
     late = F.col("late")
     months = (
-        _arrival_log(warehouse)
+        arrival_log(warehouse)
         .rows()
         .groupBy(MONTH_LABEL)
         .agg(

@@ -14,7 +14,7 @@ from regsnap.operators.lookup import Lookup
 from regsnap.operators.reshape import union_all
 from regsnap.plans.ingestion.audits import arrival_notices
 from regsnap.plans.ingestion.loading import conform_deliveries, stored_files
-from regsnap.plans.privacy.erasure import suppress_erased
+from regsnap.plans.privacy.erasure import blank_erased, erased_units
 from regsnap.session import side_by_side
 from regsnap.sources import landing
 from regsnap.sources.frames import frame_of
@@ -48,16 +48,12 @@ def _history_entries(files: DataFrame, conformed: DataFrame) -> DataFrame:
     return counted.withColumns({"outcome": outcome, "loaded_at": instant()})
 
 
-def _store(
-    warehouse: Warehouse, conformed: DataFrame, ticket: Ticket, keep_erased: bool = False
-) -> None:
-    """Append the accepted rows to the raw table and the others to the rejected rows."""
-    loadable, refused = accepted(conformed).withColumn("loaded_at", instant()), rejected(conformed)
-    if keep_erased:
-        loadable = suppress_erased(loadable, warehouse.audit_log.rows())
-    warehouse.raw.append(loadable, ticket)
-    if not refused.isEmpty():
-        warehouse.rejected_rows.append(refused, ticket)
+def _store(warehouse: Warehouse, conformed: DataFrame, ticket: Ticket) -> None:
+    """Blank the erased units, and append the rows to the raw table or to the rejected rows."""
+    rows = blank_erased(conformed, erased_units(warehouse))
+    warehouse.raw.append(accepted(rows).withColumn("loaded_at", instant()), ticket)
+    if not rejected(conformed).isEmpty():
+        warehouse.rejected_rows.append(rejected(rows), ticket)
 
 
 def latest_outcomes(load_history: AppendTable) -> DataFrame:
@@ -143,9 +139,7 @@ def _read_landed(
     return files, union_all(parts) if parts else None
 
 
-def _load_landed(
-    warehouse: Warehouse, paths: Sequence[str], ticket: Ticket, keep_erased: bool
-) -> None:
+def _load_landed(warehouse: Warehouse, paths: Sequence[str], ticket: Ticket) -> None:
     """Load one batch of files. Its history entries come last and mark it as done."""
     spark = warehouse.spark
     layouts = landing.group_by_layout(spark, paths)
@@ -158,7 +152,7 @@ def _load_landed(
         if conformed is None:
             entries = files.withColumns(dict.fromkeys(_COUNTS, F.lit(0)) | {"loaded_at": instant()})
         else:
-            _store(warehouse, conformed, ticket, keep_erased)
+            _store(warehouse, conformed, ticket)
             entries = _history_entries(files, conformed)
         warehouse.load_history.append(entries, ticket)
 
@@ -179,29 +173,27 @@ def load_landing_folder(
     *,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    keep_erased: bool = False,
 ) -> StreamingQuery:
     """Load each Parquet file that appears below the folder, and leave it there.
 
     Files may differ in schema. One that cannot be read is noted as ``unreadable`` in the load
     history and stops no other. A file's id is a hash of its path, so a repaired file needs a new
-    name.
+    name. Rows of units that the warehouse has erased are blanked before they are stored.
 
     Args:
-        folder: The landing folder. Files must be complete when they appear in it. Spark passes
-            over one of zero bytes, which therefore gets no history entry.
+        folder: The landing folder. Files must be complete when they appear in it.
         warehouse: Holds the raw table, the rejected rows and the load history.
         every: The trigger interval, as in :func:`start_stream`.
         files_per_batch: The most files to load at once.
-        keep_erased: Whether rows of the units in the audit log are erased before they are stored.
     """
-    history = warehouse.load_history
+    history, progress = warehouse.load_history, warehouse.stream_checkpoint("landing_folder")
 
-    def load(listed: DataFrame, ticket: Ticket) -> None:
+    def load(filled: DataFrame, ticket: Ticket) -> None:
+        listed = filled.union(landing.zero_byte_files(filled, progress, ticket.sequence))
         # The history outlives the stream's checkpoint, so losing that loads nothing twice.
         unseen = listed.join(history.rows(), "file_path", "left_anti")
         if paths := [row.file_path for row in unseen.collect()]:
-            _load_landed(warehouse, paths, ticket, keep_erased)
+            _load_landed(warehouse, paths, ticket)
 
     listing = landing.watch_folder(warehouse.spark, folder, files_per_batch)
     return start_stream(listing, warehouse, "landing_folder", load, every=every)

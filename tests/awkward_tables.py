@@ -90,6 +90,18 @@ def _raw(draw: Random) -> list[dict]:
     return rows + draw.sample(rows[90:720], 60)
 
 
+def _removed(draw: Random) -> list[dict]:
+    """Files that are back, that were removed twice, and that expire at and just before midnight."""
+    expiry = datetime(2026, 7, 29)
+    removals = [(3, expiry), (40, expiry), (40, _LOAD_TIMES[0]), (41, expiry - timedelta.resolution)]
+    rows = [
+        _spoiled(draw, raw_row(unit, file_id=file_id, removed_at=removed_at))
+        for file_id, removed_at in removals
+        for unit in range(12)
+    ]
+    return rows + rows[::5]
+
+
 def _delivery_schema(**types) -> StructType:
     columns = {"file_id": LONG, "row_no": LONG, **types}
     return StructType([StructField(name, kind) for name, kind in columns.items()])
@@ -222,7 +234,7 @@ def _tables(draw: Random) -> dict[str, tuple[list[dict], StructType]]:
     )
     ids = range(0, 225, 3)
     lineage = _drawn(draw, 85, "edge", source_column_id=ids, target_column_id=ids)
-    return _deliveries(draw) | {
+    tables = _deliveries(draw) | {
         "raw_etablissements": (_raw(draw), schemas.RAW),
         "file_events": (events + events[:9], schemas.FILE_EVENTS),
         "privacy_requests": ([request(0, 0) | row for row in requests], schemas.PRIVACY_REQUESTS),
@@ -233,6 +245,7 @@ def _tables(draw: Random) -> dict[str, tuple[list[dict], StructType]]:
         "model_columns": (_catalogue(draw), schemas.MODEL_COLUMNS),
         "column_lineage": (lineage + lineage[:9], schemas.COLUMN_LINEAGE),
     }
+    return tables | {"raw_removed": (_removed(draw), schemas.REMOVED_ROWS)}
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> Path:

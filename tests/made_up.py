@@ -97,3 +97,9 @@ def tally(rows: DataFrame, *columns: str) -> Counter:
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files below a folder. Spark never gives a new file an old name."""
     return set(Path(folder).rglob("*.parquet"))
+
+
+def files_naming(folder: str | Path, text: str) -> int:
+    """The number of Parquet files below a folder, hidden ones included, that hold the text."""
+    contents = (pq.ParquetFile(file).read().to_pylist() for file in data_files(folder))
+    return sum(text in str(rows) for rows in contents)

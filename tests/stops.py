@@ -65,10 +65,17 @@ class _Breaker:
 
 
 def assert_survives_every_stop(
-    spark: SparkSession, folder: Path, prepare: Step, job: Step, contents: Step
+    spark: SparkSession,
+    folder: Path,
+    prepare: Step,
+    job: Step,
+    contents: Step,
+    inspect_stopped: Step | None = None,
 ) -> object:
     """Whenever the job is stopped, a second run leaves the contents of an unbroken one.
 
+    ``inspect_stopped`` sees the warehouse between each stop and the second run.
+
     Returns:
         Those contents.
     """
@@ -83,6 +90,8 @@ def assert_survives_every_stop(
         if fatal:
             with pytest.raises(Exception, match=_MESSAGE):
                 job(Warehouse(spark, root))
+            if inspect_stopped:
+                inspect_stopped(Warehouse(spark, root))
         job(Warehouse(spark, root))
         return contents(Warehouse(spark, root))
 

@@ -50,6 +50,15 @@ def test_the_life_of_a_warehouse(spark, run, warehouse, tmp_path):
     assert warehouse.fact.read().count() == 1_200
     assert run("restore", root, "--files", stray) == "1 rows restored\n"
 
+    run("roll-back", root)
+    assert "[EFFACE]" in run("sql", root, query)
+    assert "inserted    |1201" in run("merge", root, "--since", "2026-01-01")
+    assert run("compact", root) == "2 data files\n"
+    assert "rows_purged" in run("purge", root)
+    assert spark.table("registry.staging_establishments").count() == 1_201
+    run("monitor", root)
+    assert spark.newSession().table("registry.volume_last_7_days").first().total_rows == 1_201
+
 
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run, tmp_path):
     with pytest.raises(SystemExit, match="nothing has been ingested"):

@@ -2,20 +2,23 @@
 
 import shutil
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from regsnap.plans.ingestion import jobs, undo
+from regsnap.functions.dates import utc_now
+from regsnap.plans.ingestion import compaction, jobs, undo
 from regsnap.plans.ingestion.export import export_snapshots
 from regsnap.plans.privacy.erasure import erase_unit
 from regsnap.schemas import SOURCE_COLUMNS
-from regsnap.sources.landing import FEW_FILES
+from regsnap.sources.landing import group_by_layout
 from regsnap.sources.warehouse import Warehouse
 from regsnap.streaming.ingestion import load_landing_folder
-from tests.made_up import data_files, frame, raw_frame, raw_row, siren_of, tally
+from tests.made_up import data_files, files_naming, frame, raw_frame, raw_row, siren_of, tally
+from tests.sessions import session_with
 
 
 @pytest.fixture
@@ -52,6 +55,7 @@ def test_files_of_any_layout_are_loaded_and_broken_ones_reported(landing, wareho
     deliver(landing / "bare.parquet", siret=pa.array([], pa.string()))
     deliver(landing / "ambiguous.parquet", siret=["x"], SIRET=["y"])
     (landing / "junk.parquet").write_text("not a Parquet file")
+    (landing / "zero b+tes.parquet").touch()
     delivered = data_files(landing)
 
     assert load(landing, warehouse) == {
@@ -61,6 +65,7 @@ def test_files_of_any_layout_are_loaded_and_broken_ones_reported(landing, wareho
         "bare": ("empty", 0, 0),
         "ambiguous": ("unreadable", 0, 0),
         "junk": ("unreadable", 0, 0),
+        "zero b+tes": ("unreadable", 0, 0),
     }
     assert tally(warehouse.raw.rows(), "siret", "mois") == Counter([("a", 1), ("b", 2)])
     refused = tally(warehouse.rejected_rows.rows(), "bad_value", "row_no")
@@ -78,11 +83,11 @@ def test_damage_behind_a_sound_footer_costs_only_that_file(landing, warehouse):
     assert warehouse.raw.rows().count() == 500
 
 
-def test_many_files_are_grouped_by_the_executors_and_loaded_in_batches(landing, warehouse):
-    for number in range(FEW_FILES + 4):
+def test_many_files_are_grouped_and_loaded_in_batches(landing, warehouse):
+    for number in range(36):
         deliver(landing / f"{number}.parquet", mois=[number if number % 2 else str(number)])
-    load(landing, warehouse, files_per_batch=FEW_FILES + 2)
-    assert tally(warehouse.raw.rows(), "mois") == Counter(range(FEW_FILES + 4))
+    load(landing, warehouse, files_per_batch=34)
+    assert tally(warehouse.raw.rows(), "mois") == Counter(range(36))
     assert warehouse.raw.batches() == 2
 
 
@@ -97,11 +102,11 @@ def test_no_file_is_loaded_twice_even_without_the_checkpoint(spark, landing, war
         assert tally(resumed.raw.rows(), "siret") == {"a": 1, "b": 1}
 
 
-def test_erased_units_can_be_kept_erased_on_arrival(landing, warehouse):
+def test_erased_units_are_kept_erased_on_arrival(landing, warehouse):
     erase_unit(warehouse, siren_of(1), "courrier", None)
     units = [siren_of(1), siren_of(2)]
     deliver(landing / "new.parquet", siren=units, statut_diffusion="OO", code_postal=["44100"] * 2)
-    load(landing, warehouse, keep_erased=True)
+    load(landing, warehouse)
     assert tally(warehouse.raw.rows(), "code_postal") == {"[EFFACE]": 1, "44100": 1}
 
 
@@ -128,3 +133,47 @@ def test_removed_files_can_be_restored(spark, warehouse):
     assert undo.restore_files(warehouse, second) == 2
     assert tally(warehouse.raw.rows()) == tally(raw)
     assert warehouse.removed_rows.rows().isEmpty()
+
+
+def test_files_of_one_schema_form_one_group_on_any_file_system(spark, landing):
+    session = session_with(spark, {"fs.viewfs.mounttable.depot.link./in": landing.as_uri()})
+    paths = [deliver(landing / f"{n}.parquet", mois=[n or "0"]) for n in range(13)]
+    groups = group_by_layout(session, [f"viewfs://depot/in/{path.name}" for path in paths])
+    assert sorted(map(len, groups)) == [1, 12]
+
+
+def test_a_purge_deletes_removed_rows_only_after_their_retention(spark, warehouse):
+    warehouse.raw.append(raw_frame(spark, [raw_row(1), raw_row(2, file_id=2)]))
+    undo.remove_files(warehouse, frame(spark, "file_id long", [(2,)]))
+
+    def purge(days_later: int) -> list:
+        day = utc_now().date() + timedelta(days_later)
+        report = undo.purge_removed(warehouse.removed_rows, warehouse.raw.rows(), day)
+        return [*tally(report, "rows_purged", "state"), files_naming(warehouse.root, "FIRME 2")]
+
+    assert [purge(6), purge(8), purge(8)] == [[(0, "recoverable"), 1], [(1, "gone"), 0], [0]]
+
+
+def test_only_the_chosen_files_are_restored_and_only_once(spark, awkward_dir, warehouse):
+    restored = jobs.raw_restore_files(spark, awkward_dir, warehouse.root, files=[41])
+    assert {40, 41} & set(tally(restored, "file_id")) == {41}
+    written = data_files(warehouse.root)
+    jobs.raw_restore_files(spark, awkward_dir, warehouse.root, files=[41])
+    assert data_files(warehouse.root) == written
+
+
+def test_compaction_merges_across_loads_and_then_rests(spark, warehouse):
+    months = [{"mois": 1}, {"mois": 2}, {"mois": None}, {"annee": -1}]
+    for load_no in range(6):
+        rows = [raw_row(unit, file_id=load_no, **month) for unit in range(50) for month in months]
+        warehouse.raw.append(raw_frame(spark, rows + [raw_row(mois=3)] * (load_no == 2)))
+    before = tally(warehouse.raw.rows())
+    largest = max(file.stat().st_size for file in data_files(warehouse.root))
+
+    compaction.compact(warehouse.raw, target_bytes=3 * largest)
+    assert tally(warehouse.raw.rows()) == before
+    assert spark.read.parquet(warehouse.raw.path).count() == before.total()
+    written = data_files(warehouse.root)
+    assert len(written) == compaction.data_files(warehouse.raw).count() == 5
+    compaction.compact(warehouse.raw, target_bytes=3 * largest)
+    assert data_files(warehouse.root) == written

@@ -1,20 +1,28 @@
 """Staging, the fact and the mart on hand-made rows."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from regsnap import schemas
+from regsnap.functions.dates import utc_now
 from regsnap.operators.pii import personal_columns
+from regsnap.plans.models import jobs
 from regsnap.plans.models.fact import LOAD_TIME, build_fact, fact_rows, reload_late_months
 from regsnap.plans.models.mart import mart_rows
 from regsnap.plans.models.staging import PERSONAL_COLUMNS, actives, publish_staging_view, staging
 from regsnap.plans.models.staleness import month_states, repair_months
+from regsnap.plans.privacy.erasure import propagate_erasures
+from regsnap.plans.quality.jobs import quality_fact_suite
+from regsnap.settings import REPLAY_CUTOFF
+from regsnap.sources.frames import frame_of
+from regsnap.sources.tables import TASKS_PER_SHARD
 from regsnap.sources.warehouse import MONTH_LABEL
-from tests.made_up import add_file, data_files, raw_frame, raw_row, tally
+from tests.made_up import add_file, data_files, files_naming, raw_frame, raw_row, request, tally
 
 LATER = datetime(2026, 6, 1)
 
@@ -118,5 +126,72 @@ def test_drift_is_found_and_repaired_even_where_the_counts_agree(spark, warehous
         return [row.state for row in month_states(fact, raw).orderBy(MONTH_LABEL).collect()]
 
     assert states() == ["current", "stale", "orphaned", "missed", "current", "pending"]
-    assert repair_months(fact, raw) == ["2026-02", "2026-04"]
-    assert states() == ["current", "current", "orphaned", "current", "current", "pending"]
+    january = data_files(Path(fact.path, f"{MONTH_LABEL}=2026-01"))
+    reloaded = tally(repair_months(fact, raw).where("reloaded"), MONTH_LABEL)
+    assert sorted(reloaded) == ["2026-02", "2026-03", "2026-04"]
+    assert states() == ["current", "current", "current", "current", "pending"]
+    assert january < data_files(fact.path)
+
+
+def test_an_emptied_month_is_no_longer_the_newest(warehouse, months):
+    build_fact(warehouse.fact, months(1, 9))
+    repair_months(warehouse.fact, months(1))
+    build_fact(warehouse.fact, months(1, 2))
+    assert tally(warehouse.fact.read(), MONTH_LABEL) == {"2026-01": 1, "2026-02": 1}
+
+
+def test_a_month_of_several_shards_is_erased_by_shard_and_reloaded_whole(spark, warehouse, months):
+    fact, tasks = warehouse.fact, TASKS_PER_SHARD + 1
+    units = spark.range(tasks, numPartitions=tasks).selectExpr(
+        "format_string('%09d', id) siren", "format_string('%014d', id) siret", "2026 annee", "1 mois"
+    )
+    build_fact(fact, units.unionByName(months(), allowMissingColumns=True))
+    written = data_files(fact.path)
+    asked = frame_of(spark, [request(1, tasks - 1)], schemas.PRIVACY_REQUESTS)
+    assert propagate_erasures(fact, asked) == 1
+    assert len(written - data_files(fact.path)) == 1
+    repair_months(fact, months(1))
+    assert fact.read().count() == spark.read.parquet(fact.path).count() == 1
+
+
+def test_the_jobs_look_at_the_stored_fact_of_a_warehouse(spark, warehouse):
+    warehouse.raw.append(raw_frame(spark, [raw_row(1), raw_row(2, loaded_at=LATER)]))
+    build_fact(warehouse.fact, warehouse.raw.rows())
+    assert tally(jobs.fact_staleness(spark, warehouse.root)) == {("2026-01", 2, 2, "current"): 1}
+
+    build_fact(warehouse.fact, raw_frame(spark, [raw_row(1)] * 2), full_refresh=True)
+    assert quality_fact_suite(spark, warehouse.root).where("kind = 'unique'").first().failures == 1
+    warehouse.raw.append(raw_frame(spark, [raw_row(mois=2)]))
+    arguments = spark, warehouse.root, REPLAY_CUTOFF, warehouse.root
+    assert tally(jobs.fact_incremental_run(*arguments), "run_no") == {1: 2, 2: 1}
+    assert tally(jobs.fact_month_reload(*arguments), "reloaded") == {True: 1, False: 1}
+    assert tally(jobs.fact_staleness(*arguments), "state") == {"current": 2}
+    actions = [tally(jobs.fact_merge_corrections(*arguments), "merge_action") for _ in range(2)]
+    assert actions == [{"kept": 2, "inserted": 1}, {"kept": 2, "updated": 1}]
+
+
+def test_a_failed_refresh_changes_nothing_and_a_good_one_can_be_rolled_back(warehouse, months):
+    fact = warehouse.fact
+    build_fact(fact, months(1))
+    first_rows, first_files = tally(fact.rows()), data_files(fact.path)
+    failing = months(2).withColumn("region", F.raise_error("torn").cast("string"))
+    with pytest.raises(Exception, match="torn"):
+        build_fact(fact, failing, full_refresh=True)
+    assert (tally(fact.rows()), data_files(fact.path)) == (first_rows, first_files)
+
+    build_fact(fact, months(2), lambda raw: fact_rows(raw).drop("region"), full_refresh=True)
+    assert tally(fact.rows(), MONTH_LABEL) == {"2026-02": 1}
+    fact.roll_back()
+    assert (tally(fact.rows()), data_files(fact.path)) == (first_rows, first_files)
+
+
+def test_a_replaced_fact_is_kept_for_seven_days(warehouse, months):
+    fact = warehouse.fact
+    for month in (1, 2):
+        build_fact(fact, months(month), full_refresh=True)
+    fact.expire_versions(utc_now() + timedelta(days=6))
+    assert files_naming(warehouse.root, "FIRME") == 2
+    fact.expire_versions(utc_now() + timedelta(days=8))
+    assert files_naming(warehouse.root, "FIRME") == 1
+    with pytest.raises(FileNotFoundError, match="no replaced version"):
+        fact.roll_back()

@@ -3,23 +3,36 @@
 from collections import Counter
 from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from regsnap import schemas
 from regsnap.operators.pii import personal_columns
 from regsnap.plans.ingestion.loading import conform_deliveries, load_deliveries
-from regsnap.plans.ingestion.undo import remove_files
+from regsnap.plans.ingestion.undo import remove_files, restore_files, restore_rows
 from regsnap.plans.models.build import Build
+from regsnap.plans.models.cycle import merge_deliveries
 from regsnap.plans.models.fact import LOAD_TIME, build_fact, merge_corrections
-from regsnap.plans.models.staging import PERSONAL_COLUMNS
+from regsnap.plans.models.jobs import fact_full_refresh
+from regsnap.plans.models.staging import PERSONAL_COLUMNS, staging
 from regsnap.plans.models.staleness import repair_months
-from regsnap.plans.privacy import erasure, jobs
+from regsnap.plans.privacy import erasure, exposure, jobs
 from regsnap.plans.privacy.triage import triage_requests
 from regsnap.settings import RUN_DATE
 from regsnap.sources.frames import frame_of
 from regsnap.sources.tables import TASKS_PER_SHARD
-from tests.made_up import data_files, frame, raw_frame, raw_row, request, siren_of, tally
+from tests.made_up import (
+    add_file,
+    data_files,
+    files_naming,
+    frame,
+    raw_frame,
+    raw_row,
+    request,
+    siren_of,
+    tally,
+)
+from tests.sessions import MANY_TASKS, session_with
 
 ROWS = [raw_row(1, statut_diffusion=status) for status in ("O", "P", None)] + [raw_row(2, mois=2)]
 
@@ -97,22 +110,67 @@ def test_no_file_of_the_warehouse_keeps_an_erased_name(spark, warehouse):
     columns = "file_id long, row_no long, siren string, name string, mois string"
     unloadable = frame(spark, columns, [(3, 1, siren_of(1), "FIRME 1", "juin")])
     load_deliveries(warehouse, conform_deliveries({"text": unloadable}))
+    build_fact(warehouse.fact, warehouse.raw.rows(), full_refresh=True)
+
+    assert files_naming(warehouse.root, "FIRME 1") == 6
+    erasure.erase_unit(warehouse, siren_of(1), None, None)
+    assert [files_naming(warehouse.root, f"FIRME {unit}") for unit in (1, 2)] == [0, 4]
 
-    def files_naming(name: str) -> int:
-        contents = (pq.ParquetFile(file).read().to_pylist() for file in data_files(warehouse.root))
-        return sum(name in str(rows) for rows in contents)
 
-    assert files_naming("FIRME 1") == 5
+def test_an_erased_name_comes_back_by_no_restore_load_merge_or_roll_back(spark, warehouse):
+    warehouse.raw.append(raw_frame(spark, [raw_row(1, file_id=2), raw_row(2)]))
+    for _ in range(2):
+        build_fact(warehouse.fact, warehouse.raw.rows(), full_refresh=True)
+    remove_files(warehouse, frame(spark, "file_id long", [(2,)]))
     erasure.erase_unit(warehouse, siren_of(1), None, None)
-    assert erasure.erase_in_copies(warehouse) == 5
-    assert (files_naming("FIRME 1"), files_naming("FIRME 2")) == (0, 3)
+
+    assert restore_files(warehouse) == 1
+    elsewhere = [raw_row(1, file_id=3, removed_at=datetime(2026, 1, 1))]
+    restore_rows(warehouse, frame_of(spark, elsewhere, schemas.REMOVED_ROWS))
+    warehouse.fact.roll_back()
+    delivered = raw_frame(spark, [raw_row(1, file_id=4, mois=2)]).selectExpr("*", "1L AS row_no")
+    merge_deliveries(warehouse, {"good": delivered, "bad": delivered.withColumn("mois", F.lit("?"))})
+    assert [table.rows().count() for table in (warehouse.raw, warehouse.fact)] == [4, 3]
+    assert '"commune":"BOURG-FICTIF"' in warehouse.rejected_rows.rows().first().delivered_values
+    assert files_naming(warehouse.root, "FIRME 1") == 0
+
+
+@pytest.mark.parametrize("own_root", [True, False])
+def test_the_full_refresh_job_keeps_restricted_rows_erased(spark, loaded, own_root):
+    erasure.erase_unit(loaded, siren_of(1), None, None)
+    refreshed = fact_full_refresh(spark, loaded.root, loaded.root if own_root else None)
+    assert tally(refreshed, "denomination") == {"[EFFACE]": 3, "FIRME 2": 1}
+
+
+def test_an_opposed_unit_is_counted_with_its_rows_of_any_year(spark):
+    rows = [raw_row(1), raw_row(1, annee=1899), raw_row(1, annee=2206), raw_row(1, commune=None)]
+    rows += [raw_row(1, mois=2, statut_diffusion="P"), raw_row(2, mois=3)]
+    rows += [raw_row(2, statut_diffusion="P"), raw_row(2, annee=2206, statut_diffusion="P")]
+    found = exposure.opposed_but_counted(staging(raw_frame(spark, rows)))
+    assert tally(found) == {(siren_of(1), "2026-01", "2026-02", 3): 1}
+
+
+def test_singling_out_counts_establishments_with_few_look_alikes(spark):
+    rows = [raw_row(n, activite_principale_etab=code) for n, code in enumerate("AAAAABBC")]
+    rows += [rows[-1], raw_row(9, activite_principale_etab="C", statut_diffusion="P")]
+    risk = exposure.singling_out_risk(exposure.pseudonymised_fact(raw_frame(spark, rows)))
+    assert tally(risk) == {("2026-01", 8, 1, 3, 37.5): 1}
+
+
+def test_the_audit_log_is_returned_newest_first(spark, tmp_path):
+    days = {1: 2, 2: None, 3: 1, 4: 2, 5: 3}
+    entries = [{"log_id": n, "effectue_le": day and datetime(2026, 1, day)} for n, day in days.items()]
+    add_file(tmp_path / "audit_log.parquet", entries, schemas.AUDIT_LOG)
+    found = jobs.audit_log_newest_first(session_with(spark, MANY_TASKS), tmp_path).collect()
+    assert [(row.entry_no, row.log_id) for row in found] == list(enumerate([2, 5, 4, 1, 3], 1))
 
 
 def test_a_rebuild_does_not_bring_back_what_the_raw_table_has_kept(loaded):
     erasure.erase_unit(loaded, siren_of(1), None, None)
     Build.of(loaded, RUN_DATE).store_fact()
     assert tally(loaded.fact.read(), "denomination") == {"[EFFACE]": 3, "FIRME 2": 1}
-    assert repair_months(loaded.fact, loaded.raw.rows(), erasure.erased_fact_model(loaded)) == []
+    repaired = repair_months(loaded.fact, loaded.raw.rows(), erasure.erased_fact_model(loaded))
+    assert tally(repaired, "reloaded") == {False: 2}
 
 
 def test_triage_finds_the_unit_behind_a_misspelt_siren(spark, requests):

@@ -5,15 +5,18 @@ import re
 import pytest
 
 from regsnap.functions.keys import in_months
+from regsnap.operators import lookup
 from regsnap.plans.models.fact import fact_rows
 from regsnap.plans.models.mart import mart_rows
 from regsnap.plans.models.staging import actives, staging
 from regsnap.plans.privacy.reports import unit_report
+from regsnap.plans.profiling.jobs import grain_duplicates, hollow_rows_repair
 from regsnap.settings import RUN_DATE
 from regsnap.sources.dataset import read_raw
-from regsnap.sources.splits import spread
+from regsnap.sources.scratch import checkpoint
 from tests.made_up import raw_frame, raw_row
 from tests.query_plans import plan_lines, plan_of
+from tests.sessions import AS_IF_LARGE, session_with
 
 
 @pytest.fixture
@@ -49,7 +52,14 @@ def test_a_month_filter_skips_the_other_folders_of_the_raw_table(spark, warehous
     assert february.count() == 1
 
 
-def test_only_a_scan_with_few_splits_is_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert shuffles(spread(spark.range(100, numPartitions=cores))) == 0
-    assert shuffles(spread(spark.range(100, numPartitions=1))) == (cores >= 3)
+@pytest.mark.parametrize("job", [grain_duplicates, hollow_rows_repair])
+def test_a_salted_join_reuses_the_counts_of_its_keys(spark, data_root, job, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(lookup, "checkpoint", recorded)
+    plans.append(plan_of(job(session_with(spark, AS_IF_LARGE), data_root / "sf0.001")))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", "\n".join(plans), re.MULTILINE)) == 2

@@ -1,7 +1,7 @@
 """Jobs that change stored tables lose and double nothing, wherever they are stopped."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -9,7 +9,8 @@ import pytest
 from regsnap import schemas
 from regsnap.operators.merge import MergeRules, merge
 from regsnap.plans.ingestion.undo import undo_hollow_loads
-from regsnap.plans.models.cycle import load_cycle
+from regsnap.plans.models.build import Build
+from regsnap.plans.models.cycle import load_cycle, merge_deliveries
 from regsnap.plans.models.fact import (
     build_fact,
     daily_fact,
@@ -17,15 +18,29 @@ from regsnap.plans.models.fact import (
     merge_corrections,
     reload_late_months,
 )
+from regsnap.plans.models.staging import publish_staging_view
+from regsnap.plans.privacy.erasure import serve_erasures
+from regsnap.settings import RUN_DATE
 from regsnap.sources.dataset import stream_table
-from regsnap.sources.tables import SHARD
+from regsnap.sources.frames import frame_of
+from regsnap.sources.tables import SHARD, Ticket
 from regsnap.sources.warehouse import MONTH_LABEL
 from regsnap.streaming.aggregates import count_communes
 from regsnap.streaming.fact import increment_fact, increment_report
 from regsnap.streaming.ingestion import load_landing_folder, load_notified_files
 from regsnap.streaming.privacy import serve_erasure_stream
 from regsnap.streaming.repeats import drop_repeats
-from tests.made_up import HOLLOW, add_file, frame, raw_frame, raw_row, request, siren_of, tally
+from tests.made_up import (
+    HOLLOW,
+    add_file,
+    files_naming,
+    frame,
+    raw_frame,
+    raw_row,
+    request,
+    siren_of,
+    tally,
+)
 from tests.stops import assert_survives_every_stop
 
 LATER = {"file_id": 2, "loaded_at": datetime(2026, 5, 1)}
@@ -76,7 +91,47 @@ def test_full_refresh(spark, survives, early_fact):
     def job(warehouse):
         build_fact(warehouse.fact, raw_frame(spark, LATE_ROWS[2:]), full_refresh=True)
 
-    assert survives(early_fact, job, fact_months) == {"2026-03": 1, "2026-04": 1}
+    def shows_one_whole_version(warehouse):
+        in_folder = tally(spark.read.parquet(warehouse.fact.path), "mois_snapshot")
+        assert in_folder == tally(warehouse.fact.read(), "mois_snapshot")
+        assert in_folder in ({1: 2, 2: 1}, {3: 1, 4: 1})
+
+    months = survives(early_fact, job, fact_months, shows_one_whole_version)
+    assert months == {"2026-03": 1, "2026-04": 1}
+
+
+def test_a_view_agrees_with_its_table_wherever_an_append_stops(spark, survives, early_raw):
+    def job(warehouse):
+        warehouse.raw.append(raw_frame(spark, LATE_ROWS), Ticket("test", 0))
+
+    def count(warehouse):
+        view = publish_staging_view(spark.newSession(), warehouse.raw.path)
+        assert view.count() == warehouse.raw.rows().count() in (3, 7)
+        return view.count()
+
+    assert survives(early_raw, job, count, count) == 7
+
+
+def test_the_nightly_build_records_one_run_per_logged_build(survives, early_raw):
+    def job(warehouse):
+        Build(warehouse, warehouse.raw.rows(), RUN_DATE).run(["raw"])
+
+    def results_per_build(warehouse):
+        return warehouse.test_history.rows().count() / warehouse.build_log.batches()
+
+    assert survives(early_raw, job, results_per_build) == 7
+
+
+def test_a_stopped_erasure_leaves_no_copy_that_a_later_one_would_miss(spark, survives, early_raw):
+    def erasing(unit):
+        asked = frame_of(spark, [request(unit, unit)], schemas.PRIVACY_REQUESTS)
+        return lambda warehouse: serve_erasures(warehouse, asked)
+
+    def names_left(warehouse):
+        erasing(2)(warehouse)
+        return files_naming(warehouse.root, "FIRME")
+
+    assert survives(early_raw, erasing(1), names_left) == 0
 
 
 def test_incremental_run_that_also_drops_a_column(spark, survives, early_fact):
@@ -144,12 +199,32 @@ def test_monthly_cycle(survives, early_raw, early_fact, deliveries):
         early_raw(warehouse)
         early_fact(warehouse)
 
+    reports = {}
+
+    def job(warehouse):
+        reports[warehouse.root] = sorted(tally(load_cycle(warehouse, deliveries, RUN_DATE)))
+
     def contents(warehouse):
         tables = (warehouse.raw, warehouse.rejected_rows, warehouse.fact, warehouse.mart)
-        return [table.read().count() for table in tables]
+        return [table.read().count() for table in tables], reports[warehouse.root][-1]
+
+    assert survives(prepare, job, contents) == ([4, 1, 4, 2], ("2026-03", 1, 0, 1, 0, 0))
+
+
+def test_merging_deliveries(spark, survives):
+    delivered = raw_frame(spark, [raw_row(unit, file_id=7, region="new") for unit in (1, 3)])
+
+    def prepare(warehouse):
+        warehouse.raw.append(raw_frame(spark, EARLY_ROWS[:2] * 2))
+        build_fact(warehouse.fact, warehouse.raw.rows())
+
+    def contents(warehouse):
+        actions = tally(warehouse.corrections.rows(), "merge_action")
+        return warehouse.raw.rows().count(), tally(warehouse.fact.rows(), "region"), actions
 
-    job = partial(load_cycle, deliveries=deliveries, run_date=date(2026, 8, 5))
-    assert survives(prepare, job, contents) == [4, 1, 4, 2]
+    job = partial(merge_deliveries, deliveries={"typed": delivered.selectExpr("*", "1L AS row_no")})
+    expected = 6, {"Fictive": 2, "new": 3}, {"updated": 1, "inserted": 1}
+    assert survives(prepare, job, contents) == expected
 
 
 def test_erasure_stream(survives, early_raw, stream_of):

@@ -1,19 +1,25 @@
 """A stream that is fed in several sittings ends where its SQL definition does."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
+from regsnap.plans.ingestion.jobs import raw_resent_files
+from regsnap.plans.models.fact import daily_fact
+from regsnap.plans.profiling.jobs import grain_duplicates
 from regsnap.sources.dataset import stream_table
+from regsnap.sources.tables import AppendTable
 from regsnap.sources.warehouse import RAW_TABLE
 from regsnap.sql_definitions import sql_definition
 from regsnap.streaming import jobs
 from regsnap.streaming.aggregates import count_daily_volume
+from regsnap.streaming.fact import arrival_log, increment_fact
 from tests.comparison import assert_matches_sql
-from tests.made_up import add_file, raw_row, tally
+from tests.made_up import add_file, data_files, raw_row, tally
 from tests.sessions import run_ahead
 
 SITTINGS = 3
@@ -81,3 +87,42 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
 def test_a_missing_table_is_not_taken_for_a_silent_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, tmp_path, RAW_TABLE)
+
+
+def test_the_increment_resumes_in_the_middle_of_a_backlog(spark, warehouse, tmp_path, monkeypatch):
+    rows = [raw_row(mois=n, loaded_at=datetime(2026, n, 28)) for n in (3, 1, 2)]
+    add_file(tmp_path / f"{RAW_TABLE}.parquet", rows)
+    raw, fact, append = stream_table(spark, tmp_path, RAW_TABLE), daily_fact(warehouse), AppendTable.append
+
+    def append_twice_only(table, *arguments):
+        assert table.batches() < 2, "stopped for the test"
+        return append(table, *arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped for the test"):
+        patched.setattr(AppendTable, "append", append_twice_only)
+        increment_fact(raw, warehouse, rows_per_step=1).awaitTermination()
+    assert tally(fact.rows(), "mois_snapshot") == {1: 1, 2: 1}
+    written = data_files(fact.path)
+    increment_fact(raw, warehouse, rows_per_step=1).awaitTermination()
+    assert tally(fact.rows(), "mois_snapshot") == {1: 1, 2: 1, 3: 1}
+    assert written < data_files(fact.path)
+
+    add_file(tmp_path / f"{RAW_TABLE}.parquet", rows[:2])
+    increment_fact(raw, warehouse).awaitTermination()
+    overtaken = arrival_log(warehouse).rows().where("out_of_order")
+    assert tally(overtaken, "partition_annee_mois") == {"2026-01": 1}
+
+
+def test_names_crafted_to_share_a_fast_hash_stay_distinct(spark, warehouse, tmp_path):
+    # Made up so that their XXH64 is the same under every seed.
+    names = [
+        "!!!~~~~!AAAAAAAAAAAAAAAAAAAAAAAA!!!!~!~~BBBBBBBBBBBBBBBBBBBBBBBB",
+        '5#j^"SK"AAAAAAAAAAAAAAAAAAAAAAAA!!!!81>gBBBBBBBBBBBBBBBBBBBBBBBB',
+    ]
+    for file_id, name in enumerate(names):
+        row = raw_row(file_id=file_id, denomination_unite_legale=name)
+        add_file(tmp_path / f"{RAW_TABLE}.parquet", [row])
+        in_two_batches = jobs.stream_drop_repeats(spark, tmp_path, warehouse.root)
+    assert in_two_batches.count() == jobs.stream_drop_repeats(spark, tmp_path).count() == 2
+    assert tally(raw_resent_files(spark, tmp_path), "resent") == {False: 2}
+    assert grain_duplicates(spark, tmp_path).first().version_count == 2
