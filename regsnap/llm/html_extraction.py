@@ -8,8 +8,8 @@ that headings and lists share in the score of the prose around them, and held ag
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Container, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -45,7 +45,7 @@ _PUNCTUATION = re.compile("[.,;:!?،؛؟।、。，！？：；]")
 _PER_LEVEL = 1 / 4
 _OUTSIDE_ARTICLE = 1e-4
 
-# A headline belongs to text that is up to two levels away.
+# A headline, and the introduction beside it, belong to text that is up to two levels away.
 _HEADLINE_REACH = _PER_LEVEL**2
 
 
@@ -98,10 +98,9 @@ class _Outline:
     def __init__(self, page: Page) -> None:
         self.article_of = _inherit(page, self._is_article)
         certain = _inherit(page, self._is_certainly_furniture)
-        self.headline, main = (
-            next((path for path in page.paths if path.tag == tag and path not in certain), None)
-            for tag in ("h1", "main")
-        )
+        possible = [path for path in page.paths if path not in certain]
+        self.headline = next((path for path in possible if path.tag == "h1"), None)
+        main = next(filter(self._is_main, possible), None)
         # The names of what encloses these, such as "with-sidebar", describe the layout.
         frames = {path for path in page.paths if path.tag in ("html", "body")}
         for path in (self.headline, main):
@@ -114,6 +113,10 @@ class _Outline:
 
         self.furniture = _inherit(page, is_furniture).keys()
 
+    @staticmethod
+    def _is_main(path: TagPath) -> bool:
+        return path.tag == "main" or {"main"} <= path.names <= _BODY_NAMES
+
     @staticmethod
     def _is_article(path: TagPath) -> object:
         is_named = path.tag in _CONTAINERS and path.names & _ARTICLE_NAMES
@@ -144,31 +147,44 @@ def _marks(path: TagPath) -> frozenset[str]:
     return path.names | {path.tag}
 
 
-def _smooth(page: Page, homes: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Let each home's score reach all paths below it in full, and those around it damped."""
+def _smooth(
+    page: Page, homes: dict[TagPath, float], apart: Container[TagPath] = ()
+) -> dict[TagPath, float]:
+    """Let each home's score reach the paths below it in full, and those around it or apart damped."""
     spread = defaultdict(float, homes)
     for path in reversed(page.paths[1:]):
         spread[path.parent] = max(spread[path.parent], _PER_LEVEL * spread[path])
     for path in page.paths[1:]:
-        spread[path] = max(spread[path], spread[path.parent])
+        spread[path] = max(spread[path], spread[path.parent] * (_PER_LEVEL if path in apart else 1))
     return spread
 
 
+def _divisions_apart(page: Page, measures: dict[TagPath, _Measures]) -> set[TagPath]:
+    """The main divisions of the body, and divisions that repeat with several parts, as comments do."""
+    parts = Counter(path.parent for path, each in measures.items() if len(each.containers) > 1)
+    divisions = (path for path in page.paths if path.tag == "div")
+    return {d for d in divisions if d.parent.tag == "body" or parts[d] + (d in measures) > 1}
+
+
 def _path_scores(page: Page, measures: dict[TagPath, _Measures]) -> dict[TagPath, float]:
     """The smoothed score of each path with text outside the furniture, as a share of the best."""
     outline = _Outline(page)
     fused = {path: each.fused() for path, each in measures.items() if path not in outline.furniture}
+    home_of = {path: outline.home(path, len(measures[path].elements)) for path in fused}
     lead = outline.lead_article(path for path, score in fused.items() if score)
-    nearness = _smooth(page, {outline.home(outline.headline or page.paths[0]): 1.0})
+    head = outline.home(outline.headline or page.paths[0])
+    nearness = _smooth(page, {head: 1.0})
     homes: dict[TagPath, float] = defaultdict(float)
-    for path, score in fused.items():
-        home = outline.home(path, len(measures[path].elements))
+    for path, home in home_of.items():
         if lead:
-            homes[home] += score * (1 if home is lead else _OUTSIDE_ARTICLE)
+            homes[home] += fused[path] * (1 if home is lead else _OUTSIDE_ARTICLE)
         else:
-            homes[home] += score * max(nearness[path], _HEADLINE_REACH)
-    smoothed, best = _smooth(page, homes), max(homes.values(), default=0)
-    smoothed[outline.headline] /= _HEADLINE_REACH
+            homes[home] += fused[path] * max(nearness[path], _HEADLINE_REACH)
+    smoothed = _smooth(page, homes, _divisions_apart(page, measures) - outline.article_of.keys())
+    for path, home in home_of.items():
+        if path is outline.headline or (home is head and head.tag not in ("", "html", "body")):
+            smoothed[path] /= _HEADLINE_REACH
+    best = max(homes.values(), default=0)
     return {path: smoothed[path] / best for path in fused} if best else {}
 
 

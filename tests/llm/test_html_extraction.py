@@ -49,6 +49,11 @@ LAYOUTS = {
     "inside a form": f"<form><div>{LINKS}</div><div id=main>{STORY}</div><div>{BLURB}</div></form>",
     "teasers": f"<article>{STORY}</article>"
     + each("<article><h2><a href=/>More</a></h2><p>{}</p></article>", REMARKS[:3]),
+    "comments within": f"<div class=x1>{STORY}<div class=x2>"
+    f"{each('<div class=x3><b>someone</b><p>{}</p></div>', REMARKS)}</div></div>",
+    "straight in the body": f"<div class=x1>{BLURB}</div>{STORY}<div class=x2><p>{BLURB}</p></div>",
+    "introduction apart": f"<div class=x1><h1>Title</h1><p>{PARAGRAPHS[0]}</p><div class=x2>"
+    f"{each('<p>{}</p>', PARAGRAPHS[1:])}</div></div><div class=x3>{BLURB}</div>",
     "paragraphs as divisions": f"<div class=a>{LINKS}</div><div class=b><h1>Title</h1>"
     f"{each('<div class=c>{}</div>', PARAGRAPHS)}</div><div class=d>{BLURB}</div>",
 }
