@@ -13,23 +13,25 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regsnap.llm.arrays import bounds_of, owners, ranges
 from regsnap.llm.batches import Columns, map_texts
 from regsnap.llm.words import Words, letters_and_digits, split_words
 from regsnap.operators.lookup import Lookup
+from regsnap.operators.reshape import union_all
+from regsnap.sources.scratch import checkpoint
 
 # The benchmark is measured and broadcast in parts of about this much text, one scan for each.
 PART_BYTES = 16 * 2**20
 
 _BITS = 64
 _WINDOWS_AT_ONCE = 4096
+_SHARE_STEPS = 1024
 
 _LEAK = "item_id: long, start: long, end: long, distance: int, similarity: double"
 
@@ -120,30 +122,38 @@ class _Items:
             fingerprints = simhashes(self._hashes, self._weights, self._bounds[items], size)
             self._by_size[size] = items, HammingIndex(fingerprints, radius)
 
-    def leaks(self, words: Words, min_similarity: float) -> Iterator[tuple[int, dict]]:
-        """Every window of the texts that matches an item, with the number of its text."""
-        hashes, bounds = words.shingles(self._width)
-        entries = self._known.get_indexer(hashes)
-        weights, text_of = self._weight_of[entries], owners(bounds)
-        least_share = math.floor(1024 * min_similarity)
-        surplus = bounds_of(weights * (1024 * (entries >= 0) - least_share))
+    def _candidates(
+        self, hashes: np.ndarray, weights: np.ndarray, surplus: np.ndarray, text_of: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """The start of each window within the radius of an item, that item and their distance."""
         for size, (items, index) in self._by_size.items():
             starts = np.flatnonzero(surplus[size:] >= surplus[:-size])
             starts = starts[text_of[starts] == text_of[starts + size - 1]]
             for at in range(0, len(starts), _WINDOWS_AT_ONCE):
                 windows = starts[at : at + _WINDOWS_AT_ONCE]
                 window, entry, distances = index.within(simhashes(hashes, weights, windows, size))
-                for start, item, distance in zip(windows[window], items[entry], distances):
-                    found = _bag(hashes, weights, start, size)
-                    wanted = _bag(self._hashes, self._weights, self._bounds[item], size)
-                    common = (found & wanted).total()
-                    similarity = common / (found.total() + wanted.total() - common)
-                    if similarity >= min_similarity:
-                        text = text_of[start]
-                        first = words.bounds[text] + start - bounds[text]
-                        leak = {"item_id": self._ids[item], "start": words.offsets[first]}
-                        leak["end"] = words.end_offsets(first + size + self._width - 2)
-                        yield text, leak | {"distance": distance, "similarity": similarity}
+                yield from zip(windows[window], items[entry], distances, strict=True)
+
+    def leaks(self, words: Words, min_similarity: float) -> Iterator[tuple[int, dict]]:
+        """Every window of the texts that matches an item, with the number of its text."""
+        hashes, bounds = words.shingles(self._width)
+        entries = self._known.get_indexer(hashes)
+        weights, text_of = self._weight_of[entries], owners(bounds)
+        # The running excess of known weight over the share needed, in exact integers.
+        needed = math.floor(_SHARE_STEPS * min_similarity)
+        surplus = bounds_of(weights * (_SHARE_STEPS * (entries >= 0) - needed))
+        for start, item, distance in self._candidates(hashes, weights, surplus, text_of):
+            size = self._bounds[item + 1] - self._bounds[item]
+            found = _bag(hashes, weights, start, size)
+            wanted = _bag(self._hashes, self._weights, self._bounds[item], size)
+            common = (found & wanted).total()
+            similarity = common / (found.total() + wanted.total() - common)
+            if similarity >= min_similarity:
+                text = text_of[start]
+                first = words.bounds[text] + start - bounds[text]
+                leak = {"item_id": self._ids[item], "start": words.offsets[first]}
+                leak["end"] = words.end_offsets(first + size + self._width - 2)
+                yield text, leak | {"distance": distance, "similarity": similarity}
 
 
 class BenchmarkIndex:
@@ -179,6 +189,10 @@ def _indexes(benchmark: DataFrame, matching: Matching, part_bytes: int) -> Itera
         yield BenchmarkIndex(rows["item_id"].to_pylist(), rows["text"].to_pylist(), matching)
 
 
+def _found_by(index: BenchmarkIndex) -> Column:
+    return map_texts("text", index.search, f"leaks array<struct<{_LEAK}>>").alias("found")
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -202,12 +216,10 @@ def find_leaks(
         ``doc_id``, ``item_id``, the code point offsets of the window's ``start`` and behind its
         ``end``, the Hamming ``distance`` and the ``similarity``.
     """
-    scans = []
-    for index in _indexes(benchmark, matching, part_bytes):
-        found = map_texts("text", index.search, f"leaks array<struct<{_LEAK}>>")
-        searched = docs.select("doc_id", found.alias("found"))
-        scans.append(searched.select("doc_id", F.inline("found.leaks")))
-    return reduce(DataFrame.union, scans)
+    return union_all(
+        docs.select("doc_id", _found_by(index)).select("doc_id", F.inline("found.leaks"))
+        for index in _indexes(benchmark, matching, part_bytes)
+    )
 
 
 def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -235,8 +247,9 @@ def decontaminate(
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """The rows, unchanged, in whose own text :func:`find_leaks` finds nothing."""
-    for index in _indexes(benchmark, matching, part_bytes):
-        found = map_texts("text", index.search, f"leaks array<struct<{_LEAK}>>")
-        searched = docs.select(F.struct("*").alias("document"), found.alias("found"))
+    for part, index in enumerate(_indexes(benchmark, matching, part_bytes)):
+        # Storing what the earlier parts have left keeps a task from holding several indexes.
+        docs = checkpoint(docs) if part else docs
+        searched = docs.select(F.struct("*").alias("document"), _found_by(index))
         docs = searched.where(F.size("found.leaks") == 0).select("document.*")
     return docs

@@ -37,6 +37,9 @@ SAMPLE_ROWS = 4_000
 SAMPLE_BYTES = 2 * 2**20
 MIN_SCORE = 0.5
 
+# The model is broadcast. With many languages, each machine hashes into fewer features to stay below.
+MODEL_BYTES = 2**27
+
 _FEATURE_BITS = 18
 _LONGEST_GRAM = 4
 
@@ -55,9 +58,10 @@ class _Grams:
 
     features: np.ndarray
     bounds: np.ndarray
+    bits: int
 
     @staticmethod
-    def of(words: Words) -> "_Grams":
+    def of(words: Words, bits: int) -> "_Grams":
         starts = bounds_of(words.lengths() + 1)
         spaced = np.zeros(starts[-1] + _LONGEST_GRAM, np.uint64)
         spaced[ranges(starts[:-1] + 1, words.lengths())] = words.letters
@@ -66,13 +70,14 @@ class _Grams:
         for place in range(_LONGEST_GRAM):
             letter = spaced[place : place + len(gram)] * within
             gram = mix(gram + letter)
-            features[:, place] = gram >> (64 - _FEATURE_BITS)
+            features[:, place] = gram >> (64 - bits)
             within = (letter > 0) | (place == 0)
-        return _Grams(features.ravel(), starts * _LONGEST_GRAM)
+        return _Grams(features.ravel(), starts * _LONGEST_GRAM, bits)
 
     def select(self, entries: np.ndarray) -> "_Grams":
         sizes = np.diff(self.bounds)[entries]
-        return _Grams(self.features[ranges(self.bounds[entries], sizes)], bounds_of(sizes))
+        features = self.features[ranges(self.bounds[entries], sizes)]
+        return _Grams(features, bounds_of(sizes), self.bits)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         sums = reduce_each(np.add, weights.take(self.features), self.bounds)
@@ -81,7 +86,7 @@ class _Grams:
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
         sizes = np.diff(self.bounds)
         spread = np.repeat(values / np.sqrt(sizes), sizes)
-        return np.bincount(self.features, spread, 2**_FEATURE_BITS)
+        return np.bincount(self.features, spread, 2**self.bits)
 
 
 @dataclass(frozen=True)
@@ -112,7 +117,7 @@ class _Passages:
             pull = np.repeat(-2 * signs * slack / np.sqrt(sizes), sizes)
             return np.square(slack).sum(), self.grams.transposed_times(np.bincount(self.ids, pull))
 
-        return minimise(loss, 2**_FEATURE_BITS, _PENALTY, _STEPS).astype(np.float32)
+        return minimise(loss, 2**self.grams.bits, _PENALTY, _STEPS).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -152,6 +157,7 @@ class LanguageModel:
     families: list[list[str]]
     between: _Tournament
     within: list[_Tournament]
+    feature_bits: int
 
     def predict(self, texts: Sequence[str]) -> Columns:
         """Each text's ``lang_pred`` and its ``score``, the product of both steps' certainties."""
@@ -159,7 +165,7 @@ class LanguageModel:
         legible = np.flatnonzero([_has_letter(text) for text in texts])
         if self.families and len(legible):
             words = split_words([texts[row] for row in legible], letters_and_digits)
-            passages = _Passages(_Grams.of(words), words.ids, words.bounds)
+            passages = _Passages(_Grams.of(words, self.feature_bits), words.ids, words.bounds)
             families, certainty = self.between.play(passages)
             for family in np.unique(families):
                 chosen = families == family
@@ -186,27 +192,28 @@ def train_language_model(
         families: The related languages. One that is not listed is a family of its own.
         sample_rows: The most documents to learn from.
         sample_bytes: The most text to learn from; allow some hundred kilobytes per language.
-
-    Returns:
-        A model of one megabyte per pair of families and per pair of languages within a family.
     """
     examples = docs.select("text", F.col("lang").cast("string").alias("label"))
     texts, labels = balanced_sample(examples, sample_rows, sample_bytes)
     words = split_words([text if _has_letter(text) else "" for text in texts], letters_and_digits)
     text_of_word = owners(words.bounds)
     cuts = mix(np.arange(len(words.ids))) % _SNIPPET_WORDS == 0
-    snippets = _Passages(_Grams.of(words), words.ids, run_bounds(text_of_word, np.cumsum(cuts)))
-    spoken = np.array(labels, str)[text_of_word[snippets.bounds[:-1]]]
+    bounds = run_bounds(text_of_word, np.cumsum(cuts))
+    spoken = np.array(labels, str)[text_of_word[bounds[:-1]]]
 
     family_of = {code: tuple(codes) for codes in families.values() for code in codes}
     learned: dict[tuple, list[str]] = {}
     for code in np.unique(spoken).tolist():
         learned.setdefault(family_of.get(code, (code,)), []).append(code)
     groups = list(learned.values())
+    machines = sum(math.comb(len(rivals), 2) for rivals in [groups, *groups])
+    bits = min(_FEATURE_BITS, int(math.log2(MODEL_BYTES / 4 / max(machines, 1))))
+    snippets = _Passages(_Grams.of(words, bits), words.ids, bounds)
     return LanguageModel(
         groups,
         _Tournament.fit(snippets, [np.isin(spoken, codes) for codes in groups]),
         [_Tournament.fit(snippets, [spoken == code for code in codes]) for codes in groups],
+        bits,
     )
 
 

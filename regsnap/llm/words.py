@@ -73,7 +73,8 @@ class Words:
 
     def end_offsets(self, words: np.ndarray) -> np.ndarray:
         """The offset just behind each of the words at these positions."""
-        return self.offsets[words] + self.lengths()[self.ids[words]]
+        entries = self.ids[words]
+        return self.offsets[words] + self.letter_bounds[entries + 1] - self.letter_bounds[entries]
 
     def vocabulary(self) -> list[str]:
         """The distinct words."""
