@@ -5,6 +5,7 @@ n-grams. A machine within a family trains on its two languages alone, so it weig
 spellings that set these relatives apart.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
