@@ -43,8 +43,8 @@ _PARTITION_NAME = re.compile(r"\w+=[\w-]+(/\w+=[\w-]+)*", re.ASCII)
 # The table's own folder, named like a partition.
 _WHOLE = ""
 
-# What a publication does to a folder.
-_ADD, _OVERWRITE, _EMPTY = "add", "overwrite", "empty"
+# What a publication does to a folder. An appended one is the whole source, and not a part of it.
+_ADD, _APPEND, _OVERWRITE, _EMPTY = "add", "append", "overwrite", "empty"
 
 # For files that are read once and whole, dictionaries and statistics would never pay off.
 _READ_ONCE = {
@@ -212,7 +212,8 @@ class Table:
         if state.publication:
             publication = _Publication(**state.publication)
             hidden += publication.folders(_OVERWRITE, _EMPTY)
-            staged = self._scan(f"{self._root}/{publication.source}")
+            if not publication.folders(_APPEND):
+                staged = self._scan(f"{self._root}/{publication.source}")
         if _WHOLE in hidden:
             rows = staged
         else:
@@ -233,7 +234,8 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. The old one stays until the new one is completely written."""
         self.recover()
-        self._commit([_WHOLE], self._stage(rows), reloading={})
+        schema = self._stage(rows)
+        self._commit(self._steps([_WHOLE]), schema, reloading={})
 
     def start_with(self, rows: DataFrame) -> None:
         """Create the table as a copy of the rows, unless it exists."""
@@ -254,7 +256,7 @@ class Table:
         names, earlier = _checked(partitions), self._state().reloading
         if not any((stamps := self._stamps(names)).values()) and earlier.keys().isdisjoint(names):
             self._stage(rows)
-            return self._commit(names, self.schema())
+            return self._commit(self._steps(names), self.schema())
         stored = self._stamps(self._innermost(names))
         self._journal.record(reloading=stamps | earlier)
         _overwriting(self._sharded(rows), self.partition_by, "dynamic").parquet(self.path)
@@ -275,7 +277,8 @@ class Table:
         if state.publication or set(self._changed(state.reloading)) & _top_level(names):
             raise RuntimeError(f"finish the stopped write to {self.path} before rewriting it")
         is_only_a_copy = list(self._innermost(names)) == names
-        self._commit(names, self._stage(rows, **(_READ_ONCE if is_only_a_copy else {})), ticket)
+        schema = self._stage(rows, **(_READ_ONCE if is_only_a_copy else {}))
+        self._commit(self._steps(names), schema, ticket)
 
     def recover(self) -> None:
         """Finish a write that was stopped while it was being published. It is safe to repeat."""
@@ -317,18 +320,14 @@ class Table:
         lacks_shard = SHARD in self.partition_by and SHARD not in rows.columns
         return rows.withColumn(SHARD, shard_of_task()) if lacks_shard else rows
 
-    def _stage(self, rows: DataFrame, within: str = _WHOLE, **options: str) -> StructType:
-        """Write the rows beside the table, first noting that both folders are this table's own.
-
-        Rows that all lie ``within`` one partition need not have its columns.
-        """
+    def _stage(self, rows: DataFrame, **options: str) -> StructType:
+        """Write the rows beside the table, first noting that both folders are this table's own."""
         folder, rows = f"{self._root}/{self._staging}", self._sharded(rows)
         if self._journal.is_empty():
             if self._files.exists(self.path) or self._files.exists(folder):
                 raise FileExistsError(f"{self.path} exists but was not written as this table")
             self._journal.record()
-        writer = _overwriting(rows, self.partition_by[_depth(within) :]).options(**options)
-        writer.parquet(f"{folder}/{within}")
+        _overwriting(rows, self._levels_of(rows)).options(**options).parquet(folder)
         return rows.schema
 
     def _steps(self, partitions: Iterable[str]) -> Iterator[tuple[str, str]]:
@@ -343,14 +342,14 @@ class Table:
                 yield name, _OVERWRITE if old and new else _ADD if new else _EMPTY
 
     def _commit(
-        self, partitions: Sequence[str], schema: StructType, ticket: Ticket | None = None, **changes
+        self, steps: Iterable[tuple], schema: StructType, ticket: Ticket | None = None, **changes
     ) -> None:
         """Publish the rows that have just been staged, and drop what is left of that copy."""
         state = self._state()
         if ticket:
             changes["receipts"] = state.receipts | {ticket.writer: [ticket.sequence, state.batches]}
         changes["schema"] = schema.jsonValue()
-        self._begin(self._staging, dict(self._steps(partitions)), changes)
+        self._begin(self._staging, dict(steps), changes)
         self._files.remove(f"{self._root}/{self._staging}")
 
     def _begin(self, source: str, steps: dict, changes: dict, keep_at: str | None = None) -> None:
@@ -369,6 +368,8 @@ class Table:
             _overwriting(rows, self.partition_by, mode).parquet(self.path)
         for name in publication.folders(_ADD):
             self._files.move(f"{source}/{name}", f"{self.path}/{name}")
+        for name in publication.folders(_APPEND):
+            self._files.move(source, f"{self.path}/{name}")
         self._leave_empty(publication.folders(_EMPTY))
         self._journal.record(**publication.changes, publication=None)
 
@@ -495,9 +496,9 @@ class AppendTable(Table):
         if ticket and (batch := self.batch_of(ticket)) is not None:
             return batch
         batch = self.batches()
-        folder, emptied = f"{BATCH}={batch}", _checked(replacing)
-        self._stage(self._sharded(rows).to(self._columns), folder)
-        self._commit([folder, *emptied], self.schema(), ticket, batches=batch + 1)
+        steps = [(f"{BATCH}={batch}", _APPEND), *[(name, _EMPTY) for name in _checked(replacing)]]
+        self._stage(self._sharded(rows).to(self._columns))
+        self._commit(steps, self.schema(), ticket, batches=batch + 1)
         return batch
 
     def start_with(self, rows: DataFrame) -> None:

@@ -82,7 +82,7 @@ def assert_survives_every_stop(
     start = folder / "start"
     start.mkdir()
     prepare(Warehouse(spark, start))
-    breaker = _Breaker()
+    breaker, passed = _Breaker(), {}
 
     def outcome(fatal: int | None) -> object:
         root = shutil.copytree(start, folder / f"stop-{fatal}")
@@ -93,6 +93,7 @@ def assert_survives_every_stop(
             if inspect_stopped:
                 inspect_stopped(Warehouse(spark, root))
         job(Warehouse(spark, root))
+        passed[fatal] = breaker.runs[root].moments
         return contents(Warehouse(spark, root))
 
     with (
@@ -101,7 +102,7 @@ def assert_survives_every_stop(
         ThreadPoolExecutor(THREADS) as pool,
     ):
         expected = outcome(None)
-        (moments,) = (run.moments for run in breaker.runs.values())
+        moments = passed[None]
         assert moments > 0
         for fatal, found in enumerate(pool.map(outcome, range(1, moments + 1)), start=1):
             assert found == expected, f"after a stop at moment {fatal} of {moments}"

@@ -1,5 +1,6 @@
 """Stored tables, and updating, deleting and merging in them."""
 
+import shutil
 from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
@@ -155,3 +156,12 @@ def test_repeated_keys_can_be_an_error(table, rows):
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(table):
     assert "row_number(), 1, Partial" in plan_of(keep_latest(table.read(), BY_VERSION))
+
+
+def test_what_a_stopped_write_has_staged_enters_no_later_one(warehouse, rows):
+    log = warehouse.log("things", StructType.fromDDL(COLUMNS))
+    log.append(rows(*STORED))
+    shutil.copytree(log.path, f"{warehouse.root}/_staging/things")
+    log.append(log.rows(), replacing=["batch=0"])
+    assert tally(log.rows()) == Counter(STORED)
+    assert data_files(warehouse.root) == data_files(log.path)
