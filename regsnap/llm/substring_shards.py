@@ -31,7 +31,7 @@ _PLACE_BITS = 32
 
 # Anchors are shuffled as packed records, many to a row. A false match only costs a comparison.
 _REPORT = np.dtype([("anchor", "<u4"), ("page", "<u2"), ("documents", "<u2")])
-_ROUTE = np.dtype([("anchor", "<u4"), ("shard", "<u4")])
+_ROUTE = np.dtype([("anchor", "<u4"), ("home", "<u4"), ("doublings", "u1")])
 _PARCEL = "block long, bucket long, records binary"
 
 
@@ -78,6 +78,10 @@ def cut_pieces(
     }
 
 
+def _documents_at(pieces: pa.Table, bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return pieces["doc_id"].to_numpy()[np.searchsorted(bounds, positions, "right") - 1]
+
+
 def _parcels(blocks: np.ndarray, buckets: np.ndarray, records: np.ndarray) -> Columns:
     """One row for each run of records between the same block and bucket."""
     bounds = run_bounds(blocks, buckets)
@@ -143,7 +147,7 @@ class _Anchors:
         data, bounds = joined_bytes(pieces["bytes"])
         runs, codes = self._runs(data, bounds)
         order = np.argsort(codes, kind="stable")[np.count_nonzero(codes < 0) :]
-        ids = pieces["doc_id"].to_numpy()[np.searchsorted(bounds, runs[:-1], "right") - 1][order]
+        ids = _documents_at(pieces, bounds, runs[:-1])[order]
         codes = codes[order]
         groups = run_bounds(codes)
         documents = np.diff(np.searchsorted(run_bounds(codes, ids), groups))
@@ -167,12 +171,10 @@ class _Anchors:
         group, blocks = group_of[shared], blocks[shared]
         first = np.searchsorted(shared, order[groups[group]])
         home = blocks[first] << 16 | records["page"][shared[first]]
-        # Powers of two keep neighbouring anchors together although their counts differ a little.
-        doublings = np.ceil(np.log2(np.maximum(documents[group] / self.shard_documents, 1)))
-        salts = np.where(np.diff(groups)[group] > 1, 1 << doublings.astype(np.int64), 1)
         routes = np.empty(len(shared), _ROUTE)
-        routes["anchor"] = records["anchor"][shared]
-        routes["shard"] = mix(mix(home) ^ mix(salts + blocks % salts) >> 1) << 1 | (salts > 1)
+        routes["anchor"], routes["home"] = records["anchor"][shared], mix(home)
+        # Powers of two keep neighbouring anchors together although their counts differ a little.
+        routes["doublings"] = np.ceil(np.log2(np.maximum(documents[group] / self.shard_documents, 1)))
         yield _parcels(blocks, codes[shared] >> 32, routes)
 
     def deal(self, pieces: pa.Table, routes: pa.Table) -> Columns:
@@ -180,7 +182,13 @@ class _Anchors:
         data, bounds = joined_bytes(pieces["bytes"])
         runs, codes = self._runs(data, bounds)
         records, _, routed = _unpack(routes, _ROUTE)
-        shards = np.append(records["shard"].astype(np.int64), -1)[pd.Index(routed).get_indexer(codes)]
+        entries = pd.Index(routed).get_indexer(codes)
+        shared = np.flatnonzero(entries >= 0)
+        route = records[entries[shared]]
+        salts = 1 << route["doublings"].astype(np.uint64)
+        salt = mix(_documents_at(pieces, bounds, runs[shared])) % salts
+        shards = np.full(len(codes), -1)
+        shards[shared] = mix(mix(route["home"]) + salts + salt) >> 2 << 1 | (salts > 1)
         firsts, lasts = true_runs(shards >= 0, shards)
         stretches = cut_pieces(pieces, data, bounds, runs[firsts], runs[lasts] + self.length - 1)
         return stretches | {"shard": shards[firsts]}
