@@ -24,6 +24,7 @@ from regsnap.llm.substring_shards import (
     cut_pieces,
     joined_bytes,
     shared_stretches,
+    sparsest_anchor,
     window_starts,
 )
 from regsnap.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -72,7 +73,7 @@ def _repeated_spans(documents: DataFrame, length: int, sharding: Sharding) -> Da
     pieces = documents.where(F.isnotnull("doc_id") & (F.octet_length("bytes") >= length))
     pieces = pieces.withColumn("start", F.lit(0).cast("long"))
     spans = [pieces.select(*_DOCUMENT, "start", F.col("start").alias("end")).where(F.lit(False))]
-    anchor_bytes, judge = length // 2, partial(_judge, length=length)
+    anchor_bytes, judge = sparsest_anchor(length), partial(_judge, length=length)
     while size := pieces.agg(F.sum(F.octet_length("bytes"))).first()[0]:
         stretches = shared_stretches(pieces, size, length, anchor_bytes, sharding)
         schema = f"{PIECE}, end long"

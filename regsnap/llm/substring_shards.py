@@ -28,6 +28,7 @@ PIECE = "doc_id long, version long, start long, bytes binary"
 _PAGE_BYTES = 2048
 _WINDOWS_AT_ONCE = 2**15
 _PLACE_BITS = 32
+_PROBE_BYTES = 7
 
 # Anchors are shuffled as packed records, many to a row. A false match only costs a comparison.
 _REPORT = np.dtype([("anchor", "<u4"), ("page", "<u2"), ("documents", "<u2")])
@@ -50,6 +51,11 @@ class Sharding:
     shard_documents: int = 1024
 
 
+def sparsest_anchor(length: int) -> int:
+    """The length of the long anchors of which windows of this length need the fewest."""
+    return min(length, (length + 1 + _PROBE_BYTES) // 2)
+
+
 def joined_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Binary values laid end to end, and their bounds."""
     values = column.to_pylist()
@@ -108,34 +114,42 @@ class _Anchors:
     shard_documents: int
 
     def _codes(self, words: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        last = max(self.anchor_bytes - 8, 0)
+        last, spare_bits = max(self.anchor_bytes - 8, 0), 8 * max(8 - self.anchor_bytes, 0)
         hashes = np.zeros(len(positions), np.uint64)
         for offset in [*range(0, last, 8), last]:
-            hashes = mix(hashes ^ words[positions + offset] << self._spare_bits())
+            hashes = mix(hashes ^ words[positions + offset] << spare_bits)
         return ((hashes >> 32) % self.buckets << 32 | hashes & 0xFFFFFFFF).astype(np.int64)
 
-    def _spare_bits(self) -> int:
-        return 8 * max(8 - self.anchor_bytes, 0)
+    def _choose(self, words: np.ndarray, windows: int) -> np.ndarray:
+        """Where the anchor of each of the first windows starts.
+
+        This is the mod-minimizer (Groot Koerkamp and Pibiri, 2024): the place at which a few bytes
+        hash lowest, leftmost on a tie, modulo the number of places at which an anchor fits. It lets
+        more neighbouring windows share a long anchor than that anchor's own hash would.
+        """
+        probe_bytes = min(_PROBE_BYTES, self.anchor_bytes)
+        probes, choices = self.length - probe_bytes + 1, self.length - self.anchor_bytes + 1
+        scramble = (0x9E3779B97F4A7C15 << 8 * (8 - probe_bytes)) % 2**64
+        least = words[: windows + probes - 1] * scramble >> _PLACE_BITS << _PLACE_BITS
+        places = np.arange(len(least), dtype=np.uint32)
+        least |= places
+        covered = 1
+        while covered < probes:
+            step = min(covered, probes - covered)
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        lowest = least.astype(np.uint32)
+        return lowest - (lowest - places[:windows]) // choices * choices
 
     def _runs(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bounds of the runs of windows with one anchor, and its code; -1 where none fits."""
         words, fits = eight_bytes(data), window_starts(bounds, self.length)
-        choices, windows = self.length - self.anchor_bytes + 1, len(data) - self.length + 1
-        scramble = (0x9E3779B97F4A7C15 << self._spare_bits()) % 2**64
-        places = np.arange(_WINDOWS_AT_ONCE + choices, dtype=np.uint64)
+        windows = len(data) - self.length + 1
         starts, codes = [], []
         for at in range(0, windows, _WINDOWS_AT_ONCE):
             end = min(at + _WINDOWS_AT_ONCE, windows)
-            # The anchor starts where eight bytes hash lowest, leftmost on a tie.
-            least = words[at : end + choices - 1] * scramble >> _PLACE_BITS << _PLACE_BITS
-            least |= places[: len(least)]
-            covered = 1
-            while covered < choices:
-                step = min(covered, choices - covered)
-                least, covered = np.minimum(least[:-step], least[step:]), covered + step
-            firsts = run_bounds(least, fits[at:end])[:-1]
-            positions = at + least[firsts].astype(np.uint32).astype(np.intp)
-            found = np.where(fits[at + firsts], self._codes(words, positions), -1)
+            chosen = self._choose(words[at:], end - at)
+            firsts = run_bounds(chosen, fits[at:end])[:-1]
+            found = np.where(fits[at + firsts], self._codes(words[at:], chosen[firsts]), -1)
             changes = run_bounds(found)[:-1]
             starts.append(at + firsts[changes])
             codes.append(found[changes])
