@@ -103,9 +103,11 @@ def _prefixes(originals: DataFrame, least_collisions: int) -> DataFrame:
     """The texts that share enough lists to match any, with the shared lists of their ``prefix``."""
     postings = originals.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
     postings = postings.select("doc_id", "coordinate", F.xxhash64("coordinate", "value").alias("list"))
+    shared = postings.groupBy("list").count().where("count > 1").withColumn("group_size", F.col("count"))
     entry = F.struct("group_size", "list", "coordinate")
     return (
-        with_group_totals(postings, ["list"], ["doc_id"], min_size=2)
+        Lookup(shared, "list", rows_per_key="count", broadcast=False)
+        .join(postings)
         .groupBy("doc_id")
         .agg(F.collect_list(entry).alias("lists"), F.sum("group_size").alias("centrality"))
         .withColumn("spare", F.size("lists") - least_collisions)
@@ -228,9 +230,7 @@ def _confirm_tile(members: list[dict], similarity: Similarity) -> Iterator[tuple
         component = {each: joined if old in connected else old for each, old in component.items()}
 
 
-def _links(
-    tiles: DataFrame, suspects: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _links(tiles: DataFrame, signatures: Lookup, texts: Lookup, similarity: Similarity) -> DataFrame:
     """The confirmed links in the tiles. A text travels only to tiles in which it is a candidate."""
 
     def count(table: pa.Table) -> Iterator[Columns]:
@@ -242,32 +242,29 @@ def _links(
         links = [link for tile in members for link in _confirm_tile(tile, similarity)]
         yield {"left": [left for left, _ in links], "right": [right for _, right in links]}
 
-    signatures = suspects.select("doc_id", "signature", F.col("prefix.coordinate").alias("prefix"))
     schema = "tile long, doc_id long, component long, partners array<long>"
-    candidates = map_groups(tiles.join(signatures, "doc_id"), "tile", count, schema)
-    confirmed = map_groups(candidates.join(texts, "doc_id"), "tile", confirm, "left long, right long")
-    return checkpoint(confirmed)
+    candidates = checkpoint(map_groups(signatures.join(checkpoint(tiles)), "tile", count, schema))
+    return checkpoint(map_groups(texts.join(candidates), "tile", confirm, "left long, right long"))
 
 
 def _components(
     docs: DataFrame, originals: DataFrame, similarity: Similarity, tile_texts: int
 ) -> DataFrame:
     """Each original that is linked to another, as ``node``, with its ``component``."""
-    prefixes = _prefixes(originals, similarity.least_collisions())
-    suspects = checkpoint(prefixes.join(originals, "doc_id"))
-    texts = checkpoint(
-        Lookup(suspects.select("doc_id", "digest"), "doc_id")
-        .join(docs)
-        .where(_digest("text") == F.col("digest"))
-        .select("doc_id", F.col("text").cast("binary"))
-    )
+    suspects = checkpoint(_prefixes(originals, similarity.least_collisions()))
+    prefixes = suspects.select("doc_id", F.col("prefix.coordinate").alias("prefix"))
+    # The head of a huge family sits in very many tiles; the lookups spread those over tasks.
+    signatures = Lookup(prefixes.join(originals, "doc_id"), "doc_id", broadcast=False)
+    wanted = Lookup(signatures.entries.select("doc_id", "digest"), "doc_id").join(docs)
+    wanted = wanted.where(_digest("text") == F.col("digest"))
+    texts = Lookup(wanted.select("doc_id", F.col("text").cast("binary")), "doc_id", broadcast=False)
 
     alone = suspects.withColumn("component", F.col("doc_id"))
-    to_heads = _links(_head_tiles(_headed_lists(alone), tile_texts), suspects, texts, similarity)
+    to_heads = _links(_head_tiles(_headed_lists(alone), tile_texts), signatures, texts, similarity)
     families = connected_components(to_heads).withColumnRenamed("node", "doc_id")
     placed = suspects.join(families, "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    across = _links(_stray_tiles(_headed_lists(placed), tile_texts), suspects, texts, similarity)
+    across = _links(_stray_tiles(_headed_lists(placed), tile_texts), signatures, texts, similarity)
     return connected_components(to_heads.union(across))
 
 
