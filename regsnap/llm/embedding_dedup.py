@@ -5,7 +5,9 @@ a small angle tend to share a long prefix and so to lie close together; each is
 bounded window of its predecessors. The verified pairs of all passes are united into components.
 
 A window cannot hold a dense family, so the links inside each component are then counted exactly,
-tile by tile. Sorting by key and id spreads even the largest family evenly over the tasks.
+tile by tile. Its *core*, the vectors within half the threshold's angle of its centre, are all linked
+to each other and are not compared at all. Sorting by key and id spreads even the largest family
+evenly over the tasks.
 """
 
 import hashlib
@@ -37,6 +39,9 @@ _PASSES_PER_SORT = 4
 
 _ROWS_AT_ONCE = 128
 
+# A margin against rounding errors in a cosine.
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Search:
@@ -68,6 +73,12 @@ def _doubles(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
+def _by_length(vectors: pa.Array) -> Iterator[np.ndarray]:
+    """The rows of each length."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    return (np.flatnonzero(lengths == length) for length in np.unique(lengths))
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
@@ -96,13 +107,12 @@ def _keys(passes: range, seed: int) -> Column:
     """For each pass, the signs of a vector's projections as the bits of one integer."""
 
     def project(vectors: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
         keys = np.zeros((len(vectors), len(passes)), np.int64)
-        for length in np.unique(lengths).tolist():
-            rows = np.flatnonzero(lengths == length)
+        for rows in _by_length(vectors):
             values = _doubles(vectors.take(rows))
             for column, number in enumerate(passes):
-                planes = np.random.default_rng([seed, number]).standard_normal((length, _KEY_BITS))
+                draw = np.random.default_rng([seed, number])
+                planes = draw.standard_normal((values.shape[1], _KEY_BITS))
                 keys[rows, column] = np.packbits(values @ planes > 0).view(">i8")
         return pa.array(list(keys), pa.list_(pa.int64()))
 
@@ -169,15 +179,47 @@ def _pass_links(distinct: DataFrame, passes: range, search: Search) -> DataFrame
     return scanned.select("left", "right").dropna().union(stitched)
 
 
-def _neighbour_counts(members: DataFrame, min_cosine: float, tile_vectors: int) -> DataFrame:
-    """For each member of a component, the ``neighbours`` it has there, counting their copies."""
-    sized = with_group_totals(members, ["component"], ["vec_id"])
-    parts = F.ceil(F.col("group_size") / tile_vectors)
-    seated = sized.withColumn("own", F.pmod(F.xxhash64("vec_id"), parts)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+def _with_cores(members: DataFrame, min_cosine: float) -> DataFrame:
+    """The members of components, with whether each lies in its component's ``core``."""
+
+    def is_central(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        central = np.zeros(len(vectors), bool)
+        for rows in _by_length(vectors):
+            one, other = _doubles(vectors.take(rows)), _doubles(centres.take(rows))
+            lengths = np.linalg.norm(one, axis=1) * np.linalg.norm(other, axis=1)
+            central[rows] = np.vecdot(one, other) > half_angle_cosine * lengths
+        return pa.array(central)
+
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    values = members.select("component", F.posexplode("embedding").alias("axis", "value"))
+    sums = values.groupBy("component", "axis").agg(F.sum("value").alias("value"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre")
+    centred = Lookup(sums.groupBy("component").agg(centre), "component").join(members)
+    core = F.arrow_udf(is_central, "boolean")("embedding", "centre")
+    return checkpoint(centred.withColumn("core", core).drop("centre"))
+
+
+def _tiles(members: DataFrame, tile_vectors: int) -> DataFrame:
+    """Each member in the tiles of its ``own`` part of its component with every ``other`` part.
+
+    The parts of the core come last, and have no tiles with each other.
+    """
+    rim_parts = F.ceil(F.col("rim_size") / tile_vectors)
+    core_parts = F.ceil((F.col("group_size") - F.col("rim_size")) / tile_vectors)
+    core, draw = F.col("core"), F.xxhash64("vec_id")
+    own = F.when(core, rim_parts + F.pmod(draw, core_parts)).otherwise(F.pmod(draw, rim_parts))
+    last = rim_parts + F.when(core, 0).otherwise(core_parts) - 1
+    seated = (
+        members.where(F.col("rim_size") > 0)
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
     )
     tile = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
-    tiles = seated.select(tile.alias("tile"), "own", "other", *members.columns)
+    return seated.select(tile.alias("tile"), "own", "other", "vec_id", "copies", "embedding")
+
+
+def _neighbour_counts(members: DataFrame, min_cosine: float, tile_vectors: int) -> DataFrame:
+    """For each member of a component, the ``neighbours`` it has there, counting their copies."""
 
     def count(table: pa.Table) -> Iterator[Columns]:
         own, other, copies = (table[name].to_numpy() for name in ("own", "other", "copies"))
@@ -187,10 +229,17 @@ def _neighbour_counts(members: DataFrame, min_cosine: float, tile_vectors: int)
             facing = other[start:end, None] == own[start:end]
             linked = np.triu(facing & (_cosines(values, values) >= min_cosine), 1)
             neighbours[start:end] = (linked | linked.T) @ copies[start:end]
-        yield {"vec_id": table["vec_id"], "component": table["component"], "n": neighbours}
-
-    counts = map_groups(tiles, "tile", count, "vec_id long, component long, n long")
-    return counts.groupBy("vec_id", "component").agg(F.sum("n").alias("neighbours"))
+        yield {"vec_id": table["vec_id"], "n": neighbours}
+
+    core = F.col("core").cast("long")
+    sizes = {"rim_size": ("sum", 1 - core), "core_copies": ("sum", core * F.col("copies"))}
+    members = with_group_totals(_with_cores(members, min_cosine), ["component"], ["vec_id"], **sizes)
+    members = checkpoint(members)
+    counts = map_groups(_tiles(members, tile_vectors), "tile", count, "vec_id long, n long")
+    neighbours = F.zeroifnull("n") + core * (F.col("core_copies") - F.col("copies"))
+    return members.join(counts.groupBy("vec_id").agg(F.sum("n").alias("n")), "vec_id", "left").select(
+        "vec_id", "component", neighbours.alias("neighbours")
+    )
 
 
 def similar_vector_groups(
@@ -203,8 +252,8 @@ def similar_vector_groups(
     null or a value that is not finite, or lacks its label, is linked with nothing. A row without an
     id has no component and is kept. Rows that share an id count as one vector and get one result.
 
-    Exact copies are counted rather than compared. Counting the links of distinct vectors takes a
-    matrix product that is quadratic in the size of their component, spread over tiles.
+    Exact copies and tight families are counted rather than compared. Each vector outside the core of
+    its component is multiplied with all others of that component, spread over tiles.
 
     Args:
         vectors: Rows with ``vec_id``, ``embedding`` and ``label``. Other columns are ignored.
