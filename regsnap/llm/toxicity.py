@@ -17,9 +17,10 @@ from regsnap.llm.arrays import bounds_of, mix, owners, reduce_each, run_bounds,
 from regsnap.llm.batches import Columns, map_texts, nested
 from regsnap.llm.chain import Chains
 from regsnap.llm.token_labels import Span, explain_flags, split_portions
-from regsnap.llm.training import balanced_sample, minimise
+from regsnap.llm.training import balanced_draw, balanced_sample, minimise
 from regsnap.llm.words import Words, letters_and_digits, split_words
 from regsnap.operators.lookup import Lookup
+from regsnap.sources.scratch import checkpoint
 
 SAMPLE_ROWS = 6_000
 SAMPLE_BYTES = 12 * 2**20
@@ -214,7 +215,9 @@ def train_toxicity_tagger(
         sample_bytes: The most text to learn from.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("label"))
-    examples = Lookup(verdicts, "doc_id").join(docs.select("doc_id", "text"))
+    usable = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
+    drawn = Lookup(balanced_draw(checkpoint(usable), "doc_id", sample_rows), "doc_id")
+    examples = checkpoint(drawn.join(docs.select("doc_id", "text")))
     texts, flags = balanced_sample(examples, sample_rows, sample_bytes)
     spans = explain_flags(texts, flags)
     known = [row for row, flag in enumerate(flags) if spans[row] or not flag]

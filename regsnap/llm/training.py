@@ -16,6 +16,17 @@ _LARGEST_PART = 1 / 4
 _REMEMBERED_STEPS = 6
 
 
+def balanced_draw(rows: DataFrame, by: str, per_label: int) -> DataFrame:
+    """About so many rows of each non-null ``label``, drawn by a hash of a column, with their ``turn``.
+
+    Of each label, about ``n`` rows have a turn below ``n``.
+    """
+    rows = rows.where(F.isnotnull("label"))
+    classes = Lookup(rows.groupBy("label").agg(F.count("*").alias("class_size")), "label")
+    turn = F.shiftrightunsigned(F.xxhash64(by), 11) / 2**53 * F.col("class_size")
+    return classes.join(rows).where(turn < per_label).select(*rows.columns, turn.alias("turn"))
+
+
 def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[list[str], list]:
     """Distinct whole texts and their labels, about equally many for each label that has enough.
 
@@ -26,19 +37,13 @@ def balanced_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple
         max_rows: The most texts to return.
         max_bytes: The most UTF-8 bytes to return.
     """
-    examples = examples.select("text", "label").where(F.isnotnull("label"))
-    classes = Lookup(examples.groupBy("label").agg(F.count("*").alias("class_size")), "label")
-    # Of each label, about n rows have a turn below n.
-    turn = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53 * F.col("class_size")
-    drawn = checkpoint(
-        classes.join(examples)
-        .select(turn.alias("turn"), "label", "text", F.octet_length("text").alias("size"))
-        .where((F.col("turn") < max_rows) & F.col("size").between(1, max_bytes * _LARGEST_PART))
-        .distinct()
-    )
-    sizes = drawn.orderBy("turn", "label", "size").limit(max_rows).select("size").toArrow()
-    fitting = np.count_nonzero(np.cumsum(sizes["size"].to_numpy()) <= max_bytes)
-    sample = drawn.orderBy("turn", "label", "size").limit(int(fitting)).collect()
+    drawn = balanced_draw(examples.select("text", "label"), "text", max_rows)
+    size = F.octet_length("text").alias("size")
+    drawn = checkpoint(drawn.where(size.between(1, max_bytes * _LARGEST_PART)).distinct())
+    queue = drawn.select("turn", size).orderBy("turn").limit(max_rows + 1).toArrow()
+    fitting = np.count_nonzero(np.cumsum(queue["size"].to_numpy()[:max_rows]) <= max_bytes)
+    too_late = float(np.append(queue["turn"].to_numpy(), np.inf)[fitting])
+    sample = sorted(drawn.where(F.col("turn") < too_late).select("turn", "text", "label").collect())
     return [row.text for row in sample], [row.label for row in sample]
 
 
