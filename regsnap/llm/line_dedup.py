@@ -37,7 +37,7 @@ def _hashed_lines(documents: DataFrame) -> DataFrame:
 
 
 def _winnow(hashed: DataFrame, run_lines: int, gram_lines: int) -> DataFrame:
-    """Each window's least gram as a ``fingerprint``, with the lines that a run through it can hold."""
+    """Each window's least gram as a ``fingerprint``, with the lines of any run ``around`` it."""
     lines, slack = F.col("lines"), run_lines - gram_lines
 
     def gram(position: Column) -> Column:
@@ -47,19 +47,15 @@ def _winnow(hashed: DataFrame, run_lines: int, gram_lines: int) -> DataFrame:
         window = F.sequence(start, start + slack)
         return F.array_min(F.transform(window, lambda at: F.struct(gram(at), at.alias("at"))))["at"]
 
+    def entry(position: Column) -> Column:
+        first = F.greatest(position - slack, F.lit(1))
+        around = F.slice(lines, first, position + run_lines - first).alias("around")
+        return F.struct(position.alias("position"), gram(position).alias("fingerprint"), around)
+
+    # Entries are complete before they become rows, each of which would otherwise copy all lines.
     window_starts = F.sequence(F.lit(1), F.size(lines) - run_lines + 1)
-    position = F.col("position")
-    first = F.greatest(position - slack, F.lit(1))
-    return (
-        hashed.where(F.size(lines) >= run_lines)
-        .withColumn("position", F.explode(F.array_distinct(F.transform(window_starts, least))))
-        .select(
-            *_DOCUMENT,
-            "position",
-            gram(position).alias("fingerprint"),
-            F.slice(lines, first, position + run_lines - first).alias("around"),
-        )
-    )
+    entries = F.transform(F.array_distinct(F.transform(window_starts, least)), entry)
+    return hashed.where(F.size(lines) >= run_lines).select(*_DOCUMENT, F.inline(entries))
 
 
 def _extend(matches: DataFrame, run_lines: int) -> DataFrame:

@@ -33,14 +33,14 @@ def test_winnowing_finds_every_repeated_run(cluster, run_lines, gram_lines):
 
 
 def test_odd_rows(spark):
-    run, long = "a\nb\nc", "\n".join(map(str, range(50_000)))
+    run, long = "a\nb\nc", "\n".join(map(str, range(200_000)))
     unchanged = [(1, run), (1, run), (2, None), (3, ""), (None, run), (4, "x\ny\nz"), (5, long)]
     found = remove_repeated_lines(texts(spark, [*unchanged, (4, f"d\n{run}"), (6, f"{long}\nend")]))
     assert tally(found, "doc_id", "text") == tally(
         texts(spark, [*unchanged, (4, "d"), (6, "end")]), "doc_id", "text"
     )
     assert tally(found, *CLASHING) == {("extra",) * len(CLASHING): 9}
-    assert list(map(tuple, found.where("doc_id = 6").first().removed_lines)) == [(0, 50_000)]
+    assert list(map(tuple, found.where("doc_id = 6").first().removed_lines)) == [(0, 200_000)]
 
 
 def test_an_empty_table(spark):
