@@ -65,9 +65,9 @@ def simhashes(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, size:
 class HammingIndex:
     """Finds every stored fingerprint within a radius.
 
-    The bits are cut into more than half as many blocks as the radius. Fingerprints within the radius
-    then differ in at most one bit of some block, so each is filed under every block's value and
-    under the values one bit away.
+    The bits are cut into more than half as many blocks as the radius. Fingerprints within the
+    radius then differ in at most one bit of some block, so each is filed under every block's value
+    and under the values one bit away.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
@@ -169,7 +169,7 @@ class BenchmarkIndex:
             self._groups.append(_Items(*chosen, width, matching.radius))
 
     def search(self, texts: Sequence[str]) -> Columns:
-        """For each text, its ``leaks``: per item the most similar window, and of those the first."""
+        """For each text, its ``leaks``: per item, the first of the most similar windows."""
         words = split_words(texts, letters_and_digits)
         best: list[dict] = [{} for _ in texts]
         for items in self._groups:
@@ -202,8 +202,8 @@ def find_leaks(
     """One row for each document and each benchmark item that occurs anywhere in its text.
 
     Case, punctuation and spacing are ignored. Texts and items that are null or have no word match
-    nothing, and neither does a text with fewer words than the item. Each document row is searched by
-    itself, whether its id is null or repeats. Repeated items count once, items that share a text
+    nothing, and neither does a text with fewer words than the item. Each document row is searched
+    by itself, whether its id is null or repeats. Repeated items count once, items that share a text
     are all reported, and other columns are ignored.
 
     Args:

@@ -1,13 +1,13 @@
 """Grouping near-identical embeddings by sorted projection passes.
 
-Each pass gives every vector a key of random hyperplane signs and sorts all vectors by it. Vectors at
-a small angle tend to share a long prefix and so to lie close together; each is compared with a
+Each pass gives every vector a key of random hyperplane signs and sorts all vectors by it. Vectors
+at a small angle tend to share a long prefix and so to lie close together; each is compared with a
 bounded window of its predecessors. The verified pairs of all passes are united into components.
 
 A window cannot hold a dense family, so the links inside each component are then counted exactly,
-tile by tile. Its *core*, the vectors within half the threshold's angle of its centre, are all linked
-to each other and are not compared at all. Sorting by key and id spreads even the largest family
-evenly over the tasks.
+tile by tile. Its *core*, the vectors within half the threshold's angle of its centre, are all
+linked to each other and are not compared at all. Sorting by key and id spreads even the largest
+family evenly over the tasks.
 """
 
 import hashlib
@@ -68,7 +68,7 @@ class Search:
 
 
 def _doubles(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors in double precision, each scaled by a power of two so that no square overflows."""
+    """The vectors as doubles, each scaled by a power of two so that no square overflows."""
     values = matrix(vectors).astype(np.float64)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
@@ -175,7 +175,7 @@ def _pass_links(distinct: DataFrame, passes: range, search: Search) -> DataFrame
     def stitch(rims: pa.Table) -> Iterator[Columns]:
         yield _window_links(rims.sort_by([(by, "ascending") for by in ["seam", *order]]), search)
 
-    stitched = map_groups(scanned.where(F.isnotnull("seam")), "seam", stitch, "left long, right long")
+    stitched = map_groups(scanned.dropna(subset="seam"), "seam", stitch, "left long, right long")
     return scanned.select("left", "right").dropna().union(stitched)
 
 
@@ -233,13 +233,12 @@ def _neighbour_counts(members: DataFrame, min_cosine: float, tile_vectors: int)
 
     core = F.col("core").cast("long")
     sizes = {"rim_size": ("sum", 1 - core), "core_copies": ("sum", core * F.col("copies"))}
-    members = with_group_totals(_with_cores(members, min_cosine), ["component"], ["vec_id"], **sizes)
-    members = checkpoint(members)
+    members = _with_cores(members, min_cosine)
+    members = checkpoint(with_group_totals(members, ["component"], ["vec_id"], **sizes))
     counts = map_groups(_tiles(members, tile_vectors), "tile", count, "vec_id long, n long")
     neighbours = F.zeroifnull("n") + core * (F.col("core_copies") - F.col("copies"))
-    return members.join(counts.groupBy("vec_id").agg(F.sum("n").alias("n")), "vec_id", "left").select(
-        "vec_id", "component", neighbours.alias("neighbours")
-    )
+    counted = members.join(counts.groupBy("vec_id").agg(F.sum("n").alias("n")), "vec_id", "left")
+    return counted.select("vec_id", "component", neighbours.alias("neighbours"))
 
 
 def similar_vector_groups(
@@ -247,13 +246,14 @@ def similar_vector_groups(
 ) -> DataFrame:
     """Give each vector the smallest ``vec_id`` that a chain of similar vectors leads to.
 
-    Cosines are computed in double precision, and no pair below the threshold is ever linked. Vectors
-    meet only if their labels and their lengths are equal. One that is null, empty or zero, holds a
-    null or a value that is not finite, or lacks its label, is linked with nothing. A row without an
-    id has no component and is kept. Rows that share an id count as one vector and get one result.
+    Cosines are computed in double precision, and no pair below the threshold is ever linked.
+    Vectors meet only if their labels and their lengths are equal. One that is null, empty or zero,
+    holds a null or a value that is not finite, or lacks its label, is linked with nothing. A row
+    without an id has no component and is kept. Rows that share an id count as one vector and get
+    one result.
 
-    Exact copies and tight families are counted rather than compared. Each vector outside the core of
-    its component is multiplied with all others of that component, spread over tiles.
+    Exact copies and tight families are counted rather than compared. Each vector outside the core
+    of its component is multiplied with all others of that component, spread over tiles.
 
     Args:
         vectors: Rows with ``vec_id``, ``embedding`` and ``label``. Other columns are ignored.
@@ -282,7 +282,8 @@ def similar_vector_groups(
     members = checkpoint(distinct.drop("space").join(components, "vec_id"))
     counts = _neighbour_counts(members, search.min_cosine, tile_vectors)
 
-    labelled = Lookup(counts.withColumnRenamed("vec_id", "original"), "original").join(copies, "left")
+    by_original = Lookup(counts.withColumnRenamed("vec_id", "original"), "original")
+    labelled = by_original.join(copies, "left")
     component = F.coalesce("component", "original", "vec_id")
     n_links = F.coalesce("neighbours", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     return vectors.join(labelled, "vec_id", "left").select(

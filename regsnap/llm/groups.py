@@ -43,7 +43,7 @@ def with_group_totals(
 
 
 def merged_spans(spans: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the ``spans`` from ``start`` to before ``end``, in order and joined where they touch.
+    """Per key, the ``spans`` from ``start`` to before ``end``, sorted and joined if they touch.
 
     A key should name one document, whose length bounds its spans.
     """

@@ -150,7 +150,7 @@ def _marks(path: TagPath) -> frozenset[str]:
 def _smooth(
     page: Page, homes: dict[TagPath, float], apart: Container[TagPath] = ()
 ) -> dict[TagPath, float]:
-    """Let each home's score reach the paths below it in full, and those around it or apart damped."""
+    """Let each home's score reach the paths below it in full, and those around or apart damped."""
     spread = defaultdict(float, homes)
     for path in reversed(page.paths[1:]):
         spread[path.parent] = max(spread[path.parent], _PER_LEVEL * spread[path])
@@ -160,7 +160,7 @@ def _smooth(
 
 
 def _divisions_apart(page: Page, measures: dict[TagPath, _Measures]) -> set[TagPath]:
-    """The main divisions of the body, and divisions that repeat with several parts, as comments do."""
+    """The main divisions of the body, and those that repeat with several parts, as comments do."""
     parts = Counter(path.parent for path, each in measures.items() if len(each.containers) > 1)
     divisions = (path for path in page.paths if path.tag == "div")
     return {d for d in divisions if d.parent.tag == "body" or parts[d] + (d in measures) > 1}
@@ -205,10 +205,10 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """Replace each row's whole ``html`` by its main ``text``, in one scan and without a shuffle.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    trimmed and joined in page order by a line feed. A line break element ends a block. Pages may have
-    any length and depth, and need not close their tags. Null, an empty page and a page of nothing but
-    furniture give the empty string, and paths with equal scores are all taken. Each row is handled
-    by itself. An input column named ``text`` is replaced, and all others pass through.
+    trimmed and joined in page order by a line feed. A line break element ends a block. Pages may
+    have any length and depth, and need not close their tags. Null, an empty page and a page of
+    nothing but furniture give the empty string, and paths with equal scores are all taken. Each row
+    is handled by itself. An input column named ``text`` is replaced, and all others pass through.
     """
 
     def extract(sources: Sequence[str]) -> Columns:

@@ -38,7 +38,7 @@ SAMPLE_ROWS = 4_000
 SAMPLE_BYTES = 2 * 2**20
 MIN_SCORE = 0.5
 
-# The model is broadcast. With many languages, each machine hashes into fewer features to stay below.
+# The most that is broadcast. With many languages, each machine hashes into fewer features.
 MODEL_BYTES = 2**27
 
 _FEATURE_BITS = 18
@@ -243,7 +243,7 @@ def keep_languages(
 
     Without a list, every learned language is wanted.
     """
-    wanted = [code for codes in model.families for code in codes] if languages is None else languages
+    wanted = sum(model.families, []) if languages is None else languages
     judged = docs.select(F.struct("*").alias("document"), _prediction(model).alias("language"))
     accepted = F.col("language.lang_pred").isin(*wanted) & (F.col("language.score") >= min_score)
     return judged.where(accepted).select("document.*")

@@ -102,11 +102,11 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
 def _prefixes(originals: DataFrame, least_collisions: int) -> DataFrame:
     """The texts that share enough lists to match any, with the shared lists of their ``prefix``."""
     postings = originals.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
-    postings = postings.select("doc_id", "coordinate", F.xxhash64("coordinate", "value").alias("list"))
-    shared = postings.groupBy("list").count().where("count > 1").withColumn("group_size", F.col("count"))
+    postings = postings.withColumn("list", F.xxhash64("coordinate", "value")).drop("value")
+    lengths = postings.groupBy("list").count().withColumn("group_size", F.col("count"))
     entry = F.struct("group_size", "list", "coordinate")
     return (
-        Lookup(shared, "list", rows_per_key="count", broadcast=False)
+        Lookup(lengths.where(F.col("count") > 1), "list", rows_per_key="count", broadcast=False)
         .join(postings)
         .groupBy("doc_id")
         .agg(F.collect_list(entry).alias("lists"), F.sum("group_size").alias("centrality"))
@@ -121,7 +121,8 @@ def _headed_lists(suspects: DataFrame) -> DataFrame:
     """The prefix lists of two or more texts, each entry with its list's most central ``head``."""
     entries = suspects.select("doc_id", "component", "centrality", F.inline("prefix"))
     rank = F.struct("centrality", "doc_id", "component")
-    return with_group_totals(entries.drop("group_size"), ["list"], ["doc_id"], 2, head=("max", rank))
+    entries = entries.drop("group_size")
+    return with_group_totals(entries, ["list"], ["doc_id"], min_size=2, head=("max", rank))
 
 
 def _cut(size: str, tile_texts: int) -> tuple[Column, Column]:
@@ -165,7 +166,8 @@ def _stray_tiles(lists: DataFrame, tile_texts: int) -> DataFrame:
     (row, rows), (column, columns) = _cut("strays", tile_texts), _cut("length", tile_texts)
 
     def seat(row: Column, column: Column, probes: bool) -> Column:
-        return F.struct(F.xxhash64("list", row, column).alias("tile"), F.lit(probes).alias("probes"))
+        tile = F.xxhash64("list", row, column)
+        return F.struct(tile.alias("tile"), F.lit(probes).alias("probes"))
 
     listed = F.transform(rows, lambda each: seat(each, column, False))
     probing = F.transform(columns, lambda each: seat(row, each, True))
@@ -230,7 +232,9 @@ def _confirm_tile(members: list[dict], similarity: Similarity) -> Iterator[tuple
         component = {each: joined if old in connected else old for each, old in component.items()}
 
 
-def _links(tiles: DataFrame, signatures: Lookup, texts: Lookup, similarity: Similarity) -> DataFrame:
+def _links(
+    tiles: DataFrame, signatures: Lookup, texts: Lookup, similarity: Similarity
+) -> DataFrame:
     """The confirmed links in the tiles. A text travels only to tiles in which it is a candidate."""
 
     def count(table: pa.Table) -> Iterator[Columns]:
@@ -278,7 +282,8 @@ def near_copy_groups(
     texts differ, the one with the smallest SHA-256 among those with words stands for all.
 
     Args:
-        docs: Rows with an integer ``doc_id`` and a ``text`` of any length. Other columns are ignored.
+        docs: Rows with an integer ``doc_id`` and a ``text`` of any length. Other columns are
+            ignored.
         similarity: What makes two texts near copies.
         tile_texts: The side of a tile. The result does not depend on it.
 

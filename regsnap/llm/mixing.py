@@ -143,6 +143,7 @@ def mix_sources(docs: DataFrame, weights: Weights = WEIGHTS, **options) -> DataF
     Sizes are the words of ``text``, and plain prose is preferred. An input column named ``epoch``
     is replaced. The options, and what holds for odd rows, are those of :func:`plan_mix`.
     """
-    plan = plan_mix(docs.drop("epoch"), word_count("text"), prose_quality("text"), weights, **options)
+    size, quality = word_count("text"), prose_quality("text")
+    plan = plan_mix(docs.drop("epoch"), size, quality, weights, **options)
     epochs = F.sequence(F.lit(1), F.col("copies").cast("int"))
     return plan.where(F.col("copies") > 0).select("document.*", F.explode(epochs).alias("epoch"))

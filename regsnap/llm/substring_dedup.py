@@ -3,8 +3,8 @@
 All occurrences of a window are dealt to one shard. There, suffixes that share a window's length lie
 next to each other in the suffix array, and all but those of the earliest document are repeats.
 
-Shards of a very common passage are split, and each keeps its own earliest occurrence. What they keep
-goes through another round, which leaves about a thousandth of the occurrences each time.
+Shards of a very common passage are split, and each keeps its own earliest occurrence. What they
+keep goes through another round, which leaves about a thousandth of the occurrences each time.
 """
 
 from collections.abc import Iterator
@@ -103,14 +103,14 @@ def remove_repeated_substrings(
     stay. A row without an id neither loses nor causes anything. Rows that share an id do not count
     against each other, and each gets the result for its own text.
 
-    Args:
-        docs: Rows with an integer ``doc_id`` and a ``text`` of any length. Other columns are ignored.
-        length: The shortest repeat, in bytes; two or more.
-        sharding: How much a task takes at once.
+        Args: docs: Rows with an integer ``doc_id`` and a ``text`` of any length. Other columns are
+        ignored. length: The shortest repeat, in bytes; two or more. sharding: How much a task takes
+        at once.
 
     Returns:
-        For each row: ``doc_id``; ``n_bytes``; the maximal ``removed`` spans, each from byte ``start``
-        to before ``end``; and the bytes that are ``kept``. A cut may fall inside a character.
+        For each row: ``doc_id``; ``n_bytes``; the maximal ``removed`` spans, each from byte
+        ``start`` to before ``end``; and the bytes that are ``kept``. A cut may fall inside a
+        character.
     """
     if length < 2 or sharding.shard_documents < 4:
         raise ValueError("length must be at least 2, and shard_documents at least 4")

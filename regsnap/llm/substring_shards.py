@@ -1,12 +1,12 @@
 """Dealing text out to shards so that all occurrences of a window of bytes meet in one.
 
 Every window has an *anchor*, a shorter string inside it that its content alone picks out. Documents
-are gathered in blocks, and each block reports its anchors once. An anchor that only one document has
-cannot be part of a repeat, and its windows go nowhere. The others are sent to the shard of the page
-on which the anchor was first reported, so a copied passage travels in one stretch.
+are gathered in blocks, and each block reports its anchors once. An anchor that only one document
+has cannot be part of a repeat, and its windows go nowhere. The others are sent to the shard of the
+page on which the anchor was first reported, so a copied passage travels in one stretch.
 
-An anchor that very many documents have is *split* over several shards. Such shards have odd numbers,
-and what stays in them has still to be compared across them.
+An anchor that very many documents have is *split* over several shards. Such shards have odd
+numbers, and what stays in them has still to be compared across them.
 """
 
 import math
@@ -188,7 +188,8 @@ class _Anchors:
         routes = np.empty(len(shared), _ROUTE)
         routes["anchor"], routes["home"] = records["anchor"][shared], mix(home)
         # Powers of two keep neighbouring anchors together although their counts differ a little.
-        routes["doublings"] = np.ceil(np.log2(np.maximum(documents[group] / self.shard_documents, 1)))
+        salts = np.maximum(documents[group] / self.shard_documents, 1)
+        routes["doublings"] = np.ceil(np.log2(salts))
         yield _parcels(blocks, codes[shared] >> 32, routes)
 
     def deal(self, pieces: pa.Table, routes: pa.Table) -> Columns:
@@ -211,7 +212,7 @@ class _Anchors:
 def shared_stretches(
     pieces: DataFrame, size: int, length: int, anchor_bytes: int, sharding: Sharding
 ) -> DataFrame:
-    """The stretches of the pieces whose windows may occur in two documents, each with its ``shard``.
+    """The stretches whose windows may occur in two documents, each with its ``shard``.
 
     Args:
         pieces: Rows as in ``PIECE``, each of at least one window.

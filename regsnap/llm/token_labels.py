@@ -1,8 +1,8 @@
 """Deriving labels for tokens from labels for whole documents.
 
 A *cue* is a word that is far more common in flagged documents than in the others. A rare word can
-still be one if its stem is, because the forms of an insult share the evidence. The cues in a flagged
-document are the tokens that explain its flag.
+still be one if its stem is, because the forms of an insult share the evidence. The cues in a
+flagged document are the tokens that explain its flag.
 """
 
 from collections.abc import Iterator, Sequence
@@ -83,8 +83,9 @@ def _cue_sightings(
     in_several[sighted[some_text[sighted] != texts[:, None]]] = True
 
     own_count = in_flagged[sighted[:, 0]]
-    typical = np.bincount(sighted.ravel(), own_count.repeat(width), size) / np.maximum(in_flagged, 1)
-    is_usual_form = own_count[:, None] >= _LEAST_FORM_SHARE * typical[sighted]
+    summed_counts = np.bincount(sighted.ravel(), own_count.repeat(width), size)
+    typical = summed_counts[sighted] / in_flagged[sighted]
+    is_usual_form = own_count[:, None] >= _LEAST_FORM_SHARE * typical
     return leans[sighted[:, 0]] & ((stands_out & in_several)[sighted] & is_usual_form).any(axis=1)
 
 

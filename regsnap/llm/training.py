@@ -17,9 +17,9 @@ _REMEMBERED_STEPS = 6
 
 
 def balanced_draw(rows: DataFrame, by: str, per_label: int) -> DataFrame:
-    """About so many rows of each non-null ``label``, drawn by a hash of a column, with their ``turn``.
+    """About so many rows of each non-null ``label``, drawn by a hash of a column.
 
-    Of each label, about ``n`` rows have a turn below ``n``.
+    Of each label, about ``n`` rows have a ``turn`` below ``n``.
     """
     rows = rows.where(F.isnotnull("label"))
     classes = Lookup(rows.groupBy("label").agg(F.count("*").alias("class_size")), "label")

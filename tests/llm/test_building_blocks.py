@@ -55,7 +55,9 @@ def test_a_hot_group_is_told_its_totals_in_many_tasks(cluster):
 
 
 def test_spans_are_joined_where_they_touch(spark):
-    spans = frame(spark, "key int, start int, end int", [(1, 5, 6), (1, 0, 9), (1, 9, 10), (1, 11, 12)])
+    spans = frame(
+        spark, "key int, start int, end int", [(1, 5, 6), (1, 0, 9), (1, 9, 10), (1, 11, 12)]
+    )
     assert list(map(tuple, merged_spans(spans, ["key"]).first().spans)) == [(0, 10), (11, 12)]
 
 
@@ -65,7 +67,7 @@ def test_groups_reach_the_function_whole_and_a_few_at_a_time(spark):
         yield {"key": list(counts), "n": list(counts.values()), "of": [len(table)] * len(counts)}
 
     rows = spark.range(30_000).select((F.col("id") % 100).alias("key"))
-    found = map_groups(rows, "key", sizes, "key long, n long, of long", portion_bytes=4000).collect()
+    found = map_groups(rows, "key", sizes, "key long, n long, of long", 4000).collect()
     assert sorted((row.key, row.n) for row in found) == [(key, 300) for key in range(100)]
     assert max(row.of for row in found) <= 900
 

@@ -76,10 +76,14 @@ def test_edited_items_are_found_as_by_comparing_every_window(spark):
 
 
 def test_odd_rows(spark):
-    items = [(1, ITEM), (1, ITEM), (2, ITEM), (3, None), (4, "?"), (5, "Tiny item"), (None, "zz yy")]
+    items = [
+        (1, ITEM), (1, ITEM), (2, ITEM), (3, None), (4, "?"), (5, "Tiny item"), (None, "zz yy")
+    ]
     shouted = f"😀 {prose(1, 100_000)}\n{ITEM.upper().replace(' ', '!! ')}"
     clean = [(2, None), (3, ""), (4, ITEM[:40]), (None, "tiny"), (6, "item tiny")]
-    docs = texts(spark, [*clean, (1, shouted), (None, ITEM), (7, "zz yy"), *[(5, "a tiny item")] * 2])
+    docs = texts(
+        spark, [*clean, (1, shouted), (None, ITEM), (7, "zz yy"), *[(5, "a tiny item")] * 2]
+    )
     report = contamination(docs, find_leaks(docs, benchmark(spark, items)))
     assert tally(report.where("contaminated"), "doc_id", "item_id") == {
         (1, 1): 1,

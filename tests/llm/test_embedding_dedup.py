@@ -12,7 +12,9 @@ from tests.made_up import frame, tally
 
 
 def vectors(spark, rows):
-    return with_clashing_columns(frame(spark, "vec_id long, embedding array<double>, label int", rows))
+    return with_clashing_columns(
+        frame(spark, "vec_id long, embedding array<double>, label int", rows)
+    )
 
 
 def test_pairs_chains_and_families_beyond_a_window_equal_brute_force(cluster):
@@ -29,8 +31,12 @@ def test_pairs_chains_and_families_beyond_a_window_equal_brute_force(cluster):
     smallest = components(range(len(values)), np.argwhere(linked).tolist())
     expected = [(n, linked[n].sum() - 1, first, n == first) for n, first in smallest.items()]
 
-    rows = vectors(cluster, list(zip(range(len(values)), values.tolist(), labels.tolist(), strict=True)))
-    assert tally(similar_vector_groups(rows, Search(window=16), tile_vectors=50)) == Counter(expected)
+    rows = vectors(
+        cluster, list(zip(range(len(values)), values.tolist(), labels.tolist(), strict=True))
+    )
+    assert tally(similar_vector_groups(rows, Search(window=16), tile_vectors=50)) == Counter(
+        expected
+    )
 
 
 def test_odd_rows(spark):

@@ -32,13 +32,16 @@ LAYOUTS = {
     "semantic": f"<header>{BLURB}<nav>{LINKS}</nav></header><main><article>{STORY}</article>"
     f"<section>{each('<article><p>{}</p></article>', REMARKS)}</section></main>"
     f"<aside><p>{BLURB}</aside><footer><p>{BLURB}</p></footer>",
-    "named": f"<div id=cookieBar>{BLURB}</div><div class='page with-sidebar'><div class=body>{STORY}"
+    "named": f"<div id=cookieBar>{BLURB}</div><div class='page with-sidebar'>"
+    f"<div class=body>{STORY}"
     f"<div class='ad-slot'>{BLURB}</div></div><div class=sidebar><p>{sentences(9, 3)}</p></div>"
     f"</div><div id=comments>{each('<p>{}</p>', REMARKS * 3)}</div>",
     "obscure names": f"<div class=x1>{LINKS}</div><div class=x2><div class=x3>{STORY}</div>"
     f"<div class=x4><p>{BLURB}</p></div><div class=x5>"
-    f"{each('<div class=x6><b>someone</b><p>{}</p></div>', REMARKS)}</div></div><div class=x7>{BLURB}</div>",
-    "no names": f"<div>{BLURB}</div><div><div>{LINKS}</div><div>{STORY}</div><div><p>{BLURB}</p></div>"
+    f"{each('<div class=x6><b>someone</b><p>{}</p></div>', REMARKS)}</div></div>"
+    f"<div class=x7>{BLURB}</div>",
+    "no names": f"<div>{BLURB}</div><div><div>{LINKS}</div><div>{STORY}</div>"
+    f"<div><p>{BLURB}</p></div>"
     f"<div>{each('<div><p>{}</p></div>', REMARKS)}</div></div><div><p>{BLURB}</p></div>",
     "table": f"<table><tr><td>{LINKS}<td><b>Title</b>{each('<br><br>{}', PARAGRAPHS)}<td>{BLURB}"
     f"<tr><td colspan=3>{BLURB}</table>",
@@ -77,7 +80,8 @@ def test_a_marked_article_wins_however_short_it_is():
         (" \tun<b>bro</b>ken \r\n <a href=x>link</a> here ", "unbroken link here"),
         ("a<script>x = '</p><p>'</script>b<style>p {}</style><!-- <p>no</p> -->c", "abc"),
         ("<IMG alt='a > b'>one<BR>two</span></div><p>&nbsp;</p>", "one\ntwo"),
-        ("a <span style='display: none'>no <span>x</span></span>b <svg/>c<button>no</button>", "a b c"),
+        ("a <span style='display: none'>no <span>x</span></span>b", "a b"),
+        ("a <svg/>b<button>no</button>", "a b"),
         ("kept<!-- never closed <p>lost", "kept"),
     ],
 )
@@ -85,7 +89,10 @@ def test_markup_goes_and_references_are_decoded(inside, expected):
     assert main_text(f"<article><p>{inside}</p></article>") == expected
 
 
-@given(st.lists(st.sampled_from("< > </ <p> <a href <div> </div> <td> <!-- = ' & x <svg <h1>".split())))
+SCRAPS = "< > </ <p> <a href <div> </div> <td> <!-- = ' & x <svg <h1> <li> <article> <br>".split()
+
+
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     assert isinstance(main_text(" ".join(parts)), str)
 

@@ -16,7 +16,9 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(n, 30, letters), code) for code, letters in ALPHABETS.items() for n in range(20)]
-    return train_language_model(labelled(spark, [*rows, (None, "nl"), ("123", "it"), ("abc", None)]))
+    return train_language_model(
+        labelled(spark, [*rows, (None, "nl"), ("123", "it"), ("abc", None)])
+    )
 
 
 def test_relatives_are_told_apart_within_their_family(spark, model):
@@ -36,7 +38,9 @@ def test_odd_rows(spark, model):
     legible = [(None, "qwzy uyq"), (4, "qwzy uyq"), (4, "qwzy uyq")]
     docs = texts(spark, [(1, None), (2, ""), (3, "12 ½ ?! ́"), *legible])
     found = identify_languages(docs, model)
-    assert tally(found.where("score = 0"), "doc_id", "lang_pred") == {(n, "und"): 1 for n in (1, 2, 3)}
+    assert tally(found.where("score = 0"), "doc_id", "lang_pred") == {
+        (n, "und"): 1 for n in (1, 2, 3)
+    }
     assert tally(keep_languages(docs, model)) == tally(texts(spark, legible))
     assert keep_languages(docs, model, ["es"]).collect() == []
 

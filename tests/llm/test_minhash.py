@@ -21,11 +21,17 @@ ODD_ROWS = [
 
 def brute_force(documents: list[tuple[int, str]]) -> Counter:
     words = {doc_id: text.split() for doc_id, text in documents}
-    sets = {n: {tuple(each[at : at + 5]) for at in range(len(each) - 4)} for n, each in words.items()}
+    sets = {
+        n: {tuple(each[at : at + 5]) for at in range(len(each) - 4)} for n, each in words.items()
+    }
     links = [
-        (a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
     ]
-    return Counter((n, len(sets[n]), first, n == first) for n, first in components(sets, links).items())
+    return Counter(
+        (n, len(sets[n]), first, n == first) for n, first in components(sets, links).items()
+    )
 
 
 @pytest.mark.parametrize("tile_texts", [16, 256])
@@ -63,7 +69,9 @@ def test_coordinates_collide_as_often_as_the_sets_overlap():
 
 def test_odd_rows(spark):
     expected = [(n, 0, n, True) for n in (1, 2, 3, 4)] + [(n, 1, n, True) for n in (7, 9, 10, 11)]
-    expected += [(None, 56, None, True), *[(5, 56, 5, True)] * 2, (6, 56, 5, False), (8, 1, 7, False)]
+    expected += [
+        (None, 56, None, True), *[(5, 56, 5, True)] * 2, (6, 56, 5, False), (8, 1, 7, False)
+    ]
     assert tally(near_copy_groups(texts(spark, ODD_ROWS))) == Counter(expected)
 
 

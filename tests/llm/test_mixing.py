@@ -50,7 +50,9 @@ def test_targets_are_met_by_whole_epochs_and_a_sample_in_any_layout(spark, clust
     assert dict(taken) == pytest.approx(targets(plan), abs=25)
     assert all(max(found) <= min(min(found) + 1, 2) for found in copies.values())
     again = planned(spark, rows[::-1])
-    assert {(r.document.doc_id, r.copies) for r in again} == {(r.document.doc_id, r.copies) for r in plan}
+    assert {(r.document.doc_id, r.copies) for r in again} == {
+        (r.document.doc_id, r.copies) for r in plan
+    }
 
 
 def test_odds_follow_quality(spark):

@@ -37,7 +37,9 @@ def folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
     docs = with_clashing_columns(frame(spark, DOCUMENT, ROWS))
     docs.selectExpr("*", "'extra' AS removed_lines").write.parquet(f"{path}/documents.parquet")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{path}/benchmark.parquet")
+    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(
+        f"{path}/benchmark.parquet"
+    )
     return str(path)
 
 
@@ -48,8 +50,8 @@ def test_a_filtering_stage_drops_only_its_own_cases(spark, folder, name, stage):
     assert kept.dtypes == docs.dtypes
     before, after = tally(docs), tally(kept)
     changed = {row[:5] for row in after - before}
-    shortened = {(2, prose(2, 60), "en", "web", len(prose(2, 60)))} if name == "line_dedup" else set()
-    assert changed == shortened
+    shortened = 2, prose(2, 60), "en", "web", len(prose(2, 60))
+    assert changed == ({shortened} if name == "line_dedup" else set())
     assert sorted(row[0] for row in (before - after).elements() if row[0] != 2) == DROPPED[name]
 
 

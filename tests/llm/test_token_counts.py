@@ -19,7 +19,9 @@ def greedy(word: str, vocabulary: set[str]) -> int:
     pieces = 0
     while word:
         mark = "##" if pieces else ""
-        longest = max((n for n in range(1, len(word) + 1) if mark + word[:n] in vocabulary), default=0)
+        longest = max(
+            (n for n in range(1, len(word) + 1) if mark + word[:n] in vocabulary), default=0
+        )
         if not longest:
             return 0
         word, pieces = word[longest:], pieces + 1

@@ -48,15 +48,21 @@ def test_labelled_spans_teach_phrases_of_harmless_words():
     toxic = [f"{prose(n, 1)} go away {prose(-n, 3)}" for n in range(1, 40)]
     clean = [f"we go {prose(n, 3)} far away {prose(-n, 2)}" for n in range(40, 200)]
     spans = [[(text.index(" go away") + 1, text.index(" go away") + 8)] for text in toxic]
-    tagged = fit_tagger(toxic + clean, spans + [[]] * len(clean)).tag(["oh go away", "we go far away"])
-    found = [[(span["start"], span["end"]) for span in each] for each in tagged["spans"].to_pylist()]
+    tagged = fit_tagger(toxic + clean, spans + [[]] * len(clean)).tag(
+        ["oh go away", "we go far away"]
+    )
+    found = [
+        [(span["start"], span["end"]) for span in each] for each in tagged["spans"].to_pylist()
+    ]
     assert found == [[(3, 10)], []]
 
 
 def test_near_copies_of_a_flagged_text_do_not_make_its_other_words_cues():
     rows = corpus() + [(n, edited(corpus()[0][1], 1, n), 1) for n in range(30)]
     spans = explain_flags([text for _, text, _ in rows], [toxic for _, _, toxic in rows])
-    marked = {row[1][start:end] for row, found in zip(rows, spans, strict=True) for start, end in found}
+    marked = {
+        row[1][start:end] for row, found in zip(rows, spans, strict=True) for start, end in found
+    }
     assert marked == set(INSULTS)
 
 
@@ -68,7 +74,9 @@ def test_offsets_count_code_points_in_the_whole_text(spark, tagger):
 
 
 def test_odd_rows(spark, tagger):
-    rows = [(1, None), (2, ""), (3, "?!"), (4, prose(7, 100_000)), (None, "vwjq"), *[(5, "vwjq")] * 2]
+    rows = [
+        (1, None), (2, ""), (3, "?!"), (4, prose(7, 100_000)), (None, "vwjq"), *[(5, "vwjq")] * 2
+    ]
     scored = score_toxicity(texts(spark, rows), tagger)
     verdicts = scored.selectExpr("doc_id", "CASE WHEN score > 0 THEN score > 0.3 END")
     expected = {(1, None): 1, (2, None): 1, (3, None): 1, (4, False): 1, (None, True): 1}
@@ -86,6 +94,8 @@ def test_without_both_kinds_of_label_nothing_is_toxic(spark, labels):
 def test_held_out_documents_are_told_apart(spark, data_root):
     folder = str(data_root / "sf0.1")
     scored = jobs.document_toxicity(spark, folder).where("held_out")
-    found = tally(scored.join(jobs.read_corpus_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
+    found = tally(
+        scored.join(jobs.read_corpus_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted"
+    )
     assert found[1, 1] / (found[1, 1] + found[1, 0]) > 0.9
     assert found[1, 1] / (found[1, 1] + found[0, 1]) > 0.9
