@@ -8,10 +8,11 @@ which shortens the search and spares a fan from repeating the origins of its roo
 
 Counting origins takes a row per anchor and origin, which around a *hub* would pair everything above
 it with everything below. So an origin travels alone only as far as the first hubs. Origins that end
-at the same hubs reach the same nodes from there, and go on as one *party* that carries their number.
+at the same hubs reach the same nodes from there, and go on as one *party* that carries their
+number.
 
-Edges have the columns ``source`` and ``target``; origins have ``node``. Each pass stores only what it
-has changed, and every join goes through a :class:`Lookup`, so no hub's edges meet in one task.
+Edges have the columns ``source`` and ``target``; origins have ``node``. Each pass stores only what
+it has changed, and every join goes through a :class:`Lookup`, so no hub's edges meet in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -95,7 +96,7 @@ def _search(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _counting_search(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per ``node`` and party, the shortest ``way`` and the ``weight`` of the origins that arrive."""
+    """Per ``node`` and party, the shortest ``way`` and the ``weight`` of arriving origins."""
     ends = edges.select(F.explode(F.array("node", "target")).alias("node")).groupBy("node").count()
     hubs = Lookup(ends.where(F.col("count") >= HUB_EDGES).select("node"), "node")
     alone = checkpoint(_search(starts, checkpoint(hubs.exclude(edges))))
@@ -131,8 +132,9 @@ def downstream(edges: DataFrame, origins: DataFrame, *, count_origins: bool = Fa
     traveller = F.col("node") if count_origins else F.lit(0)
     search = _counting_search if count_origins else _search
     counts = {"origin_count": F.sum("weight")} if count_origins else {}
+    starts = origins.withColumns({"traveller": traveller, "way": way})
     reached = (
-        search(origins.withColumns({"traveller": traveller, "way": way}), _anchor_edges(edges, anchors))
+        search(starts, _anchor_edges(edges, anchors))
         .groupBy(F.col("node").alias("anchor"))
         .agg(F.min("way").alias("way"), *aliased(counts))
     )

@@ -34,7 +34,7 @@ def _entry_size(schema: StructType) -> Column:
 
 
 class Lookup:
-    """Entries, as a rule one per key, computed once and measured before they are joined to anything.
+    """Entries, as a rule one per key, computed once and measured before they are joined.
 
     Entries that fit ``spark.regsnap.lookup.broadcastBytes`` are broadcast, and the large table is
     not shuffled at all. Larger ones go through a shuffle in which the large table's hot keys are
@@ -42,11 +42,16 @@ class Lookup:
 
     Finding the hot keys takes a pass over the large table's key columns for each join. It is spared
     if a column of the entries, named by ``rows_per_key``, has counted their rows already. Entries
-    that grow in step with the large table can forgo the ``broadcast`` and get one plan at every size.
+    that grow in step with the large table can forgo the ``broadcast`` and get one plan at every
+    size.
     """
 
     def __init__(
-        self, entries: DataFrame, *keys: str, rows_per_key: str | None = None, broadcast: bool = True
+        self,
+        entries: DataFrame,
+        *keys: str,
+        rows_per_key: str | None = None,
+        broadcast: bool = True,
     ) -> None:
         self.keys = list(keys)
         self.entries = counted = checkpoint(entries)

@@ -152,7 +152,7 @@ def merge(table: Table, batch: DataFrame, rules: MergeRules) -> DataFrame:
 
 
 def with_merge_actions(table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """A batch of one row per key, with the ``merge_action`` that each row would have in the table."""
+    """A batch of one row per key, with the ``merge_action`` that each would have in the table."""
     stored = table.read(table.rows_per_partition(batch)).select(key).distinct()
     judged = batch.join(stored.withColumn("merge_action", F.lit(UPDATED)), key, "left")
     return judged.fillna({"merge_action": INSERTED})

@@ -53,7 +53,8 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """Iterate to a fixed point, from another start for as long as a segment ends up empty."""
-    models = (KMeans(k=segments, seed=n, maxIter=_UNLIMITED, tol=1e-9).fit(points) for n in count(1))
+    estimator = KMeans(k=segments, maxIter=_UNLIMITED, tol=1e-9)
+    models = (estimator.setSeed(seed).fit(points) for seed in count(1))
     return next(m for m in models if sum(size > 0 for size in m.summary.clusterSizes) == segments)
 
 

@@ -75,8 +75,8 @@ def _merge_once(table: SnapshotTable, target_bytes: int) -> bool:
 def compact(table: SnapshotTable, target_bytes: int = TARGET_BYTES) -> None:
     """Merge files towards the target size until no month has two of less than half of it.
 
-    No value changes, and months share no merged file. Small files shrink when they are merged, so it
-    may take a second round. A table without such files is not written to.
+    No value changes, and months share no merged file. Small files shrink when they are merged, so
+    it may take a second round. A table without such files is not written to.
     """
     while table.exists() and _merge_once(table, target_bytes):
         pass

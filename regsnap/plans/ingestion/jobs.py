@@ -79,7 +79,8 @@ def raw_restore_files(
     warehouse = warehouse_with_raw(spark, data_dir, root)
     warehouse.audit_log.start_with(read_table(spark, data_dir, "audit_log"))
     removed = read_table(spark, data_dir, "raw_removed")
-    undo.restore_rows(warehouse, removed if files is None else removed.where(removed.file_id.isin(*files)))
+    chosen = removed if files is None else removed.where(F.col("file_id").isin(*files))
+    undo.restore_rows(warehouse, chosen)
     return warehouse.raw.rows()
 
 

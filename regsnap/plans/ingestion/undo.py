@@ -54,14 +54,14 @@ def restore_rows(warehouse: Warehouse, removed: DataFrame) -> None:
     A file that was removed several times comes back as it was last. Units that the warehouse has
     erased are blanked before anything is written.
     """
-    last_removals = removed.groupBy("file_id").agg(F.max("removed_at").alias("removed_at"))
-    missing = Lookup(of_new_files(warehouse.raw, checkpoint(last_removals)), "file_id", "removed_at")
+    latest = checkpoint(removed.groupBy("file_id").agg(F.max("removed_at").alias("removed_at")))
+    missing = Lookup(of_new_files(warehouse.raw, latest), "file_id", "removed_at")
     if missing.count:
         warehouse.raw.append(blank_erased(missing.keep(removed), erased_units(warehouse)))
 
 
 def restore_files(warehouse: Warehouse, files: DataFrame | None = None) -> int:
-    """Move the files, by default all, back from the removed rows; return how many rows left those."""
+    """Move the files, by default all, back into the raw table; count their removed rows."""
     removed = warehouse.removed_rows
     removed.recover()
     chosen = _chosen(removed.rows() if files is None else files).facing(removed.rows())
@@ -79,7 +79,8 @@ def purge_removed(
         its ``state``: ``in_raw`` if it was loaded again, else ``recoverable`` or ``gone``.
     """
     before = checkpoint(removed.rows().groupBy("file_id").agg(F.count("*").alias("rows_before")))
-    delete_where(removed, F.col("removed_at") < instant(datetime.combine(run_date, time()) - retention))
+    oldest_kept = instant(datetime.combine(run_date, time()) - retention)
+    delete_where(removed, F.col("removed_at") < oldest_kept)
     after = removed.rows().groupBy("file_id").agg(
         F.count("*").alias("rows_kept"), (F.min("removed_at") + retention).alias("next_expiry")
     )

@@ -81,7 +81,7 @@ def staging(raw: DataFrame, *, carry: Sequence[str] = (), repair_dates: bool = F
 
 
 def raw_beside_staging(raw: DataFrame) -> DataFrame:
-    """All raw rows with their staging columns as ``staged_<name>``, to check the layers in one scan.
+    """All raw rows with their staging columns as ``staged_<name>``, to test both in one scan.
 
     ``in_staging`` and ``in_actives`` tell which layers keep a row.
     """

@@ -88,7 +88,7 @@ def recent_checks(checks: DataFrame, run_date: date | None = None) -> DataFrame:
 def publish_recent_checks(
     spark: SparkSession, log_path: str, run_date: date | None = None, name: str = RECENT_VIEW
 ) -> DataFrame:
-    """Publish :func:`recent_checks` to the session as a view of the log's folder; return its rows."""
+    """Publish :func:`recent_checks` as a temporary view of the log's folder; return its rows."""
     query = _recent_checks_sql(log_path, _day_sql(run_date))
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
     return spark.table(name)
@@ -96,7 +96,8 @@ def publish_recent_checks(
 
 def set_run_date(warehouse: Warehouse, run_date: date | None = None) -> None:
     """Have the lasting view count its days from this date or, without one, from each today."""
-    warehouse.run_date.replace(frame_of(warehouse.spark, [{"run_date": run_date}], schemas.RUN_DATE))
+    setting = frame_of(warehouse.spark, [{"run_date": run_date}], schemas.RUN_DATE)
+    warehouse.run_date.replace(setting)
 
 
 def set_up_monitoring(warehouse: Warehouse, view: str = RECENT_VIEW) -> None:
@@ -114,7 +115,7 @@ def set_up_monitoring(warehouse: Warehouse, view: str = RECENT_VIEW) -> None:
 
 
 def daily_check(warehouse: Warehouse, run_date: date) -> None:
-    """Log the raw table's volume unless that day's run has done so, and move the view to the day."""
+    """Log the raw table's volume unless that day's run has done so; move the view to the day."""
     log, ticket = warehouse.volume_checks, Ticket("daily_check", run_date.toordinal())
     if not log.has_taken(ticket):
         log_volume(log, warehouse.raw.rows(), run_date, ticket=ticket)

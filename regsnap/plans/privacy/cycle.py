@@ -1,4 +1,4 @@
-"""Following erasures through every stored layer, and through the load and rebuild that come next."""
+"""Following erasures through every stored layer, and through the next load and rebuild."""
 
 from collections.abc import Mapping
 from dataclasses import replace
@@ -26,7 +26,7 @@ def erase_everywhere(
     run_date: date,
     policy: erasure.ErasurePolicy = erasure.RAW_POLICY,
 ) -> DataFrame:
-    """Serve erasure requests, replace the mart if there is one, and return the new audit entries."""
+    """Serve erasure requests, replace the mart if there is one, and return the audit entries."""
     entries = erasure.serve_erasures(warehouse, requests, policy=policy)
     if warehouse.mart.exists():
         Build.of(warehouse, run_date).store_mart()
@@ -82,5 +82,6 @@ def erasure_cycle(
     for number, (stage, run) in enumerate(stages.items()):
         if not log.has_taken(ticket := Ticket("erasure_cycle", number)):
             run()
-            log.append(exposure_by_month(warehouse, units).withColumn("stage", F.lit(stage)), ticket)
+            exposure = exposure_by_month(warehouse, units)
+            log.append(exposure.withColumn("stage", F.lit(stage)), ticket)
     return log.rows()

@@ -172,7 +172,8 @@ def serve_erasures(
         raw.recover()
         units = first_requests(waiting).facing(raw.read())
         changes = checkpoint(rows_to_erase(units, raw.read(), policy, raw.partition_by))
-        served.append(audit_entries(waiting, changes, warehouse.audit_log.rows(), operator=operator))
+        log = warehouse.audit_log.rows()
+        served.append(audit_entries(waiting, changes, log, operator=operator))
         touched = dict(changes.groupBy(raw.partition_of_row()).sum("count").collect())
         _carry_out(warehouse, this, units, policy, touched)
     return served.rows(this.sequence)
@@ -282,7 +283,8 @@ def blank_erased(
     """Raw or delivered rows as they would be had they been stored when the units were erased."""
     if not units:
         return rows
-    flagged, erased = units.regrouped(units.flag(rows, "_erased"), "annee", "mois"), F.col("_erased")
+    erased = F.col("_erased")
+    flagged = units.regrouped(units.flag(rows, "_erased"), "annee", "mois")
     flagged = assign_where(flagged, erased & policy.applies(), _blanks(policy, rows.columns))
     unmatched = {"delivered_values": ERASED}
     return assign_where(flagged, erased & _is_unmatched(), unmatched).drop("_erased")
@@ -301,7 +303,7 @@ def erase_in_side_tables(
     )
 
 
-def erase_in_copies(warehouse: Warehouse, units: Lookup, policy: ErasurePolicy = RAW_POLICY) -> None:
+def erase_in_copies(warehouse: Warehouse, units: Lookup, policy: ErasurePolicy) -> None:
     """Carry an erasure into the facts and the side tables.
 
     The mart and the exports are left out, because their next run replaces them whole.

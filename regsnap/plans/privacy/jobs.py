@@ -63,7 +63,8 @@ def erasure_in_side_tables(
 ) -> DataFrame:
     """Erase the requested and the logged units in the rejected, dropped and removed rows."""
     warehouse = Warehouse(spark, root)
-    rejects, dropped, removed = warehouse.rejected_rows, warehouse.dropped_rows, warehouse.removed_rows
+    rejects, dropped = warehouse.rejected_rows, warehouse.dropped_rows
+    removed = warehouse.removed_rows
     delivered = conform_deliveries(read_deliveries(spark, data_dir))
     logged = erasure.logged_sirens(read_table(spark, data_dir, "audit_log"))
     requested = erasure.erasure_requests(_requests(spark, data_dir)).select("siren")
@@ -86,7 +87,8 @@ def erasure_full_cycle(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, root: str | None = None
 ) -> DataFrame:
     """Count what each layer exposes before the erasures, after them and after the next load."""
-    warehouse, deliveries = warehouse_with_raw(spark, data_dir, root), read_deliveries(spark, data_dir)
+    warehouse = warehouse_with_raw(spark, data_dir, root)
+    deliveries = read_deliveries(spark, data_dir)
     return cycle.erasure_cycle(warehouse, _requests(spark, data_dir), deliveries, run_date)
 
 

@@ -39,7 +39,8 @@ def quality_fact_suite(spark: SparkSession, data_dir: str, root: str | None = No
     """
     facts = (Warehouse(spark, folder).fact for folder in (root, data_dir) if folder)
     stored = next((fact for fact in facts if fact.exists()), None)
-    return _run_suite("fact", stored.rows() if stored else fact_rows(read_raw(spark, data_dir)), root)
+    rows = stored.rows() if stored else fact_rows(read_raw(spark, data_dir))
+    return _run_suite("fact", rows, root)
 
 
 def quality_mart_suite(spark: SparkSession, data_dir: str) -> DataFrame:

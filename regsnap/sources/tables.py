@@ -2,9 +2,9 @@
 
 A write goes to the table's staging folder first, so a failed one changes nothing, and a view over
 the table's folder never shows its rows. A journal note then says how the rows are to be published:
-new folders are moved into place, and stored ones are overwritten by Spark. The write counts from the
-moment that any of these folders changes, and the next write finishes it. A table has one writer at a
-time.
+new folders are moved into place, and stored ones are overwritten by Spark. The write counts from
+the moment that any of these folders changes, and the next write finishes it. A table has one writer
+at a time.
 
 Rows are written by the task that holds them. Snapshots are delivered month by month, so that gives
 large files without a shuffle; only rows that a shuffle has scattered need :meth:`Table.clustered`.

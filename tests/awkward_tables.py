@@ -93,7 +93,9 @@ def _raw(draw: Random) -> list[dict]:
 def _removed(draw: Random) -> list[dict]:
     """Files that are back, that were removed twice, and that expire at and just before midnight."""
     expiry = datetime(2026, 7, 29)
-    removals = [(3, expiry), (40, expiry), (40, _LOAD_TIMES[0]), (41, expiry - timedelta.resolution)]
+    removals = [
+        (3, expiry), (40, expiry), (40, _LOAD_TIMES[0]), (41, expiry - timedelta.resolution)
+    ]
     rows = [
         _spoiled(draw, raw_row(unit, file_id=file_id, removed_at=removed_at))
         for file_id, removed_at in removals

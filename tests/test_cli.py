@@ -32,7 +32,7 @@ def test_the_life_of_a_warehouse(spark, run, warehouse, tmp_path):
     assert spark.table("registry.staging_establishments").count() == 1_201
     assert "skipped" in run("build", root, "--gated", status=1)
     assert run("reload", root) == "reloaded: 2026-01\n"
-    assert tally(spark.table("registry.establishment_fact")) == tally(warehouse.fact.read())
+    assert tally(spark.table("registry.establishment_fact")) == tally(warehouse.fact.rows())
 
     assert "FIRME 900" in run("access", root, siren_of(900))
     assert "(1 ligne(s))" in run("erase", root, "--siren", siren_of(900), "--reason", "courrier")

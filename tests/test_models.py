@@ -143,7 +143,7 @@ def test_an_emptied_month_is_no_longer_the_newest(warehouse, months):
 def test_a_month_of_several_shards_is_erased_by_shard_and_reloaded_whole(spark, warehouse, months):
     fact, tasks = warehouse.fact, TASKS_PER_SHARD + 1
     units = spark.range(tasks, numPartitions=tasks).selectExpr(
-        "format_string('%09d', id) siren", "format_string('%014d', id) siret", "2026 annee", "1 mois"
+        "lpad(id, 9, '0') AS siren", "lpad(id, 14, '0') AS siret", "2026 AS annee", "1 AS mois"
     )
     build_fact(fact, units.unionByName(months(), allowMissingColumns=True))
     written = data_files(fact.path)

@@ -129,7 +129,9 @@ def test_an_erased_name_comes_back_by_no_restore_load_merge_or_roll_back(spark,
     restore_rows(warehouse, frame_of(spark, elsewhere, schemas.REMOVED_ROWS))
     warehouse.fact.roll_back()
     delivered = raw_frame(spark, [raw_row(1, file_id=4, mois=2)]).selectExpr("*", "1L AS row_no")
-    merge_deliveries(warehouse, {"good": delivered, "bad": delivered.withColumn("mois", F.lit("?"))})
+    merge_deliveries(
+        warehouse, {"good": delivered, "bad": delivered.withColumn("mois", F.lit("?"))}
+    )
     assert [table.rows().count() for table in (warehouse.raw, warehouse.fact)] == [4, 3]
     assert '"commune":"BOURG-FICTIF"' in warehouse.rejected_rows.rows().first().delivered_values
     assert files_naming(warehouse.root, "FIRME 1") == 0
@@ -159,7 +161,9 @@ def test_singling_out_counts_establishments_with_few_look_alikes(spark):
 
 def test_the_audit_log_is_returned_newest_first(spark, tmp_path):
     days = {1: 2, 2: None, 3: 1, 4: 2, 5: 3}
-    entries = [{"log_id": n, "effectue_le": day and datetime(2026, 1, day)} for n, day in days.items()]
+    entries = [
+        {"log_id": n, "effectue_le": day and datetime(2026, 1, day)} for n, day in days.items()
+    ]
     add_file(tmp_path / "audit_log.parquet", entries, schemas.AUDIT_LOG)
     found = jobs.audit_log_newest_first(session_with(spark, MANY_TASKS), tmp_path).collect()
     assert [(row.entry_no, row.log_id) for row in found] == list(enumerate([2, 5, 4, 1, 3], 1))

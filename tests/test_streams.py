@@ -92,7 +92,8 @@ def test_a_missing_table_is_not_taken_for_a_silent_stream(spark, tmp_path):
 def test_the_increment_resumes_in_the_middle_of_a_backlog(spark, warehouse, tmp_path, monkeypatch):
     rows = [raw_row(mois=n, loaded_at=datetime(2026, n, 28)) for n in (3, 1, 2)]
     add_file(tmp_path / f"{RAW_TABLE}.parquet", rows)
-    raw, fact, append = stream_table(spark, tmp_path, RAW_TABLE), daily_fact(warehouse), AppendTable.append
+    raw, fact = stream_table(spark, tmp_path, RAW_TABLE), daily_fact(warehouse)
+    append = AppendTable.append
 
     def append_twice_only(table, *arguments):
         assert table.batches() < 2, "stopped for the test"
