@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsnap.functions.keys import month_number, year_and_month
+from regsnap.operators.reshape import aliased
 from regsnap.plans.models.mart import by_month, in_mart
 from regsnap.sources.scratch import checkpoint
 from regsnap.vocabulary import IS_EMPLOYER, NO_CATEGORY
@@ -60,25 +61,37 @@ def top_communes(active_rows: DataFrame, places: int = 10) -> DataFrame:
 
 
 def geography_rollup(active_rows: DataFrame) -> DataFrame:
-    """Distinct establishments, employers and legal units per month at four geographic levels."""
-    sets = [
-        [*_MONTH, *_AREAS[:depth], identifier]
-        for depth in range(len(_LEVELS))
-        for identifier in ("siret", "siren")
-    ]
-    depth = len(_AREAS) - sum(F.grouping(area) for area in _AREAS)
+    """Distinct establishments, employers and legal units per month at four geographic levels.
+
+    In each area, an identifier is credited to just one of its communes, if possible one in which it
+    employs. The counts of the communes then add up, and no row has to be repeated per level.
+    """
+    identifiers, employs = ("siret", "siren"), F.col("employs")
+    sets = [[*_MONTH, *_AREAS, identifier] for identifier in identifiers]
     members = (
         by_month(active_rows)
-        .groupingSets(sets, *_MONTH, *_AREAS, "siret", "siren")
-        .agg(
-            F.get(F.lit(list(_LEVELS)), depth).alias("geo_level"),
-            F.bool_or(F.col("est_employeur") == IS_EMPLOYER).alias("employs"),
-        )
+        .groupingSets(sets, *_MONTH, *_AREAS, *identifiers)
+        .agg(F.bool_or(F.col("est_employeur") == IS_EMPLOYER).alias("employs"))
     )
-    return members.groupBy(*_MONTH, "geo_level", *_AREAS).agg(
-        F.count("siret").alias("establishments"),
-        F.count(F.when(F.col("employs"), F.col("siret"))).alias("employers"),
-        F.count("siren").alias("legal_units"),
+    counted = {
+        "establishments": F.isnotnull("siret"),
+        "employers": F.isnotnull("siret") & employs,
+        "legal_units": F.isnotnull("siren"),
+    }
+    levels = []
+    for depth, level in enumerate(_LEVELS):
+        area = Window.partitionBy(*_MONTH, *identifiers, *_AREAS[:depth]).orderBy(employs.desc())
+        credited = F.row_number().over(area) == 1 if depth < len(_AREAS) else F.lit(True)
+        members = members.withColumn(f"credited_{depth}", credited)
+        codes = {name: F.when(F.lit(n < depth), F.col(name)) for n, name in enumerate(_AREAS)}
+        counts = {name: F.count_if(F.col(f"credited_{depth}") & of) for name, of in counted.items()}
+        levels.append(F.struct(F.lit(level).alias("geo_level"), *aliased(codes | counts)))
+    return (
+        members.groupBy(*_MONTH, *_AREAS)
+        .agg(F.array(*levels).alias("levels"))
+        .select(*_MONTH, F.inline("levels"))
+        .groupBy(*_MONTH, "geo_level", *_AREAS)
+        .agg(*[F.sum(name).alias(name) for name in counted])
     )
 
 

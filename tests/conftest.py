@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -43,3 +44,21 @@ def data_dir(request, data_root, awkward_dir, empty_dir) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def losing_shuffles(spark):
+    """Make Spark forget all shuffle output, as if its executor had died, ever less often."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose() -> None:
+        pause = 0.3
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.15
+
+    thread = Thread(target=lose)
+    thread.start()
+    yield
+    done.set()
+    thread.join()

@@ -1,7 +1,5 @@
 """Jobs that depend on the layout of their rows stay right while shuffle output keeps vanishing."""
 
-from threading import Event, Thread
-
 import pytest
 
 from regsnap.plans.models.jobs import fact_merge_corrections
@@ -11,24 +9,6 @@ from tests.comparison import assert_job_matches_sql
 from tests.sessions import AS_IF_LARGE, MANY_TASKS, session_with
 
 
-@pytest.fixture
-def losing_shuffles(spark):
-    """Make Spark forget all shuffle output, as if its executor had died, ever less often."""
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
-
-    def lose() -> None:
-        pause = 0.3
-        while not done.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.15
-
-    thread = Thread(target=lose)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("losing_shuffles")
 @pytest.mark.parametrize(
     "job",

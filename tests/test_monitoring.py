@@ -50,3 +50,20 @@ def test_a_forecast_that_only_reaches_the_ceiling_does_not_pass_it(spark):
     assert tally(forecasts) == Counter(
         [("reaches", 1.0, 100.0, False), ("passes", 1.0, 101.0, True), ("flat", 0.0, 100.0, False)]
     )
+
+
+def test_the_lasting_view_follows_the_log_and_the_run_date(spark, warehouse):
+    def days_shown() -> list[date]:
+        return [row.check_date for row in spark.newSession().table("lasting").collect()]
+
+    volume.set_up_monitoring(warehouse, "lasting")
+    assert days_shown() == []
+    days = [date(2020, 1, day) for day in (1, 8, 9)]
+    for day in (days[0], days[1], days[1]):
+        volume.daily_check(warehouse, day)
+    volume.set_up_monitoring(warehouse, "lasting")
+    assert days_shown() == [days[1], days[0]]
+    volume.daily_check(warehouse, days[2])
+    assert days_shown() == [days[2], days[1]]
+    volume.set_run_date(warehouse)
+    assert days_shown() == []
