@@ -87,3 +87,9 @@ def test_an_empty_table(spark):
 def test_the_job_matches_its_definition(spark, sample_dir):
     job = jobs.near_copy_documents
     assert_matches_sql(job(spark, sample_dir), sql_definition(job), sample_dir)
+
+
+@pytest.mark.usefixtures("losing_shuffles")
+def test_lost_work_is_redone_with_the_same_result(cluster):
+    documents = [(n, edited(prose(n % 3, 100), n % 4, n)) for n in range(60)]
+    assert tally(near_copy_groups(texts(cluster, documents))) == brute_force(documents)

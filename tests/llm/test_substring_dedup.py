@@ -104,3 +104,10 @@ def test_the_job_equals_brute_force(spark, sample_dir):
         size = len(documents[doc_id].encode())
         expected[doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()] = 1
     assert tally(jobs.repeated_substrings(spark, sample_dir)) == expected
+
+
+@pytest.mark.usefixtures("losing_shuffles")
+def test_lost_work_is_redone_with_the_same_result(cluster):
+    documents = [(n, edited(prose(n % 3, 60), 2, n)) for n in range(60)]
+    found = remove_repeated_substrings(texts(cluster, documents), sharding=TINY)
+    assert outcome(found) == brute_force(documents)
