@@ -17,7 +17,7 @@ from regsnap.llm.arrays import bounds_of, run_bounds
 Columns = Mapping[str, Any]
 
 # Working arrays take some tens of bytes for each byte of text in a portion.
-_PORTION_BYTES = 2**21
+_PORTION_BYTES = 2**20
 
 
 def arrow_schema(schema: str) -> pa.Schema:
