@@ -48,7 +48,7 @@ class Sharding:
 
     block_anchors: int = 600_000
     shard_bytes: int = 2**21
-    shard_documents: int = 1024
+    shard_documents: int = 256
 
 
 def sparsest_anchor(length: int) -> int:
