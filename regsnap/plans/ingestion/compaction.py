@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from regsnap.operators.lookup import Lookup
 from regsnap.sources.scratch import checkpoint
 from regsnap.sources.tables import SHARD, enclosing_partitions, new_shard
-from regsnap.sources.warehouse import SnapshotTable
+from regsnap.sources.warehouse import MONTH_FOLDER, SnapshotTable
 
 TARGET_BYTES = 128 * 2**20
 
@@ -28,7 +28,7 @@ def data_files(table: SnapshotTable) -> DataFrame:
     return (
         table.read()
         .select(
-            *["annee", "mois", _month(), table.partition_of_row().alias("partition")],
+            *["annee", "mois", _month(), MONTH_FOLDER, table.partition_of_row().alias("partition")],
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_size").alias("bytes"),
         )
@@ -37,12 +37,21 @@ def data_files(table: SnapshotTable) -> DataFrame:
 
 
 def _files_to_merge(files: DataFrame, target_bytes: int) -> DataFrame:
-    """The files of each partition that holds one of several small files of a month."""
+    """The files with each month's ``share`` of their bytes, and whether they are to be ``merged``.
+
+    If a month has several small files, every partition with a small file under its folder name
+    goes.
+    """
+    by_month, by_folder, by_partition, by_file = map(
+        Window.partitionBy, ("month", MONTH_FOLDER, "partition", "file")
+    )
     is_small = F.col("bytes") < target_bytes / 2
-    is_crowded = is_small & (F.count_if(is_small).over(Window.partitionBy("month")) > 1)
-    shared = F.col("bytes") / F.count("*").over(Window.partitionBy("file"))
-    judged = files.withColumns({"crowded": is_crowded, "share": shared})
-    return judged.withColumn("merged", F.bool_or("crowded").over(Window.partitionBy("partition")))
+    is_crowded = F.max("small_files").over(by_folder) > 1
+    return (
+        files.withColumn("small_files", F.count_if(is_small).over(by_month))
+        .withColumn("share", F.col("bytes") / F.count("*").over(by_file))
+        .withColumn("merged", is_crowded & F.bool_or(is_small).over(by_partition))
+    )
 
 
 def _outermost(chosen: Collection[str], others: Collection[str]) -> set[str]:

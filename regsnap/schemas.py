@@ -60,6 +60,9 @@ SOURCE = _schema(
 )
 SOURCE_COLUMNS = tuple(SOURCE.names)
 
+# Within a month these columns hardly repeat a value, so Parquet would try a dictionary in vain.
+RARELY_REPEATED = ("etablissement_sk", "siret", "denomination", "denomination_unite_legale")
+
 RAW = _schema(*SOURCE, file_id=LONG, loaded_at=TIMESTAMP)
 
 REMOVED_ROWS = _schema(*RAW, removed_at=TIMESTAMP)

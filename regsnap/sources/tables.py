@@ -27,7 +27,7 @@ from pyspark.sql.types import StructField, StructType
 
 from regsnap.functions.dates import utc_now
 from regsnap.functions.predicates import any_of
-from regsnap.schemas import INT
+from regsnap.schemas import INT, RARELY_REPEATED
 from regsnap.session import side_by_side
 from regsnap.sources.files import Files, literal_path
 from regsnap.sources.frames import frame_of
@@ -97,7 +97,8 @@ def _overwriting(
 ) -> DataFrameWriter:
     """A writer that replaces a whole folder or, if ``dynamic``, the partitions it has rows for."""
     writer = rows.write.partitionBy(*partition_by).mode("overwrite")
-    return writer.options(compression="snappy", partitionOverwriteMode=mode)
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in RARELY_REPEATED}
+    return writer.options(compression="snappy", partitionOverwriteMode=mode, **plain)
 
 
 def _checked(partitions: Collection[str]) -> list[str]:
