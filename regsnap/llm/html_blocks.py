@@ -36,7 +36,7 @@ _DISTINCT = frozenset({"article", "td"})
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--(?:-?>|.*?(?:-->|\Z))"
-    rf"|({_RAW})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1\s*>|\Z))"
+    rf"|({_RAW})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|>?(.*?)(?:</\1\s*>|\Z))"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
     r"|[!?/][^>]*+(?:>|\Z))",
     re.IGNORECASE | re.DOTALL | re.ASCII,
@@ -99,10 +99,16 @@ def _decoded(text: str) -> str:
         return html.unescape(re.sub(r"&#\d{99,};?", "\N{REPLACEMENT CHARACTER}", text))
 
 
+def _collapsed(text: str) -> str:
+    """The text with single spaces. Bytes split at ASCII white space only, as HTML does."""
+    return b" ".join(text.encode().split()).decode()
+
+
 class Page:
-    """A page's ``blocks`` in order, and its ``paths`` with every parent before its children."""
+    """A page's ``title``, its ``blocks`` in order, and its ``paths``, parents first."""
 
     def __init__(self, source: str) -> None:
+        self.title = ""
         self.blocks: list[Block] = []
         self.paths = [TagPath(None, "", frozenset())]
         self._open = [_Element("", self.paths[0], 0, 0, False)]
@@ -113,11 +119,13 @@ class Page:
         for number, markup in enumerate(_MARKUP.finditer(source), 1):
             self._text(source[position : markup.start()])
             position = markup.end()
-            _, closing, tag, attributes = markup.groups()
+            raw_tag, content, closing, tag, attributes = markup.groups()
             if closing:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes, number)
+            elif content and raw_tag.lower() == "title":
+                self.title = self.title or _collapsed(_decoded(content))
         self._text(source[position:])
         self._end_block()
 
@@ -128,8 +136,7 @@ class Page:
                 self._link_chars += len(" ".join(self._parts[-1].split()))
 
     def _end_block(self) -> None:
-        # Bytes split at ASCII white space only, which is what HTML collapses.
-        text = b" ".join("".join(self._parts).encode().split()).decode()
+        text = _collapsed("".join(self._parts))
         if text and not text.isspace():
             element, links = self._open[-1], min(self._link_chars, len(text))
             self.blocks.append(Block(text, links, element.path, element.number, element.container))

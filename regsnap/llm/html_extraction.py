@@ -35,6 +35,9 @@ _FURNITURE_MARKS = frozenset(
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _BODY_NAMES = _ARTICLE_NAMES | frozenset("blog body content main news single text".split())
 
+# Tags and words in names that mark a heading.
+_HEADINGS = frozenset("h1 h2 h3 heading headline title".split())
+
 # Elements that may hold prose of their own, and elements that hold a part of their parent's.
 _CONTAINERS = frozenset("article body div main section td".split())
 _PROSE_PARTS = frozenset("blockquote dl hgroup li ol ul".split())
@@ -83,6 +86,12 @@ def _is_mostly_links(text: Block | _Measures) -> bool:
     return 2 * text.link_chars > (len(text.text) if isinstance(text, Block) else text.chars)
 
 
+def _repeats(title: str, block: Block) -> bool:
+    """Whether the block is a heading that makes up most of the title."""
+    is_heading = block.path.tag in _HEADINGS or block.path.names & _HEADINGS
+    return bool(is_heading) and len(title) <= 2 * len(block.text) and block.text in title
+
+
 def _inherit(page: Page, holds: Callable[[TagPath], object]) -> dict[TagPath, TagPath]:
     """For each path at or below one of which something holds, the outermost such."""
     outermost = {}
@@ -93,13 +102,19 @@ def _inherit(page: Page, holds: Callable[[TagPath], object]) -> dict[TagPath, Ta
 
 
 class _Outline:
-    """What a page says about its parts: its ``furniture``, ``headline`` and articles."""
+    """What a page says about its parts: its ``furniture``, ``headline`` and articles.
+
+    The headline is the heading that repeats the title, or else the first that might.
+    """
 
     def __init__(self, page: Page) -> None:
         self.article_of = _inherit(page, self._is_article)
         certain = _inherit(page, self._is_certainly_furniture)
         possible = [path for path in page.paths if path not in certain]
-        self.headline = next((path for path in possible if path.tag == "h1"), None)
+        titled = [b.path for b in page.blocks if _repeats(page.title, b) and b.path not in certain]
+        self.is_titled = bool(titled)
+        headings = (path for path in possible if path.tag == "h1")
+        self.headline = min(titled or headings, key=lambda path: path.tag != "h1", default=None)
         main = next(filter(self._is_main, possible), None)
         # The names of what encloses these, such as "with-sidebar", describe the layout.
         frames = {path for path in page.paths if path.tag in ("html", "body")}
@@ -173,18 +188,20 @@ def _path_scores(page: Page, measures: dict[TagPath, _Measures]) -> dict[TagPath
     home_of = {path: outline.home(path, len(measures[path].elements)) for path in fused}
     lead = outline.lead_article(path for path, score in fused.items() if score)
     head = outline.home(outline.headline or page.paths[0])
-    nearness = _smooth(page, {head: 1.0})
+    # Nearness to a heading that the title does not confirm counts little: it may name the site.
+    nearness, far = _smooth(page, {head: 1.0}), _HEADLINE_REACH if outline.is_titled else 1 / 2
     homes: dict[TagPath, float] = defaultdict(float)
     for path, home in home_of.items():
         if lead:
             homes[home] += fused[path] * (1 if home is lead else _OUTSIDE_ARTICLE)
         else:
-            homes[home] += fused[path] * max(nearness[path], _HEADLINE_REACH)
+            homes[home] += fused[path] * max(nearness[path], far)
+    chosen, best = max(homes.items(), key=lambda entry: entry[1], default=(None, 0))
     smoothed = _smooth(page, homes, _divisions_apart(page, measures) - outline.article_of.keys())
     for path, home in home_of.items():
-        if path is outline.headline or (home is head and head.tag not in ("", "html", "body")):
+        introduces = home is head and head.tag not in ("", "html", "body") and nearness[chosen] == 1
+        if introduces or (path is outline.headline and outline.is_titled):
             smoothed[path] /= _HEADLINE_REACH
-    best = max(homes.values(), default=0)
     return {path: smoothed[path] / best for path in fused} if best else {}
 
 

@@ -4,7 +4,7 @@ All occurrences of a window are dealt to one shard. There, suffixes that share a
 next to each other in the suffix array, and all but those of the earliest document are repeats.
 
 Shards of a very common passage are split, and each keeps its own earliest occurrence. What they
-keep goes through another round, which leaves about a hundredth of the occurrences each time.
+keep goes through another pass, which leaves about a hundredth of the occurrences each time.
 """
 
 from collections.abc import Iterator

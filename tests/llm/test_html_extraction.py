@@ -68,6 +68,20 @@ def test_only_the_story_is_left(layout):
     assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
 
 
+def test_the_title_tells_the_headline_from_the_name_of_the_site():
+    page = (
+        f"<title>Fish &amp; chips | Site</title><div class=x1><h1>Site</h1><p>{BLURB}</p></div>"
+        f"<div class=x2><div class=x3><h2>Fish &amp; chips</h2></div><div class=x4><p>{REMARKS[0]}"
+        f"</div></div><div class=x5><p>{PARAGRAPHS[0]}</p></div>"
+    )
+    assert main_text(page) == f"Fish & chips\n{REMARKS[0]}"
+
+
+def test_the_name_of_the_site_does_not_outweigh_a_story_without_a_headline():
+    page = f"<div class=x1><h1>Site</h1><p>{BLURB}</p></div><div>{each('<p>{}', PARAGRAPHS)}</div>"
+    assert main_text(page).split("\n") == PARAGRAPHS
+
+
 def test_a_marked_article_wins_however_short_it_is():
     page = f"<div><p>{sentences(1, 9)}</p></div><article><p>Yes</p></article><footer>{BLURB}"
     assert main_text(page) == "Yes"
