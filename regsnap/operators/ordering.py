@@ -47,6 +47,7 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows without gaps in an order that leaves no ties."""
     sliced = checkpoint(_sorted_slices(rows, order))
+    # There is one slice per shuffle partition.
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
     first_of_slice = F.expr(f"array({', '.join(f'{n}L' for n in starts)})[_slice]")

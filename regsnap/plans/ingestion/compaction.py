@@ -69,7 +69,7 @@ def _merge_once(table: SnapshotTable, target_bytes: int) -> bool:
     chosen = {name for name, merged in partitions.items() if merged}
     if not chosen:
         return False
-    # Always fewer files than before, so that the rounds come to an end.
+    # Always fewer files than before, so that the passes come to an end.
     wanted = F.least(F.round(F.sum("share") / target_bytes), F.count("*") - 1)
     counts = files.where("merged").groupBy("month").agg(F.greatest(wanted, F.lit(1)).alias("files"))
     replaced = _outermost(chosen, partitions.keys() - chosen)
@@ -85,7 +85,7 @@ def compact(table: SnapshotTable, target_bytes: int = TARGET_BYTES) -> None:
     """Merge files towards the target size until no month has two of less than half of it.
 
     No value changes, and months share no merged file. Small files shrink when they are merged, so
-    it may take a second round. A table without such files is not written to.
+    it may take a second pass. A table without such files is not written to.
     """
     while table.exists() and _merge_once(table, target_bytes):
         pass
