@@ -34,9 +34,6 @@ from regsnap.sources.scratch import checkpoint
 
 TILE_TEXTS = 128
 
-# The coordinate of a tile that stands for no single list.
-_ANY_LIST = -1
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -144,7 +141,7 @@ def _head_tiles(lists: DataFrame, tile_texts: int) -> DataFrame:
     )
     return members.distinct().select(
         "tile",
-        F.lit(_ANY_LIST).alias("coordinate"),
+        F.lit(None).cast("array<int>").alias("coordinates"),
         F.col("col").alias("doc_id"),
         F.col("col").alias("component"),
         (F.col("col") == F.col("head")).alias("probes"),
@@ -153,34 +150,34 @@ def _head_tiles(lists: DataFrame, tile_texts: int) -> DataFrame:
 
 
 def _stray_tiles(lists: DataFrame, tile_texts: int) -> DataFrame:
-    """Tiles in which a list's strays, who are not connected to its head, probe the whole list."""
-    flagged = checkpoint(
-        lists.select(
-            *["list", "coordinate", "doc_id", "component"],
-            F.col("group_size").alias("length"),
-            (F.col("component") != F.col("head.component")).alias("stray"),
-        )
-    )
+    """Tiles in which strays, who are not connected to their list's head, probe its other texts.
+
+    The lists of one head hold much the same texts, so they are tiled as one. Each text brings the
+    ``coordinates`` of those that it is in.
+    """
+    head, stray = F.col("head.doc_id"), F.col("component") != F.col("head.component")
+    members = lists.groupBy(head.alias("head"), "doc_id", "component", stray.alias("stray"))
+    members = checkpoint(members.agg(F.collect_list("coordinate").alias("coordinates")))
     strays = ("sum", F.col("stray").cast("long"))
-    mixed = with_group_totals(flagged, ["list"], ["doc_id"], strays=strays).where("strays > 0")
-    (row, rows), (column, columns) = _cut("strays", tile_texts), _cut("length", tile_texts)
+    mixed = with_group_totals(members, ["head"], ["doc_id"], strays=strays).where("strays > 0")
+    (row, rows), (column, columns) = _cut("strays", tile_texts), _cut("group_size", tile_texts)
 
     def seat(row: Column, column: Column, probes: bool) -> Column:
-        tile = F.xxhash64("list", row, column)
+        tile = F.xxhash64("head", row, column)
         return F.struct(tile.alias("tile"), F.lit(probes).alias("probes"))
 
     listed = F.transform(rows, lambda each: seat(each, column, False))
     probing = F.transform(columns, lambda each: seat(row, each, True))
     seats = F.when(F.col("stray"), F.concat(listed, probing)).otherwise(listed)
-    return mixed.select("coordinate", "doc_id", "component", "stray", F.inline(seats))
+    return mixed.select("coordinates", "doc_id", "component", "stray", F.inline(seats))
 
 
 def _count_collisions(tiles: pa.Table, least_collisions: int) -> Iterator[Columns]:
     """The texts of each tile's candidate pairs, the probing one with its ``partners``."""
-    ids, components, coordinates, probes, strays, numbers = (
-        tiles[name].to_numpy()
-        for name in ("doc_id", "component", "coordinate", "probes", "stray", "tile")
+    ids, components, probes, strays, numbers = (
+        tiles[name].to_numpy() for name in ("doc_id", "component", "probes", "stray", "tile")
     )
+    coordinates = tiles["coordinates"].to_pylist()
     signatures, prefixes = matrix(tiles["signature"]), tiles["prefix"].combine_chunks()
     in_prefix = np.zeros(signatures.shape, bool)
     in_prefix[pc.list_parent_indices(prefixes).to_numpy(), prefixes.flatten().to_numpy()] = True
@@ -192,10 +189,10 @@ def _count_collisions(tiles: pa.Table, least_collisions: int) -> Iterator[Column
             others = listed[unconnected & (~strays[listed] | (ids[listed] > ids[probe]))]
             collisions = signatures[others] == signatures[probe]
             matching = collisions.sum(axis=1) >= least_collisions
-            if coordinates[probe] != _ANY_LIST:
+            if coordinates[probe]:
                 # A pair that meets in several prefix lists is dealt with in the first of them.
                 merged = collisions & in_prefix[others] & in_prefix[probe]
-                matching &= merged.argmax(axis=1) == coordinates[probe]
+                matching &= np.isin(merged.argmax(axis=1), coordinates[probe])
             if matching.any():
                 wanted |= dict.fromkeys(others[matching].tolist(), [])
                 wanted[probe] = ids[others[matching]].tolist()
