@@ -32,7 +32,7 @@ from regsnap.llm.words import between_spaces, split_words
 from regsnap.operators.lookup import Lookup
 from regsnap.sources.scratch import checkpoint
 
-TILE_TEXTS = 128
+TILE_TEXTS = 256
 
 
 @dataclass(frozen=True)
