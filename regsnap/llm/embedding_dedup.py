@@ -4,6 +4,10 @@ Each pass gives every vector a key of random hyperplane signs and sorts all vect
 at a small angle tend to share a long prefix and so to lie close together; each is compared with a
 bounded window of its predecessors. The verified pairs of all passes are united into components.
 
+What is sorted is a *sketch* of 256 further signs, whatever the length of the vectors. A vector is
+fetched for the exact cosine only if its window holds a close sketch that earlier passes have not
+connected it to, so further passes move hardly any vectors.
+
 A window cannot hold a dense family, so the links inside each component are then counted exactly,
 tile by tile. Its *core*, the vectors within half the threshold's angle of its centre, are all
 linked to each other and are not compared at all. Sorting by key and id spreads even the largest
@@ -14,8 +18,8 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regsnap.llm.arrays import run_bounds, smallest_linked
+from regsnap.llm.arrays import owners, run_bounds, smallest_linked
 from regsnap.llm.batches import Columns, map_groups, matrix
 from regsnap.llm.components import connected_components
 from regsnap.llm.groups import with_group_totals
@@ -33,11 +37,15 @@ from regsnap.sources.scratch import checkpoint
 TILE_VECTORS = 512
 
 _KEY_BITS = 64
+_SKETCH_KEYS = 4
 
-# Passes that share one sort. Each takes a copy of the vectors on the executors' disks.
-_PASSES_PER_SORT = 4
+# The first passes connect most of each family. The others follow, so many to a sort, and each
+# takes a copy of the sketches on the executors' disks.
+_FIRST_PASSES = 2
+_PASSES_PER_SORT = 16
 
-_ROWS_AT_ONCE = 128
+# Candidates are verified in blocks of the sorted order that are so many windows long.
+_WINDOWS_PER_BLOCK = 4
 
 # A margin against rounding errors in a cosine.
 _ROUNDING = 1e-9
@@ -66,6 +74,12 @@ class Search:
         found = (1 - math.acos(self.min_cosine) / math.pi) ** prefix_bits
         return math.ceil(math.log(self.miss_rate) / math.log1p(-min(found, 0.5)))
 
+    def radius(self) -> int:
+        """The most bits in which close sketches differ. It adds a hundredth to the miss rate."""
+        n, p = _SKETCH_KEYS * _KEY_BITS, math.acos(self.min_cosine) / math.pi
+        chances = (math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n, 0, -1))
+        return n - sum(missed <= self.miss_rate / 100 for missed in accumulate(chances))
+
 
 def _doubles(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors as doubles, each scaled by a power of two so that no square overflows."""
@@ -103,80 +117,112 @@ def _comparable(vectors: DataFrame) -> DataFrame:
     return described.groupBy("vec_id").agg(first).select("vec_id", "first.*")
 
 
-def _keys(passes: range, seed: int) -> Column:
-    """For each pass, the signs of a vector's projections as the bits of one integer."""
+def _keys(count: int, seed: int) -> Column:
+    """So many integers, whose bits are the signs of a vector's random projections."""
 
     def project(vectors: pa.Array) -> pa.Array:
-        keys = np.zeros((len(vectors), len(passes)), np.int64)
+        keys = np.zeros((len(vectors), count), np.int64)
         for rows in _by_length(vectors):
             values = _doubles(vectors.take(rows))
-            for column, number in enumerate(passes):
+            for number in range(count):
                 draw = np.random.default_rng([seed, number])
                 planes = draw.standard_normal((values.shape[1], _KEY_BITS))
-                keys[rows, column] = np.packbits(values @ planes > 0).view(">i8")
+                keys[rows, number] = np.packbits(values @ planes > 0).view(">i8")
         return pa.array(list(keys), pa.list_(pa.int64()))
 
     return F.arrow_udf(project, "array<long>").asNondeterministic()("embedding")
 
 
-def _window_links(rows: pa.Table, search: Search) -> Columns:
-    """Enough links to connect all similar vectors that lie within a window of each other."""
-    pairs = [np.empty((2, 0), np.intp)]
-    spaces = rows["space"].combine_chunks().dictionary_encode().indices.to_numpy()
-    for start, end in pairwise(run_bounds(rows["pass"].to_numpy(), spaces).tolist()):
-        values = _doubles(rows["embedding"][start:end])
-        for at in range(0, len(values), _ROWS_AT_ONCE):
-            first, last = max(0, at - search.window), at + _ROWS_AT_ONCE
-            similar = _cosines(values[at:last], values[first:last]) >= search.min_cosine
-            in_window = np.triu(np.tril(similar, at - first - 1), at - first - search.window)
-            pairs.append(np.array(np.nonzero(in_window)) + [[start + at], [start + first]])
-    ids = rows["vec_id"].to_numpy()
-    roots = ids[smallest_linked(len(ids), *np.concatenate(pairs, axis=1))]
-    return {"left": ids[roots != ids], "right": roots[roots != ids]}
+def _wanted_in_blocks(rows: pa.Table, blocks: np.ndarray, search: Search) -> np.ndarray:
+    """Whether each sorted row is wanted in its own block, and whether in the next.
+
+    A candidate pair lies within a window, has close sketches and is not connected yet. It is
+    verified in the block of its later row.
+    """
+    sketches, radius = matrix(rows["sketch"]).T.astype(np.uint64, "C"), search.radius()
+    runs = owners(run_bounds(rows["pass"].to_numpy(), rows["space"].to_numpy()))
+    components = rows["component"].to_numpy()
+    wanted = np.zeros((2, len(rows)), bool)
+    for gap in range(1, min(search.window + 1, len(rows))):
+        distances = np.bitwise_count(sketches[:, gap:] ^ sketches[:, :-gap]).sum(0, np.int16)
+        is_open = (runs[gap:] == runs[:-gap]) & (components[gap:] != components[:-gap])
+        earlier = np.flatnonzero(is_open & (distances <= radius))
+        wanted[0, earlier + gap] = True
+        wanted[blocks[earlier + gap] - blocks[earlier], earlier] = True
+    return wanted
 
 
 def _scan_slice(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """The links of a sorted slice, and its first and last window of rows with their ``seam``."""
-    behind, seen = None, 0
+    """The candidates of a sorted slice, each with the ``block`` in which it is to be verified.
 
-    def emit(table: pa.Table) -> list[pa.RecordBatch]:
-        extra = [pa.field(name, pa.int64()) for name in ("seam", "left", "right")]
-        layout = pa.schema([*behind.schema, *extra]).empty_table()
-        return pa.concat_tables([layout, table], promote_options="default").to_batches()
+    The slice's first and last window share a block with the adjoining window of the next slice.
+    """
 
-    def rim(rows: pa.Table, side: int) -> list[pa.RecordBatch]:
-        return emit(rows.append_column("seam", pc.add(rows["slice"].cast(pa.int64()), side)))
+    def seats(rows: pa.Table, blocks: np.ndarray | int, slices_ahead: int = 0) -> pa.RecordBatch:
+        slices = rows["slice"].to_numpy().astype(np.int64) + slices_ahead
+        ids = rows["vec_id"].to_numpy()
+        return pa.record_batch({"block": slices << 32 | blocks, "vec_id": ids})
 
+    behind, seen = None, 0
     for batch in batches:
         fresh = pa.Table.from_batches([batch])
+        yield seats(fresh.slice(0, max(0, search.window - seen)), 0)
         rows = fresh if behind is None else pa.concat_tables([behind, fresh])
-        behind = rows.slice(max(0, len(rows) - search.window))
-        yield from emit(pa.table(_window_links(rows, search)))
-        yield from rim(fresh.slice(0, max(0, search.window - seen)), 0)
-        seen += len(fresh)
+        behind, seen = rows.slice(max(0, len(rows) - search.window)), seen + len(fresh)
+        blocks = 1 + np.arange(seen - len(rows), seen) // (_WINDOWS_PER_BLOCK * search.window)
+        ahead, wanted = np.nonzero(_wanted_in_blocks(rows, blocks, search))
+        yield seats(rows.take(wanted), blocks[wanted] + ahead)
     if behind is not None:
-        yield from rim(behind, 1)
+        yield seats(behind, 0, slices_ahead=1)
 
 
-def _pass_links(distinct: DataFrame, passes: range, search: Search) -> DataFrame:
-    """The links of some passes, within the slices of the sort and across the seams between them."""
+def _candidates(sketches: DataFrame, passes: range, search: Search) -> DataFrame:
+    """The vectors that some passes want verified, as ``block`` and ``vec_id``."""
     order = ["pass", "space", "key", "vec_id"]
-    ordered = (
-        distinct.withColumn("keys", _keys(passes, search.seed))
-        .select("vec_id", "space", "embedding", F.posexplode("keys").alias("pass", "key"))
+    keys = F.slice("keys", _SKETCH_KEYS + 1 + passes.start, len(passes))
+    return (
+        sketches.withColumn("sketch", F.slice("keys", 1, _SKETCH_KEYS))
+        .select("vec_id", "space", "component", "sketch", F.posexplode(keys).alias("pass", "key"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("slice", F.spark_partition_id())
+        .mapInArrow(partial(_scan_slice, search=search), "block long, vec_id long")
+        .distinct()
     )
-    columns = ", ".join(f"{name} {kind}" for name, kind in ordered.dtypes)
-    schema = f"{columns}, seam long, left long, right long"
-    scanned = checkpoint(ordered.mapInArrow(lambda rows: _scan_slice(rows, search), schema))
 
-    def stitch(rims: pa.Table) -> Iterator[Columns]:
-        yield _window_links(rims.sort_by([(by, "ascending") for by in ["seam", *order]]), search)
 
-    stitched = map_groups(scanned.dropna(subset="seam"), "seam", stitch, "left long, right long")
-    return scanned.select("left", "right").dropna().union(stitched)
+def _verified_links(candidates: DataFrame, distinct: DataFrame, min_cosine: float) -> DataFrame:
+    """Enough links to connect all similar vectors among the candidates of each block."""
+
+    def verify(table: pa.Table) -> Iterator[Columns]:
+        table = table.sort_by([("block", "ascending"), ("space", "ascending")])
+        spaces = table["space"].combine_chunks().dictionary_encode().indices.to_numpy()
+        ids = table["vec_id"].to_numpy()
+        roots = ids.copy()
+        for start, end in pairwise(run_bounds(table["block"].to_numpy(), spaces).tolist()):
+            values = _doubles(table["embedding"][start:end])
+            similar = np.nonzero(np.triu(_cosines(values, values) >= min_cosine, 1))
+            roots[start:end] = ids[start + smallest_linked(end - start, *similar)]
+        yield {"left": ids[roots != ids], "right": roots[roots != ids]}
+
+    seats = Lookup(candidates.withColumn("vectors", F.lit(1)), "vec_id", rows_per_key="vectors")
+    seated = seats.join(distinct.select("vec_id", "space", "embedding"))
+    return map_groups(seated, "block", verify, "left long, right long")
+
+
+def _components(distinct: DataFrame, search: Search) -> DataFrame:
+    """Each ``vec_id`` that the passes link to another, with its ``component``."""
+    passes = search.passes(distinct.count())
+    keys = _keys(_SKETCH_KEYS + passes, search.seed).alias("keys")
+    sketches = checkpoint(distinct.select("vec_id", F.hash("space").alias("space"), keys))
+    components = sketches.select("vec_id", F.col("vec_id").alias("component")).where(F.lit(False))
+    for first, end in pairwise([0, *range(_FIRST_PASSES, passes, _PASSES_PER_SORT), passes]):
+        placed = sketches.join(components, "vec_id", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "vec_id"))
+        candidates = _candidates(placed, range(first, end), search)
+        links = _verified_links(candidates, distinct, search.min_cosine).union(components)
+        components = connected_components(links).withColumnRenamed("node", "vec_id")
+    return components
 
 
 def _with_cores(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -275,11 +321,7 @@ def similar_vector_groups(
     originals = copies.where(F.col("vec_id") == F.col("original"))
     distinct = checkpoint(comparable.join(originals, "vec_id").drop("digest", "original"))
 
-    passes = range(search.passes(distinct.count()))
-    sorts = [passes[at : at + _PASSES_PER_SORT] for at in passes[::_PASSES_PER_SORT]]
-    links = reduce(DataFrame.union, [_pass_links(distinct, some, search) for some in sorts])
-    components = connected_components(links).withColumnRenamed("node", "vec_id")
-    members = checkpoint(distinct.drop("space").join(components, "vec_id"))
+    members = checkpoint(distinct.drop("space").join(_components(distinct, search), "vec_id"))
     counts = _neighbour_counts(members, search.min_cosine, tile_vectors)
 
     by_original = Lookup(counts.withColumnRenamed("vec_id", "original"), "original")

@@ -3,12 +3,13 @@ from collections import Counter
 
 import numpy as np
 
-from regsnap.llm import jobs
+from regsnap.llm import embedding_dedup, jobs
 from regsnap.llm.embedding_dedup import Search, similar_vector_groups
 from regsnap.sql_definitions import sql_definition
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import components, with_clashing_columns
 from tests.made_up import frame, tally
+from tests.sessions import session_with
 
 
 def vectors(spark, rows):
@@ -39,6 +40,32 @@ def test_pairs_chains_and_families_beyond_a_window_equal_brute_force(cluster):
     )
 
 
+def test_vectors_do_not_travel_once_per_pass(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    spread = draw.normal(size=(2_000, 48))
+    family = spread[0] + draw.normal(scale=0.05, size=(1_000, 48))
+    pairs = spread[1:101] + draw.normal(scale=0.1, size=(100, 48))
+    values, travelled = np.vstack([spread, family, pairs]).tolist(), []
+    verified_links = embedding_dedup._verified_links
+
+    def counted(candidates, *arguments):
+        travelled.append(candidates.count())
+        return verified_links(candidates, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_verified_links", counted)
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
+    found = similar_vector_groups(vectors(session, [(n, v, 0) for n, v in enumerate(values)]))
+    expected = [*range(2_000), *[0] * 1_000, *range(1, 101)]
+    assert tally(found, "vec_id", "component_id") == Counter(enumerate(expected))
+    assert sum(travelled) < 1.5 * len(values)
+
+
+def test_the_sketches_of_a_pair_at_the_threshold_are_close():
+    distances = np.random.default_rng(0).binomial(256, math.acos(0.98) / math.pi, 100_000)
+    assert distances.max() <= Search().radius() < 64
+    assert Search(min_cosine=1.0).radius() == 0
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
