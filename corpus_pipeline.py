@@ -1,15 +1,24 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the documents that the one before has kept. Its result is written to the shared
-folder and read back, so a lost executor never costs more than a part of one stage.
+folder and read back, so a lost executor never costs more than a part of one stage. A run that is
+given a work folder also survives the loss of the whole application::
+
+    spark-submit corpus_pipeline.py /data/corpus /data/mixes/august
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regsnap.llm import decontamination, language, line_dedup, minhash, mixing
 from regsnap.llm.jobs import read_corpus_table
-from regsnap.sources.files import literal_path
+from regsnap.session import build_session
+from regsnap.sources.files import Files, literal_path
 from regsnap.sources.scratch import scratch_folder
 
 
@@ -64,10 +73,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents of a data folder through all stages and return the mix."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Take the documents of a data folder through all stages and return the mix.
+
+    Each attempt at a stage writes a new folder in ``work_dir``, and ``<stage>.json`` there names
+    the one that finished. A run goes on behind the last finished stage, and overwrites nothing.
+
+    Args:
+        spark: The session to run in.
+        sf_dir: The folder of ``documents`` and ``benchmark``. They must not change between a stop
+            and the next run.
+        work_dir: Where to store the stages; by default a new folder on the shared storage.
+
+    Raises:
+        ValueError: If ``work_dir`` holds a stage that was made from another input.
+    """
+    folder = work_dir or scratch_folder(spark)
+    files = Files(spark, folder)
+    docs, source = read_corpus_table(spark, sf_dir, "documents"), str(sf_dir).rstrip("/")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(literal_path(f"{folder}/{name}"))
+        receipt_path = f"{folder}/{name}.json"
+        if not files.exists(receipt_path):
+            output = f"{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{output}")
+            files.create_text(receipt_path, json.dumps({"input": source, "output": output}))
+        receipt = json.loads(files.read_text(receipt_path))
+        if receipt["input"] != source:
+            raise ValueError(f"{receipt_path} was made from {receipt['input']}, not from {source}")
+        source = receipt["output"]
+        docs = spark.read.parquet(literal_path(f"{folder}/{source}"))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("work_dir", help="where to store the stages; give it again to resume")
+    options = parser.parse_args(arguments)
+    mix = run(build_session(), options.data_dir, options.work_dir)
+    print(f"{mix.count()} rows; {options.work_dir}/{STAGES[-1][0]}.json names their folder")
+
+
+if __name__ == "__main__":
+    main()

@@ -65,3 +65,26 @@ def test_every_stage_takes_effect_in_the_mix(spark, folder):
     assert tally(mixed.where("epoch = 1"), "doc_id") == dict.fromkeys([1, 2, 4, 10, 11, None], 1)
     assert mixed.where("doc_id = 2").first().text == prose(2, 60)
     assert set(tally(mixed, "epoch")) == {1, 2}
+
+
+def test_a_stopped_run_goes_on_behind_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    begun, work = [], str(tmp_path / "work")
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            begun.append(doc_id)
+            fails = begun == [1, 2]
+            return docs.where("isnull(raise_error('stopped'))" if fails else f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2), dropping(3)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, work)
+    corpus_pipeline.main([folder, work])
+    assert set(tally(corpus_pipeline.run(spark, folder, work), "doc_id")) == set(range(4, 12))
+    assert begun == [1, 2, 2, 3]
+
+    frame(spark, DOCUMENT, []).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run(spark, str(tmp_path), work)
