@@ -10,6 +10,7 @@ collide in enough lists, and linked if their full sets of shingles are similar e
   comparison per member, while every link between different families is still looked for.
 
 Lists are cut into tiles, so no task holds more than some hundred texts however long a list is.
+Tiles of long texts are cut again by their bytes before the texts are fetched.
 """
 
 import math
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regsnap.llm.arrays import mix, reduce_each, run_bounds
+from regsnap.llm.arrays import bounds_of, mix, reduce_each, run_bounds
 from regsnap.llm.batches import Columns, map_groups, map_texts, matrix
 from regsnap.llm.components import connected_components
 from regsnap.llm.groups import with_group_totals
@@ -34,6 +35,9 @@ from regsnap.sources.scratch import checkpoint
 
 TILE_TEXTS = 256
 
+# The text on each side of a tile that is confirmed passes this by at most one document.
+TILE_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -85,8 +89,8 @@ def _digest(text: str) -> Column:
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = map_texts("text", similarity.sketch, "n_shingles long, signature array<long>")
-    sketched = docs.select("doc_id", _digest("text").alias("digest"), sketch.alias("sketch"))
-    return checkpoint(sketched.select("doc_id", "digest", "sketch.*"))
+    measures = {"digest": _digest("text"), "n_bytes": F.octet_length("text"), "sketch": sketch}
+    return checkpoint(docs.withColumns(measures).select("doc_id", "digest", "n_bytes", "sketch.*"))
 
 
 def _with_originals(sketches: DataFrame) -> DataFrame:
@@ -173,18 +177,25 @@ def _stray_tiles(lists: DataFrame, tile_texts: int) -> DataFrame:
 
 
 def _count_collisions(tiles: pa.Table, least_collisions: int) -> Iterator[Columns]:
-    """The texts of each tile's candidate pairs, the probing one with its ``partners``."""
+    """The texts of each tile's candidate pairs, the probing one with its ``partners``.
+
+    Both sides of a tile are cut into parts by their bytes, and each pair of parts is a new tile.
+    """
     ids, components, probes, strays, numbers = (
         tiles[name].to_numpy() for name in ("doc_id", "component", "probes", "stray", "tile")
     )
-    coordinates = tiles["coordinates"].to_pylist()
+    coordinates, sizes = tiles["coordinates"].to_pylist(), tiles["n_bytes"].to_numpy()
     signatures, prefixes = matrix(tiles["signature"]), tiles["prefix"].combine_chunks()
     in_prefix = np.zeros(signatures.shape, bool)
     in_prefix[pc.list_parent_indices(prefixes).to_numpy(), prefixes.flatten().to_numpy()] = True
+    parts = np.zeros(len(tiles), np.int64)
     wanted: dict[int, list[int]] = {}
     for start, end in pairwise(run_bounds(numbers)):
         listed = start + np.flatnonzero(~probes[start:end])
-        for probe in start + np.flatnonzero(probes[start:end]):
+        probing = start + np.flatnonzero(probes[start:end])
+        for side in (listed, probing):
+            parts[side] = bounds_of(sizes[side])[:-1] // TILE_BYTES
+        for probe in probing:
             unconnected = components[listed] != components[probe]
             others = listed[unconnected & (~strays[listed] | (ids[listed] > ids[probe]))]
             collisions = signatures[others] == signatures[probe]
@@ -193,12 +204,14 @@ def _count_collisions(tiles: pa.Table, least_collisions: int) -> Iterator[Column
                 # A pair that meets in several prefix lists is dealt with in the first of them.
                 merged = collisions & in_prefix[others] & in_prefix[probe]
                 matching &= np.isin(merged.argmax(axis=1), coordinates[probe])
-            if matching.any():
-                wanted |= dict.fromkeys(others[matching].tolist(), [])
-                wanted[probe] = ids[others[matching]].tolist()
-    rows = np.fromiter(wanted, np.intp)
+            partners = others[matching]
+            for first, last in pairwise(run_bounds(parts[partners])):
+                offset = int(parts[probe] << 20 | parts[partners[first]]) * len(tiles)
+                wanted |= dict.fromkeys((offset + partners[first:last]).tolist(), [])
+                wanted[offset + probe] = ids[partners[first:last]].tolist()
+    part_pairs, rows = np.divmod(np.fromiter(wanted, np.int64), len(tiles))
     yield {
-        "tile": numbers[rows],
+        "tile": numbers[rows] ^ part_pairs,
         "doc_id": ids[rows],
         "component": components[rows],
         "partners": list(wanted.values()),

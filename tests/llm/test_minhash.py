@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from regsnap.llm import jobs
+from regsnap.llm import jobs, minhash
 from regsnap.llm.minhash import Similarity, drop_near_copies, near_copy_groups
 from regsnap.sql_definitions import sql_definition
 from tests.comparison import assert_matches_sql
@@ -48,6 +48,21 @@ def test_families_chains_and_near_misses_equal_brute_force(cluster, tile_texts):
     assert tally(found) == brute_force(documents)
 
 
+def test_a_family_of_long_texts_is_confirmed_a_few_at_a_time(spark, monkeypatch):
+    documents = [(n, edited(prose("long", 150), n % 6, n)) for n in range(80)]
+    most = 2 * (4_000 + max(len(text) for _, text in documents))
+    confirm_tile = minhash._confirm_tile
+
+    def measured(members, similarity):
+        if sum(len(member["text"]) for member in members) > most:
+            raise MemoryError("too much text in one tile")
+        return confirm_tile(members, similarity)
+
+    monkeypatch.setattr(minhash, "TILE_BYTES", 4_000)
+    monkeypatch.setattr(minhash, "_confirm_tile", measured)
+    assert tally(near_copy_groups(texts(spark, documents))) == brute_force(documents)
+
+
 def test_the_threshold_is_exact_and_the_whole_text_counts(spark):
     words, long = prose("edge", 104).split(), prose("long", 50_000)
     rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:]))]
