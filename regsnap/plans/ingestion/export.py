@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from regsnap.functions.dates import strict_date
 from regsnap.schemas import SOURCE_COLUMNS
+from regsnap.sources.tables import Table
 from regsnap.sources.warehouse import Warehouse
 
 _DATE_COLUMNS = ("date_creation_etab_parsed", "date_creation_ul")
@@ -14,13 +15,18 @@ _DATE_COLUMNS = ("date_creation_etab_parsed", "date_creation_ul")
 _FOLDERS = {"year": "annee", "month": "mois"}
 
 
-def export_snapshots(raw: DataFrame, warehouse: Warehouse, name: str = "snapshots") -> DataFrame:
+def snapshot_export(warehouse: Warehouse) -> Table:
+    """The exported files. They hold names in clear, so erasures reach them."""
+    return warehouse.table("snapshots", *_FOLDERS)
+
+
+def export_snapshots(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the export by Snappy Parquet files, a folder per year and month, and read it back."""
     rows = raw.select(
         *[strict_date(c).alias(c) if c in _DATE_COLUMNS else c for c in SOURCE_COLUMNS],
         *[F.col(column).alias(folder) for folder, column in _FOLDERS.items()],
     )
-    table = warehouse.table(name, *_FOLDERS)
+    table = snapshot_export(warehouse)
     table.replace(table.clustered(rows))
     return table.read().drop(*_FOLDERS)
 

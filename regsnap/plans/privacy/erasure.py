@@ -27,6 +27,7 @@ from regsnap.operators.lookup import Lookup
 from regsnap.operators.ordering import number_rows
 from regsnap.operators.reshape import union_all
 from regsnap.operators.update import assign_where, update_where
+from regsnap.plans.ingestion.export import snapshot_export
 from regsnap.plans.models.fact import Model, daily_fact, fact_rows
 from regsnap.sources.frames import frame_of
 from regsnap.sources.scratch import checkpoint
@@ -295,7 +296,7 @@ def erase_in_side_tables(
 ) -> int:
     """Erase the units, as in the raw table, wherever else raw rows are kept; count the changes."""
     tables = [warehouse.rejected_rows, warehouse.removed_rows, *map(warehouse.table, RAW_EXTRACTS)]
-    tables += [warehouse.distinct_rows, warehouse.screened_rows]
+    tables += [warehouse.distinct_rows, warehouse.screened_rows, snapshot_export(warehouse)]
     return sum(
         update_where(table, policy.applies(), _blanks(policy, table.schema().names), units)
         for table in tables
@@ -304,9 +305,10 @@ def erase_in_side_tables(
 
 
 def erase_in_copies(warehouse: Warehouse, units: Lookup, policy: ErasurePolicy) -> None:
-    """Carry an erasure into the facts and the side tables.
+    """Carry an erasure into the facts, the side tables and the exported snapshots.
 
-    The mart and the exports are left out, because their next run replaces them whole.
+    The mart and the masked and pseudonymised exports show no name of a unit. They follow when their
+    next run replaces them whole.
     """
     for fact in (warehouse.fact, warehouse.current_fact, warehouse.corrections):
         _erase_in_fact(fact, units)

@@ -10,7 +10,7 @@ Rows are written by the task that holds them. Snapshots are delivered month by m
 large files without a shuffle; only rows that a shuffle has scattered need :meth:`Table.clustered`.
 
 A partition is named by its folder, such as ``batch=3/yyyymm=202607``. Partition columns must hold
-non-null numbers, dates or plain labels.
+numbers, dates, plain labels or nulls.
 """
 
 import re
@@ -40,6 +40,9 @@ TASKS_PER_SHARD = 32
 
 _PARTITION_NAME = re.compile(r"\w+=[\w-]+(/\w+=[\w-]+)*", re.ASCII)
 
+# What Spark writes for null in the name of a folder.
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+
 # The table's own folder, named like a partition.
 _WHOLE = ""
 
@@ -116,7 +119,8 @@ def enclosing_partitions(partition: str) -> list[str]:
 
 
 def _partition_of_row(levels: Sequence[str]) -> Column:
-    return F.concat_ws("/", *[F.concat_ws("=", F.lit(name), F.col(name)) for name in levels])
+    labels = {name: F.coalesce(F.col(name).cast("string"), F.lit(_NULL_LABEL)) for name in levels}
+    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), label) for name, label in labels.items()])
 
 
 def _depth(partition: str) -> int:

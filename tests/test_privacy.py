@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from regsnap import schemas
 from regsnap.operators.pii import personal_columns
+from regsnap.plans.ingestion.export import export_snapshots, snapshot_export
 from regsnap.plans.ingestion.loading import conform_deliveries, load_deliveries
 from regsnap.plans.ingestion.undo import remove_files, restore_files, restore_rows
 from regsnap.plans.models.build import Build
@@ -197,3 +198,18 @@ def test_the_files_of_the_exports_carry_tags_or_no_personal_column(spark, data_r
     jobs.fact_pseudonymised_export(spark, data_root / "sf0.001", warehouse.root)
     published = spark.read.parquet(warehouse.table("pseudonymised_fact").path)
     assert not set(published.columns) & set(PERSONAL_COLUMNS)
+
+
+def test_an_erasure_rewrites_the_units_months_of_the_snapshot_export(spark, warehouse):
+    rows = [raw_row(1), raw_row(1, annee=None), raw_row(3, annee=None), raw_row(2, mois=2)]
+    warehouse.raw.append(raw_frame(spark, rows))
+    export_snapshots(warehouse.raw.rows(), warehouse)
+    export = snapshot_export(warehouse)
+    other_month = data_files(f"{export.path}/year=2026/month=2")
+
+    erasure.erase_unit(warehouse, siren_of(1), None, None)
+    assert not files_naming(warehouse.root, "FIRME 1")
+    assert other_month and other_month <= data_files(export.path)
+    assert tally(export.read(), "annee", "denomination_unite_legale") == dict.fromkeys(
+        [(2026, "[EFFACE]"), (None, "[EFFACE]"), (None, "FIRME 3"), (2026, "FIRME 2")], 1
+    )
