@@ -4,12 +4,18 @@ WITH lines AS (
 ), filled AS (
     SELECT doc_id, line_no, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed
     FROM lines WHERE trimmed <> ''
+), ahead AS (
+    SELECT doc_id, line_no, list(line_no) OVER along AS numbers, list(trimmed) OVER along AS texts
+    FROM filled WINDOW along AS (
+        PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING
+    )
 ), runs AS (
-    SELECT doc_id, line_no, lead(line_no, 2) OVER along AS last_no,
-           [trimmed, lead(trimmed, 1) OVER along, lead(trimmed, 2) OVER along] AS run
-    FROM filled WINDOW along AS (PARTITION BY doc_id ORDER BY line_no)
+    SELECT doc_id, line_no, numbers[n] AS last_no, texts[1:n] AS run
+    FROM ahead, range(1, 4) AS sizes(n) WHERE n <= len(texts)
 ), later AS (
-    FROM runs WHERE last_no IS NOT NULL
+    FROM runs
+    WHERE len(run) = 3 OR length(array_to_string(run, '')) >= 40
+       OR len(string_split_regex(array_to_string(run, ' '), '[ \t\v\f\r]+')) >= 4
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, line_no) > 1
 ), judged AS (
     SELECT doc_id, line_no, line, removed IS NOT NULL AS goes,

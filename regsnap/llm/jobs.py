@@ -36,7 +36,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that came before."""
+    """Each document's text without the lines that came before, other than short chance repeats."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs).select(
         "doc_id",

@@ -1,12 +1,14 @@
 """Deleting runs of lines that the corpus has shown before, found by winnowing.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash of every window of line
-grams. Two occurrences of a run as long as a window therefore share a fingerprint. Only positions
+grams. The window at a line is the shortest run from there that is long enough to be deleted, which
+may be that line alone. Two occurrences of such a run therefore share a fingerprint. Only positions
 that do share one are extended into runs, and they are grouped rather than paired, so a run that
 stands in a third of all documents costs no more per occurrence than any other.
 """
 
 import string
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,69 +16,126 @@ from pyspark.sql import functions as F
 from regsnap.llm.groups import merged_spans, with_group_totals
 from regsnap.sources.scratch import checkpoint
 
+# A repeat that reaches any of these is no accident. Characters serve scripts without spaces.
 RUN_LINES = 3
-GRAM_LINES = 2
+RUN_WORDS = 4
+RUN_CHARS = 40
+
+GRAM_LINES = 1
 
 # The hash of the text tells apart rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
 
 
+@dataclass(frozen=True)
+class _Minimum:
+    """The lengths of which a run must reach one to be deleted."""
+
+    lines: int
+    words: int
+    chars: int
+
+    def reached_by(self, run: Column) -> Column:
+        def total(measure: str) -> Column:
+            return F.aggregate(run[measure], F.lit(0), lambda so_far, more: so_far + more)
+
+        has_text = (total("words") >= self.words) | (total("chars") >= self.chars)
+        return (F.size(run) >= self.lines) | has_text
+
+
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _hashed_lines(documents: DataFrame) -> DataFrame:
-    """Per document, the number and the hash of each line that is not blank."""
+def _hashed_lines(documents: DataFrame, minimum: _Minimum) -> DataFrame:
+    """Per document, the number, the hash and the lengths of each line that is not blank.
+
+    Words and characters are counted up to the minimum, beyond which they decide nothing.
+    """
 
     def describe(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("no"), F.xxhash64(line).alias("hash")))
+        words = F.size(F.split(line, r"\s+", minimum.words)).alias("words")
+        chars = F.length(F.substring(line, 1, minimum.chars)).alias("chars")
+        described = F.struct(number.alias("no"), F.xxhash64(line).alias("hash"), words, chars)
+        return F.when(line != "", described)
 
     trimmed = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(string.whitespace)))
     lines = F.array_compact(F.transform(trimmed, describe))
     return documents.where(F.isnotnull("doc_id")).select(*_DOCUMENT, lines.alias("lines"))
 
 
-def _winnow(hashed: DataFrame, run_lines: int, gram_lines: int) -> DataFrame:
-    """Each window's least gram as a ``fingerprint``, with the lines of any run ``around`` it."""
-    lines, slack = F.col("lines"), run_lines - gram_lines
+def _winnow(hashed: DataFrame, minimum: _Minimum, gram_lines: int) -> DataFrame:
+    """Each window's least gram as a ``fingerprint``, with the lines of any run ``around`` it.
+
+    The gram starts at ``offset`` among these lines. A window shorter than a gram is one gram.
+    """
+    lines = F.col("lines")
+
+    def window(start: Column) -> Column:
+        sizes = range(1, minimum.lines + 1)
+        size = F.coalesce(*[F.when(minimum.reached_by(F.slice(lines, start, n)), n) for n in sizes])
+        return F.struct(start.alias("start"), size.alias("size"))
+
+    def least(window: Column) -> Column:
+        width = F.least(window["size"], F.lit(gram_lines))
 
-    def gram(position: Column) -> Column:
-        return F.xxhash64(F.slice(lines, position, gram_lines)["hash"])
+        def gram(at: Column) -> Column:
+            fingerprint = F.xxhash64(F.slice(lines, at, width)["hash"])
+            return F.struct(fingerprint.alias("fingerprint"), at.alias("position"))
 
-    def least(start: Column) -> Column:
-        window = F.sequence(start, start + slack)
-        return F.array_min(F.transform(window, lambda at: F.struct(gram(at), at.alias("at"))))["at"]
+        positions = F.sequence(window["start"], window["start"] + window["size"] - width)
+        return F.array_min(F.transform(positions, gram))
 
-    def entry(position: Column) -> Column:
-        first = F.greatest(position - slack, F.lit(1))
-        around = F.slice(lines, first, position + run_lines - first).alias("around")
-        return F.struct(position.alias("position"), gram(position).alias("fingerprint"), around)
+    def entry(gram: Column) -> Column:
+        position = gram["position"]
+        first = F.greatest(position - minimum.lines + 1, F.lit(1))
+        around = F.slice(lines, first, position + minimum.lines - first)
+        return gram.withField("around", around).withField("offset", position - first + 1)
 
     # Entries are complete before they become rows, each of which would otherwise copy all lines.
-    window_starts = F.sequence(F.lit(1), F.size(lines) - run_lines + 1)
-    entries = F.transform(F.array_distinct(F.transform(window_starts, least)), entry)
-    return hashed.where(F.size(lines) >= run_lines).select(*_DOCUMENT, F.inline(entries))
+    windows = F.transform(F.sequence(F.lit(1), F.size(lines)), window)
+    grams = F.transform(F.filter(windows, lambda each: F.isnotnull(each["size"])), least)
+    # Windows that choose the same gram nearly always follow each other.
+    before = F.concat(F.array(F.lit(None)), F.col("grams"))
+    fresh = F.zip_with("grams", before, lambda gram, last: F.when(~gram.eqNullSafe(last), gram))
+    chosen = hashed.where(F.size(lines) > 0).withColumn("grams", grams)
+    return chosen.select(*_DOCUMENT, F.inline(F.transform(F.array_compact(fresh), entry)))
 
 
-def _extend(matches: DataFrame, run_lines: int) -> DataFrame:
-    """Every full ``run`` that a matched gram grows into, backwards and forwards."""
-    shifts = F.sequence(F.lit(1), F.size("around") - run_lines + 1)
-    run = F.slice("around", F.col("shift"), run_lines)
-    return matches.withColumn("shift", F.explode(shifts)).select(
+def _extend(matches: DataFrame, minimum: _Minimum) -> DataFrame:
+    """Every ``run`` that a matched gram grows into, backwards and forwards, to be long enough.
+
+    A run that can spare its first line as well as its last is covered by shorter ones.
+    """
+    around, offset = F.col("around"), F.col("offset")
+
+    def runs_from(first: Column) -> Column:
+        longest = F.least(F.lit(minimum.lines), F.size(around) - first + 1)
+        sizes = F.sequence(offset - first + 1, longest)
+        return F.transform(sizes, lambda size: F.slice(around, first, size))
+
+    def is_needed(run: Column) -> Column:
+        head, tail = (minimum.reached_by(F.slice(run, at, F.size(run) - 1)) for at in (1, 2))
+        # Two lines are needed all the same, for the blank lines that may lie between them.
+        return minimum.reached_by(run) & ((F.size(run) <= 2) | ~(head & tail))
+
+    runs = F.filter(F.flatten(F.transform(F.sequence(F.lit(1), offset), runs_from)), is_needed)
+    run = F.col("run")
+    return matches.select(*_DOCUMENT, F.explode(runs).alias("run")).select(
         *_DOCUMENT,
         run["hash"].alias("run"),
         run[0]["no"].alias("start"),
-        (run[run_lines - 1]["no"] + 1).alias("end"),
+        (F.element_at(run, -1)["no"] + 1).alias("end"),
     )
 
 
-def _repeated_runs(documents: DataFrame, run_lines: int, gram_lines: int) -> DataFrame:
+def _repeated_runs(documents: DataFrame, minimum: _Minimum, gram_lines: int) -> DataFrame:
     """Per document that has any, the ``spans`` of lines in runs that start earlier too."""
-    fingerprints = _winnow(checkpoint(_hashed_lines(documents)), run_lines, gram_lines)
+    fingerprints = _winnow(checkpoint(_hashed_lines(documents, minimum)), minimum, gram_lines)
     matches = with_group_totals(fingerprints, ["fingerprint"], ["doc_id", "position"], min_size=2)
     place = F.struct(*_DOCUMENT, "start")
     runs = with_group_totals(
-        checkpoint(_extend(matches, run_lines)),
+        checkpoint(_extend(matches, minimum)),
         ["run"],
         ["doc_id", "start"],
         min_size=2,
@@ -101,10 +160,17 @@ def _without(text: Column, spans: Column) -> Column:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, run_lines: int = RUN_LINES, gram_lines: int = GRAM_LINES
+    docs: DataFrame,
+    run_lines: int = RUN_LINES,
+    gram_lines: int = GRAM_LINES,
+    run_words: int = RUN_WORDS,
+    run_chars: int = RUN_CHARS,
 ) -> DataFrame:
     """Delete every run of lines that also starts in a smaller ``doc_id``, or earlier in its text.
 
+    A run is one or more lines that reach ``run_lines``, ``run_words`` or ``run_chars``, and every
+    one is found. So a repeated notice or paragraph goes, while a lone "Yes." stays.
+
     Lines end at a line feed and are compared by hash, without outer white space. Blank lines do not
     count towards a run, and go only if they lie inside one. Runs are judged on the input, not on
     what is left.
@@ -114,9 +180,11 @@ def remove_repeated_lines(
 
     Args:
         docs: Rows with ``doc_id`` and ``text``, which may have any length.
-        run_lines: The shortest run that is deleted. Every such run is found.
-        gram_lines: Lines per fingerprint. Fewer give fewer fingerprints but more chance matches;
-            the result does not depend on it.
+        run_lines: So many lines make a run, however short they are.
+        gram_lines: The most lines per fingerprint. Fewer give fewer fingerprints but more chance
+            matches; the result does not depend on it.
+        run_words: So many words, parted by ASCII white space, make a run of fewer lines.
+        run_chars: So many characters do too.
 
     Returns:
         Every row with its shortened ``text`` and its ``removed_lines``: spans of line numbers from
@@ -125,13 +193,15 @@ def remove_repeated_lines(
     """
     if not 1 <= gram_lines <= run_lines:
         raise ValueError("gram_lines must be from 1 to run_lines")
+    if min(run_words, run_chars) < 1:
+        raise ValueError("run_words and run_chars must be at least 1")
     documents = docs.select(
         "doc_id",
         F.xxhash64("text").alias("version"),
         "text",
         F.struct(*[docs[f"`{name}`"] for name in docs.columns if name != "text"]).alias("rest"),
     )
-    repeated = _repeated_runs(documents, run_lines, gram_lines)
+    repeated = _repeated_runs(documents, _Minimum(run_lines, run_words, run_chars), gram_lines)
     spans = F.coalesce("spans", F.array())
     columns = {name: F.col("rest")[name] for name in docs.columns}
     columns |= {"text": _without(F.col("text"), spans), "removed_lines": spans}

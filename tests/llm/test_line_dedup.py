@@ -1,22 +1,29 @@
 import random
+from itertools import combinations
 
 import pytest
 
 from regsnap.llm import jobs
 from regsnap.llm.line_dedup import remove_repeated_lines
 from tests.comparison import assert_job_matches_sql
-from tests.llm.corpora import CLASHING, texts
+from tests.llm.corpora import CLASHING, prose, texts
 from tests.made_up import tally
 
 
-def brute_force(documents: list[tuple[int, str]], run_lines: int) -> dict[int, str]:
+def brute_force(
+    documents: list[tuple[int, str]], run_lines: int, run_words: int = 4, run_chars: int = 40
+) -> dict[int, str]:
     seen, shortened = set(), {}
     for doc_id, text in sorted(documents):
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for start in range(len(filled) - run_lines + 1):
-            numbers = filled[start : start + run_lines]
+        for start, end in combinations(range(len(filled) + 1), 2):
+            numbers = filled[start:end]
             run = tuple(lines[number].strip() for number in numbers)
+            words, chars = len(" ".join(run).split()), len("".join(run))
+            is_short = len(run) < run_lines and words < run_words and chars < run_chars
+            if is_short or len(run) > run_lines:
+                continue
             if run in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
@@ -32,6 +39,34 @@ def test_winnowing_finds_every_repeated_run(cluster, run_lines, gram_lines):
     assert dict(found.select("doc_id", "text").collect()) == brute_force(documents, run_lines)
 
 
+@pytest.mark.parametrize("settings", [(3, 1, 4, 40), (5, 2, 7, 30), (6, 2, 999, 999)])
+def test_runs_of_long_and_short_lines_are_all_found(cluster, settings):
+    draw, lines = random.Random(0), ["", *(prose(n, words) for n, words in enumerate([1, 2, 3, 9]))]
+    documents = [
+        (n, "\n".join(draw.choices([*lines, str(n)], k=draw.randrange(30)))) for n in range(80)
+    ]
+    found = remove_repeated_lines(texts(cluster, documents), *settings)
+    expected = brute_force(documents, settings[0], *settings[2:])
+    assert dict(found.select("doc_id", "text").collect()) == expected
+
+
+def test_repeats_of_one_or_two_lines_go_unless_they_are_short(spark):
+    notice, pair = "Sign up for more", "Share it\nRead on"
+    paragraph, unspaced = prose(1, 80), "字" * 40
+    first = "\n".join([notice, "a", pair, "b", paragraph, "c", unspaced, "d", "Yes."])
+    cases = {
+        first: first,
+        f"e\n{notice}\nf": "e\nf",
+        f"{pair}\ng": "g",
+        paragraph: "",
+        f"h\n{unspaced}": "h",
+        f"{paragraph}\nc\ni": "i",
+        "Yes.": "Yes.",
+    }
+    found = remove_repeated_lines(texts(spark, list(enumerate(cases))))
+    assert dict(found.select("doc_id", "text").collect()) == dict(enumerate(cases.values()))
+
+
 def test_odd_rows(spark):
     run, long = "a\nb\nc", "\n".join(map(str, range(200_000)))
     unchanged = [(1, run), (1, run), (2, None), (3, ""), (None, run), (4, "x\ny\nz"), (5, long)]
