@@ -8,7 +8,11 @@ What is sorted is a *sketch* of 256 further signs, whatever the length of the ve
 fetched for the exact cosine only if its window holds a close sketch that earlier passes have not
 connected it to, so further passes move hardly any vectors.
 
-A window cannot hold a dense family, so the links inside each component are then counted exactly,
+In a dense region more vectors share a prefix than a window holds, and push similar ones apart. The
+vectors of every prefix are therefore counted, and each such *crowd* is compared exactly, tile by
+tile. A pair that shares its prefix in any pass is thus examined however the vectors are spread.
+
+Nor can a window hold a dense family, so the links inside each component are then counted exactly,
 tile by tile. Its *core*, the vectors within half the threshold's angle of its centre, are all
 linked to each other and are not compared at all. Sorting by key and id spreads even the largest
 family evenly over the tasks.
@@ -47,6 +51,12 @@ _PASSES_PER_SORT = 16
 # Candidates are verified in blocks of the sorted order that are so many windows long.
 _WINDOWS_PER_BLOCK = 4
 
+# Hyperplanes cut unevenly. Prefixes this much smaller than a window seldom overflow it by chance.
+_PREFIXES_PER_WINDOW = 8
+
+# A crowd's vectors travel once for each of their tiles, so these are so many times wider.
+_CROWD_TILE_FACTOR = 4
+
 # A margin against rounding errors in a cosine.
 _ROUNDING = 1e-9
 
@@ -58,8 +68,8 @@ class Search:
     Attributes:
         min_cosine: The least cosine of two linked vectors.
         window: How many predecessors each vector is compared with in a pass.
-        miss_rate: The chance of missing a lone pair right at ``min_cosine`` among evenly spread
-            vectors. The number of passes follows from it and from the number of vectors.
+        miss_rate: The chance of missing a lone pair right at ``min_cosine``. The number of passes
+            follows from it and from the number of vectors.
         seed: Picks the hyperplanes.
     """
 
@@ -68,10 +78,13 @@ class Search:
     miss_rate: float = 1e-4
     seed: int = 0
 
+    def prefix_bits(self, vectors: int) -> int:
+        """How many bits of a key single out a small part of a window of evenly spread vectors."""
+        return round(math.log2(max(2, _PREFIXES_PER_WINDOW * vectors / self.window)))
+
     def passes(self, vectors: int) -> int:
-        """A pair falls into one window if it shares the prefix that singles out half a window."""
-        prefix_bits = math.log2(max(2, 2 * vectors / self.window))
-        found = (1 - math.acos(self.min_cosine) / math.pi) ** prefix_bits
+        """A pair is examined, in a window or in a crowd, if it shares its prefix in some pass."""
+        found = (1 - math.acos(self.min_cosine) / math.pi) ** self.prefix_bits(vectors)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-min(found, 0.5)))
 
     def radius(self) -> int:
@@ -210,19 +223,96 @@ def _verified_links(candidates: DataFrame, distinct: DataFrame, min_cosine: floa
     return map_groups(seated, "block", verify, "left long, right long")
 
 
-def _components(distinct: DataFrame, search: Search) -> DataFrame:
-    """Each ``vec_id`` that the passes link to another, with its ``component``."""
-    passes = search.passes(distinct.count())
+def _crowd_sizes(members: DataFrame) -> DataFrame:
+    """Each crowd's ``group_size``, its ``largest`` component and the ``rim_size`` outside that."""
+    shares = members.groupBy("space", "crowd", "component").count()
+    return shares.groupBy("space", "crowd").agg(
+        F.sum("count").alias("group_size"),
+        (F.sum("count") - F.max("count")).alias("rim_size"),
+        F.max_by("component", "count").alias("largest"),
+    )
+
+
+def _crowds(
+    placed: DataFrame, prefix_bits: int, window: int, tile_vectors: int
+) -> DataFrame | None:
+    """Each vector in each ``crowd`` that is not connected yet, or None if there is no such crowd.
+
+    A dense region overflows in every pass. If it moves fewer vectors, the crowds of a space are
+    pooled into one, which holds all their pairs. The ``core`` of a crowd is its largest component.
+    """
+    keys = F.posexplode(F.slice("keys", _SKETCH_KEYS + 1, F.size("keys"))).alias("pass", "key")
+    prefix = F.xxhash64("space", "pass", F.shiftrightunsigned("key", _KEY_BITS - prefix_bits))
+    vector, crowd = ["vec_id", "space", "component"], ["space", "crowd"]
+    prefixed = placed.select(*vector, keys).select(*vector, prefix.alias("crowd"))
+    overflows = (F.col("group_size") > window + 1) & (F.col("rim_size") > 0)
+    overflowing = Lookup(_crowd_sizes(prefixed).where(overflows), *crowd)
+    if not overflowing.count:
+        return None
+
+    apart = checkpoint(overflowing.join(prefixed))
+    together = checkpoint(apart.select(*vector, F.xxhash64("space").alias("crowd")).distinct())
+    moves = F.sum(F.col("group_size") * F.ceil(F.col("rim_size") / tile_vectors))
+    sizes = checkpoint(_crowd_sizes(together))
+    costs = sizes.groupBy("space").agg(moves.alias("pooled"))
+    costs = costs.join(overflowing.entries.groupBy("space").agg(moves.alias("apart")), "space")
+    cheaper = sizes.join(costs.where(F.col("pooled") < F.col("apart")), "space", "left_semi")
+    pools = Lookup(cheaper.drop("crowd"), "space")
+    members = pools.exclude(apart).unionByName(pools.join(together))
+    return members.withColumn("core", F.col("component") == F.col("largest")).drop("space")
+
+
+def _crowd_links(
+    crowds: DataFrame, distinct: DataFrame, min_cosine: float, tile_vectors: int
+) -> DataFrame:
+    """Enough links between components to connect all similar vectors of each crowd."""
+
+    def compare(table: pa.Table) -> Iterator[Columns]:
+        table = table.sort_by([("tile", "ascending"), ("space", "ascending")])
+        spaces = table["space"].combine_chunks().dictionary_encode().indices.to_numpy()
+        own, other, known = (table[name].to_numpy() for name in ("own", "other", "component"))
+        for start, end in pairwise(run_bounds(table["tile"].to_numpy(), spaces).tolist()):
+            values = _doubles(table["embedding"][start:end])
+            names, numbers = np.unique(known[start:end], return_inverse=True)
+            sides, roots = own[start:end] - other[start:end], np.arange(len(names))
+            columns = np.flatnonzero(sides >= 0)
+            for rows in np.array_split(np.flatnonzero(sides <= 0), _CROWD_TILE_FACTOR):
+                row, column = np.nonzero(_cosines(values[rows], values[columns]) >= min_cosine)
+                ends = roots[numbers[rows]][row], roots[numbers[columns]][column]
+                roots = smallest_linked(len(names), *ends)[roots]
+            joined = names[roots] != names
+            yield {"left": names[joined], "right": names[roots[joined]]}
+
+    members = crowds.join(distinct.select("vec_id", "space", "embedding"), "vec_id")
+    tiles = _tiles(members, "crowd", tile_vectors, "space", "component")
+    return map_groups(tiles, "tile", compare, "left long, right long")
+
+
+def _components(distinct: DataFrame, search: Search, tile_vectors: int) -> DataFrame:
+    """Each ``vec_id`` that the passes or the crowds link to another, with its ``component``."""
+
+    def placed(components: DataFrame) -> DataFrame:
+        joined = sketches.join(components, "vec_id", "left")
+        return joined.withColumn("component", F.coalesce("component", "vec_id"))
+
+    def united(components: DataFrame, links: DataFrame) -> DataFrame:
+        return connected_components(links.union(components)).withColumnRenamed("node", "vec_id")
+
+    # Only vectors of one space can share a window.
+    vectors = distinct.groupBy("space").count().agg(F.max("count")).first()[0] or 0
+    passes = search.passes(vectors)
     keys = _keys(_SKETCH_KEYS + passes, search.seed).alias("keys")
     sketches = checkpoint(distinct.select("vec_id", F.hash("space").alias("space"), keys))
     components = sketches.select("vec_id", F.col("vec_id").alias("component")).where(F.lit(False))
     for first, end in pairwise([0, *range(_FIRST_PASSES, passes, _PASSES_PER_SORT), passes]):
-        placed = sketches.join(components, "vec_id", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "vec_id"))
-        candidates = _candidates(placed, range(first, end), search)
-        links = _verified_links(candidates, distinct, search.min_cosine).union(components)
-        components = connected_components(links).withColumnRenamed("node", "vec_id")
-    return components
+        candidates = _candidates(placed(components), range(first, end), search)
+        components = united(components, _verified_links(candidates, distinct, search.min_cosine))
+
+    side = _CROWD_TILE_FACTOR * tile_vectors
+    crowds = _crowds(placed(components), search.prefix_bits(vectors), search.window, side)
+    if crowds is None:
+        return components
+    return united(components, _crowd_links(crowds, distinct, search.min_cosine, side))
 
 
 def _with_cores(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -245,8 +335,8 @@ def _with_cores(members: DataFrame, min_cosine: float) -> DataFrame:
     return checkpoint(centred.withColumn("core", core).drop("centre"))
 
 
-def _tiles(members: DataFrame, tile_vectors: int) -> DataFrame:
-    """Each member in the tiles of its ``own`` part of its component with every ``other`` part.
+def _tiles(members: DataFrame, group: str, tile_vectors: int, *carried: str) -> DataFrame:
+    """Each member in the tiles of its ``own`` part of its group with every ``other`` part.
 
     The parts of the core come last, and have no tiles with each other.
     """
@@ -260,8 +350,8 @@ def _tiles(members: DataFrame, tile_vectors: int) -> DataFrame:
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
     )
-    tile = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
-    return seated.select(tile.alias("tile"), "own", "other", "vec_id", "copies", "embedding")
+    tile = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
+    return seated.select(tile.alias("tile"), "own", "other", *carried, "embedding")
 
 
 def _neighbour_counts(members: DataFrame, min_cosine: float, tile_vectors: int) -> DataFrame:
@@ -281,7 +371,8 @@ def _neighbour_counts(members: DataFrame, min_cosine: float, tile_vectors: int)
     sizes = {"rim_size": ("sum", 1 - core), "core_copies": ("sum", core * F.col("copies"))}
     members = _with_cores(members, min_cosine)
     members = checkpoint(with_group_totals(members, ["component"], ["vec_id"], **sizes))
-    counts = map_groups(_tiles(members, tile_vectors), "tile", count, "vec_id long, n long")
+    tiles = _tiles(members, "component", tile_vectors, "vec_id", "copies")
+    counts = map_groups(tiles, "tile", count, "vec_id long, n long")
     neighbours = F.zeroifnull("n") + core * (F.col("core_copies") - F.col("copies"))
     counted = members.join(counts.groupBy("vec_id").agg(F.sum("n").alias("n")), "vec_id", "left")
     return counted.select("vec_id", "component", neighbours.alias("neighbours"))
@@ -299,7 +390,8 @@ def similar_vector_groups(
     one result.
 
     Exact copies and tight families are counted rather than compared. Each vector outside the core
-    of its component is multiplied with all others of that component, spread over tiles.
+    of its component is multiplied with all others of that component, spread over tiles. So are the
+    vectors of a region too dense for the windows, at a cost that grows with its square.
 
     Args:
         vectors: Rows with ``vec_id``, ``embedding`` and ``label``. Other columns are ignored.
@@ -321,7 +413,8 @@ def similar_vector_groups(
     originals = copies.where(F.col("vec_id") == F.col("original"))
     distinct = checkpoint(comparable.join(originals, "vec_id").drop("digest", "original"))
 
-    members = checkpoint(distinct.drop("space").join(_components(distinct, search), "vec_id"))
+    components = _components(distinct, search, tile_vectors)
+    members = checkpoint(distinct.drop("space").join(components, "vec_id"))
     counts = _neighbour_counts(members, search.min_cosine, tile_vectors)
 
     by_original = Lookup(counts.withColumnRenamed("vec_id", "original"), "original")

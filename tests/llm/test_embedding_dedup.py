@@ -40,6 +40,21 @@ def test_pairs_chains_and_families_beyond_a_window_equal_brute_force(cluster):
     )
 
 
+def test_lone_pairs_in_a_dense_label_are_all_found(spark):
+    draw = np.random.default_rng(2)
+    dense = 1 + draw.normal(scale=0.2, size=(3_000, 64))
+    values, labels = np.vstack([dense, draw.normal(size=(3_000, 64))]), [0] * 3_000 + [1] * 3_000
+    units = dense / np.linalg.norm(dense, axis=1, keepdims=True)
+    pairs = np.argwhere(np.triu(units @ units.T >= 0.98, 1))
+    links = Counter(pairs.ravel().tolist())
+    smallest = components(range(len(values)), pairs.tolist())
+    expected = [(n, links[n], first, n == first) for n, first in smallest.items()]
+
+    rows = vectors(spark, list(zip(range(len(values)), values.tolist(), labels, strict=True)))
+    found = similar_vector_groups(rows, Search(window=8), tile_vectors=200)
+    assert len(pairs) > 100 and tally(found) == Counter(expected)
+
+
 def test_vectors_do_not_travel_once_per_pass(spark, monkeypatch):
     draw = np.random.default_rng(1)
     spread = draw.normal(size=(2_000, 48))
