@@ -3,7 +3,7 @@
 For every length that an item has, windows of that many words are fingerprinted. A multi-index over
 blocks of the fingerprint returns all items of that length within a Hamming radius, and the exact
 weighted similarity of their shingles decides. The benchmark goes to the documents, so no text is
-shuffled.
+shuffled. A text that is shorter than an item is one window.
 
 A window is fingerprinted only if shingles that the benchmark knows make up enough of its weight.
 That share bounds its similarity to any item from above, so passing over the rest loses no match.
@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -43,18 +44,27 @@ class Matching:
     Attributes:
         shingle_words: Words per shingle. A shorter item is one shingle and must occur exactly.
         min_similarity: The least weighted Jaccard similarity of the two bags of shingles.
-        radius: The most of their 64 fingerprint bits that may differ. At a similarity of 0.8, ten
-            do on average, with a deviation of three.
+        miss_rate: The chance that the fingerprints hide a window right at ``min_similarity``, if
+            its shingles weigh alike.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 17
+    miss_rate: float = 1e-4
 
+    def radius(self) -> int:
+        """The most bits in which the fingerprints of a window and of its item may differ."""
+        cosine = 2 * self.min_similarity / (1 + self.min_similarity)
+        n, p = _BITS, math.acos(cosine) / math.pi
+        chances = (math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n, 0, -1))
+        return n - sum(missed <= self.miss_rate for missed in accumulate(chances))
 
-def simhashes(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """The fingerprints of the windows of so many weighted shingles at these ascending starts."""
-    fresh = np.minimum(np.diff(starts, append=starts[-1] + size), size)
+
+def simhashes(
+    hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, size: np.ndarray | int
+) -> np.ndarray:
+    """The fingerprints of windows of so many weighted shingles, whose starts and ends ascend."""
+    fresh = np.minimum(np.diff(starts, append=(starts + size)[-1]), size)
     covered, firsts = ranges(starts, fresh), bounds_of(fresh)[:-1]
     bits = np.unpackbits(hashes[covered].view(np.uint8)).reshape(-1, _BITS)
     votes = (2 * bits.view(np.int8) - 1) * weights[covered, None]
@@ -116,40 +126,54 @@ class _Items:
         self._weight_of = (1 + np.log2(rarity)).astype(np.int8)
         self._weights = self._weight_of[self._known.get_indexer(self._hashes)]
         sizes = np.diff(self._bounds)
+        totals = np.diff(bounds_of(self._weights)[self._bounds])
         self._by_size = {}
         for size in np.unique(sizes).tolist():
             items = np.flatnonzero(sizes == size)
             fingerprints = simhashes(self._hashes, self._weights, self._bounds[items], size)
-            self._by_size[size] = items, HammingIndex(fingerprints, radius)
+            self._by_size[size] = items, totals[items].min(), HammingIndex(fingerprints, radius)
 
     def _candidates(
-        self, hashes: np.ndarray, weights: np.ndarray, surplus: np.ndarray, text_of: np.ndarray
-    ) -> Iterator[tuple[int, int, int]]:
-        """The start of each window within the radius of an item, that item and their distance."""
-        for size, (items, index) in self._by_size.items():
+        self,
+        hashes: np.ndarray,
+        weights: np.ndarray,
+        is_known: np.ndarray,
+        bounds: np.ndarray,
+        min_similarity: float,
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """The start and size of each window within an item's radius, the item and the distance."""
+        # The running excess of known weight over the share needed, in exact integers.
+        needed = math.floor(_SHARE_STEPS * min_similarity)
+        surplus = bounds_of(weights * (_SHARE_STEPS * is_known - needed))
+        text_of, lengths = owners(bounds), np.diff(bounds)
+        whole = np.flatnonzero((lengths > 0) & (np.diff(surplus[bounds]) >= 0))
+        totals = np.diff(bounds_of(weights)[bounds])[whole]
+        for size, (items, lightest, index) in self._by_size.items():
             starts = np.flatnonzero(surplus[size:] >= surplus[:-size])
             starts = starts[text_of[starts] == text_of[starts + size - 1]]
+            # A shorter text can match only if it has that share of an item's weight.
+            short = whole[(lengths[whole] < size) & (_SHARE_STEPS * totals >= needed * lightest)]
+            starts = np.sort(np.concatenate([starts, bounds[short]]))
             for at in range(0, len(starts), _WINDOWS_AT_ONCE):
                 windows = starts[at : at + _WINDOWS_AT_ONCE]
-                window, entry, distances = index.within(simhashes(hashes, weights, windows, size))
-                yield from zip(windows[window], items[entry], distances, strict=True)
+                sizes = np.minimum(lengths[text_of[windows]], size)
+                window, entry, distances = index.within(simhashes(hashes, weights, windows, sizes))
+                yield from zip(windows[window], sizes[window], items[entry], distances, strict=True)
 
     def leaks(self, words: Words, min_similarity: float) -> Iterator[tuple[int, dict]]:
         """Every window of the texts that matches an item, with the number of its text."""
         hashes, bounds = words.shingles(self._width)
         entries = self._known.get_indexer(hashes)
-        weights, text_of = self._weight_of[entries], owners(bounds)
-        # The running excess of known weight over the share needed, in exact integers.
-        needed = math.floor(_SHARE_STEPS * min_similarity)
-        surplus = bounds_of(weights * (_SHARE_STEPS * (entries >= 0) - needed))
-        for start, item, distance in self._candidates(hashes, weights, surplus, text_of):
-            size = self._bounds[item + 1] - self._bounds[item]
+        weights = self._weight_of[entries]
+        candidates = self._candidates(hashes, weights, entries >= 0, bounds, min_similarity)
+        for start, size, item, distance in candidates:
+            item_start, item_end = self._bounds[item : item + 2]
             found = _bag(hashes, weights, start, size)
-            wanted = _bag(self._hashes, self._weights, self._bounds[item], size)
+            wanted = _bag(self._hashes, self._weights, item_start, item_end - item_start)
             common = (found & wanted).total()
             similarity = common / (found.total() + wanted.total() - common)
             if similarity >= min_similarity:
-                text = text_of[start]
+                text = np.searchsorted(bounds, start, "right") - 1
                 first = words.bounds[text] + start - bounds[text]
                 leak = {"item_id": self._ids[item], "start": words.offsets[first]}
                 leak["end"] = words.end_offsets(first + size + self._width - 2)
@@ -166,7 +190,7 @@ class BenchmarkIndex:
         for width in np.unique(widths[widths > 0]).tolist():
             rows = np.flatnonzero(widths == width)
             chosen = [ids[row] for row in rows], [texts[row] for row in rows]
-            self._groups.append(_Items(*chosen, width, matching.radius))
+            self._groups.append(_Items(*chosen, width, matching.radius()))
 
     def search(self, texts: Sequence[str]) -> Columns:
         """For each text, its ``leaks``: per item, the first of the most similar windows."""
@@ -202,9 +226,9 @@ def find_leaks(
     """One row for each document and each benchmark item that occurs anywhere in its text.
 
     Case, punctuation and spacing are ignored. Texts and items that are null or have no word match
-    nothing, and neither does a text with fewer words than the item. Each document row is searched
-    by itself, whether its id is null or repeats. Repeated items count once, items that share a text
-    are all reported, and other columns are ignored.
+    nothing. A text with fewer words than an item is compared with it as a whole. Each document row
+    is searched by itself, whether its id is null or repeats. Repeated items count once, items that
+    share a text are all reported, and other columns are ignored.
 
     Args:
         docs: Rows with ``doc_id`` and ``text``.

@@ -46,7 +46,7 @@ def brute_force(documents, items) -> dict[tuple[int, int], float]:
     return {pair: score for pair, score in best.items() if score >= 0.8}
 
 
-@pytest.mark.parametrize("radius", [0, 3, 17])
+@pytest.mark.parametrize("radius", [0, 3, 17, Matching().radius()])
 def test_the_index_returns_every_fingerprint_within_the_radius(radius):
     draw = np.random.default_rng(radius)
     stored = draw.integers(0, 2**64, 50, np.uint64)
@@ -75,6 +75,23 @@ def test_edited_items_are_found_as_by_comparing_every_window(spark):
     assert 12 < len(expected) < 36
 
 
+def test_a_text_shorter_than_the_item_is_compared_as_a_whole(spark):
+    words = prose("long item", 38).split()
+    documents = [(n, " ".join(words[:n])) for n in range(39)]
+    docs, items = texts(spark, documents), benchmark(spark, [(1, " ".join(words)), (2, ITEM)])
+    expected = {(n, 0, len(text), (n - 4) / 34): 1 for n, text in documents[32:]}
+    assert tally(find_leaks(docs, items), "doc_id", "start", "end", "similarity") == expected
+    assert set(tally(decontaminate(docs, items), "doc_id")) == set(range(32))
+
+
+def test_the_radius_holds_windows_right_at_the_threshold():
+    hashes = np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64)
+    weights, starts = np.ones(len(hashes), np.int8), np.arange(0, len(hashes), 50)
+    items, windows = (simhashes(hashes, weights, starts + shift, 45) for shift in (0, 5))
+    assert np.mean(np.bitwise_count(items ^ windows) > Matching().radius()) < 1e-3
+    assert Matching(min_similarity=1.0).radius() == 0
+
+
 def test_odd_rows(spark):
     items = [
         (1, ITEM), (1, ITEM), (2, ITEM), (3, None), (4, "?"), (5, "Tiny item"), (None, "zz yy")
