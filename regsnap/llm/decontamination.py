@@ -11,12 +11,14 @@ That share bounds its similarity to any item from above, so passing over the res
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,28 +112,41 @@ def _bag(hashes: np.ndarray, weights: np.ndarray, start: int, size: int) -> Coun
     return bag
 
 
-class _Items:
-    """Items whose shingles have one width, indexed by their length.
+@dataclass(frozen=True)
+class _Weights:
+    """The weights of the shingles of one width, over the whole benchmark.
 
     A shingle weighs less the more items have it, so that a template which they share counts little.
+    Only the ``shared`` ones are listed. The extra value at the end is for all others.
     """
 
-    def __init__(self, ids: Sequence[int], texts: Sequence[str], width: int, radius: int) -> None:
-        self._ids, self._width = ids, width
-        self._hashes, self._bounds = split_words(texts, letters_and_digits).shingles(width)
-        holders = pd.Series(owners(self._bounds)).groupby(self._hashes).nunique()
-        self._known = holders.index
-        # The extra weight at the end is for unknown shingles, which are as rare as any.
-        rarity = len(ids) / np.append(holders.to_numpy(), 1)
-        self._weight_of = (1 + np.log2(rarity)).astype(np.int8)
-        self._weights = self._weight_of[self._known.get_indexer(self._hashes)]
-        sizes = np.diff(self._bounds)
+    shared: np.ndarray
+    values: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        first, end = (np.searchsorted(self.shared, hashes, side) for side in ("left", "right"))
+        return self.values[np.where(first < end, first, -1)]
+
+
+class _Items:
+    """Fingerprinted items whose shingles have one width, indexed by their length."""
+
+    def __init__(self, items: pa.Table, width: int, weights: _Weights, radius: int) -> None:
+        self._ids, self._width = items["item_id"].to_pylist(), width
+        sizes = pc.list_value_length(items["hashes"]).to_numpy()
+        self._hashes = pc.list_flatten(items["hashes"]).to_numpy().view(np.uint64)
+        self._bounds, self._weights = bounds_of(sizes), weights.of(self._hashes)
+        # The items' own shingles come first, then those that other parts share, then the unknown.
+        own = pd.unique(self._hashes)
+        listed = pd.unique(np.concatenate([own, weights.shared]))
+        self._listed, self._own = pd.Index(listed), len(own)
+        self._weight_of = np.append(weights.of(listed), weights.values[-1])
         totals = np.diff(bounds_of(self._weights)[self._bounds])
+        fingerprints = items["fingerprint"].to_numpy().view(np.uint64)
         self._by_size = {}
         for size in np.unique(sizes).tolist():
-            items = np.flatnonzero(sizes == size)
-            fingerprints = simhashes(self._hashes, self._weights, self._bounds[items], size)
-            self._by_size[size] = items, totals[items].min(), HammingIndex(fingerprints, radius)
+            rows = np.flatnonzero(sizes == size)
+            self._by_size[size] = rows, totals[rows].min(), HammingIndex(fingerprints[rows], radius)
 
     def _candidates(
         self,
@@ -163,9 +178,9 @@ class _Items:
     def leaks(self, words: Words, min_similarity: float) -> Iterator[tuple[int, dict]]:
         """Every window of the texts that matches an item, with the number of its text."""
         hashes, bounds = words.shingles(self._width)
-        entries = self._known.get_indexer(hashes)
-        weights = self._weight_of[entries]
-        candidates = self._candidates(hashes, weights, entries >= 0, bounds, min_similarity)
+        entries = self._listed.get_indexer(hashes)
+        weights, is_known = self._weight_of[entries], (entries >= 0) & (entries < self._own)
+        candidates = self._candidates(hashes, weights, is_known, bounds, min_similarity)
         for start, size, item, distance in candidates:
             item_start, item_end = self._bounds[item : item + 2]
             found = _bag(hashes, weights, start, size)
@@ -183,14 +198,14 @@ class _Items:
 class BenchmarkIndex:
     """A part of a benchmark, ready to be searched for in texts."""
 
-    def __init__(self, ids: Sequence[int], texts: Sequence[str], matching: Matching) -> None:
+    def __init__(
+        self, items: pa.Table, weights: Mapping[int, _Weights], matching: Matching
+    ) -> None:
         self._min_similarity = matching.min_similarity
-        widths = np.minimum(split_words(texts, letters_and_digits).counts(), matching.shingle_words)
         self._groups = []
-        for width in np.unique(widths[widths > 0]).tolist():
-            rows = np.flatnonzero(widths == width)
-            chosen = [ids[row] for row in rows], [texts[row] for row in rows]
-            self._groups.append(_Items(*chosen, width, matching.radius()))
+        for width in np.unique(items["width"].to_numpy()).tolist():
+            chosen = items.filter(pc.equal(items["width"], width))
+            self._groups.append(_Items(chosen, width, weights[width], matching.radius()))
 
     def search(self, texts: Sequence[str]) -> Columns:
         """For each text, its ``leaks``: per item, the first of the most similar windows."""
@@ -204,13 +219,60 @@ class BenchmarkIndex:
         return {"leaks": [list(leaks.values()) for leaks in best]}
 
 
+def _shingled(
+    items: DataFrame, shingle_words: int, weights: Mapping[int, _Weights] | None = None
+) -> DataFrame:
+    """Each item that has words, with the ``width`` and the ``hashes`` of its shingles.
+
+    Its ``fingerprint`` is 0 unless weights are given.
+    """
+
+    def shingle(texts: Sequence[str]) -> Columns:
+        words = split_words(texts, letters_and_digits)
+        widths = np.minimum(words.counts(), shingle_words)
+        sizes = (words.counts() - widths + 1) * (widths > 0)
+        bounds = bounds_of(sizes)
+        hashes, fingerprints = np.zeros(bounds[-1], np.uint64), np.zeros(len(texts), np.uint64)
+        for width in np.unique(widths[widths > 0]).tolist():
+            rows = np.flatnonzero(widths == width)
+            found, starts = words.shingles(width)
+            windows = starts[rows], sizes[rows]
+            hashes[ranges(bounds[rows], sizes[rows])] = found[ranges(*windows)]
+            if weights:
+                fingerprints[rows] = simhashes(found, weights[width].of(found), *windows)
+        lists = pa.ListArray.from_arrays(bounds, hashes.view(np.int64))
+        return {"width": widths, "hashes": lists, "fingerprint": fingerprints.view(np.int64)}
+
+    shingles = map_texts("text", shingle, "width long, hashes array<long>, fingerprint long")
+    shingled = items.select("item_id", shingles.alias("shingles")).select("item_id", "shingles.*")
+    return shingled.where(F.col("width") > 0)
+
+
+def _weights(items: DataFrame, shingle_words: int) -> dict[int, _Weights]:
+    """The weights for each width, from one count of the items that hold each shingle."""
+    # Every item also holds a null, whose holders are therefore all items of the width.
+    held = F.explode(F.array_append(F.array_distinct("hashes"), F.lit(None).cast("long")))
+    shingles = _shingled(items, shingle_words).select("width", held.alias("hash"))
+    counts = shingles.groupBy("width", "hash").count()
+    counts = counts.where((F.col("count") > 1) | F.isnull("hash")).toArrow()
+    weights = {}
+    for total in counts.filter(pc.is_null(counts["hash"])).to_pylist():
+        shared = counts.filter(pc.equal(counts["width"], total["width"])).drop_null()
+        hashes = shared["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        rarity = total["count"] / np.append(shared["count"].to_numpy()[order], 1)
+        weights[total["width"]] = _Weights(hashes[order], (1 + np.log2(rarity)).astype(np.int8))
+    return weights
+
+
 def _indexes(benchmark: DataFrame, matching: Matching, part_bytes: int) -> Iterator[BenchmarkIndex]:
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    parts = math.ceil(size / part_bytes)
+    parts, weights = math.ceil(size / part_bytes), _weights(items, matching.shingle_words)
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).toArrow()
-        yield BenchmarkIndex(rows["item_id"].to_pylist(), rows["text"].to_pylist(), matching)
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part)
+        fingerprinted = _shingled(chosen, matching.shingle_words, weights).toArrow()
+        yield BenchmarkIndex(fingerprinted, weights, matching)
 
 
 def _found_by(index: BenchmarkIndex) -> Column:
@@ -234,7 +296,7 @@ def find_leaks(
         docs: Rows with ``doc_id`` and ``text``.
         benchmark: Rows with ``item_id`` and ``text``.
         matching: What counts as an occurrence.
-        part_bytes: How much of the benchmark one scan looks for. Shingles are weighed per part.
+        part_bytes: How much of the benchmark one scan looks for. The result does not depend on it.
 
     Returns:
         ``doc_id``, ``item_id``, the code point offsets of the window's ``start`` and behind its

@@ -120,6 +120,16 @@ def test_a_benchmark_in_parts_finds_the_same(spark):
     assert tally(decontaminate(docs, *parts), "doc_id") == {9: 1}
 
 
+def test_the_similarity_of_edited_items_does_not_depend_on_the_parts(spark):
+    items = [(n, f"{prose(('template', n % 2), 15)} {prose(n, 60)}") for n in range(8)]
+    documents = [(n, edited(items[n % 8][1], 1 + n % 3, n)) for n in range(32)]
+    expected = brute_force(documents, items)
+    for part_bytes in (1_200, 10**6):
+        leaks = find_leaks(texts(spark, documents), benchmark(spark, items), Matching(), part_bytes)
+        assert {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()} == expected
+    assert 8 < len(expected) < 32
+
+
 def test_empty_tables(spark):
     assert decontaminate(texts(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1
     assert find_leaks(texts(spark, []), benchmark(spark, [(1, ITEM)])).collect() == []
