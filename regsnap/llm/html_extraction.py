@@ -46,7 +46,10 @@ _PUNCTUATION = re.compile("[.,;:!?،؛؟।、。，！？：；]")
 
 # What a score keeps for each level that it spreads upwards, and outside a page's marked article.
 _PER_LEVEL = 1 / 4
-_OUTSIDE_ARTICLE = 1e-4
+_OUTSIDE_ARTICLE = 1 / 2
+
+# What it keeps outside a plain article if nothing else on the page is marked as the story.
+_OUTSIDE_ONLY_MARK = 1e-4
 
 # A headline, and the introduction beside it, belong to text that is up to two levels away.
 _HEADLINE_REACH = _PER_LEVEL**2
@@ -109,6 +112,7 @@ class _Outline:
 
     def __init__(self, page: Page) -> None:
         self.article_of = _inherit(page, self._is_article)
+        self._named = _inherit(page, lambda p: p.tag == "main" or p.names & _BODY_NAMES)
         certain = _inherit(page, self._is_certainly_furniture)
         possible = [path for path in page.paths if path not in certain]
         titled = [b.path for b in page.blocks if _repeats(page.title, b) and b.path not in certain]
@@ -157,6 +161,11 @@ class _Outline:
         articles = articles & {self.article_of.get(self.headline)} or articles
         return articles.pop() if len(articles) == 1 else None
 
+    def is_only_mark(self, article: TagPath, filled: Iterable[TagPath]) -> bool:
+        """Whether no headline and no name, of the article or of other text, says anything else."""
+        rivals = (path for path in filled if path in self._named and path not in self.article_of)
+        return not self.headline and article.names <= _BODY_NAMES and not any(rivals)
+
 
 def _marks(path: TagPath) -> frozenset[str]:
     return path.names | {path.tag}
@@ -186,16 +195,16 @@ def _path_scores(page: Page, measures: dict[TagPath, _Measures]) -> dict[TagPath
     outline = _Outline(page)
     fused = {path: each.fused() for path, each in measures.items() if path not in outline.furniture}
     home_of = {path: outline.home(path, len(measures[path].elements)) for path in fused}
-    lead = outline.lead_article(path for path, score in fused.items() if score)
+    filled = [path for path, score in fused.items() if score]
+    lead = outline.lead_article(filled)
+    is_only_mark = lead and outline.is_only_mark(lead, filled)
+    outside = _OUTSIDE_ONLY_MARK if is_only_mark else _OUTSIDE_ARTICLE
     head = outline.home(outline.headline or page.paths[0])
     # Nearness to a heading that the title does not confirm counts little: it may name the site.
     nearness, far = _smooth(page, {head: 1.0}), _HEADLINE_REACH if outline.is_titled else 1 / 2
     homes: dict[TagPath, float] = defaultdict(float)
     for path, home in home_of.items():
-        if lead:
-            homes[home] += fused[path] * (1 if home is lead else _OUTSIDE_ARTICLE)
-        else:
-            homes[home] += fused[path] * max(nearness[path], far)
+        homes[home] += fused[path] * max(nearness[path], far) * (1 if home is lead else outside)
     chosen, best = max(homes.items(), key=lambda entry: entry[1], default=(None, 0))
     smoothed = _smooth(page, homes, _divisions_apart(page, measures) - outline.article_of.keys())
     for path, home in home_of.items():

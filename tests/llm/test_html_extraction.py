@@ -87,6 +87,23 @@ def test_a_marked_article_wins_however_short_it_is():
     assert main_text(page) == "Yes"
 
 
+@pytest.mark.parametrize(
+    ("story", "teaser", "headline"),
+    [
+        ("class=content", "class=card", ["Title"]),
+        ("", "", ["Title"]),
+        ("class=content", "", []),
+        ("", "class=card", []),
+    ],
+)
+def test_a_story_in_a_division_outvotes_a_single_teaser(story, teaser, headline):
+    page = (
+        f"<body><div {story}>{each('<h1>{}</h1>', headline)}{each('<p>{}</p>', PARAGRAPHS)}</div>"
+        f"<article {teaser}><h2><a href=/>More</a></h2><p>{BLURB}</p></article>"
+    )
+    assert main_text(page).split("\n") == [*headline, *PARAGRAPHS]
+
+
 @pytest.mark.parametrize(
     ("inside", "expected"),
     [
