@@ -17,7 +17,7 @@ _FOLDERS = {"year": "annee", "month": "mois"}
 
 def snapshot_export(warehouse: Warehouse) -> Table:
     """The exported files. They hold names in clear, so erasures reach them."""
-    return warehouse.table("snapshots", *_FOLDERS)
+    return Table(warehouse.spark, warehouse.root, "snapshots", list(_FOLDERS), compression="snappy")
 
 
 def export_snapshots(raw: DataFrame, warehouse: Warehouse) -> DataFrame:

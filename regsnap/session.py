@@ -7,14 +7,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Several years of months, or fewer along with the labels that mistyped years add.
+_OPEN_FILES = 64
+
 # Results do not depend on these settings. Sizing is left to the cluster.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.files.openCostInBytes": "2m",
-    # With a file open per partition, a task need not sort its rows first, which saves a third.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -32,6 +35,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def write_without_sorting(spark: SparkSession) -> None:
+    """Let a task keep a file open per partition, unless the session has its own limit for that.
+
+    Otherwise a task sorts all its rows, uncompressed, before it writes the first. The setting is
+    not taken back, because a write that another thread has planned without a sort relies on it.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, _OPEN_FILES)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at once and return their results in order.
 

@@ -21,14 +21,14 @@ from functools import partial
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from regsnap.functions.dates import utc_now
 from regsnap.functions.predicates import any_of
 from regsnap.schemas import INT, RARELY_REPEATED
-from regsnap.session import side_by_side
+from regsnap.session import side_by_side, write_without_sorting
 from regsnap.sources.files import Files, literal_path
 from regsnap.sources.frames import frame_of
 from regsnap.sources.journal import Journal, TableState
@@ -49,9 +49,16 @@ _WHOLE = ""
 # What a publication does to a folder. An appended one is the whole source, and not a part of it.
 _ADD, _APPEND, _OVERWRITE, _EMPTY = "add", "append", "overwrite", "empty"
 
-# For files that are read once and whole, dictionaries and statistics would never pay off.
+# A task holds a row group and some pages of each file that it has open, so both are kept small.
+_FILE_OPTIONS = {
+    "parquet.block.size": str(32 * 2**20),
+    "parquet.page.size": str(256 * 2**10),
+    "parquet.compression.codec.zstd.level": "1",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in RARELY_REPEATED},
+}
+
+# For files that are read once and whole, statistics would never pay off.
 _READ_ONCE = {
-    "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",
 }
@@ -95,15 +102,6 @@ def new_shard(label: Column) -> Column:
     return F.concat(F.lit(f"s{uuid4().hex}-"), label.cast("string"))
 
 
-def _overwriting(
-    rows: DataFrame, partition_by: Sequence[str] = (), mode: str = "static"
-) -> DataFrameWriter:
-    """A writer that replaces a whole folder or, if ``dynamic``, the partitions it has rows for."""
-    writer = rows.write.partitionBy(*partition_by).mode("overwrite")
-    plain = {f"parquet.enable.dictionary#{name}": "false" for name in RARELY_REPEATED}
-    return writer.options(compression="snappy", partitionOverwriteMode=mode, **plain)
-
-
 def _checked(partitions: Collection[str]) -> list[str]:
     """The partitions in order, without those that lie inside another of them."""
     for name in partitions:
@@ -138,7 +136,12 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, name: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        partition_by: Sequence[str] = (),
+        compression: str = "zstd",
     ) -> None:
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a table name")
@@ -146,6 +149,7 @@ class Table:
         self.name = name
         self.path = f"{root}/{name}"
         self.partition_by = tuple(partition_by)
+        self._compression = compression
         self._root = root
         self._staging = f"_staging/{name}"
         self._files = Files(spark, root)
@@ -264,7 +268,7 @@ class Table:
             return self._commit(self._steps(names), self.schema())
         stored = self._stamps(self._innermost(names))
         self._journal.record(reloading=stamps | earlier)
-        _overwriting(self._sharded(rows), self.partition_by, "dynamic").parquet(self.path)
+        self._overwrite(self.path, self._sharded(rows), self.partition_by, "dynamic")
         passed_over = stored.keys() - self._changed(stored)
         for name in names:
             inside = set(self._innermost([name]))
@@ -325,6 +329,16 @@ class Table:
         lacks_shard = SHARD in self.partition_by and SHARD not in rows.columns
         return rows.withColumn(SHARD, shard_of_task()) if lacks_shard else rows
 
+    def _overwrite(
+        self, folder: str, rows: DataFrame, levels: Sequence[str], mode: str = "static", **options
+    ) -> None:
+        """Replace a whole folder or, if ``dynamic``, the partitions that there are rows for."""
+        if levels:
+            write_without_sorting(rows.sparkSession)
+        writer = rows.write.partitionBy(*levels).options(**_FILE_OPTIONS, **options)
+        writer = writer.options(compression=self._compression, partitionOverwriteMode=mode)
+        writer.mode("overwrite").parquet(folder)
+
     def _stage(self, rows: DataFrame, **options: str) -> StructType:
         """Write the rows beside the table, first noting that both folders are this table's own."""
         folder, rows = f"{self._root}/{self._staging}", self._sharded(rows)
@@ -332,7 +346,7 @@ class Table:
             if self._files.exists(self.path) or self._files.exists(folder):
                 raise FileExistsError(f"{self.path} exists but was not written as this table")
             self._journal.record()
-        _overwriting(rows, self._levels_of(rows)).options(**options).parquet(folder)
+        self._overwrite(folder, rows, self._levels_of(rows), **options)
         return rows.schema
 
     def _steps(self, partitions: Iterable[str]) -> Iterator[tuple[str, str]]:
@@ -370,7 +384,7 @@ class Table:
         if overwritten := publication.folders(_OVERWRITE):
             rows = self._scan(source, schema=schema).where(self.lies_in(overwritten))
             mode = "static" if _WHOLE in overwritten else "dynamic"
-            _overwriting(rows, self.partition_by, mode).parquet(self.path)
+            self._overwrite(self.path, rows, self.partition_by, mode)
         for name in publication.folders(_ADD):
             self._files.move(f"{source}/{name}", f"{self.path}/{name}")
         for name in publication.folders(_APPEND):
@@ -383,7 +397,7 @@ class Table:
 
         def write(name: str) -> None:
             named, deeper = self.partition_by[: _depth(name)], self.partition_by[_depth(name) :]
-            _overwriting(no_rows.drop(*named), deeper).parquet(f"{self.path}/{name}")
+            self._overwrite(f"{self.path}/{name}", no_rows.drop(*named), deeper)
 
         if partitions:
             no_rows = frame_of(self.spark, [], self.schema())
