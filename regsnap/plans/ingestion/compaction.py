@@ -1,21 +1,33 @@
 """Merging the many small files that continuous loading leaves in a table of snapshots.
 
-The rows of a month's small files move to a new batch in one all-or-nothing append, so readers see
-every row once. Each new file is a shard of its own, and later runs leave the full-sized ones alone.
+The rows of small files move to new batches in all-or-nothing appends, so readers see every row
+once. Each new file is a shard of its own, and later runs leave the full-sized ones alone.
+
+A task reads whole files of about the target size together and writes them as one. Only the undated
+rows are shuffled, because their files can mix months.
 """
 
-from collections.abc import Collection
+import heapq
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regsnap.operators.lookup import Lookup
+from regsnap.operators.reshape import union_all
+from regsnap.sources.files import literal_path
 from regsnap.sources.scratch import checkpoint
 from regsnap.sources.tables import SHARD, enclosing_partitions, new_shard
-from regsnap.sources.warehouse import MONTH_FOLDER, SnapshotTable
+from regsnap.sources.warehouse import MONTH_FOLDER, UNDATED, SnapshotTable
 
 TARGET_BYTES = 128 * 2**20
 
+# Each new file is a branch of an append's plan, so one append writes only about so many.
+_FILES_PER_APPEND = 256
+
 
 def _month() -> Column:
     """A label that differs for any two values of year and month, nulls included."""
@@ -63,21 +75,81 @@ def _outermost(chosen: Collection[str], others: Collection[str]) -> set[str]:
     }
 
 
-def _merge_once(table: SnapshotTable, target_bytes: int) -> bool:
-    files = checkpoint(_files_to_merge(data_files(table), target_bytes))
-    partitions = dict(files.select("partition", "merged").distinct().collect())
-    chosen = {name for name, merged in partitions.items() if merged}
-    if not chosen:
-        return False
+def _portions(files: Iterable[Row], portion_bytes: int) -> Iterator[list[Row]]:
+    """Cut files, which come partition by partition, into portions of whole partitions."""
+    portion, size = [], 0
+    for _, inside in groupby(files, itemgetter("partition")):
+        for file in inside:
+            portion.append(file)
+            size += file.bytes
+        if size >= portion_bytes:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _packed(files: Sequence[Row], target_bytes: int) -> list[list[Row]]:
+    """Deal files into groups of even size near the target, and into fewer groups than files."""
+    wanted = min(round(sum(file.bytes for file in files) / target_bytes), len(files) - 1)
+    groups = [(0, number, []) for number in range(max(wanted, 1))]
+    for file in sorted(files, key=itemgetter("bytes"), reverse=True):
+        size, number, members = groups[0]
+        members.append(file)
+        heapq.heapreplace(groups, (size + file.bytes, number, members))
+    return [members for _, _, members in groups]
+
+
+def _as_one_file(table: SnapshotTable, files: Sequence[Row], columns: StructType) -> DataFrame:
+    paths = [f"{table.path}/{file.partition}/{file.file.rpartition('/')[2]}" for file in files]
+    rows = table.spark.read.schema(columns).parquet(*map(literal_path, paths))
+    return rows.coalesce(1).withColumn(SHARD, new_shard(F.lit(files[0][MONTH_FOLDER])))
+
+
+def _months_apart(stored: DataFrame, files: DataFrame, target_bytes: int) -> DataFrame:
+    """Shuffle the rows of files that can mix months into shards of one month each."""
     # Always fewer files than before, so that the passes come to an end.
     wanted = F.least(F.round(F.sum("share") / target_bytes), F.count("*") - 1)
-    counts = files.where("merged").groupBy("month").agg(F.greatest(wanted, F.lit(1)).alias("files"))
-    replaced = _outermost(chosen, partitions.keys() - chosen)
+    counts = files.groupBy("month").agg(F.greatest(wanted, F.lit(1)).alias("files"))
     # A row's place spreads even identical rows evenly, and is the same when a task is run again.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
-    rows = Lookup(counts, "month").join(table.read(replaced).select("*", _month(), place))
+    rows = Lookup(counts, "month").join(stored.select("*", _month(), place))
     label = F.concat_ws("-", "month", F.pmod("place", F.col("files").cast("long")))
-    table.append(rows.withColumn(SHARD, new_shard(label)).repartition(SHARD), replacing=replaced)
+    return rows.withColumn(SHARD, new_shard(label)).repartition(SHARD)
+
+
+def _packed_rows(table: SnapshotTable, files: Iterable[Row], target_bytes: int) -> DataFrame:
+    """The rows of dated files, which come month by month, with a task for each new shard."""
+    # A union of nothing but single partitions would run as one task. This branch has no partition.
+    no_rows = table.spark.createDataFrame(table.spark.sparkContext.emptyRDD(), table.schema())
+    columns = no_rows.drop(*table.partition_by).schema
+    shards = [
+        _as_one_file(table, group, columns)
+        for _, of_month in groupby(files, itemgetter(MONTH_FOLDER))
+        for group in _packed(list(of_month), target_bytes)
+    ]
+    return union_all([no_rows.select(*columns.names, SHARD), *shards])
+
+
+def _merge_once(table: SnapshotTable, target_bytes: int) -> bool:
+    files = checkpoint(_files_to_merge(data_files(table), target_bytes))
+    # There is one entry per file, as in the list that Spark holds for a scan.
+    listed = files.select(MONTH_FOLDER, "partition", "file", "bytes", "merged").distinct().collect()
+    chosen = sorted(file for file in listed if file.merged)
+    if not chosen:
+        return False
+    dated = [file for file in chosen if file[MONTH_FOLDER] != UNDATED]
+    undated = {file.partition for file in chosen if file[MONTH_FOLDER] == UNDATED}
+    others, is_undated = {file.partition for file in listed}, F.col(MONTH_FOLDER) == UNDATED
+    for portion in list(_portions(dated, _FILES_PER_APPEND * target_bytes)) or [[]]:
+        names = undated | {file.partition for file in portion}
+        others -= names
+        replaced, rows = _outermost(names, others), _packed_rows(table, portion, target_bytes)
+        if undated:
+            stored, mixed = table.read(replaced).where(is_undated), files.where(is_undated)
+            apart = _months_apart(stored, mixed.where("merged"), target_bytes)
+            rows, undated = rows.unionByName(apart.select(rows.columns)), set()
+        table.append(rows, replacing=replaced)
     return True
 
 

@@ -29,12 +29,12 @@ RAW_EXTRACTS = (
 MONTH_LABEL = "partition_annee_mois"
 MONTH_FOLDER = "yyyymm"
 
-_UNDATED = 0
+UNDATED = 0
 
 
 def month_folder() -> Column:
     """The partition of a raw row. Implausible months share one, so dirt cannot multiply folders."""
-    return F.when(has_plausible_month(), F.col("annee") * 100 + F.col("mois")).otherwise(_UNDATED)
+    return F.when(has_plausible_month(), F.col("annee") * 100 + F.col("mois")).otherwise(UNDATED)
 
 
 class SnapshotTable(AppendTable):
@@ -63,10 +63,10 @@ class SnapshotTable(AppendTable):
         on them skips the folders of the other months.
         """
         stored, folder = super().rows(), F.col(MONTH_FOLDER)
-        dated = stored.where(folder != _UNDATED).withColumns(
+        dated = stored.where(folder != UNDATED).withColumns(
             {"annee": floor_div(folder, 100).cast("int"), "mois": folder % 100}
         )
-        return dated.unionByName(stored.where(folder == _UNDATED)).drop(MONTH_FOLDER)
+        return dated.unionByName(stored.where(folder == UNDATED)).drop(MONTH_FOLDER)
 
 
 class Warehouse:
