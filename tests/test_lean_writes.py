@@ -10,6 +10,7 @@ from tests.writes import watching_writes
 
 JOBS = [
     "erasure_full_cycle",
+    "monthly_load_cycle",
 ]
 
 
