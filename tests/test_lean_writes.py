@@ -12,6 +12,7 @@ JOBS = [
     "erasure_full_cycle",
     "monthly_load_cycle",
     "erase_requested_units",
+    "stream_erasure_requests",
 ]
 
 
