@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from regsnap.functions.keys import content_digest
 from regsnap.operators.incremental import sync_columns
 from regsnap.operators.lookup import Lookup
-from regsnap.operators.update import assign_where
 from regsnap.sources.scratch import checkpoint
 from regsnap.sources.tables import SHARD, Table, Ticket, new_shard
 
@@ -162,17 +161,18 @@ def overwrite_keys(table: Table, batch: DataFrame, key: str, ticket: Ticket | No
     """Carry out the actions of :func:`with_merge_actions` in a single step.
 
     Unlike :func:`merge`, this overwrites every stored row of a key, so repeated keys stay repeated.
+    The rows that stay meet only the batch's keys, which fit a broadcast long after its rows do not.
     """
     rows, action = batch.drop("merge_action"), F.col("merge_action")
     sizes = table.rows_per_partition(rows)
     added = _in_new_shards(table, rows.where(action == INSERTED), [key], sizes)
     sync_columns(table, added.schema)
     stored = table.read(sizes)
-    updates = rows.where(action == UPDATED).select(key, F.struct(*rows.columns).alias("_new"))
-    updates = Lookup(updates, key).facing(stored)
-    touched = {*table.rows_per_partition(added), *table.rows_per_partition(updates.keep(stored))}
-    joined = updates.join(stored.where(table.lies_in(touched)), "left")
-    values = {name: F.col("_new")[name] for name in rows.columns if name not in table.partition_by}
-    updated = assign_where(joined, F.isnotnull("_new"), values).drop("_new")
-    updated = updates.regrouped(updated, *table.partition_by)
-    table.rewrite_partitions(updated.unionByName(table.clustered(added)), touched, ticket)
+    layout = [name for name in table.partition_by if name != key]
+    updates = rows.where(action == UPDATED).drop(*layout)
+    keys = Lookup(updates.select(key), key).facing(stored)
+    places = checkpoint(keys.keep(stored.select(key, *layout)))
+    touched = {*table.rows_per_partition(added), *table.rows_per_partition(places)}
+    kept = keys.regrouped(keys.exclude(stored.where(table.lies_in(touched))), *table.partition_by)
+    written = Lookup(updates, key).join(places).unionByName(added)
+    table.rewrite_partitions(kept.unionByName(table.clustered(written)), touched, ticket)

@@ -13,6 +13,7 @@ JOBS = [
     "monthly_load_cycle",
     "erase_requested_units",
     "stream_erasure_requests",
+    "deliveries_merge_cycle",
 ]
 
 
