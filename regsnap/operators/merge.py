@@ -22,6 +22,13 @@ UPDATED = "updated"
 
 ROWS_PER_SHARD = 50_000_000
 
+ROWS_PER_TASK_SETTING = "spark.regsnap.merge.rowsPerTask"
+
+_ROWS_PER_TASK = 500_000
+
+# A key is hot if its rows would fill more than this share of a task.
+_HOT_SHARE = 0.1
+
 
 class Duplicates(Enum):
     """What to do with several rows of one key within a batch."""
@@ -60,22 +67,54 @@ class MergeRules:
         return [*map(F.col, self.recency), content.alias("_content")]
 
 
-def keep_latest(rows: DataFrame, rules: MergeRules) -> DataFrame:
-    """The latest row of each key. Every task sends on one row per key, however hot the key is."""
+def keep_latest(rows: DataFrame, rules: MergeRules, within: Sequence[str] = ()) -> DataFrame:
+    """The latest row of each key. Every task sends on one row per key, however hot the key is.
+
+    ``within`` names columns that the keys determine and by which the rows are dealt out already.
+    """
     versioned = rows.select("*", rules.version(rows)[-1])
     order = [F.desc_nulls_last(name) for name in (*rules.recency, "_content")]
-    rank = F.row_number().over(Window.partitionBy(*rules.keys).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*within, *rules.keys).orderBy(*order))
     return versioned.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank", "_content")
 
 
-def _settle_duplicates(batch: DataFrame, rules: MergeRules) -> DataFrame:
+def keep_latest_in_slices(
+    rows: DataFrame, rules: MergeRules, within: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`keep_latest` in tasks that sort about ``spark.regsnap.merge.rowsPerTask`` rows each.
+
+    A pass over the keys sizes the shuffle and finds the hot keys, which alone are settled before
+    it. The same shuffle brings the rows together ``within`` columns that the keys determine.
+    """
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+    hashed = rows.withColumn("_hash", F.xxhash64(*rules.keys))
+    counts, is_hot = hashed.groupBy("_hash").count(), F.col("count") > per_task * _HOT_SHARE
+    sent = F.zeroifnull(F.sum(F.when(is_hot, 1).otherwise(F.col("count"))))
+    total, hot_keys = counts.agg(sent, F.count_if(is_hot)).first()
+    if hot_keys:
+        hot = Lookup(counts.where(is_hot).select("_hash"), "_hash")
+        settled = keep_latest(hot.keep(hashed).drop("_hash"), rules)
+        rows = hot.exclude(hashed).drop("_hash").unionByName(settled)
+    tasks = total // per_task + 1
+    # Idle cores get a slice too, unless that would make the slices tiny.
+    tasks = max(tasks, min(spark.sparkContext.defaultParallelism, 16 * total // per_task))
+    deal_out = rows.repartitionByRange if within else rows.repartition
+    return keep_latest(deal_out(tasks, *within, *rules.keys), rules, within)
+
+
+def _settle_duplicates(
+    batch: DataFrame, rules: MergeRules, clustered_for: Table | None = None
+) -> DataFrame:
     if rules.duplicates is Duplicates.KEEP_LATEST:
-        return keep_latest(batch, rules)
+        levels = clustered_for.partition_by if clustered_for else ()
+        within = [name for name in levels if name not in (SHARD, *rules.keys)]
+        return keep_latest_in_slices(batch, rules, within)
     if rules.duplicates is Duplicates.ERROR:
         repeated = batch.groupBy(*rules.keys).count().where(F.col("count") > 1).first()
         if repeated:
             raise DuplicateKeyError(f"the batch repeats a key: {repeated.asDict()}")
-    return batch
+    return clustered_for.clustered(batch) if clustered_for else batch
 
 
 def _compare(batch: DataFrame, table: Table, stored: DataFrame, rules: MergeRules) -> DataFrame:
@@ -136,13 +175,12 @@ def merge(table: Table, batch: DataFrame, rules: MergeRules) -> DataFrame:
         The keys of the batch with their ``merge_action``: ``updated`` if the key was stored,
         whether or not a value changed, else ``inserted``. Read them before the next write.
     """
-    settled = _settle_duplicates(batch, rules)
     if not table.exists():
-        table.replace(table.clustered(settled))
+        table.replace(_settle_duplicates(batch, rules, clustered_for=table))
         return table.read().select(*rules.keys, F.lit(INSERTED).alias("merge_action"))
 
     sizes = table.rows_per_partition(batch)
-    settled = _in_new_shards(table, settled, rules.keys, sizes)
+    settled = _in_new_shards(table, _settle_duplicates(batch, rules), rules.keys, sizes)
     sync_columns(table, settled.schema)
     stored = table.read(sizes)
     compared = checkpoint(_compare(settled, table, stored, rules))

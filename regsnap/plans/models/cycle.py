@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from regsnap.functions.keys import month_label
 from regsnap.functions.predicates import is_valid
 from regsnap.operators.conform import accepted
-from regsnap.operators.merge import MergeRules, keep_latest, overwrite_keys, with_merge_actions
+from regsnap.operators.merge import (
+    MergeRules,
+    keep_latest_in_slices,
+    overwrite_keys,
+    with_merge_actions,
+)
 from regsnap.plans.ingestion.loading import conform_deliveries, of_new_files, store_deliveries
 from regsnap.plans.models.build import Build
 from regsnap.plans.models.fact import FACT_KEY, LOAD_TIME, no_fact_rows
@@ -84,7 +89,7 @@ def merge_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame])
     if not warehouse.corrections.exists() or not accepted(new_rows).isEmpty():
         origin = _DELIVERY_RULES.recency
         rows = erased_fact_model(warehouse)(accepted(new_rows), carry=origin)
-        winners = keep_latest(rows, _DELIVERY_RULES).drop(*origin)
+        winners = keep_latest_in_slices(rows, _DELIVERY_RULES).drop(*origin)
         warehouse.corrections.replace(with_merge_actions(warehouse.fact, winners, FACT_KEY))
     store_deliveries(warehouse, new_rows, ticket=Ticket(_MERGER, warehouse.raw.batches()))
     _merge_last_load(warehouse)
