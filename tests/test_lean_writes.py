@@ -14,6 +14,7 @@ JOBS = [
     "erase_requested_units",
     "stream_erasure_requests",
     "deliveries_merge_cycle",
+    "stream_fact_upsert",
 ]
 
 
