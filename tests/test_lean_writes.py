@@ -16,6 +16,7 @@ JOBS = [
     "deliveries_merge_cycle",
     "stream_fact_upsert",
     "fact_incremental_run",
+    "fact_month_reload",
 ]
 
 
