@@ -17,6 +17,7 @@ JOBS = [
     "stream_fact_upsert",
     "fact_incremental_run",
     "fact_month_reload",
+    "fact_staleness",
 ]
 
 
