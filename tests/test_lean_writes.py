@@ -18,6 +18,7 @@ JOBS = [
     "fact_incremental_run",
     "fact_month_reload",
     "fact_staleness",
+    "erasure_propagate_to_fact",
 ]
 
 
