@@ -22,6 +22,7 @@ JOBS = [
     "fact_full_refresh",
     "gated_build",
     "ingest_deliveries_batch",
+    "ingest_notified_files_stream",
 ]
 
 
