@@ -23,6 +23,7 @@ JOBS = [
     "gated_build",
     "ingest_deliveries_batch",
     "ingest_notified_files_stream",
+    "monitoring_daily_cycle",
 ]
 
 
