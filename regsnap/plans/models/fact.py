@@ -119,7 +119,7 @@ def build_fact(
         fill_empty: Whether a fact without rows, which has no newest month, takes all rows or none.
     """
     if full_refresh or not fact.exists():
-        fact.replace(model(raw))
+        fact.replace(fact.strays_apart(model(raw)))
     else:
         load_months(fact, raw, due_partitions(fact, _labelled(raw), fill_empty=fill_empty), model)
 

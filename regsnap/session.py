@@ -45,6 +45,11 @@ def write_without_sorting(spark: SparkSession) -> None:
         spark.conf.set(OPEN_FILES_SETTING, _OPEN_FILES)
 
 
+def partitions_per_task(spark: SparkSession) -> int:
+    """How many partitions a task can write unsorted. It starts to sort on opening its last file."""
+    return int(spark.conf.get(OPEN_FILES_SETTING, str(_OPEN_FILES))) - 1
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that do not depend on each other at once and return their results in order.
 

@@ -32,6 +32,7 @@ from regsnap.session import side_by_side, write_without_sorting
 from regsnap.sources.files import Files, literal_path
 from regsnap.sources.frames import frame_of
 from regsnap.sources.journal import Journal, TableState
+from regsnap.sources.strays import set_strays_apart
 
 BATCH = "batch"
 SHARD = "shard"
@@ -240,6 +241,16 @@ class Table:
         levels = self._levels_of(rows)
         return rows.hint("rebalance", *levels) if levels else rows
 
+    def strays_apart(self, rows: DataFrame) -> DataFrame:
+        """Shuffle only the rows of partitions that are too many for their task to write unsorted.
+
+        It costs a pass over the partition columns. Rows that name their shards stay as they are.
+        """
+        levels = self._levels_of(rows)
+        if not levels or SHARD in levels:
+            return rows
+        return set_strays_apart(rows, _partition_of_row(levels), self.rows_per_partition(rows))
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. The old one stays until the new one is completely written."""
         self.recover()
