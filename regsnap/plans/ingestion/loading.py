@@ -65,7 +65,8 @@ def store_deliveries(
     append_new_files(warehouse.rejected_rows, rejected(rows))
     loadable = accepted(rows)
     if not accepted(conformed).isEmpty():
-        warehouse.raw.append(loadable.withColumn("loaded_at", instant(loaded_at)), ticket)
+        stamped = loadable.withColumn("loaded_at", instant(loaded_at))
+        warehouse.raw.append(warehouse.raw.strays_apart(stamped), ticket)
     return loadable
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructField, StructType
 from regsnap.functions.dates import utc_now
 from regsnap.functions.predicates import any_of
 from regsnap.schemas import INT, RARELY_REPEATED
-from regsnap.session import side_by_side, write_without_sorting
+from regsnap.session import partitions_per_task, side_by_side, write_without_sorting
 from regsnap.sources.files import Files, literal_path
 from regsnap.sources.frames import frame_of
 from regsnap.sources.journal import Journal, TableState
@@ -260,7 +260,7 @@ class Table:
     def start_with(self, rows: DataFrame) -> None:
         """Create the table as a copy of the rows, unless it exists."""
         if not self.exists():
-            self.replace(rows)
+            self.replace(self.strays_apart(rows))
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
         """Add columns without touching a file; the stored rows read as null in them."""
@@ -274,6 +274,8 @@ class Table:
         """
         self.recover()
         names, earlier = _checked(partitions), self._state().reloading
+        if len(names) > partitions_per_task(rows.sparkSession):
+            rows = self.strays_apart(rows)
         if not any((stamps := self._stamps(names)).values()) and earlier.keys().isdisjoint(names):
             self._stage(rows)
             return self._commit(self._steps(names), self.schema())
@@ -533,7 +535,7 @@ class AppendTable(Table):
 
     def start_with(self, rows: DataFrame) -> None:
         if not self.exists():
-            self.append(rows)
+            self.append(self.strays_apart(rows))
 
     def replace(self, rows: DataFrame) -> None:
         raise TypeError(f"{self.path} can be appended to or rewritten, but not replaced")

@@ -53,6 +53,9 @@ class SnapshotTable(AppendTable):
     def clustered(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH_FOLDER, month_folder()).hint("rebalance", MONTH_FOLDER)
 
+    def strays_apart(self, rows: DataFrame) -> DataFrame:
+        return super().strays_apart(rows.withColumn(MONTH_FOLDER, month_folder()))
+
     def rows(self, batch: int | None = None) -> DataFrame:
         return super().rows(batch).drop(MONTH_FOLDER)
 
