@@ -15,6 +15,7 @@ JOBS = [
     "stream_erasure_requests",
     "fact_incremental_run",
     "fact_month_reload",
+    "fact_staleness",
 ]
 
 
