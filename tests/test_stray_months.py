@@ -18,6 +18,7 @@ JOBS = [
     "fact_staleness",
     "erasure_propagate_to_fact",
     "fact_full_refresh",
+    "gated_build",
 ]
 
 
