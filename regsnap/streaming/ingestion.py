@@ -51,7 +51,8 @@ def _history_entries(files: DataFrame, conformed: DataFrame) -> DataFrame:
 def _store(warehouse: Warehouse, conformed: DataFrame, ticket: Ticket) -> None:
     """Blank the erased units, and append the rows to the raw table or to the rejected rows."""
     rows = blank_erased(conformed, erased_units(warehouse))
-    warehouse.raw.append(accepted(rows).withColumn("loaded_at", instant()), ticket)
+    stamped = accepted(rows).withColumn("loaded_at", instant())
+    warehouse.raw.append(warehouse.raw.strays_apart(stamped), ticket)
     if not rejected(conformed).isEmpty():
         warehouse.rejected_rows.append(rejected(rows), ticket)
 
