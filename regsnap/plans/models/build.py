erasure_full_cycle: stop scanning the raw table ahead of each build

Symptom: Every whole fact build read the stored raw table twice, and every build first probed it for rows.
Evidence: On 2.1 million raw rows, two passes only counted months (4.35 million rows, 5.8 CPU s), and three probes served a view that the cycle never publishes.
Fix: Build.of takes the number of months from the raw table's folders and reads only the undated rows for it; stray months are ranked in the pass that finds them, and the probe waits until the view is published.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5058 -> 4270 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 8.11 GB, longest task 71 -> 66 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 21099 -> 15715 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 50.27 -> 47.89 GB, longest task 91 -> 87 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 3995 -> 5032 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 7.92 GB, longest task 65 -> 76 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from regsnap import schemas
 from regsnap.functions.dates import utc_now
 from regsnap.functions.keys import is_future
+from regsnap.functions.predicates import has_plausible_month
 from regsnap.operators.rules import ERROR, FAIL, PASS, WARN, Result, Rule, row_count, run_rules
-from regsnap.plans.models.fact import build_fact
+from regsnap.plans.models.fact import build_fact, count_months
 from regsnap.plans.models.mart import mart_rows
 from regsnap.plans.models.staging import actives, publish_staging_view, raw_beside_staging, staging
 from regsnap.plans.privacy.erasure import erased_fact_model
@@ -19,7 +20,7 @@ from regsnap.plans.quality import suites
 from regsnap.session import side_by_side
 from regsnap.sources.frames import frame_of
 from regsnap.sources.tables import Ticket
-from regsnap.sources.warehouse import Warehouse
+from regsnap.sources.warehouse import SnapshotTable, Warehouse
 
 LAYERS = ("raw", "staging", "actives", "fact", "mart")
 
@@ -78,6 +79,7 @@ class Build:
         full_refresh: Whether the fact is replaced instead of extended.
         hold_future: Whether rows labelled beyond the run date's month are kept out of the fact.
         origins: Other warehouses that the raw rows come from, whose erasures hold in the fact too.
+        raw_table: The stored table that holds the raw rows, whose folders tell their months.
     """
 
     warehouse: Warehouse
@@ -87,14 +89,13 @@ class Build:
     full_refresh: bool = False
     hold_future: bool = False
     origins: Sequence[Warehouse] = ()
+    raw_table: SnapshotTable | None = None
 
     @classmethod
     def of(cls, warehouse: Warehouse, run_date: date) -> "Build":
         """A build from the warehouse's own raw table."""
-        rows = warehouse.raw.rows_by_month()
-        # A view needs at least one file to take its columns from.
-        raw_path = None if rows.isEmpty() else warehouse.raw.path
-        return cls(warehouse, rows, run_date, raw_path)
+        raw = warehouse.raw
+        return cls(warehouse, raw.rows_by_month(), run_date, raw.path, raw_table=raw)
 
     def run(self, layers: Collection[str] = LAYERS) -> DataFrame:
         """Build and test the chosen layers, whatever the tests find, and return the log entries.
@@ -116,17 +117,27 @@ class Build:
     def store_fact(self) -> None:
         """Create the fact or add its newer months."""
         raw = self.raw_rows.where(~is_future(self.run_date)) if self.hold_future else self.raw_rows
+        fact, months = self.warehouse.fact, None
+        if self.raw_table and (self.full_refresh or not fact.exists()):
+            # Only the undated rows have to be read for their months.
+            undated = raw.where(~has_plausible_month())
+            months = len(self.raw_table.dated_months()) + count_months(fact, undated)
         model = erased_fact_model(self.warehouse, *self.origins)
-        build_fact(self.warehouse.fact, raw, model, full_refresh=self.full_refresh)
+        build_fact(fact, raw, model, full_refresh=self.full_refresh, months=months)
 
     def store_mart(self) -> None:
         """Replace the mart."""
         self.warehouse.mart.replace(mart_rows(actives(staging(self.raw_rows)), self.run_date))
 
+    def _publish_staging(self) -> None:
+        # A view takes its columns from a file, and a stored table without rows may have none.
+        if self.raw_path and not (self.raw_table and self.raw_rows.isEmpty()):
+            publish_staging_view(self.warehouse.spark, self.raw_path)
+
     def _unstored(self, layers: Sequence[str]) -> list[LayerReport]:
         """Count and test the raw rows and the layers that are views of them, in a single scan."""
-        if self.raw_path and "staging" in layers:
-            publish_staging_view(self.warehouse.spark, self.raw_path)
+        if "staging" in layers:
+            self._publish_staging()
         suite = {layer: [row_count(None, None), *suites.RULES.get(layer, ())] for layer in layers}
         rules = [_on_raw_rows(rule, layer) for layer in layers for rule in suite[layer]]
         found, reports = iter(run_rules(raw_beside_staging(self.raw_rows), rules)), []

@@ -98,6 +98,11 @@ def load_months(
         fact.load_partitions(rows, partitions)
 
 
+def count_months(fact: Table, raw: DataFrame) -> int:
+    """The number of months that the raw rows would fill in the fact."""
+    return len(fact.rows_per_partition(_labelled(raw)))
+
+
 def build_fact(
     fact: Table,
     raw: DataFrame,
@@ -105,6 +110,7 @@ def build_fact(
     *,
     full_refresh: bool = False,
     fill_empty: bool = True,
+    months: int | None = None,
 ) -> None:
     """Create the fact from all raw rows, or add the months that are newer than its newest.
 
@@ -117,9 +123,10 @@ def build_fact(
         model: Turns raw rows into fact rows, each under the label of its own month.
         full_refresh: Whether to replace the table whatever it holds.
         fill_empty: Whether a fact without rows, which has no newest month, takes all rows or none.
+        months: How many months the rows fill at most, if known. It spares a whole build the count.
     """
     if full_refresh or not fact.exists():
-        fact.replace(fact.strays_apart(model(raw)))
+        fact.replace(fact.strays_apart(model(raw), months))
     else:
         load_months(fact, raw, due_partitions(fact, _labelled(raw), fill_empty=fill_empty), model)
 

@@ -4,24 +4,23 @@ A task that meets as many partitions as it may keep files open sorts all its rem
 uncompressed, and spills them. The months of a few mistyped years are enough for that.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regsnap.session import partitions_per_task
 
 
-def _strays(labelled: DataFrame, sizes: Mapping[str, int], room: int) -> list[str]:
+def _strays(labelled: DataFrame, room: int) -> list[str]:
     """The partitions that some task has no room for after the larger ones that it meets."""
-    largest_first = F.lit(sorted(sizes, key=lambda name: (-sizes[name], name)))
-    tasks = labelled.groupBy(F.spark_partition_id()).agg(F.collect_set("_partition").alias("met"))
-    met = F.filter(largest_first, lambda name: F.array_contains("met", name))
-    left_over = tasks.select(F.explode(F.slice(met, room + 1, len(sizes))))
+    met = labelled.groupBy(F.spark_partition_id().alias("task"), "_partition").count()
+    sized = met.withColumn("size", F.sum("count").over(Window.partitionBy("_partition")))
+    largest_first = Window.partitionBy("task").orderBy(F.desc("size"), "_partition")
+    ranked = sized.withColumn("rank", F.row_number().over(largest_first))
+    left_over = ranked.where(F.col("rank") > room).select("_partition")
     return [name for (name,) in left_over.distinct().collect()]
 
 
-def set_strays_apart(rows: DataFrame, partition: Column, sizes: Mapping[str, int]) -> DataFrame:
+def set_strays_apart(rows: DataFrame, partition: Column, partitions: int) -> DataFrame:
     """The same rows, those of the partitions that would make a task sort in tasks of their own.
 
     Only these rows are shuffled, and Spark bounds the size of the tasks that get them.
@@ -29,11 +28,11 @@ def set_strays_apart(rows: DataFrame, partition: Column, sizes: Mapping[str, int
     Args:
         rows: The rows to be written.
         partition: The name of a row's partition, never null.
-        sizes: The number of rows in each partition.
+        partitions: How many partitions the rows have at most.
     """
     room = partitions_per_task(rows.sparkSession)
     labelled = rows.withColumn("_partition", partition)
-    if not 0 < room < len(sizes) or not (strays := _strays(labelled, sizes, room)):
+    if not 0 < room < partitions or not (strays := _strays(labelled, room)):
         return rows
     is_stray = F.col("_partition").isin(strays)
     apart = labelled.where(is_stray).hint("rebalance", "_partition")

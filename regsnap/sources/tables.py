@@ -202,6 +202,13 @@ class Table:
         }
         return sorted(listed - set(lost))
 
+    def labels(self, level: str) -> set[str]:
+        """The values that name the stored folders of a partition column, empty ones included."""
+        folders = [_WHOLE]
+        for _ in range(self.partition_by.index(level) + 1):
+            folders = [name for outer in folders for name in self._inside(self.path, outer)]
+        return {name.rpartition("=")[2] for name in folders}
+
     def unfinished(self) -> list[str]:
         """The partitions that a stopped :meth:`load_partitions` has left to be loaded again."""
         return list(self._state().reloading)
@@ -241,15 +248,18 @@ class Table:
         levels = self._levels_of(rows)
         return rows.hint("rebalance", *levels) if levels else rows
 
-    def strays_apart(self, rows: DataFrame) -> DataFrame:
+    def strays_apart(self, rows: DataFrame, partitions: int | None = None) -> DataFrame:
         """Shuffle only the rows of partitions that are too many for their task to write unsorted.
 
-        It costs a pass over the partition columns. Rows that name their shards stay as they are.
+        It costs a pass over the partition columns, which is spared if the caller knows how many
+        ``partitions`` the rows have at most. Rows that name their shards stay as they are.
         """
         levels = self._levels_of(rows)
         if not levels or SHARD in levels:
             return rows
-        return set_strays_apart(rows, _partition_of_row(levels), self.rows_per_partition(rows))
+        if partitions is None:
+            partitions = len(self.rows_per_partition(rows))
+        return set_strays_apart(rows, _partition_of_row(levels), partitions)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. The old one stays until the new one is completely written."""

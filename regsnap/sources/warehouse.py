@@ -53,8 +53,12 @@ class SnapshotTable(AppendTable):
     def clustered(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH_FOLDER, month_folder()).hint("rebalance", MONTH_FOLDER)
 
-    def strays_apart(self, rows: DataFrame) -> DataFrame:
-        return super().strays_apart(rows.withColumn(MONTH_FOLDER, month_folder()))
+    def strays_apart(self, rows: DataFrame, partitions: int | None = None) -> DataFrame:
+        return super().strays_apart(rows.withColumn(MONTH_FOLDER, month_folder()), partitions)
+
+    def dated_months(self) -> set[int]:
+        """The plausible months that have a folder in any batch. No data file is opened."""
+        return set(map(int, self.labels(MONTH_FOLDER))) - {UNDATED}
 
     def rows(self, batch: int | None = None) -> DataFrame:
         return super().rows(batch).drop(MONTH_FOLDER)
