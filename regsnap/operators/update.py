@@ -43,13 +43,14 @@ def update_where(
         touched: These rows' number per partition, if the caller has counted them already.
     """
     table.recover()
-    among = among and among.facing(table.read())
+    stored = table.read()
+    among = among and among.facing(stored)
     if touched is None:
-        candidates = table.read().where(condition)
+        candidates = stored.where(condition)
         touched = table.rows_per_partition(among.keep(candidates) if among else candidates)
     if not touched:
         return 0
-    rows = table.read(touched)
+    rows = stored.where(table.lies_in(touched))
     if among:
         rows = among.regrouped(among.flag(rows, "_listed"), *table.partition_by)
         condition &= F.col("_listed")

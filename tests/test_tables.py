@@ -16,7 +16,7 @@ from regsnap.sources.scratch import shared_folder
 from regsnap.sources.tables import SHARD, Ticket
 from regsnap.sources.warehouse import Warehouse
 from tests.made_up import data_files, frame, tally
-from tests.query_plans import plan_of
+from tests.query_plans import plan_lines, plan_of
 from tests.sessions import AS_IF_LARGE, MANY_TASKS, session_with
 
 COLUMNS = "key string, version int, note string, part string"
@@ -91,6 +91,19 @@ def test_an_update_rewrites_only_its_partitions_and_leaves_no_copy(warehouse, ta
     assert untouched < data_files(table.path) == data_files(warehouse.root)
 
 
+def test_an_update_lists_the_files_once_and_still_skips_other_partitions(table, rows, monkeypatch):
+    odd = [STORED[0], (None, 1, "old", "p"), ("a", 1, None, None)]
+    table.replace(rows(*STORED, *odd))
+    for name in ("read", "rewrite_partitions"):
+        monkeypatch.setattr(table, name, Mock(wraps=getattr(table, name)))
+    keys = Lookup(rows(*odd).select("key").distinct(), "key")
+    assert update_where(table, F.col("version") == 1, {"note": "new"}, among=keys) == 3
+    assert table.read.call_count == 1
+    assert "part=p" in plan_lines(table.rewrite_partitions.call_args.args[0], "PartitionFilters")
+    updated = [("a", 1, "new", part) for part in ("p", "p", None)]
+    assert tally(table.read()) == Counter([*updated, *STORED[1:], odd[1]])
+
+
 def test_an_update_through_a_shuffle_does_not_multiply_the_files(spark, tmp_path):
     session = session_with(spark, AS_IF_LARGE | MANY_TASKS)
     stored = frame(session, COLUMNS, [(str(n), 1, "old", part) for n in range(50) for part in "pq"])
