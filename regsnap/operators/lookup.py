@@ -72,6 +72,10 @@ class Lookup:
         faced._known_hot_keys = self._known_hot_keys or cache(lambda: self._hot_keys(rows))
         return faced
 
+    def for_filtering(self) -> "Lookup":
+        """A lookup to keep or exclude rows by: this one if it is broadcast, else its keys alone."""
+        return self if self._fits_broadcast else Lookup(self.entries.select(self.keys), *self.keys)
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The rows with the other columns of their entry; ``how`` is ``inner`` or ``left``."""
         return self._join(rows, self.entries, how)

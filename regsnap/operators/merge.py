@@ -4,7 +4,7 @@ If the table's last partition column is ``shard``, each batch goes to shards of
 then rewrites only the shards that lose a row, however large the partitions around them have grown.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -188,9 +188,16 @@ def merge(table: Table, batch: DataFrame, rules: MergeRules) -> DataFrame:
     return compared.select(*rules.keys, "merge_action")
 
 
-def with_merge_actions(table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """A batch of one row per key, with the ``merge_action`` that each would have in the table."""
-    stored = table.read(table.rows_per_partition(batch)).select(key).distinct()
+def with_merge_actions(
+    table: Table, batch: DataFrame, key: str, partitions: Collection[str] | None = None
+) -> DataFrame:
+    """A batch of one row per key, with the ``merge_action`` that each would have in the table.
+
+    Unless the caller names the batch's ``partitions``, it is computed once more to find them.
+    """
+    if partitions is None:
+        partitions = table.rows_per_partition(batch)
+    stored = table.read(partitions).select(key).distinct()
     judged = batch.join(stored.withColumn("merge_action", F.lit(UPDATED)), key, "left")
     return judged.fillna({"merge_action": INSERTED})
 
@@ -207,10 +214,10 @@ def overwrite_keys(table: Table, batch: DataFrame, key: str, ticket: Ticket | No
     sync_columns(table, added.schema)
     stored = table.read(sizes)
     layout = [name for name in table.partition_by if name != key]
-    updates = rows.where(action == UPDATED).drop(*layout)
-    keys = Lookup(updates.select(key), key).facing(stored)
+    updates = Lookup(rows.where(action == UPDATED).drop(*layout), key)
+    keys = updates.for_filtering().facing(stored)
     places = checkpoint(keys.keep(stored.select(key, *layout)))
-    touched = {*table.rows_per_partition(added), *table.rows_per_partition(places)}
+    touched = table.rows_per_partition(places.unionByName(added.select(places.columns)))
     kept = keys.regrouped(keys.exclude(stored.where(table.lies_in(touched))), *table.partition_by)
-    written = Lookup(updates, key).join(places).unionByName(added)
+    written = updates.join(places).unionByName(added)
     table.rewrite_partitions(kept.unionByName(table.clustered(written)), touched, ticket)

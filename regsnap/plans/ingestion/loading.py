@@ -15,7 +15,7 @@ from regsnap.operators.lookup import Lookup
 from regsnap.operators.reshape import measure_columns, union_all
 from regsnap.plans.privacy.erasure import blank_erased, erased_units
 from regsnap.sources.tables import AppendTable, Ticket
-from regsnap.sources.warehouse import Warehouse
+from regsnap.sources.warehouse import Warehouse, month_folder
 
 _ROW_ADDRESS = ("file_id", "row_no")
 
@@ -55,18 +55,22 @@ def store_deliveries(
     conformed: DataFrame,
     loaded_at: datetime | None = None,
     ticket: Ticket | None = None,
+    months: int | None = None,
 ) -> DataFrame:
     """Append the accepted rows of new files to the raw table, and return those rows.
 
     Rows of units that the warehouse has erased are blanked first, and rejected rows go to their own
-    table. Both appends are all-or-nothing, and that to the raw table comes last.
+    table. Both appends are all-or-nothing, and that to the raw table comes last. ``months`` is the
+    number of month folders that the accepted rows fill, if the caller has counted them already.
     """
     rows = blank_erased(conformed, erased_units(warehouse))
     append_new_files(warehouse.rejected_rows, rejected(rows))
     loadable = accepted(rows)
-    if not accepted(conformed).isEmpty():
+    if months is None:
+        months = len(accepted(conformed).select(month_folder()).distinct().collect())
+    if months:
         stamped = loadable.withColumn("loaded_at", instant(loaded_at))
-        warehouse.raw.append(warehouse.raw.strays_apart(stamped), ticket)
+        warehouse.raw.append(warehouse.raw.strays_apart(stamped, months), ticket)
     return loadable
 
 

@@ -23,7 +23,7 @@ from regsnap.plans.models.mart import by_month
 from regsnap.plans.privacy.erasure import erased_fact_model
 from regsnap.session import side_by_side
 from regsnap.sources.tables import Ticket
-from regsnap.sources.warehouse import MONTH_LABEL, Warehouse
+from regsnap.sources.warehouse import MONTH_LABEL, Warehouse, month_folder
 
 # Of the delivered rows of one key, that from the last file and the last place in it counts.
 _DELIVERY_RULES = MergeRules([FACT_KEY], ("file_id", "row_no", "delivery"), stamps=[LOAD_TIME])
@@ -78,6 +78,13 @@ def _merge_last_load(warehouse: Warehouse) -> None:
         overwrite_keys(warehouse.fact, warehouse.corrections.rows(), FACT_KEY, ticket)
 
 
+def _months_of(rows: DataFrame) -> tuple[set[int], set[str]]:
+    """The raw table's month folders and the fact's partitions that the rows go to, in one pass."""
+    in_fact = F.when(is_valid(), F.concat(F.lit(f"{MONTH_LABEL}="), month_label()))
+    found = rows.select(month_folder(), in_fact).distinct().collect()
+    return {folder for folder, _ in found}, {partition for _, partition in found if partition}
+
+
 def merge_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> None:
     """Load the deliveries and merge their valid rows into the stored fact, whatever their month.
 
@@ -86,10 +93,13 @@ def merge_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame])
     """
     _merge_last_load(warehouse)
     new_rows = of_new_files(warehouse.raw, conform_deliveries(deliveries))
-    if not warehouse.corrections.exists() or not accepted(new_rows).isEmpty():
+    raw_months, fact_months = _months_of(accepted(new_rows))
+    if raw_months or not warehouse.corrections.exists():
         origin = _DELIVERY_RULES.recency
         rows = erased_fact_model(warehouse)(accepted(new_rows), carry=origin)
         winners = keep_latest_in_slices(rows, _DELIVERY_RULES).drop(*origin)
-        warehouse.corrections.replace(with_merge_actions(warehouse.fact, winners, FACT_KEY))
-    store_deliveries(warehouse, new_rows, ticket=Ticket(_MERGER, warehouse.raw.batches()))
+        judged = with_merge_actions(warehouse.fact, winners, FACT_KEY, fact_months)
+        warehouse.corrections.replace(judged)
+    ticket = Ticket(_MERGER, warehouse.raw.batches())
+    store_deliveries(warehouse, new_rows, ticket=ticket, months=len(raw_months))
     _merge_last_load(warehouse)
